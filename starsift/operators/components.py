@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starsift.operators.lookup import lookup
 from starsift.sources.workspace import materialize
 
+# Under one seed the largest cluster has the lowest hash and takes in all its neighbours at once.
+_PASSES_PER_SEED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected `(source, target)` to `(node, component)`, named after one of its nodes.
@@ -17,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     dozen passes, each cheaper than the last. A node with only a loop is its own component.
     """
     merges = []
-    for seed in itertools.count():
+    for n_passes in itertools.count():
+        seed = n_passes // _PASSES_PER_SEED
         merges.append(materialize(_choose_representatives(edges, seed)))
         edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():

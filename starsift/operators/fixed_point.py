@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import dot
@@ -37,11 +37,17 @@ def fixed_point(
     state = start.select(key, "value", no_history.alias("results"), no_history.alias("residuals"))
     gram = np.zeros((0, 0))
     for iteration in range(1, max_iterations + 1):
-        state = materialize(_advance(state, step, key))
-        change, products = _measure(state, min(iteration, _HISTORY))
+        progress = Observation()
+        measures = _measures(min(iteration, _HISTORY))
+        state = materialize(_advance(state, step, key).observe(progress, *measures))
+        observed = progress.get
+        change = observed.pop("change")
+        products = [observed[f"age_{age}"] for age in range(len(observed))]
         log.debug("iteration %d moved values by up to %.2e", iteration, change)
         if change <= tolerance:
             return state.select(key, F.col("results")[0].alias("value"))
+        if not np.isfinite(products).all():
+            raise NotConvergedError("the values have left the range of a double")
         gram = _extend_gram(gram, products)
         state = state.withColumn("value", dot(F.col("results"), F.lit(_mixing_weights(gram))))
     raise NotConvergedError(f"no fixed point within {tolerance} after {max_iterations} iterations")
@@ -55,14 +61,12 @@ def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame], key: str)
     return state.join(stepped, key).select(key, *histories)
 
 
-def _measure(state: DataFrame, length: int) -> tuple[float, list[float]]:
-    """The largest change of the newest step, and its residual's products with all residuals."""
+def _measures(length: int) -> list[Column]:
+    """Aggregates: the newest step's largest change, and its residual's products with all."""
     residuals = F.col("residuals")
     change = F.abs(residuals[0]) / F.greatest(F.abs(F.col("results")[0]), F.lit(1.0))
-    largest, *products = state.agg(
-        F.max(change), *(F.sum(residuals[0] * residuals[age]) for age in range(length))
-    ).first()
-    return largest or 0.0, products
+    products = (F.sum(residuals[0] * residuals[age]).alias(f"age_{age}") for age in range(length))
+    return [F.coalesce(F.max(change), F.lit(0.0)).alias("change"), *products]
 
 
 def _extend_gram(gram: np.ndarray, products: list[float]) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import HotKeys
+from starsift.sources.workspace import materialize
 
 
 def last_value(column: str) -> Column:
@@ -32,6 +33,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A table that is likely far smaller than estimated, stored if it takes that to show it."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -50,6 +56,8 @@ def lookup(
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
+    if facts.isStreaming:
+        return facts.join(table, list(keys), how)
     hot = HotKeys(facts if skew_like is None else skew_like, *keys)
     return hot.salted(facts).join(hot.replicated(table), hot.salted_keys, how).drop("_salt")
 

@@ -17,26 +17,30 @@ def each_token(reviews: DataFrame, *carried: Column | str) -> DataFrame:
     return reviews.select(F.explode(tokens(F.col("review"))).alias("word"), *carried)
 
 
-def without_stopwords(rows: DataFrame, stopwords: DataFrame, column: str = "word") -> DataFrame:
-    """The rows whose `column` is not exactly equal to an entry of the list."""
-    entries = stopwords.select(F.col("word").alias(column))
-    return lookup(rows, entries, column, how="left_anti").select(*rows.columns)
+def _short_list(stopwords: DataFrame) -> list[str] | None:
+    entries = stopwords.select("word").dropna().limit(MAX_INLINE_STOPWORDS + 1).collect()
+    return sorted({e.word for e in entries}) if len(entries) <= MAX_INLINE_STOPWORDS else None
+
+
+def without_stopwords(rows: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The rows whose `word` is not exactly equal to an entry of the list: an anti-join."""
+    listed = _short_list(stopwords)
+    if listed is None:
+        return lookup(rows, stopwords, "word", how="left_anti").select(*rows.columns)
+    return rows.where(~F.col("word").isin(listed))
 
 
 def count_words(reviews: DataFrame, stopwords: DataFrame, *labels: str) -> DataFrame:
     """`n`, the occurrences of each `word` per combination of `labels`."""
-    counts = each_token(reviews, *labels).groupBy(*labels, "word").agg(F.count("*").alias("n"))
-    return without_stopwords(counts, stopwords)
+    words = without_stopwords(each_token(reviews, *labels), stopwords)
+    return words.groupBy(*labels, "word").agg(F.count("*").alias("n"))
 
 
-def with_words(
-    reviews: DataFrame, stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS
-) -> DataFrame:
+def with_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Replace `review` by `words`, an array in text order that is empty for a null review."""
-    entries = stopwords.select("word").dropna().limit(max_inline + 1).collect()
-    if len(entries) > max_inline:
+    listed = _short_list(stopwords)
+    if listed is None:
         return _with_joined_words(reviews, stopwords)
-    listed = sorted({entry.word for entry in entries})
     words = F.filter(tokens(F.col("review")), lambda token: ~token.isin(listed))
     return reviews.withColumn("words", computed_once(words)).drop("review")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.fixed_point import fixed_point
-from starsift.operators.lookup import RepeatedLookup
+from starsift.operators.lookup import RepeatedLookup, lookup
 from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import rated_pairs
 from starsift.sources.workspace import materialize
@@ -60,14 +60,12 @@ def preference_pagerank(
     losses = inflow(units.withColumn("rating", -F.col("rating")), "n_losses")
     nodes = materialize(inflow(units, "n_wins").join(losses, "movie_id"))
 
-    with RepeatedLookup(pairs, "movie_id") as by_movie:
+    links = materialize(lookup(pairs, nodes.drop("n_wins"), "movie_id"))
+    with RepeatedLookup(links, "movie_id") as by_movie:
 
         def step(scores: DataFrame) -> DataFrame:
-            shares = scores.join(nodes, "movie_id").select(
-                "movie_id", F.try_divide("value", "n_losses").alias("share")
-            )
-            received = inflow(by_movie.join(materialize(shares)), "value")
-            return received.withColumn("value", 1 + damping * F.col("value"))
+            shares = by_movie.join(scores).withColumn("share", F.try_divide("value", "n_losses"))
+            return inflow(shares, "value").withColumn("value", 1 + damping * F.col("value"))
 
         scores = fixed_point(step, nodes.withColumn("value", F.lit(1.0)), "movie_id", tolerance)
 

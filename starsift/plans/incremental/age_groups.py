@@ -31,8 +31,8 @@ class AgeGroupFigures:
         spark = ratings.sparkSession
         self._ratings = ratings
         self._titles = movie_titles(movies)
-        self._ages = KeyedTable(spark, f"{folder}/ages", _AGES, "user_id")
-        self._figures = KeyedTable(spark, f"{folder}/figures", _FIGURES, "title", "age_band")
+        self._ages = KeyedTable(spark, f"{folder}/ages", _AGES, ["user_id"])
+        self._figures = KeyedTable(spark, f"{folder}/figures", _FIGURES, ["title", "age_band"])
 
     def current(self) -> DataFrame:
         """`(title, age_band, n_ratings, avg_rating)` wherever there are ratings."""
@@ -47,14 +47,12 @@ class AgeGroupFigures:
 
     def apply(self, user_lines: DataFrame) -> DataFrame:
         """Merge a user file, and return the figures that a rating entered or left, old and new."""
-        label = f"{_EDITION}{len(self._ages.commits())}"
         old = self._ages.read().select("user_id", F.col("age").alias("old_age"))
         compared = _delivered_ages(user_lines).join(old, "user_id", "left")
         with cached(compared.where(~F.col("age").eqNullSafe(F.col("old_age")))) as changed:
             if not changed.isEmpty():
-                self._ages.commit(changed, label)
-        self._follow_ages()
-        return self._figures.read_commit(label).select(
+                self._ages.commit(changed, f"{_EDITION}{len(self._ages.commits())}")
+        return self._follow_ages().select(
             "title",
             "age_band",
             "old_n",
@@ -63,11 +61,15 @@ class AgeGroupFigures:
             avg_rating().alias("new_avg"),
         )
 
-    def _follow_ages(self) -> None:
+    def _follow_ages(self) -> DataFrame:
+        """Restate the figures for each edition of ages they lack; return the last restatement."""
+        restated = self._figures.read().limit(0)
         for _, label in self._ages.commits():
             if label.startswith(_EDITION) and not self._figures.has(label):
-                with cached(self._moved_totals(self._ages.read_commit(label))) as moved:
-                    self._figures.commit(self._restated(moved), label)
+                moved = self._moved_totals(self._ages.read_commit(label))
+                self._figures.commit(self._restated(moved), label)
+                restated = self._figures.read_commit(label)
+        return restated
 
     def _moved_totals(self, changed_ages: DataFrame) -> DataFrame:
         """Per title and band, the totals of the ratings that enter it less those that leave."""
@@ -90,7 +92,7 @@ class AgeGroupFigures:
 
     def _restated(self, moved: DataFrame) -> DataFrame:
         keys = self._figures.keys
-        old = self._figures.read(matching=moved).select(
+        old = self._figures.read().select(
             *keys, F.col("rating_sum").alias("old_sum"), F.col("n_ratings").alias("old_n")
         )
         return (

@@ -10,6 +10,7 @@ from starsift.sources.versioned import AppendTable, KeyedTable
 
 _PAIR = ("user_id", "movie_id")
 _PRECEDENCE = ("ts", "batch_no", "rating")
+_CURRENT = f"{SCHEMAS['ratings']}, first_ts bigint"
 
 
 class LatestRatings(BatchConsumer):
@@ -22,18 +23,17 @@ class LatestRatings(BatchConsumer):
     needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = SCHEMAS["ratings"]
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", schema)
-        self.current = KeyedTable(spark, f"{folder}/current", f"{schema}, first_ts bigint", *_PAIR)
+        winner = F.max(F.struct(*_PRECEDENCE))
+        self._merge = [
+            *(winner[name].alias(name) for name in _PRECEDENCE),
+            F.min("first_ts").alias("first_ts"),
+        ]
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["ratings"])
+        self.current = KeyedTable(spark, f"{folder}/current", _CURRENT, _PAIR, self._merge)
         self.progress = self.current
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        usable = is_timed(*_PAIR)
-        self.quarantine.commit(batch.where(~usable), label)
-        winner = F.max(F.struct(*_PRECEDENCE))
-        aggregates = [winner[name].alias(name) for name in _PRECEDENCE]
-        self.current.merge(
-            batch.where(usable).withColumn("first_ts", F.col("ts")),
-            [*aggregates, F.min("first_ts").alias("first_ts")],
-            label,
-        )
+        is_usable = is_timed(*_PAIR)
+        self.quarantine.commit(batch.where(~is_usable), label)
+        usable = batch.where(is_usable).withColumn("first_ts", F.col("ts"))
+        self.current.commit(usable.groupBy(*_PAIR).agg(*self._merge), label)

@@ -7,7 +7,7 @@ from starsift.operators.catalog import movie_titles, totals_by_title
 from starsift.operators.totals import avg_rating, rating_totals
 from starsift.plans.incremental.batches import BatchConsumer
 from starsift.sources.versioned import AppendTable, KeyedTable
-from starsift.sources.workspace import cached, materialize
+from starsift.sources.workspace import materialize
 
 _TOTALS = "title string, rating_sum double, n_ratings bigint"
 _EDITIONS = f"{_TOTALS}, batch_no int, n_new bigint, previous_avg double"
@@ -20,7 +20,7 @@ class TitleStats(BatchConsumer):
         spark = movies.sparkSession
         self._titles = materialize(movie_titles(movies))
         self._editions = AppendTable(spark, f"{folder}/history", _EDITIONS)
-        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, "title")
+        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, ["title"])
         self.progress = self._totals
 
     def current(self) -> DataFrame:
@@ -34,16 +34,15 @@ class TitleStats(BatchConsumer):
         )
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        per_movie = rating_totals(batch, "movie_id", "batch_no")
-        with cached(totals_by_title(per_movie, self._titles, "batch_no")) as new:
-            old = self._totals.read(matching=new).toDF("title", "old_sum", "old_n")
-            edition = new.join(old, "title", "left").select(
-                "title",
-                "batch_no",
-                (F.col("rating_sum") + F.zeroifnull("old_sum")).alias("rating_sum"),
-                (F.col("n_ratings") + F.zeroifnull("old_n")).alias("n_ratings"),
-                F.col("n_ratings").alias("n_new"),
-                F.try_divide("old_sum", "old_n").alias("previous_avg"),
-            )
-            self._editions.commit(edition, label)
+        new = totals_by_title(rating_totals(batch, "movie_id", "batch_no"), self._titles, "batch_no")
+        old = self._totals.read().toDF("title", "old_sum", "old_n")
+        edition = new.join(old, "title", "left").select(
+            "title",
+            "batch_no",
+            (F.col("rating_sum") + F.zeroifnull("old_sum")).alias("rating_sum"),
+            (F.col("n_ratings") + F.zeroifnull("old_n")).alias("n_ratings"),
+            F.col("n_ratings").alias("n_new"),
+            F.try_divide("old_sum", "old_n").alias("previous_avg"),
+        )
+        self._editions.commit(edition, label)
         self._totals.commit(self._editions.read_commit(label), label)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import lookup
+from starsift.operators.lookup import lookup, measured
 from starsift.operators.words import each_token, without_stopwords
 from starsift.plans.incremental.batches import BatchConsumer
 from starsift.sources.tables import SCHEMAS
 from starsift.sources.versioned import AppendTable, KeyedTable
-from starsift.sources.workspace import materialize
 
 _KEYS = ("category", "sentiment", "word")
 _COUNTS = "category string, sentiment string, word string, n bigint"
@@ -23,7 +22,8 @@ class WordCounts(BatchConsumer):
     def __init__(self, stopwords: DataFrame, folder: str):
         spark = stopwords.sparkSession
         self._stopwords = stopwords
-        self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, *_KEYS)
+        added_up = [F.sum("n").alias("n")]
+        self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, _KEYS, added_up)
         self._reviews = AppendTable(spark, f"{folder}/reviews", SCHEMAS["reviews"])
         self.progress = self._reviews
 
@@ -47,16 +47,14 @@ class WordCounts(BatchConsumer):
             .agg(F.sum("sign").alias("n"))
             .where(F.col("n") != 0)
         )
-        self._counts.merge(
-            without_stopwords(changes, self._stopwords), [F.sum("n").alias("n")], label
-        )
+        self._counts.commit(without_stopwords(changes, self._stopwords), label)
         self._reviews.commit(batch, label)
 
     def _replaced_by(self, batch: DataFrame) -> DataFrame:
         """Edits are found on the id column alone; being few, they rarely shuffle a stored text."""
         stored = self._reviews.read()
         edited = _latest_batches(stored).join(batch.select("id").distinct(), "id", "left_semi")
-        return lookup(stored, materialize(edited), "id", "batch_no", how="left_semi")
+        return lookup(stored, measured(edited), "id", "batch_no", how="left_semi")
 
 
 def _latest_batches(reviews: DataFrame) -> DataFrame:

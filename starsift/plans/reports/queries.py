@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.words import count_words
 from starsift.plans.reports import rating_jobs, ratings, review_jobs, reviews
-from starsift.sources.archive import restore_file
+from starsift.sources.archive import restore_files
 from starsift.sources.records import parse_movies, parse_ratings
 from starsift.sources.tables import read_table, read_tables
 from starsift.sources.workspace import scratch_path
@@ -145,11 +145,8 @@ def top_negative_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rating_files(spark: SparkSession, data_dir: str, with_users: bool) -> rating_jobs.RatingFiles:
-    return rating_jobs.RatingFiles(
-        ratings=restore_file(spark, data_dir, "rating_lines"),
-        movies=restore_file(spark, data_dir, "movie_lines"),
-        users=restore_file(spark, data_dir, "user_lines") if with_users else None,
-    )
+    tables = ["rating_lines", "movie_lines", *(["user_lines"] if with_users else [])]
+    return rating_jobs.RatingFiles(*restore_files(spark, data_dir, *tables))
 
 
 def _write_rating_report(
@@ -160,7 +157,7 @@ def _write_rating_report(
 
 
 def _review_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return [restore_file(spark, data_dir, table) for table in ("review_lines", "stopwords")]
+    return restore_files(spark, data_dir, "review_lines", "stopwords")
 
 
 def _token_folder(spark: SparkSession, review_file: str, stopword_file: str) -> str:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import number_lines
 from starsift.plans.reports.ratings import MIN_RATINGS, RATING_REPORTS, RatingReport, movie_totals
+from starsift.session import run_together
 from starsift.sources.folders import claim_run, exists, publishing, require_inputs
 from starsift.sources.records import (
     bad_number_lines,
@@ -17,6 +18,7 @@ from starsift.sources.records import (
     parse_users,
     refuse_any,
 )
+from starsift.sources.tables import write_table
 from starsift.sources.text_files import Paths, path_list, read_lines, write_delimited
 from starsift.sources.workspace import materialize
 
@@ -98,24 +100,24 @@ def write_all_rating_reports(
         refuse_any(parsed.bad_lines)
     claim_run(spark, output, inputs=files.paths, min_ratings=min_ratings)
     if not strict and not exists(spark, f"{output}/{SET_ASIDE}"):
-        with publishing(spark, f"{output}/{SET_ASIDE}") as draft:
-            parsed.bad_lines.write.parquet(draft)
+        write_table(parsed.bad_lines, f"{output}/{SET_ASIDE}")
     if pending:
         totals = materialize(parsed.totals)
-        for report in pending:
+
+        def write(report: RatingReport) -> None:
             table = materialize(report.table(totals, parsed.movies))
             write_delimited(report.lines(table, min_ratings), f"{output}/{report.name}")
+
+        run_together(spark, (partial(write, report) for report in pending))
     return [report.name for report in pending]
 
 
 def read_rating_reports(spark: SparkSession, output: str) -> DataFrame:
     """What the four report folders in `output` hold, as `(report, line_pos, report_line)`."""
-    reports = (
-        number_lines(read_lines(spark, f"{output}/{report.name}")).select(
-            F.lit(report.name).alias("report"),
-            F.col("line_no").alias("line_pos"),
-            F.col("raw_line").alias("report_line"),
-        )
-        for report in RATING_REPORTS
-    )
-    return reduce(DataFrame.unionByName, reports)
+
+    def read(name: str) -> DataFrame:
+        lines = number_lines(read_lines(spark, f"{output}/{name}"))
+        return lines.select(F.lit(name), "line_no", "raw_line")
+
+    reports = run_together(spark, (partial(read, report.name) for report in RATING_REPORTS))
+    return reduce(DataFrame.union, reports).toDF("report", "line_pos", "report_line")

@@ -4,13 +4,14 @@ Every job refuses an output that exists, and with `show` prints a few rows of wh
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.reports import reviews as reports
 from starsift.plans.reports.reviews import TOKEN_SCHEMA, TOP_SIZE, WORD_THRESHOLD
+from starsift.session import run_together
 from starsift.sources.folders import claim_run, exists, publishing, refuse_existing, require_inputs
 from starsift.sources.records import LABELS, parse_reviews
 from starsift.sources.text_files import read_delimited, read_lines, read_stopwords, write_delimited
@@ -108,7 +109,9 @@ def write_top_category_words(
     refuse_existing(spark, output)
     tokens = reports.labelled_tokens(read_reviews(spark, reviews), read_stopwords(spark, stopwords))
     report = reports.top_words(materialize(reports.count_tokens(tokens, "category", "word")), top)
-    _write_report(report, output, show)
+    write_delimited(report, output)
+    if show:
+        _show({CATEGORY_WORDS_FOLDER: report})
     return report
 
 
@@ -185,13 +188,15 @@ def _top_words(counts: DataFrame, top: int) -> Reports:
 
 
 def _write(planned: Reports, output: str, show: bool) -> Reports:
-    for name, report in planned.items():
-        _write_report(report, f"{output}/{name}", show)
+    spark = next(iter(planned.values())).sparkSession
+    writes = (partial(write_delimited, rows, f"{output}/{name}") for name, rows in planned.items())
+    run_together(spark, writes)
+    if show:
+        _show(planned)
     return planned
 
 
-def _write_report(report: DataFrame, path: str, show: bool) -> None:
-    write_delimited(report, path)
-    if show:
-        print(path.rstrip("/").rpartition("/")[2])
+def _show(written: Reports) -> None:
+    for name, report in written.items():
+        print(name)
         report.show(PREVIEW_ROWS, truncate=False)

@@ -24,11 +24,11 @@ def compounds(
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias("n_pair"))
     )
-    singles = counts.groupBy("first_word").agg(F.sum("n_pair"))
+    singles = counts.groupBy(F.col("first_word").alias("word")).agg(F.sum("n_pair"))
+    usable = without_stopwords(singles, stopwords)
     pairs = counts.where(F.col("n_pair") >= min_count).dropna()
     for word, count in (("first_word", "n_first"), ("second_word", "n_second")):
-        usable = without_stopwords(singles.toDF(word, count), stopwords, word)
-        pairs = lookup(pairs, usable, word, skew_like=counts)
+        pairs = lookup(pairs, usable.toDF(word, count), word, skew_like=counts)
     dice = 2 * F.col("n_pair") / (F.col("n_first") + F.col("n_second"))
     return pairs.where(dice >= min_dice).select(
         "first_word", "second_word", "n_pair", "n_first", "n_second", dice.alias("dice")

@@ -7,7 +7,7 @@ from starsift.functions.fields import COMMA, trimmed
 from starsift.operators.words import count_words, each_token
 from starsift.plans.reports import ratings, review_jobs, reviews
 from starsift.sources import records
-from starsift.sources.archive import restore_file
+from starsift.sources.archive import restore_file, restore_files
 from starsift.sources.folders import list_names
 from starsift.sources.tables import read_table, read_tables
 from starsift.sources.text_files import read_delimited, read_lines, read_stopwords, write_delimited
@@ -46,7 +46,7 @@ def scan_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token folder as the word reports read it, counted by word and labels."""
-    files = (restore_file(spark, data_dir, table) for table in ("review_lines", "stopwords"))
+    files = restore_files(spark, data_dir, "review_lines", "stopwords")
     stored = review_jobs.store_tokens(spark, *files, scratch_path(spark, "tokens"))
     return reviews.count_tokens(stored, "word", *records.LABELS)
 

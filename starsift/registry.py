@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module, resources
 from importlib.resources.abc import Traversable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +30,23 @@ _QUERY_MODULES = (
 )
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself, unless their name begins with an underscore."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
 def named_queries() -> dict[str, Query]:
     """All functions of `(spark, data_dir)` by name."""
     return {
-        name: member
+        name: query
         for module in _QUERY_MODULES
-        for name, member in vars(import_module(module)).items()
-        if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
+        for name, query in public_functions(import_module(module)).items()
     }
 
 

@@ -1,18 +1,38 @@
-"""The Spark session that the command line uses. The jobs themselves run on any session."""
+"""Starting a Spark session, and sharing one among independent jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a call site per expression triples the time it takes to build a plan.
+    # Jobs that loop over batches or iterations generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and parallelism are left to `spark-submit`."""
+    """Start or reuse a session. Master, memory and parallelism are left to `spark-submit`.
+
+    No result depends on these settings; the jobs run on any session.
+    """
     builder = SparkSession.builder.appName("starsift")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, so that small ones leave no core idle.
+
+    Waits for all of them, then returns their results in order or raises the first failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -3,8 +3,11 @@
 The archive keeps each delivered file as a table of its lines.
 """
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from starsift.session import run_together
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import scratch_path
 
@@ -23,3 +26,8 @@ def restore_file(spark: SparkSession, data_dir: str, table: str) -> str:
     path = scratch_path(spark, table)
     writer.text(path)
     return path
+
+
+def restore_files(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
+    """Restore several tables, and return their paths in the order named."""
+    return run_together(spark, (partial(restore_file, spark, data_dir, name) for name in tables))

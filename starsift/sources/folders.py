@@ -12,9 +12,12 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+_RUN_FOLDER = f"starsift-{uuid.uuid4().hex}"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -56,9 +59,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder in `parent` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/starsift-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """This run's own folder in `parent`, made on first use and removed when the run ends."""
+    path = f"{parent.rstrip('/')}/{_RUN_FOLDER}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

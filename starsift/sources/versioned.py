@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starsift.sources.folders import list_names, publishing
-from starsift.sources.workspace import cached
 
 _COMPACTED = "compacted"
 
@@ -112,43 +111,42 @@ class PartitionedTable(AppendTable):
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key, to which a commit adds only the rows that it changes.
+    """A table with one row per key, in which a commit inserts or updates the keys that it holds.
 
-    Reading picks each key's newest row. After `compact_after` commits the current rows are stored
-    together, and the commits before are no longer read. Null is a key value like any other.
+    A commit costs only as much as its own rows; reading merges it with the ones before. By default
+    a key's newest row wins. `merge` can give other aggregates for the value columns, such as sums,
+    as long as they can be applied again to their own results. Once `compact_after` commits have
+    piled up, the merged rows are stored and those commits are no longer read. Null is a key too.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, *keys: str, compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Sequence[Column] | None = None,
+        compact_after: int = 8,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        number = F.substring_index("commit", "-", 1).cast("int")
+        values = (name for name in self.schema.names if name not in keys)
+        self._merge = merge or [F.max_by(name, number).alias(name) for name in values]
         self._compact_after = compact_after
 
     def commit(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace the given rows, which must have distinct keys."""
+        """Insert or update the given rows, which must have distinct keys."""
         super().commit(rows, label)
-        if len(self._live_commits()) > self._compact_after:
+        if len(self._live_commits()) >= self._compact_after:
             self._write(self.read(), _COMPACTED)
 
-    def merge(self, changes: DataFrame, aggregates: Sequence[Column], label: str) -> None:
-        """Commit `aggregates` over each changed key's stored row and its rows in `changes`."""
-        if self.has(label):
-            return
-        with cached(changes.to(self.schema)) as arrived:
-            together = self.read(matching=arrived).unionByName(arrived)
-            self.commit(together.groupBy(*self.keys).agg(*aggregates), label)
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `matching`."""
+        """The current rows, or only those whose key equals one in `matching`."""
         versions = self._scan(self._live_commits())
         if matching is not None:
-            wanted = matching.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-            versions = versions.join(wanted, same_key, "left_semi")
-        number = F.substring_index("commit", "-", 1).cast("int")
-        values = (name for name in self.schema.names if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*(F.max_by(v, number).alias(v) for v in values))
+            versions = versions.join(matching, self.keys, "left_semi")
+        return versions.groupBy(*self.keys).agg(*self._merge).select(*self.schema.names)
 
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()

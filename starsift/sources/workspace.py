@@ -1,6 +1,5 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.folders import make_temporary_folder
+from starsift.sources.folders import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,14 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return make_temporary_folder(spark, parent)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the session."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{temporary_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

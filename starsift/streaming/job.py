@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starsift.sources.folders import make_folder
 from starsift.sources.tables import SCHEMAS, batch_numbers
 from starsift.sources.text_files import scanned_file_name
+from starsift.sources.versioned import AppendTable
 from starsift.sources.workspace import cached
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -77,6 +78,17 @@ class StreamJob(ABC):
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
 
+def commit_stateful(table: AppendTable, rows: DataFrame, epoch: int) -> None:
+    """Commit what a stateful query made of a micro-batch.
+
+    A repeated micro-batch that is committed already must be evaluated all the same, because Spark
+    saves the query's state only as its output is read.
+    """
+    if table.has(str(epoch)):
+        rows.write.format("noop").mode("append").save()
+    table.commit(rows, str(epoch))
+
+
 def each_delivery(
     stream: DataFrame, handle: Callable[[DataFrame, int, str], None]
 ) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Streams of rating events: without repeats, and as changes of mind."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,10 @@ from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import is_counted, is_timed
 from starsift.sources.tables import SCHEMAS
 from starsift.sources.versioned import AppendTable, KeyedTable
-from starsift.sources.workspace import cached
-from starsift.streaming.job import StreamJob, each_delivery
+from starsift.streaming.job import StreamJob, commit_stateful, each_delivery
 
 _PAIR = ("user_id", "movie_id")
-_ACCEPTED = "user_id bigint, movie_id bigint, ts bigint, rating double"
-_EVENTS = f"{_ACCEPTED}, first_batch_no int"
+_EVENTS = "user_id bigint, movie_id bigint, ts bigint, rating double, first_batch_no int"
 _REVISIONS = (
     "user_id bigint, movie_id bigint, ts bigint, batch_no int, "
     "old_ts bigint, old_rating double, new_rating double"
@@ -45,8 +44,9 @@ class RatingDedupStream(StreamJob):
         now = F.current_timestamp()
         new_events = (
             rows.where(is_complete)
+            .withColumn("seen", now)
             .groupBy(*_PAIR, "ts", "rating")
-            .agg(F.min("batch_no").alias("first_batch_no"), F.min(now).alias("first_seen"))
+            .agg(F.min("batch_no").alias("first_batch_no"), F.min("seen").alias("first_seen"))
             .where(F.col("first_seen") == now)
         )
         yield "events", _appending(new_events, self._events).outputMode("update")
@@ -54,7 +54,7 @@ class RatingDedupStream(StreamJob):
 
 
 def _appending(stream: DataFrame, table: AppendTable) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(lambda rows, epoch: table.commit(rows, str(epoch)))
+    return stream.writeStream.foreachBatch(partial(commit_stateful, table))
 
 
 class RatingRevisionStream(StreamJob):
@@ -68,7 +68,11 @@ class RatingRevisionStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         self._revisions = AppendTable(spark, f"{folder}/revisions", _REVISIONS)
-        self._accepted = KeyedTable(spark, f"{folder}/accepted", _ACCEPTED, *_PAIR)
+        last = F.max(F.struct("ts", -F.col("batch_no").cast("long"), "rating", "batch_no"))
+        self._last_accepted = [last[name].alias(name) for name in ("rating", "ts", "batch_no")]
+        self._accepted = KeyedTable(
+            spark, f"{folder}/accepted", SCHEMAS["ratings"], _PAIR, self._last_accepted
+        )
 
     def result(self) -> DataFrame:
         """One row per change, with the rating and time that it replaced."""
@@ -79,22 +83,22 @@ class RatingRevisionStream(StreamJob):
         yield "revisions", each_delivery(usable, self._update)
 
     def _update(self, rows: DataFrame, batch_no: int, label: str) -> None:
-        seconds = rows.groupBy(*_PAIR, "ts").agg(F.max("rating").alias("rating"))
         event = F.struct("ts", "rating")
-        known = self._accepted.read(matching=rows.select(*_PAIR).distinct())
-        with_known = lookup(
-            seconds, known.select(*_PAIR, event.alias("known")), *_PAIR, how="left", skew_like=rows
+        stored = self._accepted.read(matching=rows.select(*_PAIR).distinct())
+        known = stored.select(*_PAIR, event.alias("known"))
+        seconds = rows.groupBy(*_PAIR, "ts").agg(F.max("rating").alias("rating"))
+        accepted = lookup(seconds, known, *_PAIR, how="left", skew_like=rows).where(
+            F.col("ts") > F.zeroifnull("known.ts")
         )
-        with cached(with_known.where(F.col("ts") > F.zeroifnull("known.ts"))) as accepted:
-            revisions = (
-                OrderedGroups.by_time(accepted, *_PAIR)
-                .max_before(accepted, previous=event)
-                .withColumn("old", F.coalesce("previous", "known"))
-                .where(F.col("rating") != F.col("old.rating"))
-                .select(*_PAIR, "ts", F.lit(batch_no), "old.ts", "old.rating", "rating")
+        old = F.coalesce("previous", "known")
+        revisions = (
+            OrderedGroups.by_time(rows, *_PAIR)
+            .max_before(accepted, previous=event)
+            .where(F.col("rating") != old["rating"])
+            .withColumnRenamed("rating", "new_rating")
+            .withColumns(
+                {"batch_no": F.lit(batch_no), "old_ts": old["ts"], "old_rating": old["rating"]}
             )
-            self._revisions.commit(revisions.toDF(*self._revisions.schema.names), label)
-            newest = accepted.groupBy(*_PAIR).agg(
-                F.max("ts").alias("ts"), F.max_by("rating", "ts").alias("rating")
-            )
-            self._accepted.commit(newest, label)
+        )
+        self._revisions.commit(revisions, label)
+        self._accepted.commit(rows.groupBy(*_PAIR).agg(*self._last_accepted), label)

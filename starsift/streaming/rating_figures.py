@@ -1,6 +1,7 @@
 """Rating figures that stay current while ratings arrive."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from starsift.functions.times import SECONDS_PER_DAY, utc_day
 from starsift.operators.catalog import each_genre, genre_lists, movie_titles, totals_by_title
 from starsift.operators.totals import avg_rating, is_timed, merged, rating_totals, totalled
 from starsift.plans.reports.ratings import best_title
+from starsift.session import run_together
 from starsift.sources.records import parse_ratings
 from starsift.sources.tables import SCHEMAS
 from starsift.sources.versioned import AppendTable, KeyedTable
@@ -18,6 +20,7 @@ from starsift.streaming.job import StreamJob, each_delivery
 
 _TITLES = "title string, rating_sum double, n_ratings bigint"
 _DAYS = "genre string, rating_day date, rating_sum double, n_ratings bigint, n_late bigint"
+_DAY_KEYS = ("genre", "rating_day")
 
 
 class TitleRatingStream(StreamJob):
@@ -26,7 +29,7 @@ class TitleRatingStream(StreamJob):
     def __init__(self, movies: DataFrame, inbox: str, folder: str):
         super().__init__(movies.sparkSession, inbox, folder)
         self._titles = materialize(movie_titles(movies))
-        self._totals = KeyedTable(self.spark, f"{folder}/titles", _TITLES, "title")
+        self._totals = KeyedTable(self.spark, f"{folder}/titles", _TITLES, ["title"], merged())
         self.quarantine = AppendTable(
             self.spark, f"{folder}/quarantine", "file_name string, raw_line string"
         )
@@ -44,7 +47,7 @@ class TitleRatingStream(StreamJob):
         with cached(micro_batch) as lines:
             self.quarantine.commit(lines.where(F.col("rating").isNull()), str(epoch))
             arrived = totals_by_title(rating_totals(lines, "movie_id"), self._titles)
-            self._totals.merge(arrived, merged(), str(epoch))
+            self._totals.commit(arrived, str(epoch))
 
 
 class GenreDailyStream(StreamJob):
@@ -60,7 +63,8 @@ class GenreDailyStream(StreamJob):
         super().__init__(movies.sparkSession, inbox, folder)
         self._genres = materialize(genre_lists(movies))
         self._max_delay = max_delay
-        self._days = KeyedTable(self.spark, f"{folder}/days", _DAYS, "genre", "rating_day")
+        self._sums = [*merged(), F.sum("n_late").alias("n_late")]
+        self._days = KeyedTable(self.spark, f"{folder}/days", _DAYS, _DAY_KEYS, self._sums)
         self._newest = AppendTable(self.spark, f"{folder}/newest", "batch_no int, ts bigint")
         self.late_rows = AppendTable(self.spark, f"{folder}/late", SCHEMAS["ratings"])
 
@@ -75,14 +79,15 @@ class GenreDailyStream(StreamJob):
         earlier = self._newest.read().where(F.col("batch_no") < batch_no)
         newest_before = earlier.agg(F.max("ts")).first()[0] or 0
         is_late = F.col("ts") < newest_before - self._max_delay
-        self.late_rows.commit(rows.where(is_late), label)
-        self._newest.commit(rows.groupBy("batch_no").agg(F.max("ts").alias("ts")), label)
-
         per_movie = (
             rows.withColumn("rating", F.when(~is_late, F.col("rating")))
             .groupBy("movie_id", utc_day(F.col("ts")).alias("rating_day"))
             .agg(*totalled(), F.count_if(is_late).alias("n_late"))
         )
-        sums = [*merged(), F.sum("n_late").alias("n_late")]
-        per_genre = each_genre(per_movie.join(self._genres, "movie_id")).groupBy(*self._days.keys)
-        self._days.merge(per_genre.agg(*sums), sums, label)
+        per_genre = each_genre(per_movie.join(self._genres, "movie_id")).groupBy(*_DAY_KEYS)
+        changes = {
+            self._days: per_genre.agg(*self._sums),
+            self._newest: rows.groupBy("batch_no").agg(F.max("ts").alias("ts")),
+            self.late_rows: rows.where(is_late),
+        }
+        run_together(self.spark, (partial(t.commit, new, label) for t, new in changes.items()))

@@ -10,7 +10,7 @@ from starsift.operators.ranking import top_per_group
 from starsift.plans.reports.reviews import TOKEN_SCHEMA, TOP_SIZE, count_tokens, labelled_tokens
 from starsift.sources.records import parse_reviews
 from starsift.sources.versioned import AppendTable, SnapshotTable
-from starsift.streaming.job import StreamJob
+from starsift.streaming.job import StreamJob, commit_stateful
 
 _GROUP = ("category", "sentiment")
 _TOP_WORDS = "category string, sentiment string, rank_no int, word string, n bigint"
@@ -52,7 +52,7 @@ class TopWordsStream(StreamJob):
             .agg(F.max("n").alias("n"))
         )
         ranked = top_per_group(contenders, _GROUP, [F.desc("n"), "word"], self._size)
-        self._top.commit(ranked, str(epoch))
+        commit_stateful(self._top, ranked, epoch)
 
 
 class ComplaintAlertStream(StreamJob):
@@ -104,7 +104,7 @@ class ComplaintAlertStream(StreamJob):
         figures = counts.withColumns(
             {"prior_rows": prior_rows, "prior_negative": prior_negative, "is_alert": is_alert}
         )
-        self._figures.commit(figures, str(epoch))
+        commit_stateful(self._figures, figures, epoch)
         raised = self._figures.read().where("is_alert")
         new = raised.join(self.alerts.read(), ["batch_no", "aspect"], "left_anti")
         self.alerts.commit(new, str(epoch))

@@ -41,11 +41,16 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: floa
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, column types and rows as the SQL gives."""
     cursor = connect(data_dir).execute(sql)
-    columns = [(name, _spark_type(str(sql_type))) for name, sql_type, *_ in cursor.description]
+    columns = sql_columns(cursor)
     assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
     assert_rows(actual, cursor.fetchall())
 
 
+def sql_columns(cursor: duckdb.DuckDBPyConnection) -> list[tuple[str, str]]:
+    """The names and Spark types of the columns of an executed query."""
+    return [(name, _spark_type(str(sql_type))) for name, sql_type, *_ in cursor.description]
+
+
 def _spark_type(sql_type: str) -> str:
     if sql_type.endswith("[]"):
         return f"array<{_spark_type(sql_type[:-2])}>"
