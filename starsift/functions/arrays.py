@@ -22,6 +22,11 @@ def with_followers(items: Column, *names: str) -> Column:
     return F.arrays_zip(*shifted)
 
 
+def appended(items: Column, item: Column) -> Column:
+    """The array with one more item at its end, a null array counting as empty."""
+    return F.coalesce(F.array_append(items, item), F.array(item))
+
+
 def with_null_item(items: Column) -> Column:
     """A string array plus one null, which once exploded stands for the row as a whole."""
     marker = F.array(F.lit(None).cast("string"))

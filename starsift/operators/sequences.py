@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup
 from starsift.operators.skew import HotKeys
+from starsift.sources.workspace import materialize
 
 # About three days: a block has at most 262,144 distinct seconds, a group at most 15,259 blocks.
 _SECONDS_PER_BLOCK = 2**18
@@ -76,7 +77,7 @@ class OrderedGroups:
             return {name: aggregate(name).over(window) for name in values}
 
         group, order = self._group, self._order
-        steps = (
+        steps = materialize(
             rows.groupBy(*group, order)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .withColumn("_block", self._block)

@@ -51,7 +51,7 @@ def load_rating_files(spark: SparkSession, paths: Paths, folder: str) -> Loaded:
             }
         )
     )
-    stored, is_row = table.read(), F.col("reason").isNull()
+    stored, is_row = table.read().fillna({"file_name": ""}), F.col("reason").isNull()
     return Loaded(
         stored.where(is_row).select("file_name", "user_id", "movie_id", "rating", "ts"),
         stored.where(~is_row).select("file_name", "raw_line", "reason"),

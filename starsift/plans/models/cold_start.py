@@ -38,7 +38,7 @@ def describe_pairs(pairs: DataFrame, movies: DataFrame, users: DataFrame) -> Dat
 
 
 def _terms() -> Column:
-    """Every trait with every genre, each also alone, and an empty term as the intercept."""
+    """Every trait with every genre, each of them alone, and the empty term that all rows have."""
     genres = with_null_item(F.col("genres"))
     return F.flatten(
         F.transform(
@@ -61,20 +61,17 @@ def fit_cold_start(
         .groupBy("traits", F.sort_array("genres").alias("genres"))
         .agg(F.avg(F.col("rating") - F.col("movie_mean")).alias("label"), F.count("*").alias("n"))
     )
+    # One rating at exactly its movie's mean, as a prior: with it there is always a model.
+    prior = spark.range(1, numPartitions=1).select(F.lit(0.0).alias("label"), F.lit(1).alias("n"))
+    examples = cells.unionByName(prior, allowMissingColumns=True).withColumn("terms", _terms())
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES),
-            LinearRegression(
-                weightCol="n",
-                solver="normal",
-                regParam=penalty,
-                fitIntercept=True,
-                standardization=False,
-            ),
+            LinearRegression(weightCol="n", solver="normal", regParam=penalty, standardization=False),
         ]
     )
     with publishing(spark, model) as draft:
-        pipeline.fit(cells.withColumn("terms", _terms())).save(f"{draft}/regression")
+        pipeline.fit(examples).save(f"{draft}/regression")
         movies.write.parquet(f"{draft}/movies")
         spark.range(1).select(F.lit(mean).alias("mean")).write.parquet(f"{draft}/mean")
 

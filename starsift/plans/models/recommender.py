@@ -12,9 +12,11 @@ scoring every user against every movie.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import appended
 from starsift.operators.cooccurrence import co_occurrences
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import number_rows, top_per_group
+from starsift.operators.skew import HotKeys
 from starsift.operators.totals import rated_pairs
 from starsift.plans.models.holdout import split
 from starsift.plans.similarity.movies import as_baskets, is_liked
@@ -64,8 +66,7 @@ def popular_unrated(pairs: DataFrame, model: str, k: int = 5) -> DataFrame:
     """
     last, first = F.col("n_rated") + k, F.col("first")
     places = (
-        pairs.groupBy("user_id")
-        .agg(F.count("*").alias("n_rated"))
+        _sizes(pairs)
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition("user_id", "first")
         .withColumn("place", F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))))
@@ -78,24 +79,30 @@ def popular_unrated(pairs: DataFrame, model: str, k: int = 5) -> DataFrame:
 def recommend(pairs: DataFrame, popular: DataFrame, model: str, k: int = 5) -> DataFrame:
     """`(user_id, rank_no, movie_id, score)` for the users of `pairs`, given `popular_unrated`."""
     neighbours = pairs.sparkSession.read.parquet(f"{model}/neighbours")
-    suggested = lookup(pairs, neighbours, "movie_id").select("user_id", F.inline("neighbours"))
-    rated = pairs.select(*_PAIR, F.lit(True).alias("is_rated"))
-    evidence = suggested.unionByName(popular, allowMissingColumns=True).unionByName(
-        rated, allowMissingColumns=True
+    sized = lookup(pairs.select(*_PAIR), _sizes(pairs), "user_id")
+    # A rated movie brings its neighbours, and itself without a share, which rules it out.
+    own = F.struct("movie_id", F.lit(None).cast("double").alias("share"), F.lit(0.0).alias("excess"))
+    suggested = lookup(sized, neighbours, "movie_id", how="left", skew_like=pairs).select(
+        "user_id", "n_rated", appended(F.col("neighbours"), own).alias("entries")
     )
+    plain = F.array(F.struct("movie_id", "share", F.lit(0.0).alias("excess")))
+    entries = suggested.union(popular.select("user_id", "n_rated", plain))
+    return HotKeys(pairs, "user_id").per_key(entries, lambda rows: _best_entries(rows, k))
+
+
+def _sizes(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+
+
+def _best_entries(entries: DataFrame, k: int) -> DataFrame:
+    score = F.round(F.max("share") + F.sum(F.col("excess") / F.col("n_rated")), 12)
     candidates = (
-        evidence.groupBy(*_PAIR)
-        .agg(
-            F.max("share").alias("share"),
-            F.zeroifnull(F.sum("excess")).alias("excess"),
-            F.count("is_rated").alias("times_rated"),
-        )
-        .where(F.col("times_rated") == 0)
+        entries.select("user_id", "n_rated", F.inline("entries"))
+        .groupBy(*_PAIR)
+        .agg(score.alias("score"), F.bool_or(F.col("share").isNull()).alias("is_rated"))
+        .where(~F.col("is_rated"))
     )
-    sizes = popular.select("user_id", "n_rated").distinct()
-    score = F.round(F.col("share") + F.col("excess") / F.col("n_rated"), 12)
-    scored = lookup(candidates, sizes, "user_id", skew_like=pairs).withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "rank_no", "movie_id", "score")
 
 

@@ -26,14 +26,15 @@ def with_terms(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 def fit_sentiment(labelled: DataFrame, model: str, penalty: float = 30.0) -> None:
     """Learn from positive and negative rows `with_terms`, and store the new folder `model`.
 
-    Both sentiments get the same total weight, or the model would learn to say "positive".
+    Both sentiments get the same total weight, or the model would learn to say "positive". One
+    wordless example of each is added as a prior, so that there is a model even if a side is absent.
     """
-    is_positive = F.col("sentiment") == "positive"
-    n_rows, n_positive = labelled.agg(F.count("*"), F.count_if(is_positive)).first()
-    if n_positive in (0, n_rows):
-        raise ValueError("training needs both positive and negative reviews")
+    prior = labelled.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id") == 1)
+    rows = labelled.select("terms", (F.col("sentiment") == "positive").alias("is_positive"))
+    rows, is_positive = rows.union(prior), F.col("is_positive")
+    n_rows, n_positive = rows.agg(F.count("*"), F.count_if(is_positive)).first()
     n_alike = F.when(is_positive, n_positive).otherwise(n_rows - n_positive)
-    examples = labelled.select(
+    examples = rows.select(
         "terms", is_positive.cast("double").alias("label"), (n_rows / 2 / n_alike).alias("weight")
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)

@@ -13,14 +13,20 @@ from starsift.sources.workspace import materialize
 
 # Every task holds the model, which has one number per topic and word.
 _MAX_VOCABULARY = 50_000
+_MIN_BATCH_SIZE = 2_000
+_MIXES = "id bigint, topic_no int, share double, top_words array<string>"
 
 
 def fit_topics(
     texts: DataFrame, model: str, n_topics: int = 10, iterations: int = 30, seed: int = 0
 ) -> None:
-    """Learn from rows with `words`, and store the model as the new folder `model`."""
+    """Learn from rows with `words`, and store the model as the new folder `model`.
+
+    The mini-batches add up to one pass over a large corpus, and to several over a small one.
+    """
+    rate = min(1.0, max(1 / iterations, _MIN_BATCH_SIZE / texts.count()))
     counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY)
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0, seed=seed)
+    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
     with publishing(texts.sparkSession, model) as draft:
         Pipeline(stages=[counting, lda]).fit(texts).save(draft)
 
@@ -46,5 +52,7 @@ def topic_mixes(texts: DataFrame, model: str, n_words: int = 8) -> DataFrame:
 def discover_topics(reviews: DataFrame, stopwords: DataFrame, folder: str) -> DataFrame:
     """Store a topic `model` of all reviews that have words, and return their `topic_mixes`."""
     texts = materialize(documents(reviews, stopwords).where(F.size("words") > 0))
+    if texts.isEmpty():
+        return reviews.sparkSession.createDataFrame([], _MIXES)
     fit_topics(texts, f"{folder}/model")
     return topic_mixes(texts, f"{folder}/model")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import lookup
 from starsift.operators.ranking import top_per_group
 from starsift.operators.words import documents
 from starsift.sources.folders import publishing
@@ -59,8 +58,9 @@ def search_index(spark: SparkSession, index: str, searches: Sequence[str], k: in
     rarity = F.log(1 + (corpus.n_documents - df + 0.5) / (df + 0.5))
     saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / corpus.mean_length))
     asking = F.array(*(F.when(word.isin(listed), text) for text, listed in terms_of.items()))
+    one_row_per_term = postings.groupBy(word).agg(F.count("*").alias("df"))
     scores = (
-        lookup(postings, postings.groupBy(word).agg(F.count("*").alias("df")), "word")
+        postings.join(F.broadcast(one_row_per_term), "word")
         .withColumn("search_text", F.explode(F.array_compact(asking)))
         .groupBy("search_text", "id")
         .agg(F.sum(rarity * saturation).alias("score"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import appended
 from starsift.operators.cooccurrence import co_occurrences, nearest_by_cosine
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import top_per_group
@@ -54,7 +55,7 @@ def also_liked(
 def _count_votes(voting: DataFrame, k: int) -> DataFrame:
     """Every rated movie also casts a null vote for itself, which rules it out without a join."""
     veto = F.struct(F.col("movie_id").alias("partner"), F.lit(None).cast("long").alias("n_common"))
-    votes = F.coalesce(F.array_append("votes", veto), F.array(veto))
+    votes = appended(F.col("votes"), veto)
     candidates = (
         voting.select("user_id", "movie_id", F.inline(votes))
         .groupBy("user_id", "partner")

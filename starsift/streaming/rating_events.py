@@ -12,6 +12,7 @@ from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import is_counted, is_timed
 from starsift.sources.tables import SCHEMAS
 from starsift.sources.versioned import AppendTable, KeyedTable
+from starsift.sources.workspace import cached
 from starsift.streaming.job import StreamJob, commit_stateful, each_delivery
 
 _PAIR = ("user_id", "movie_id")
@@ -83,22 +84,26 @@ class RatingRevisionStream(StreamJob):
         yield "revisions", each_delivery(usable, self._update)
 
     def _update(self, rows: DataFrame, batch_no: int, label: str) -> None:
-        event = F.struct("ts", "rating")
+        with cached(self._newer_events(rows)) as accepted:
+            self._revisions.commit(_changes(accepted).withColumn("batch_no", F.lit(batch_no)), label)
+        self._accepted.commit(rows.groupBy(*_PAIR).agg(*self._last_accepted), label)
+
+    def _newer_events(self, rows: DataFrame) -> DataFrame:
+        """One event per pair and second after the pair's stored event, which is added as `known`."""
         stored = self._accepted.read(matching=rows.select(*_PAIR).distinct())
-        known = stored.select(*_PAIR, event.alias("known"))
+        known = stored.select(*_PAIR, F.struct("ts", "rating").alias("known"))
         seconds = rows.groupBy(*_PAIR, "ts").agg(F.max("rating").alias("rating"))
-        accepted = lookup(seconds, known, *_PAIR, how="left", skew_like=rows).where(
-            F.col("ts") > F.zeroifnull("known.ts")
-        )
-        old = F.coalesce("previous", "known")
-        revisions = (
-            OrderedGroups.by_time(rows, *_PAIR)
-            .max_before(accepted, previous=event)
-            .where(F.col("rating") != old["rating"])
-            .withColumnRenamed("rating", "new_rating")
-            .withColumns(
-                {"batch_no": F.lit(batch_no), "old_ts": old["ts"], "old_rating": old["rating"]}
-            )
-        )
-        self._revisions.commit(revisions, label)
-        self._accepted.commit(rows.groupBy(*_PAIR).agg(*self._last_accepted), label)
+        compared = lookup(seconds, known, *_PAIR, how="left", skew_like=rows)
+        return compared.where(F.col("ts") > F.zeroifnull("known.ts"))
+
+
+def _changes(accepted: DataFrame) -> DataFrame:
+    """The accepted events whose rating differs from that of the event before."""
+    old = F.coalesce("previous", "known")
+    return (
+        OrderedGroups.by_time(accepted, *_PAIR)
+        .max_before(accepted, previous=F.struct("ts", "rating"))
+        .where(F.col("rating") != old["rating"])
+        .withColumns({"old_ts": old["ts"], "old_rating": old["rating"]})
+        .withColumnRenamed("rating", "new_rating")
+    )
