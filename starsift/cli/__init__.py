@@ -9,7 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from starsift.cli import reports, streams, tables
+from starsift.cli import models, reports, streams, tables
 from starsift.registry import named_queries, public_functions
 from starsift.session import build_session
 
@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Rating and review jobs.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for module in (reports, tables, streams):
+    for module in (reports, tables, streams, models):
         for name, function in public_functions(module).items():
             summary = inspect.getdoc(function)
             command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)

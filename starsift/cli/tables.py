@@ -54,7 +54,8 @@ def export_reviews(spark: SparkSession, tables: str, output: str) -> None:
 
 def enrich_ratings(spark: SparkSession, tables: str, state: str) -> None:
     """Store each rating with its movie and user attributes, replacing the batches given."""
-    enriched.store_enriched_ratings(*read_tables(spark, tables, "ratings", "movies", "users"), state)
+    ratings, movies, users = read_tables(spark, tables, "ratings", "movies", "users")
+    enriched.store_enriched_ratings(ratings, movies, users, state)
 
 
 def update_latest_ratings(spark: SparkSession, tables: str, state: str) -> None:

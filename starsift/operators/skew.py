@@ -1,7 +1,9 @@
 """Finding the keys that hold too many rows for one task, and spreading them out."""
 
+import math
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +19,40 @@ _SALTS_PER_PARTITION = 4
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _count_salts(key_hashes: DataFrame) -> DataFrame | None:
+    """`(_key_hash, _n_salts)` for the hot keys, or None if there are none."""
+    spark = key_hashes.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    n_shares = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    counts = dict(
+        key_hashes.sample(fraction=sampled_rows / hot_rows, seed=0)
+        .rollup("_key_hash")
+        .count()
+        .where(F.col("count") > sampled_rows)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS + 1)
+        .collect()
+    )
+    per_salt = max(sampled_rows, counts.pop(None, 0) / n_shares)
+    salts = {key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt}
+    table = pa.table({"_key_hash": list(salts), "_n_salts": list(salts.values())})
+    return spark.createDataFrame(table) if salts else None
+
+
 class HotKeys:
     """The most frequent keys of a table, null included, found from a sample when constructed.
 
+    A key is hot if it has over `spark.starsift.hotKeyRows` rows and over a quarter of a shuffle
+    partition's fair share. It gets as many salts as it takes to bring each under that size.
+
     The sample only chooses the route that a row takes. Every route gives the same result.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        spark = rows.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        max_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.least(F.ceil(F.col("count") / sampled_rows), F.lit(max_salts))
         self.keys = list(keys)
         self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        hottest = (
-            rows.sample(fraction=sampled_rows / hot_rows, seed=0)
-            .groupBy(self._key_hash.alias("_key_hash"))
-            .count()
-            .where(F.col("count") > sampled_rows)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .select("_key_hash", n_salts.alias("_n_salts"))
-            .toArrow()
-        )
-        self._salt_counts = spark.createDataFrame(hottest) if hottest.num_rows else None
+        self._salt_counts = _count_salts(rows.select(self._key_hash.alias("_key_hash")))
 
     def __bool__(self) -> bool:
         return self._salt_counts is not None

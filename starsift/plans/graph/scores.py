@@ -12,7 +12,9 @@ from starsift.sources.workspace import materialize
 TOLERANCE = 1e-8
 
 
-def bias_adjusted(ratings: DataFrame, penalty: float = 5, tolerance: float = TOLERANCE) -> DataFrame:
+def bias_adjusted(
+    ratings: DataFrame, penalty: float = 5, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each movie's mean with the harshness or generosity of its raters taken out.
 
     Fits `rating = overall mean + user bias + movie bias` by ridge regression. At the optimum every
@@ -20,7 +22,8 @@ def bias_adjusted(ratings: DataFrame, penalty: float = 5, tolerance: float = TOL
     """
     pairs = materialize(rated_pairs(ratings))
     mean = pairs.agg(F.avg("rating")).first()[0] or 0.0
-    bias = (F.sum(F.col("rating") - mean - F.col("value")) / (F.count("*") + penalty)).alias("value")
+    unexplained = F.col("rating") - mean - F.col("value")
+    bias = (F.sum(unexplained) / (F.count("*") + penalty)).alias("value")
     start = pairs.withColumn("value", F.lit(0.0)).groupBy("movie_id").agg(bias)
 
     with RepeatedLookup(pairs, "movie_id") as by_movie, RepeatedLookup(pairs, "user_id") as by_user:

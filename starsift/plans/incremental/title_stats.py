@@ -28,13 +28,14 @@ class TitleStats(BatchConsumer):
         return self._totals.read().select("title", "n_ratings", avg_rating())
 
     def history(self) -> DataFrame:
-        """One row per batch and title rated in it, with the figures after it and the mean before."""
+        """Per batch and title rated in it: the figures after the batch, and the mean before."""
         return self._editions.read().select(
             "batch_no", "title", "n_new", "n_ratings", avg_rating(), "previous_avg"
         )
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        new = totals_by_title(rating_totals(batch, "movie_id", "batch_no"), self._titles, "batch_no")
+        per_movie = rating_totals(batch, "movie_id", "batch_no")
+        new = totals_by_title(per_movie, self._titles, "batch_no")
         old = self._totals.read().toDF("title", "old_sum", "old_n")
         edition = new.join(old, "title", "left").select(
             "title",

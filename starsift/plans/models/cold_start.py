@@ -25,15 +25,17 @@ _MAX_FEATURES = 1024
 
 
 def describe_pairs(pairs: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the user's `traits` and the movie's `genres`, null where either is unknown."""
+    """Add the movie's `genres` and the user's `traits`, of which a missing value is one."""
     attributes = {
         "gender": gender_code(F.col("gender")),
         "age": age_band(F.col("age")),
         "occupation": F.col("occupation"),
     }
     traits = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in attributes.items()))
-    people = last_values(users, "user_id", *attributes).select("user_id", traits.alias("traits"))
-    with_traits = lookup(pairs, people, "user_id", how="left")
+    people = last_values(users, "user_id", *attributes)
+    with_traits = lookup(pairs, people, "user_id", how="left").select(
+        *pairs.columns, traits.alias("traits")
+    )
     return lookup(with_traits, genre_lists(movies), "movie_id", how="left", skew_like=pairs)
 
 
@@ -64,14 +66,12 @@ def fit_cold_start(
     # One rating at exactly its movie's mean, as a prior: with it there is always a model.
     prior = spark.range(1, numPartitions=1).select(F.lit(0.0).alias("label"), F.lit(1).alias("n"))
     examples = cells.unionByName(prior, allowMissingColumns=True).withColumn("terms", _terms())
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES),
-            LinearRegression(weightCol="n", solver="normal", regParam=penalty, standardization=False),
-        ]
+    encoding = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES)
+    regression = LinearRegression(
+        weightCol="n", solver="normal", regParam=penalty, standardization=False
     )
     with publishing(spark, model) as draft:
-        pipeline.fit(examples).save(f"{draft}/regression")
+        Pipeline(stages=[encoding, regression]).fit(examples).save(f"{draft}/regression")
         movies.write.parquet(f"{draft}/movies")
         spark.range(1).select(F.lit(mean).alias("mean")).write.parquet(f"{draft}/mean")
 
@@ -80,7 +80,8 @@ def predict_cold_start(described: DataFrame, model: str) -> DataFrame:
     """Score `describe_pairs` with a stored model, which never looks at the user's id."""
     read = described.sparkSession.read
     known = lookup(described, read.parquet(f"{model}/movies"), "movie_id", how="left")
-    scored = PipelineModel.load(f"{model}/regression").transform(known.withColumn("terms", _terms()))
+    regression = PipelineModel.load(f"{model}/regression")
+    scored = regression.transform(known.withColumn("terms", _terms()))
     movie_mean = F.coalesce("movie_mean", read.parquet(f"{model}/mean").scalar())
     return as_predictions(scored, movie_mean + F.col("prediction"))
 

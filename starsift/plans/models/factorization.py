@@ -38,7 +38,7 @@ class Factorization:
     seed: int = 0
 
     def fit(self, pairs: DataFrame, model: str) -> None:
-        """Learn from `(user_id, movie_id, rating)` and store the model as the new folder `model`."""
+        """Learn from `(user_id, movie_id, rating)` and store the new folder `model`."""
         mean = mean_rating(pairs)
         centred = pairs.withColumn("rating", F.col("rating") - mean)
         movies = self._initial_movies(pairs)

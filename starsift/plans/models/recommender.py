@@ -43,14 +43,12 @@ def fit_recommender(
     sized = lookup(shared, movies.select(F.col("movie_id").alias("item"), "n_raters"), "item")
     shares = movies.select(F.col("movie_id").alias("partner"), "share")
     n_raters = F.col("n_raters")
-    linked = (
-        lookup(sized, shares, "partner", skew_like=shared)
-        .withColumn("excess", (F.col("n_common") - n_raters * F.col("share")) / (n_raters + shrinkage))
-        .where(F.col("excess") > 0)
-    )
+    excess = (F.col("n_common") - n_raters * F.col("share")) / (n_raters + shrinkage)
+    linked = lookup(sized, shares, "partner", skew_like=shared).withColumn("excess", excess)
     neighbour = F.struct(F.col("partner").alias("movie_id"), "share", "excess")
     neighbours = (
         top_per_group(linked, ["item"], [F.desc("excess"), "partner"], n_neighbours)
+        .where(F.col("excess") > 0)
         .groupBy(F.col("item").alias("movie_id"))
         .agg(F.collect_list(neighbour).alias("neighbours"))
     )
@@ -65,11 +63,12 @@ def popular_unrated(pairs: DataFrame, model: str, k: int = 5) -> DataFrame:
     They are among the first `n_rated + k` places, which makes the work linear in the pairs.
     """
     last, first = F.col("n_rated") + k, F.col("first")
+    stretch = F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))
     places = (
         _sizes(pairs)
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition("user_id", "first")
-        .withColumn("place", F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))))
+        .withColumn("place", F.explode(stretch))
     )
     movies = pairs.sparkSession.read.parquet(f"{model}/movies")
     unrated = lookup(places, movies, "place").join(pairs, _PAIR, "left_anti")
@@ -80,12 +79,13 @@ def recommend(pairs: DataFrame, popular: DataFrame, model: str, k: int = 5) -> D
     """`(user_id, rank_no, movie_id, score)` for the users of `pairs`, given `popular_unrated`."""
     neighbours = pairs.sparkSession.read.parquet(f"{model}/neighbours")
     sized = lookup(pairs.select(*_PAIR), _sizes(pairs), "user_id")
+    no_excess = F.lit(0.0).alias("excess")
     # A rated movie brings its neighbours, and itself without a share, which rules it out.
-    own = F.struct("movie_id", F.lit(None).cast("double").alias("share"), F.lit(0.0).alias("excess"))
+    own = F.struct("movie_id", F.lit(None).cast("double").alias("share"), no_excess)
     suggested = lookup(sized, neighbours, "movie_id", how="left", skew_like=pairs).select(
         "user_id", "n_rated", appended(F.col("neighbours"), own).alias("entries")
     )
-    plain = F.array(F.struct("movie_id", "share", F.lit(0.0).alias("excess")))
+    plain = F.array(F.struct("movie_id", "share", no_excess))
     entries = suggested.union(popular.select("user_id", "n_rated", plain))
     return HotKeys(pairs, "user_id").per_key(entries, lambda rows: _best_entries(rows, k))
 

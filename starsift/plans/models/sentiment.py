@@ -18,9 +18,13 @@ _N_FEATURES = 2**17
 
 def with_terms(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Replace `review` by `terms`: its words, word pairs (which catch negation) and labels."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(with_words(reviews, stopwords))
-    labels = F.array(*(F.concat_ws("=", F.lit(f"#{name}"), name) for name in ("category", "aspect")))
-    return paired.withColumn("terms", F.concat("words", "pairs", labels)).drop("words", "pairs")
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    labels = (F.concat_ws("=", F.lit(f"#{name}"), name) for name in ("category", "aspect"))
+    return (
+        pairing.transform(with_words(reviews, stopwords))
+        .withColumn("terms", F.concat("words", "pairs", F.array(*labels)))
+        .drop("words", "pairs")
+    )
 
 
 def fit_sentiment(labelled: DataFrame, model: str, penalty: float = 30.0) -> None:
@@ -37,7 +41,9 @@ def fit_sentiment(labelled: DataFrame, model: str, penalty: float = 30.0) -> Non
     examples = rows.select(
         "terms", is_positive.cast("double").alias("label"), (n_rows / 2 / n_alike).alias("weight")
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty / n_rows, standardization=False, maxIter=30, tol=1e-4
     )

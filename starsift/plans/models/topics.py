@@ -1,8 +1,9 @@
 """The themes that reviews speak of, by online LDA (Hoffman, Blei and Bach, 2010)."""
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,7 @@ def fit_topics(
 def topic_mixes(texts: DataFrame, model: str, n_words: int = 8) -> DataFrame:
     """`(id, topic_no, share, top_words)` for each text and topic. A text's shares add up to 1."""
     pipeline = PipelineModel.load(model)
-    counting, lda = pipeline.stages
-    vocabulary = counting.vocabulary
-    topics = lda.describeTopics(n_words).orderBy("topic").collect()
-    top_words = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
+    topics = _top_words(*pipeline.stages, n_words)
     mix = vector_to_array(F.col("topicDistribution"))
     # A text without a known word gets no distribution, and is as near to one topic as to another.
     even = F.array_repeat(F.lit(1 / len(topics)), len(topics))
@@ -45,10 +43,22 @@ def topic_mixes(texts: DataFrame, model: str, n_words: int = 8) -> DataFrame:
     return (
         pipeline.transform(texts)
         .select("id", F.posexplode(shares).alias("topic_no", "share"))
-        .withColumn("top_words", top_words[F.col("topic_no")])
+        .withColumn("top_words", F.lit(topics)[F.col("topic_no")])
     )
 
 
+def _top_words(counting: CountVectorizerModel, lda: LDAModel, n_words: int) -> list[list[str]]:
+    """Per topic, the words that add most to its divergence from the average topic.
+
+    By probability alone, the words that every review uses would head every list.
+    """
+    weights = lda.topicsMatrix().toArray()
+    chances = weights / weights.sum(axis=0)
+    divergence = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
+    best = np.argsort(-divergence, axis=0)[:n_words]
+    return np.array(counting.vocabulary, object)[best.T].tolist()
+
+
 def discover_topics(reviews: DataFrame, stopwords: DataFrame, folder: str) -> DataFrame:
     """Store a topic `model` of all reviews that have words, and return their `topic_mixes`."""
     texts = materialize(documents(reviews, stopwords).where(F.size("words") > 0))

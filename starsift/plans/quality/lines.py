@@ -58,8 +58,8 @@ def quarantine_lines(sources: Mapping[str, DataFrame], output: str) -> Quarantin
 
     A source without faults has one row of counts, with a null reason.
     """
-    faulty = reduce(DataFrame.union, (malformed_lines(rows, name) for name, rows in sources.items()))
-    read = reduce(DataFrame.union, (_lines_read(rows, name) for name, rows in sources.items()))
+    faulty = reduce(DataFrame.union, map(malformed_lines, sources.values(), sources.keys()))
+    read = reduce(DataFrame.union, map(_lines_read, sources.values(), sources.keys()))
     spark = faulty.sparkSession
     with publishing(spark, output) as draft:
         faulty.write.partitionBy("source_table").parquet(f"{draft}/lines")

@@ -1,5 +1,6 @@
 WITH copies AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, rating, ts ORDER BY batch_no) AS nth
+    SELECT *,
+           row_number() OVER (PARTITION BY user_id, movie_id, rating, ts ORDER BY batch_no) AS nth
     FROM ratings
 ),
 batches AS (

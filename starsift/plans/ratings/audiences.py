@@ -48,7 +48,12 @@ def gender_gaps(
     per_movie = (
         with_user(ratings.where(is_counted()), genders)
         .groupBy("movie_id", "gender")
-        .agg(*totalled(), F.var_pop("rating").alias("variance"))
+        .agg(
+            *totalled(),
+            F.var_pop("rating").alias("variance"),
+            F.min("rating").alias("lowest"),
+            F.max("rating").alias("highest"),
+        )
     )
     sides = (
         per_movie.join(movie_titles(movies), "movie_id")
@@ -80,9 +85,9 @@ def _pooled_variance() -> Column:
     n, mean = F.col("n_ratings"), F.col("rating_sum") / F.col("n_ratings")
     within = F.sum(n * F.col("variance"))
     between = F.sum(n * mean * mean) - F.pow(F.sum("rating_sum"), 2) / F.sum(n)
-    # Where all means agree, the difference above is nothing but floating-point noise.
-    means_differ = F.round(F.max(mean) - F.min(mean), 12) > 0
-    return F.try_divide(within + F.when(means_differ, between).otherwise(0.0), F.sum(n) - 1)
+    # For constant ratings the sums above are floating-point noise rather than zero.
+    varies = F.max("highest") > F.min("lowest")
+    return F.when(varies, F.try_divide(within + between, F.sum(n) - 1)).otherwise(0.0)
 
 
 def occupation_affinity(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:

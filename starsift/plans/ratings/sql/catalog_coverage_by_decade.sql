@@ -5,7 +5,8 @@ WITH sized AS (
     FROM stored_movies LEFT JOIN counted USING (movie_id) GROUP BY movie_id, title
 ),
 placed AS (
-    SELECT *, row_number() OVER (decade ORDER BY n DESC) <= ceil(count(*) OVER decade / 10) AS is_top
+    SELECT *,
+           row_number() OVER (decade ORDER BY n DESC) <= ceil(count(*) OVER decade / 10) AS is_top
     FROM sized WINDOW decade AS (PARTITION BY release_decade)
 )
 SELECT release_decade, count(*) AS n_movies, count(*) FILTER (n = 0) AS n_unrated,

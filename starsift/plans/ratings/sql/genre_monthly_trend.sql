@@ -3,7 +3,8 @@ WITH rated AS (
     FROM timed JOIN movie_genres USING (movie_id) GROUP BY ALL
 ),
 calendar AS (
-    SELECT genre, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+    SELECT genre,
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
                AS month_start
     FROM rated GROUP BY genre
 )

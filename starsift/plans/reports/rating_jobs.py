@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import number_lines
-from starsift.plans.reports.ratings import MIN_RATINGS, RATING_REPORTS, RatingReport, movie_totals
+from starsift.operators.totals import totalled
+from starsift.plans.reports.ratings import MIN_RATINGS, RATING_REPORTS, RatingReport, with_segments
 from starsift.session import run_together
 from starsift.sources.folders import claim_run, exists, publishing, require_inputs
 from starsift.sources.records import (
@@ -40,20 +42,38 @@ class RatingFiles:
         return [*path_list(self.ratings), self.movies, *([self.users] if self.users else [])]
 
 
-class _Input:
-    """The parsed files, as far as the given reports need them."""
-
-    def __init__(self, spark: SparkSession, files: RatingFiles, reports: Sequence[RatingReport]):
-        segments = [segment for report in reports for segment in report.segments]
-        if segments and not files.users:
-            raise ValueError("the gender and age group reports need a user file")
-        ratings = parse_ratings(read_lines(spark, files.ratings))
-        users = parse_users(read_lines(spark, files.users)) if segments else None
-        self.movies = parse_movies(read_lines(spark, files.movies))
-        self.totals = movie_totals(ratings, users, *segments)
-        self.bad_lines = bad_number_lines(ratings)
-        if "age_band" in segments:
-            self.bad_lines = self.bad_lines.unionByName(bad_number_lines(users))
+class _Scan(NamedTuple):
+    """All that the reports need of their input files."""
+
+    totals: DataFrame
+    movies: DataFrame
+    bad_lines: DataFrame
+
+
+def _scan(
+    spark: SparkSession, files: RatingFiles, reports: Sequence[RatingReport], strict: bool
+) -> _Scan:
+    """Reduce the rating files to totals, in which each line with a bad number is its own group."""
+    segments = [segment for report in reports for segment in report.segments]
+    if segments and not files.users:
+        raise ValueError("the gender and age group reports need a user file")
+    users = parse_users(read_lines(spark, files.users)) if segments else None
+    bad_line = F.when(F.col("has_bad_number"), F.struct("file_name", "raw_line")).alias("bad_line")
+    ratings = parse_ratings(read_lines(spark, files.ratings))
+    n_copies = F.count("*").alias("n_copies")
+    groups = materialize(
+        with_segments(ratings.select("user_id", "movie_id", "rating", bad_line), users, *segments)
+        .groupBy("movie_id", *segments, "bad_line")
+        .agg(*totalled(), n_copies)
+    )
+    bad_lines = groups.where(F.col("bad_line").isNotNull()).select("bad_line.*", "n_copies")
+    if "age_band" in segments:
+        bad_ages = bad_number_lines(users).groupBy("file_name", "raw_line").agg(n_copies)
+        bad_lines = bad_lines.union(bad_ages)
+    if strict:
+        refuse_any(bad_lines)
+    movies = parse_movies(read_lines(spark, files.movies))
+    return _Scan(groups.where(F.col("n_ratings") > 0), movies, bad_lines)
 
 
 def write_rating_report(
@@ -71,13 +91,10 @@ def write_rating_report(
     """
     require_inputs(spark, files.paths)
     with publishing(spark, output) as draft:
-        parsed = _Input(spark, files, [report])
-        if strict:
-            refuse_any(parsed.bad_lines)
-        table = materialize(report.table(parsed.totals, parsed.movies))
+        scan = _scan(spark, files, [report], strict)
+        table = materialize(report.table(scan.totals, scan.movies))
         report.lines(table, min_ratings).write.text(draft)
-        if not strict:
-            parsed.bad_lines.write.parquet(f"{draft}/{SET_ASIDE}")
+        scan.bad_lines.write.parquet(f"{draft}/{SET_ASIDE}")
     return table
 
 
@@ -95,20 +112,16 @@ def write_all_rating_reports(
     """
     require_inputs(spark, files.paths)
     pending = [report for report in RATING_REPORTS if not exists(spark, f"{output}/{report.name}")]
-    parsed = _Input(spark, files, pending)
-    if strict:
-        refuse_any(parsed.bad_lines)
+    scan = _scan(spark, files, pending, strict) if pending else None
     claim_run(spark, output, inputs=files.paths, min_ratings=min_ratings)
-    if not strict and not exists(spark, f"{output}/{SET_ASIDE}"):
-        write_table(parsed.bad_lines, f"{output}/{SET_ASIDE}")
-    if pending:
-        totals = materialize(parsed.totals)
+    if pending and not exists(spark, f"{output}/{SET_ASIDE}"):
+        write_table(scan.bad_lines, f"{output}/{SET_ASIDE}")
 
-        def write(report: RatingReport) -> None:
-            table = materialize(report.table(totals, parsed.movies))
-            write_delimited(report.lines(table, min_ratings), f"{output}/{report.name}")
+    def write(report: RatingReport) -> None:
+        table = materialize(report.table(scan.totals, scan.movies))
+        write_delimited(report.lines(table, min_ratings), f"{output}/{report.name}")
 
-        run_together(spark, (partial(write, report) for report in pending))
+    run_together(spark, (partial(write, report) for report in pending))
     return [report.name for report in pending]
 
 

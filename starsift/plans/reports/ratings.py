@@ -15,9 +15,9 @@ from starsift.functions.catalog import listed_genres
 from starsift.functions.fields import TAB
 from starsift.functions.numbers import format_decimal
 from starsift.operators.catalog import movie_titles, totals_by_genre, totals_by_title
-from starsift.operators.lookup import last_known
+from starsift.operators.lookup import last_known, lookup
 from starsift.operators.totals import avg_rating, mean_where, rating_totals
-from starsift.operators.users import user_segments, with_user
+from starsift.operators.users import user_segments
 
 MIN_RATINGS = 5
 
@@ -33,11 +33,17 @@ _BEST_TITLE_LINE = (
 _BAND_COLUMNS = {band: f"avg_{band.replace('-', '_').replace('+', '_plus')}" for band in AGE_BANDS}
 
 
+def with_segments(ratings: DataFrame, users: DataFrame | None, *segments: str) -> DataFrame:
+    """Add the named `user_segments`, which are null for unknown users."""
+    if not segments:
+        return ratings
+    return lookup(ratings, user_segments(users).select("user_id", *segments), "user_id", how="left")
+
+
 def movie_totals(ratings: DataFrame, users: DataFrame | None = None, *segments: str) -> DataFrame:
-    """Totals per `movie_id` and the named `user_segments`, which are null for unknown users."""
-    if segments:
-        ratings = with_user(ratings, user_segments(users).select("user_id", *segments), how="left")
-    return rating_totals(ratings, "movie_id", *segments)
+    """Totals per `movie_id` and the named segments."""
+    segmented = with_segments(ratings.select("user_id", "movie_id", "rating"), users, *segments)
+    return rating_totals(segmented, "movie_id", *segments)
 
 
 def title_figures(totals: DataFrame, movies: DataFrame) -> DataFrame:

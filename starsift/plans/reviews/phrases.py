@@ -1,7 +1,5 @@
 """What counting single tokens misses: compounds, stopword phrases and negation."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +37,7 @@ def phrase_aware_counts(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Each word's count, and what is left of it once the stopword list's phrases are removed."""
     plain = count_words(reviews, stopwords).withColumnRenamed("n", "n_plain")
     phrases = stopwords.select(F.col("word").alias("phrase")).where(F.col("phrase").contains(" "))
-    lengths = [row[0] for row in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
+    lengths = [n for (n,) in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
     if not lengths:
         return plain.withColumn("n_kept", F.col("n_plain"))
     covered = _covered_tokens(reviews, phrases, lengths).groupBy("word").count()
@@ -53,13 +51,8 @@ def _covered_tokens(reviews: DataFrame, phrases: DataFrame, lengths: list[int])
     spans = _tokenized(reviews, "line_no").select(
         "line_no", F.posexplode(with_followers(F.col("tokens"), *names)).alias("start", "span")
     )
-    texts = (
-        reduce(
-            lambda text, token: F.concat(text, F.lit(" "), token),
-            (F.col("span")[name] for name in names[:length]),
-        )
-        for length in lengths
-    )
+    span = [F.col("span")[name] for name in names]
+    texts = (F.when(span[n - 1].isNotNull(), F.concat_ws(" ", *span[:n])) for n in lengths)
     candidates = spans.select("line_no", "start", F.explode(F.array(*texts)).alias("phrase"))
     return (
         lookup(candidates.dropna(), phrases, "phrase", how="left_semi")

@@ -43,7 +43,9 @@ def build_index(reviews: DataFrame, stopwords: DataFrame, output: str, n_shards:
         corpus.write.parquet(f"{draft}/corpus")
 
 
-def search_index(spark: SparkSession, index: str, searches: Sequence[str], k: int = 20) -> DataFrame:
+def search_index(
+    spark: SparkSession, index: str, searches: Sequence[str], k: int = 20
+) -> DataFrame:
     """The `k` best reviews for each search, whose terms are separated by spaces."""
     corpus = spark.read.schema(_CORPUS).parquet(f"{index}/corpus").first()
     terms_of = {text: text.lower().split() for text in searches}

@@ -56,12 +56,13 @@ def _count_votes(voting: DataFrame, k: int) -> DataFrame:
     """Every rated movie also casts a null vote for itself, which rules it out without a join."""
     veto = F.struct(F.col("movie_id").alias("partner"), F.lit(None).cast("long").alias("n_common"))
     votes = appended(F.col("votes"), veto)
+    strongest_first = F.struct(-F.col("n_common"), "movie_id")
     candidates = (
         voting.select("user_id", "movie_id", F.inline(votes))
         .groupBy("user_id", "partner")
         .agg(
             F.sum("n_common").alias("score"),
-            F.min_by("movie_id", F.struct(-F.col("n_common"), "movie_id")).alias("because_movie_id"),
+            F.min_by("movie_id", strongest_first).alias("because_movie_id"),
             F.bool_or(F.col("n_common").isNull()).alias("is_rated"),
         )
         .where(~F.col("is_rated"))

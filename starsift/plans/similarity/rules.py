@@ -73,7 +73,8 @@ def _count_triples(likes: DataFrame, singles: DataFrame, pairs: DataFrame) -> Da
         .agg(F.collect_list("item").alias("choices"))
     )
     for step, n_missing in (("first", 3), ("second", 2)):
-        extended = paths.where(F.size("choices") >= n_missing).withColumn(step, F.explode("choices"))
+        viable = paths.where(F.size("choices") >= n_missing)
+        extended = viable.withColumn(step, F.explode("choices"))
         paths = (
             lookup(extended, upward.withColumnRenamed("item", step), step)
             .withColumn("choices", F.array_intersect("choices", "partners"))

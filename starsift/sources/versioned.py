@@ -57,12 +57,23 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing this state when the table moves on."""
-        return self._scan(self.commits()).drop("commit")
+        return self._scan(self._live_commits()).drop("commit")
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were committed under `label`."""
         return self._scan([c for c in self.commits() if c.label == label]).drop("commit")
 
+    def superseded_folders(self) -> list[str]:
+        """The commits that `read` no longer opens, for a retention job to empty.
+
+        The folders themselves must stay, since their names record which labels are committed.
+        """
+        live = set(self._live_commits())
+        return [self._folder(commit) for commit in self.commits() if commit not in live]
+
+    def _live_commits(self) -> list[Commit]:
+        return self.commits()
+
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
@@ -83,9 +94,8 @@ class AppendTable:
 class SnapshotTable(AppendTable):
     """A table that each commit replaces as a whole."""
 
-    def read(self) -> DataFrame:
-        """The rows of the newest commit."""
-        return self._scan(self.commits()[-1:]).drop("commit")
+    def _live_commits(self) -> list[Commit]:
+        return self.commits()[-1:]
 
 
 class PartitionedTable(AppendTable):
@@ -97,14 +107,17 @@ class PartitionedTable(AppendTable):
 
     def read(self) -> DataFrame:
         """Each partition from the newest commit that has it. Replaced files are not opened."""
-        newest = {
-            value: commit for commit in self.commits() for value in self._partition_values(commit)
-        }
         value = F.coalesce(F.col(self.partition_columns[0]).cast("string"), F.lit(""))
-        current = [f"{commit.name}/{value}" for value, commit in newest.items()]
-        rows = self._scan(sorted(set(newest.values())))
+        current = [f"{commit.name}/{text}" for text, commit in self._newest_commits().items()]
+        rows = self._scan(self._live_commits())
         return rows.where(F.concat_ws("/", "commit", value).isin(current)).drop("commit")
 
+    def _live_commits(self) -> list[Commit]:
+        return sorted(set(self._newest_commits().values()))
+
+    def _newest_commits(self) -> dict[str, Commit]:
+        return {text: c for c in self.commits() for text in self._partition_values(c)}
+
     def _partition_values(self, commit: Commit) -> list[str]:
         escaped = (name.partition("=")[2] for name in list_names(self.spark, self._folder(commit)))
         return ["" if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text) for text in escaped]

@@ -26,7 +26,7 @@ _REVISIONS = (
 class RatingDedupStream(StreamJob):
     """Passes each event on once, however much later it is sent again.
 
-    No event may be forgotten, so there is no watermark, and the state grows on the executors' disks.
+    No event may be forgotten, so there is no watermark and the state, kept on disk, only grows.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
@@ -85,11 +85,12 @@ class RatingRevisionStream(StreamJob):
 
     def _update(self, rows: DataFrame, batch_no: int, label: str) -> None:
         with cached(self._newer_events(rows)) as accepted:
-            self._revisions.commit(_changes(accepted).withColumn("batch_no", F.lit(batch_no)), label)
+            changes = _changes(accepted).withColumn("batch_no", F.lit(batch_no))
+            self._revisions.commit(changes, label)
         self._accepted.commit(rows.groupBy(*_PAIR).agg(*self._last_accepted), label)
 
     def _newer_events(self, rows: DataFrame) -> DataFrame:
-        """One event per pair and second after the pair's stored event, which is added as `known`."""
+        """One event per pair and second after the pair's stored one, which is added as `known`."""
         stored = self._accepted.read(matching=rows.select(*_PAIR).distinct())
         known = stored.select(*_PAIR, F.struct("ts", "rating").alias("known"))
         seconds = rows.groupBy(*_PAIR, "ts").agg(F.max("rating").alias("rating"))

@@ -31,7 +31,8 @@ _ZIP_CODES = ["01234", "01299", "01234-5678", " 98765 ", "9876", "98765-1", "١
 _WORDS = ["zom", "vlat", "krun", "mlek", "tlin", "đrổt", "drot", "drốt", "ΛΑΜ", "жук", "×"]
 _WORDS += ["sa", "sa", "ti", "nu", "ko", "pa ro", "pa ro", unicodedata.normalize("NFD", "đrổt")]
 _GAPS = [" ", " ", " ", ", ", "  ", "-", "\t", " 5* ", "\xa0", "霧", " ́ ", '"', "\\"]
-_STOPWORDS = ["sa", "sa", "zom", "Ti", "nu ", "ti nu", "nu ko ko", "ko  ko", "sa pa", "b2", "", None]
+_STOPWORDS = ["sa", "sa", "zom", "Ti", "nu ", "ti nu", "nu ko ko", "ko  ko", "sa pa"]
+_STOPWORDS += ["b2", "", None]
 _CATEGORIES = ["OVERALL", "OVERALL", "OVERALL", "COST", "COST ", "a\tb", "", None]
 _ASPECTS = ["STAFF", "STAFF", "BEDS", "MEALS&BAR", "beds", "POOL", "LIFT", "\U0001f3e8", None]
 _SENTIMENTS = ["positive"] * 5 + ["negative"] * 3 + ["neutral", "Negative", "positive ", "", None]

@@ -66,6 +66,22 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["ordinary", "awkward"])
+def kind(request) -> str:
+    return request.param
+
+
+@pytest.fixture
+def session(kind, spark, cluster_like) -> SparkSession:
+    """With `data_dir`, runs a test on ordinary tables, then on awkward ones as if on a cluster."""
+    return spark if kind == "ordinary" else cluster_like
+
+
+@pytest.fixture
+def data_dir(kind, medium_dir, awkward_dir) -> str:
+    return medium_dir if kind == "ordinary" else awkward_dir
+
+
 @pytest.fixture
 def table(spark, tmp_path_factory) -> Callable[[str, list[tuple]], DataFrame]:
     """Store rows under the schema of a named table, and return them as read."""

@@ -1,5 +1,7 @@
 """The commands, run as a user would type them."""
 
+import re
+
 import pytest
 
 from starsift.cli import main
@@ -19,16 +21,16 @@ def run(command: str, **options) -> int:
     return main(arguments)
 
 
-@pytest.mark.parametrize("kind", ["movie", "genre", "gender", "age_group"])
-def test_each_rating_report_and_its_refusal_to_overwrite(tmp_path, capsys, kind):
+@pytest.mark.parametrize("report", ["movie", "genre", "gender", "age_group"])
+def test_each_rating_report_and_its_refusal_to_overwrite(tmp_path, capsys, report):
     options = {**vars(examples.rating_files(tmp_path)), "output": tmp_path / "out"}
-    if kind in ("movie", "genre"):
+    if report in ("movie", "genre"):
         del options["users"]
-    command = f"{kind.replace('_', '-')}-report"
+    command = f"{report.replace('_', '-')}-report"
     assert run(command, **options) == 0
     assert run(command, **options) == 1
     assert "output exists already" in capsys.readouterr().err
-    assert folder_lines(tmp_path / "out") == examples.RATING_REPORTS[f"{kind}_rating_report"]
+    assert folder_lines(tmp_path / "out") == examples.RATING_REPORTS[f"{report}_rating_report"]
 
 
 def test_a_strict_failure_gives_a_non_zero_status(tmp_path, capsys):
@@ -50,7 +52,7 @@ def test_the_review_jobs_one_after_another(tmp_path, capsys):
     for command, options in jobs.items():
         options.setdefault("output", tmp_path / command)
         assert run(command, **options) == 0
-        assert "GENERAL" in capsys.readouterr().out or command == "top-aspects"
+        assert re.search("GENERAL|ROOMS", capsys.readouterr().out)
         assert run(command, **options) == 1
     written = {path.name: folder_lines(path) for path in tmp_path.glob("*/*") if path.is_dir()}
     assert written == examples.REVIEW_REPORTS

@@ -14,15 +14,11 @@ from starsift.sources.tables import read_table, read_tables, stored_row_id
 from tests import brute_force
 from tests.comparing import assert_rows, select
 
+COUNTED = "SELECT movie_id, rating FROM ratings WHERE isfinite(rating)"
 TIMED = """SELECT user_id, movie_id, ts FROM ratings
     WHERE isfinite(rating) AND user_id IS NOT NULL AND ts BETWEEN 1 AND 4e9"""
 
 
-@pytest.fixture(params=["ordinary", "awkward"])
-def setup(request, spark, cluster_like, medium_dir, awkward_dir):
-    return (spark, medium_dir) if request.param == "ordinary" else (cluster_like, awkward_dir)
-
-
 def raters_by_genre_and_month(data_dir):
     genres, raters = brute_force.movie_genres(data_dir), defaultdict(list)
     for user, movie, ts in select(data_dir, TIMED):
@@ -32,13 +28,13 @@ def raters_by_genre_and_month(data_dir):
 
 
 def distinct_between(raters, genre, first, last):
-    months = (users for (g, month), users in raters.items() if g == genre and first <= month <= last)
+    months = (users for (g, m), users in raters.items() if g == genre and first <= m <= last)
     return pytest.approx(len(set().union(*months)), rel=0.05, abs=2)
 
 
-def test_monthly_reach(setup):
-    raters = raters_by_genre_and_month(setup[1])
-    rows = queries.approx_genre_reach(*setup).collect()
+def test_monthly_reach(session, data_dir):
+    raters = raters_by_genre_and_month(data_dir)
+    rows = queries.approx_genre_reach(session, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, len(u)) for key, u in raters.items())
     for genre, month, _, in_month, to_date in rows:
         assert in_month == distinct_between(raters, genre, month, month)
@@ -55,14 +51,14 @@ def test_reach_over_a_span_needs_only_the_sketches(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize("error", [1 / 10_000, 1 / 1000])
-def test_frequent_phrases(setup, error):
+def test_frequent_phrases(session, data_dir, error):
     exact = Counter(
         " ".join(words[start : start + 3])
-        for words in brute_force.review_words(setup[1])
+        for words in brute_force.review_words(data_dir)
         for start in range(len(words) - 2)
     )
     slack = error * exact.total()
-    tables = read_tables(*setup, "reviews", "stopwords")
+    tables = read_tables(session, data_dir, "reviews", "stopwords")
     rows = phrases.frequent_phrases(*tables, error=error).collect()
     assert {row.n_total for row in rows} == {exact.total()}
     assert {row.phrase for row in rows} >= {phrase for phrase, n in exact.items() if n > 2 * slack}
@@ -71,15 +67,15 @@ def test_frequent_phrases(setup, error):
         assert 0 <= exact[phrase] - estimate <= slack
 
 
-def test_gap_quantiles(setup):
-    bands = {row.user_id: row.age_band for row in user_segments(read_table(*setup, "users")).collect()}
+def test_gap_quantiles(session, data_dir):
+    bands = dict(user_segments(read_table(session, data_dir, "users")).drop("gender").collect())
     times, gaps = defaultdict(set), defaultdict(list)
-    for user, _, ts in select(setup[1], TIMED):
+    for user, _, ts in select(data_dir, TIMED):
         times[user].add(ts)
     for user, seconds in times.items():
         for earlier, later in pairwise(sorted(seconds)):
             gaps[bands.get(user) or "unknown"].append(later - earlier)
-    rows = queries.approx_rating_gap_quantiles(*setup).collect()
+    rows = queries.approx_rating_gap_quantiles(session, data_dir).collect()
     assert {row.age_band: row.n_gaps for row in rows} == {b: len(g) for b, g in gaps.items()}
     for band, n_gaps, *estimates in rows:
         ordered = sorted(gaps[band])
@@ -89,12 +85,12 @@ def test_gap_quantiles(setup):
             assert bisect_right(ordered, estimate) >= (share - 0.005) * n_gaps
 
 
-def test_sampled_means(setup):
-    genres, ratings = brute_force.movie_genres(setup[1]), defaultdict(list)
-    for movie, stars in select(setup[1], "SELECT movie_id, rating FROM ratings WHERE isfinite(rating)"):
+def test_sampled_means(session, data_dir):
+    genres, ratings = brute_force.movie_genres(data_dir), defaultdict(list)
+    for movie, stars in select(data_dir, COUNTED):
         for genre in genres.get(movie, ()):
             ratings[genre].append(stars)
-    rows = queries.sampled_genre_means(*setup).collect()
+    rows = queries.sampled_genre_means(session, data_dir).collect()
     assert {row.genre for row in rows} == set(ratings)
     for genre, n_ratings, n_sampled, mean in rows:
         assert (n_ratings, n_sampled) == (len(ratings[genre]), min(n_ratings, 1000))

@@ -64,8 +64,8 @@ def test_a_gender_is_one_letter_in_either_case(check):
 
 
 def test_listed_genres_drop_only_trailing_empty_items(check):
-    cases = {"A|A|": ["A", "A"], "|A|| B ": ["", "A", "", "B"], "A| ": ["A", ""], "": [""], "||": []}
-    check(catalog.listed_genres, "string", {**cases, None: None})
+    cases = {"A|A|": ["A", "A"], "|A|| B ": ["", "A", "", "B"], "A| ": ["A", ""]}
+    check(catalog.listed_genres, "string", {**cases, "": [""], "||": [], None: None})
 
 
 def test_distinct_genres_keep_each_name_once(check):
@@ -78,8 +78,8 @@ def test_a_release_year_ends_the_title(check):
 
 
 def test_tokens_are_runs_of_letters(check):
-    cases = {"Wi-Fi 5* YẾU": ["wi", "fi", "yếu"], "ЖУК霧a\xa0b": ["жук", "a", "b"], "1!": [], None: []}
-    check(text.tokens, "string", cases)
+    cases = {"Wi-Fi 5* YẾU": ["wi", "fi", "yếu"], "ЖУК霧a\xa0b": ["жук", "a", "b"]}
+    check(text.tokens, "string", {**cases, "1!": [], None: []})
 
 
 def test_accents_are_removed_in_either_unicode_form(check):

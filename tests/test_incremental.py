@@ -58,8 +58,9 @@ def test_editions_refuse_a_batch_out_of_order(ratings, movies, tmp_path):
 
 
 def test_an_edit_takes_its_words_back_once_despite_a_stop(table, tmp_path):
-    texts = [(1, "old the bed", 1), (None, "bed", 1), (1, "new bed", 2), (None, "x", 2), (1, None, 3)]
-    reviews = table("reviews", [(n, i, text, "C", "A", None, b) for n, (i, text, b) in enumerate(texts)])
+    texts = [(1, "old the", 1), (None, "bed", 1), (1, "new bed", 2), (None, "x", 2), (1, None, 3)]
+    rows = [(n, key, text, "C", "A", None, batch) for n, (key, text, batch) in enumerate(texts)]
+    reviews = table("reviews", rows)
     stopwords = table("stopwords", [("the",)])
     with stopping_before("reviews/commit=00000002"):
         WordCounts(stopwords, str(tmp_path)).catch_up(reviews)

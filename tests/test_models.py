@@ -25,15 +25,10 @@ from tests import brute_force
 from tests.comparing import assert_rows, select
 
 
-@pytest.fixture(params=["ordinary", "awkward"])
-def is_learnable(request):
-    """The awkward tables are random, so only the form of a result can be checked on them."""
-    return request.param == "ordinary"
-
-
 @pytest.fixture
-def setup(is_learnable, spark, cluster_like, medium_dir, awkward_dir):
-    return (spark, medium_dir) if is_learnable else (cluster_like, awkward_dir)
+def is_learnable(kind):
+    """The awkward tables are random, so only the form of a result can be checked on them."""
+    return kind == "ordinary"
 
 
 @pytest.fixture
@@ -53,10 +48,12 @@ def error_ratio(predictions, metrics, data_dir, is_held_out) -> float:
     return errors[0] / errors[1]
 
 
-def test_rating_prediction(setup, is_learnable, stored_metrics, tmp_path):
-    predictions = factorization.evaluate_factorization(read_table(*setup, "ratings"), str(tmp_path))
-    ratio = error_ratio(predictions, stored_metrics(), setup[1], lambda u, m: (u + m) % 10 == 0)
-    assert ratio <= 0.85 or not is_learnable
+def test_rating_prediction(session, data_dir, is_learnable, stored_metrics, tmp_path):
+    ratings = read_table(session, data_dir, "ratings")
+    predictions = factorization.evaluate_factorization(ratings, str(tmp_path))
+    ratio = error_ratio(predictions, stored_metrics(), data_dir, lambda u, m: (u + m) % 10 == 0)
+    if is_learnable:
+        assert ratio <= 0.85
 
 
 def test_factors_find_tastes_that_biases_cannot(table, stored_metrics, tmp_path):
@@ -65,27 +62,29 @@ def test_factors_find_tastes_that_biases_cannot(table, stored_metrics, tmp_path)
     assert stored_metrics().first().model_rmse < 0.5
 
 
-def test_cold_start_prediction(setup, is_learnable, stored_metrics, tmp_path):
-    tables = read_tables(*setup, "ratings", "movies", "users")
+def test_cold_start_prediction(session, data_dir, is_learnable, stored_metrics, tmp_path):
+    tables = read_tables(session, data_dir, "ratings", "movies", "users")
     predictions = cold_start.evaluate_cold_start(*tables, str(tmp_path))
-    ratio = error_ratio(predictions, stored_metrics(), setup[1], lambda user, _: user % 5 == 0)
-    assert ratio <= 0.9 or not is_learnable
+    ratio = error_ratio(predictions, stored_metrics(), data_dir, lambda user, _: user % 5 == 0)
+    if is_learnable:
+        assert ratio <= 0.9
     sql = "SELECT user_id, arg_max(COLUMNS('gender|age|occupation'), line_no) FROM users GROUP BY 1"
-    attributes = {user: tuple(values) for user, *values in select(setup[1], sql)}
+    attributes = {user: tuple(values) for user, *values in select(data_dir, sql)}
     seen = {}
     for user, movie, _, predicted in predictions.collect():
         alike = attributes.get(user, (None, None, None))
         assert seen.setdefault((alike, movie), predicted) == predicted
 
 
-def test_recommendations(setup, is_learnable, stored_metrics, tmp_path):
-    pairs, rated = brute_force.rated_pairs(setup[1]), defaultdict(set)
+def test_recommendations(session, data_dir, is_learnable, stored_metrics, tmp_path):
+    pairs, rated = brute_force.rated_pairs(data_dir), defaultdict(set)
     for user, movie in pairs:
         if (user + movie) % 10:
             rated[user].add(movie)
     counts = Counter(movie for movies in rated.values() for movie in movies)
     lists = defaultdict(list)
-    result = recommender.evaluate_recommender(read_table(*setup, "ratings"), str(tmp_path))
+    ratings = read_table(session, data_dir, "ratings")
+    result = recommender.evaluate_recommender(ratings, str(tmp_path))
     for row in sorted(result.collect()):
         lists[row.user_id].append(row)
     assert lists.keys() <= rated.keys()
@@ -100,15 +99,17 @@ def test_recommendations(setup, is_learnable, stored_metrics, tmp_path):
     model = [(row.user_id, row.movie_id) for listed in lists.values() for row in listed]
     hits = [sum(pairs.get(pair, 0) >= 4 for pair in chosen) for chosen in (model, baseline)]
     assert_rows(stored_metrics().select("model_hits", "baseline_hits"), [hits])
-    assert hits[0] > hits[1] or not is_learnable
+    if is_learnable:
+        assert hits[0] > hits[1]
 
 
 def test_taste_segments(spark, setup, tmp_path):
-    genres, rated = brute_force.movie_genres(setup[1]), defaultdict(list)
-    for user, movie in brute_force.rated_pairs(setup[1]):
+    genres, rated = brute_force.movie_genres(data_dir), defaultdict(list)
+    for user, movie in brute_force.rated_pairs(data_dir):
         if genres.get(movie):
             rated[user].append(genres[movie])
-    rows = segments.taste_segments(*read_tables(*setup, "ratings", "movies"), str(tmp_path)).collect()
+    tables = read_tables(session, data_dir, "ratings", "movies")
+    rows = segments.taste_segments(*tables, str(tmp_path)).collect()
     sizes = [(user, len(movies)) for user, movies in rated.items() if len(movies) >= 5]
     assert sorted(row[:2] for row in rows) == sorted(sizes)
 
@@ -127,22 +128,25 @@ def test_taste_segments(spark, setup, tmp_path):
     assert np.array([row.centre for row in written]) == pytest.approx(centres)
 
 
-def test_sentiment(setup, is_learnable, stored_metrics, tmp_path):
-    result = sentiment.evaluate_sentiment(*read_tables(*setup, "reviews", "stopwords"), str(tmp_path))
+def test_sentiment(session, data_dir, is_learnable, stored_metrics, tmp_path):
+    tables = read_tables(session, data_dir, "reviews", "stopwords")
+    result = sentiment.evaluate_sentiment(*tables, str(tmp_path))
     wanted = """SELECT line_no, sentiment FROM reviews
         WHERE sentiment IS NULL OR id % 5 = 0 AND sentiment IN ('positive', 'negative')"""
-    assert_rows(result.select("line_no", "sentiment"), select(setup[1], wanted))
+    assert_rows(result.select("line_no", "sentiment"), select(data_dir, wanted))
     rows = result.collect()
     for _, _, predicted, score in rows:
         assert 0 <= score <= 1 and predicted == ("positive" if score >= 0.5 else "negative")
     confusion = Counter(row[1:3] for row in rows if row.sentiment)
     assert_rows(stored_metrics(), [(*cell, n) for cell, n in confusion.items()])
     sizes = Counter(row.sentiment for row in rows if row.sentiment)
-    assert np.mean([confusion[s, s] / n for s, n in sizes.items()]) >= 0.72 or not is_learnable
+    if is_learnable:
+        assert np.mean([confusion[s, s] / n for s, n in sizes.items()]) >= 0.72
 
 
-def test_tagger(setup, is_learnable, stored_metrics, tmp_path):
-    result = tagger.evaluate_tagger(*read_tables(*setup, "reviews", "stopwords"), str(tmp_path))
+def test_tagger(session, data_dir, is_learnable, stored_metrics, tmp_path):
+    tables = read_tables(session, data_dir, "reviews", "stopwords")
+    result = tagger.evaluate_tagger(*tables, str(tmp_path))
     wanted = """
         WITH docs AS (SELECT DISTINCT id FROM reviews WHERE review IS NOT NULL),
         tags AS (SELECT id, 'aspect' AS kind, aspect AS tag FROM reviews
@@ -151,11 +155,12 @@ def test_tagger(setup, is_learnable, stored_metrics, tmp_path):
                     HAVING 100 * count(tag) >= (SELECT count(*) FROM docs WHERE id % 5 <> 0))
         SELECT docs.id, learned.*, tags.id IS NOT NULL
         FROM docs JOIN learned ON docs.id % 5 = 0 LEFT JOIN tags USING (id, kind, tag)"""
-    assert_rows(result.drop("is_predicted"), select(setup[1], wanted))
+    assert_rows(result.drop("is_predicted"), select(data_dir, wanted))
     assert stored_metrics().count() == result.select("tag_kind", "tag_name").distinct().count()
     n = Counter((row.tag_kind, row.is_labelled + row.is_predicted) for row in result.collect())
     for kind in ("aspect", "category"):
-        assert 2 * n[kind, 2] / (2 * n[kind, 2] + n[kind, 1]) >= 0.62 or not is_learnable
+        if is_learnable:
+            assert 2 * n[kind, 2] / (2 * n[kind, 2] + n[kind, 1]) >= 0.62
 
 
 @pytest.fixture
@@ -163,7 +168,8 @@ def themed(table):
     """Made-up reviews, each of which draws its words from one of two vocabularies."""
     rng = random.Random(3)
     themes = [[f"{theme}{letter}" for letter in "abcdefghij"] for theme in ("bed", "food")]
-    rows = [(n, n, " ".join(rng.choices(themes[n % 2], k=15)), "C", "A", "s", 1) for n in range(300)]
+    texts = (" ".join(rng.choices(themes[n % 2], k=15)) for n in range(300))
+    rows = [(n, n, text, "C", "A", "s", 1) for n, text in enumerate(texts)]
     odd = [(-1, -1, None, *[None] * 3, 1), (-2, -2, "the 1", *[None] * 3, 1)]
     return table("reviews", [*rows, *odd]), table("stopwords", [("the",)])
 

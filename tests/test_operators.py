@@ -115,8 +115,8 @@ def test_a_basket_with_every_item_counts_without_being_paired_up(spark):
 def test_components_follow_long_paths(spark):
     paths = spark.range(3000).where("id % 1000 < 999").select("id", F.col("id") + 1)
     loop = spark.range(-1, 0).select("id", "id")
-    found = defaultdict(set)
-    for node, component in connected_components(paths.union(loop).toDF("source", "target")).collect():
+    edges, found = paths.union(loop).toDF("source", "target"), defaultdict(set)
+    for node, component in connected_components(edges).collect():
         found[component].add(node)
     expected = [{-1}, *(set(range(start, start + 1000)) for start in (0, 1000, 2000))]
     assert sorted(found.values(), key=min) == expected

@@ -51,7 +51,8 @@ def test_a_line_is_split_once(spark, small_dir, plan_of):
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
-    assert operators(plan_of(QUERIES["top_k_per_group"](spark, small_dir))).count("WindowGroupLimit") == 2
+    grouped = plan_of(QUERIES["top_k_per_group"](spark, small_dir))
+    assert operators(grouped).count("WindowGroupLimit") == 2
     assert "TakeOrderedAndProject" in plan_of(QUERIES["agg_argmax"](spark, small_dir))
 
 

@@ -16,13 +16,13 @@ def lines_by_report(output, expected):
 
 
 def test_bad_numbers_are_set_aside_and_change_no_figure(spark, tmp_path):
-    files = examples.rating_files(tmp_path, ["1, 10, n/a, 1"], ["1, M, 18-24"])
+    files = examples.rating_files(tmp_path, ["1, 10, n/a, 1"] * 2, ["1, M, 18-24"])
     output = tmp_path / "out"
     rating_jobs.write_rating_report(spark, ratings.AGE_GROUP_REPORT, files, str(output))
     assert folder_lines(output) == examples.RATING_REPORTS["age_group_rating_report"]
     assert_rows(
         spark.read.parquet(str(output / rating_jobs.SET_ASIDE)),
-        [("autumn.txt", "1, 10, n/a, 1"), ("people.txt", "1, M, 18-24")],
+        [("autumn.txt", "1, 10, n/a, 1", 2), ("people.txt", "1, M, 18-24", 1)],
     )
 
 
@@ -45,7 +45,7 @@ def test_a_missing_input_is_found_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         rating_jobs.write_all_rating_reports(spark, files, str(tmp_path / "out"))
     with pytest.raises(FileNotFoundError):
-        review_jobs.write_all_review_reports(spark, files.movies, files.users, str(tmp_path / "out"))
+        review_jobs.write_all_review_reports(spark, files.movies, files.users, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
@@ -69,10 +69,10 @@ def test_a_report_of_many_parts_is_sorted_by_title_code_points(spark, tmp_path):
     titles = ["A", "A\x01B", "a", "～", "\U0001f3ac", *(f"T{number}" for number in range(200))]
     files = rating_jobs.RatingFiles(
         write_lines(tmp_path / "r.txt", (f"1, {movie}, 3" for movie in range(len(titles)))),
-        write_lines(tmp_path / "m.txt", (f"{movie}, {title}" for movie, title in enumerate(titles))),
+        write_lines(tmp_path / "m.txt", (f"{n}, {title}" for n, title in enumerate(titles))),
     )
-    output = tmp_path / "out"
-    rating_jobs.write_rating_report(session, ratings.MOVIE_REPORT, files, str(output), min_ratings=1)
+    report, output = ratings.MOVIE_REPORT, tmp_path / "out"
+    rating_jobs.write_rating_report(session, report, files, str(output), min_ratings=1)
     *lines, closing = folder_lines(output)
     assert len(list(output.glob("part-*"))) > 1
     assert [line.split("\t")[0] for line in lines] == sorted(titles)
@@ -84,7 +84,8 @@ def test_the_rating_run_carries_on_after_a_stop(spark, tmp_path):
     with stopping_before("gender_rating_report"):
         rating_jobs.write_all_rating_reports(spark, files, str(output))
     finished = file_names(output)
-    assert rating_jobs.write_all_rating_reports(spark, files, str(output)) == ["gender_rating_report"]
+    redone = rating_jobs.write_all_rating_reports(spark, files, str(output))
+    assert redone == ["gender_rating_report"]
     assert finished < file_names(output)
     assert lines_by_report(output, examples.RATING_REPORTS) == examples.RATING_REPORTS
     assert rating_jobs.write_all_rating_reports(spark, files, str(output)) == []

@@ -136,3 +136,4 @@ def test_compaction_keeps_the_sums_and_retires_old_commits(spark, frame, tmp_pat
         table.commit(frame(("a", 1), (label, 1)), label)
     assert_rows(table.read(), [("a", 4), ("w", 1), ("x", 1), ("y", 1), ("z", 1)])
     assert len(table.read().inputFiles()) == 2
+    assert [folder[-2:] for folder in table.superseded_folders()] == ["-w", "-x", "-y"]

@@ -38,7 +38,7 @@ def run_with_stops(tmp_path, awkward_dir):
     """Stop a job before a table's commit, then again before Spark records the micro-batch."""
 
     def run(job, rows, table_name, query):
-        is_first = F.col("batch_no") < 0 if "batch_no" in rows.columns else F.col("line_no") % 3 == 0
+        is_first = F.expr("batch_no < 0" if "batch_no" in rows.columns else "line_no % 3 = 0")
         deliver(job, rows.where(is_first), "first")
         with stopping_before(f"{table_name}/commit=", StreamingQueryException):
             job.catch_up()
@@ -64,7 +64,8 @@ def test_daily_genre_figures(stored, folders, run_with_stops, awkward_dir):
     job = GenreDailyStream(stored("movies"), *folders)
     run_with_stops(job, stored("ratings"), "days", queries.stream_genre_daily_ratings)
     late = """WITH usable AS (FROM ratings WHERE isfinite(rating) AND ts BETWEEN 1 AND 4e9)
-        FROM usable u WHERE ts < (SELECT max(ts) FROM usable WHERE batch_no < u.batch_no) - 604800"""
+        FROM usable u
+        WHERE ts < (SELECT max(ts) FROM usable WHERE batch_no < u.batch_no) - 604800"""
     assert_rows(job.late_rows.read(), select(awkward_dir, late))
 
 
