@@ -1,5 +1,7 @@
 """What is derived from a user's attributes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,12 @@ UNKNOWN = "unknown"
 _ZIP_CODE = r"\A[0-9]{5}(-[0-9]{4})?\z"
 
 
-def age_band(age: Column) -> Column:
+def age_band(age: Column, bands: Mapping[str, int | None] = AGE_BANDS) -> Column:
     """The label of the first band that reaches up to `age`; null for an unknown age."""
     return F.coalesce(
         *(
             F.when(age.isNotNull() if highest is None else age <= highest, label)
-            for label, highest in AGE_BANDS.items()
+            for label, highest in bands.items()
         )
     )
 

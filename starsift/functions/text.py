@@ -11,18 +11,18 @@ LETTERS = "a-zA-ZÀ-ỹ"
 _COMBINING_MARKS = "[\u0300-\u036f]"
 
 
-def letters_only(text: Column) -> Column:
+def letters_only(text: Column, letters: str = LETTERS) -> Column:
     """The text with a space for every character that is neither a letter nor white space."""
-    return F.regexp_replace(text, rf"[^{LETTERS}\s]", " ")
+    return F.regexp_replace(text, rf"[^{letters}\s]", " ")
 
 
-def tokens(text: Column) -> Column:
+def tokens(text: Column, letters: str = LETTERS) -> Column:
     """The runs of letters in the lowercased text, in order; none for null.
 
     The same as splitting `letters_only` at white space, in one pass. Unicode is not normalized.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(f"[{LETTERS}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{letters}]+"), 0)
 
 
 @F.pandas_udf(StringType())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import dot
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import RollingTable
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,11 @@ def fixed_point(
     """
     no_history = F.array().cast("array<double>")
     state = start.select(key, "value", no_history.alias("results"), no_history.alias("residuals"))
-    gram = np.zeros((0, 0))
+    states, gram = RollingTable(), np.zeros((0, 0))
     for iteration in range(1, max_iterations + 1):
         progress = Observation()
         measures = _measures(min(iteration, _HISTORY))
-        state = materialize(_advance(state, step, key).observe(progress, *measures))
+        state = states.advance(_apply_step(state, step, key).observe(progress, *measures))
         observed = progress.get
         change = observed.pop("change")
         products = [observed[f"age_{age}"] for age in range(len(observed))]
@@ -53,7 +53,7 @@ def fixed_point(
     raise NotConvergedError(f"no fixed point within {tolerance} after {max_iterations} iterations")
 
 
-def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+def _apply_step(state: DataFrame, step: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
     """Apply the step to the guess, and put its result and residual in front of the history."""
     stepped = step(state.select(key, "value")).select(key, F.col("value").alias("result"))
     newest = {"results": F.col("result"), "residuals": F.col("result") - F.col("value")}

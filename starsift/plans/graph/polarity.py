@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.lookup import RepeatedLookup
 from starsift.operators.words import neighbour_counts, with_words
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import RollingTable, materialize
 
 
 def propagate_polarity(
@@ -23,10 +23,11 @@ def propagate_polarity(
     mean = F.sum(weight * F.col("polarity")) / F.sum(weight)
 
     words = links.groupBy(word).agg(n_neighbours, seeded.otherwise(0.5).alias("polarity"))
+    lexicons = RollingTable()
     with RepeatedLookup(links, "neighbour") as by_neighbour:
         for _ in range(iterations):
             heard = by_neighbour.join(words.select(word.alias("neighbour"), "polarity"))
-            words = materialize(
+            words = lexicons.advance(
                 heard.groupBy(word).agg(n_neighbours, seeded.otherwise(mean).alias("polarity"))
             )
     return words

@@ -7,7 +7,7 @@ from starsift.operators.fixed_point import fixed_point
 from starsift.operators.lookup import RepeatedLookup, lookup
 from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import rated_pairs
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import RollingTable, materialize
 
 TOLERANCE = 1e-8
 
@@ -85,6 +85,7 @@ def reputations(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     pairs = materialize(rated_pairs(ratings))
     rating, reputation = F.col("rating"), F.col("reputation")
     distance = rating - F.col("consensus")
+    verdicts = RollingTable()
 
     with RepeatedLookup(pairs, "movie_id") as by_movie, RepeatedLookup(pairs, "user_id") as by_user:
 
@@ -93,7 +94,7 @@ def reputations(ratings: DataFrame, iterations: int = 10) -> DataFrame:
                 (F.sum(reputation * rating) / F.sum(reputation)).alias("consensus")
             )
             return (
-                by_movie.join(materialize(consensus))
+                by_movie.join(verdicts.advance(consensus))
                 .groupBy("user_id")
                 .agg(
                     F.count("*").alias("n_movies"),

@@ -20,7 +20,7 @@ from starsift.operators.totals import rated_pairs
 from starsift.plans.models.holdout import as_predictions, mean_rating, prediction_errors, split
 from starsift.sources.folders import publishing
 from starsift.sources.tables import write_table
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import RollingTable, materialize
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Factorization:
         """Learn from `(user_id, movie_id, rating)` and store the new folder `model`."""
         mean = mean_rating(pairs)
         centred = pairs.withColumn("rating", F.col("rating") - mean)
-        movies = self._initial_movies(pairs)
+        movies, fits = self._initial_movies(pairs), RollingTable()
         with (
             publishing(pairs.sparkSession, model) as draft,
             RepeatedLookup(centred, "movie_id") as by_movie,
@@ -49,7 +49,7 @@ class Factorization:
         ):
             for _ in range(self.iterations):
                 users = self._best_fit(by_movie.join(movies), "user_id")
-                movies = materialize(self._best_fit(by_user.join(users), "movie_id"))
+                movies = fits.advance(self._best_fit(by_user.join(users), "movie_id"))
             self._best_fit(by_movie.join(movies), "user_id").write.parquet(f"{draft}/users")
             movies.write.parquet(f"{draft}/movies")
             overall = pairs.sparkSession.range(1).select(F.lit(mean).alias("mean"))

@@ -14,6 +14,8 @@ from starsift.sources.workspace import materialize
 
 # Every task holds the model, which has one number per topic and word.
 _MAX_VOCABULARY = 50_000
+_COMMON_WORD_SHARE = 0.15
+_COMMON_WORD_TEXTS = 300
 _MIN_BATCH_SIZE = 2_000
 _MIXES = "id bigint, topic_no int, share double, top_words array<string>"
 
@@ -23,10 +25,18 @@ def fit_topics(
 ) -> None:
     """Learn from rows with `words`, and store the model as the new folder `model`.
 
+    A word counts once per text, and not at all if so many texts use it that it can mark no theme.
     The mini-batches add up to one pass over a large corpus, and to several over a small one.
     """
-    rate = min(1.0, max(1 / iterations, _MIN_BATCH_SIZE / texts.count()))
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY)
+    n_texts = texts.count()
+    counting = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_MAX_VOCABULARY,
+        maxDF=max(_COMMON_WORD_SHARE * n_texts, _COMMON_WORD_TEXTS),
+        binary=True,
+    )
+    rate = min(1.0, max(1 / iterations, _MIN_BATCH_SIZE / n_texts))
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
     with publishing(texts.sparkSession, model) as draft:
         Pipeline(stages=[counting, lda]).fit(texts).save(draft)
@@ -48,14 +58,14 @@ def topic_mixes(texts: DataFrame, model: str, n_words: int = 8) -> DataFrame:
 
 
 def _top_words(counting: CountVectorizerModel, lda: LDAModel, n_words: int) -> list[list[str]]:
-    """Per topic, the words that add most to its divergence from the average topic.
+    """Per topic, the most relevant words: probability times lift (Sievert and Shirley, 2014).
 
     By probability alone, the words that every review uses would head every list.
     """
     weights = lda.topicsMatrix().toArray()
     chances = weights / weights.sum(axis=0)
-    divergence = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
-    best = np.argsort(-divergence, axis=0)[:n_words]
+    relevance = chances * chances / chances.mean(axis=1, keepdims=True)
+    best = np.argsort(-relevance, axis=0)[:n_words]
     return np.array(counting.vocabulary, object)[best.T].tolist()
 
 

@@ -68,6 +68,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_temporary(spark: SparkSession, parent: str, name: str) -> None:
+    """Remove something that this run wrote in its `temporary_folder`, ahead of the run's end."""
+    file_system, location = _resolve(spark, f"{temporary_folder(spark, parent)}/{name}")
+    file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must not exist."""
     refuse_existing(spark, target)

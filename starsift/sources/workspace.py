@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.folders import temporary_folder
+from starsift.sources.folders import remove_temporary, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,10 +33,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several plans share one computation, and gives the optimizer the
     true size of the result to choose joins by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class RollingTable:
+    """The successive results of an iteration, of which only the newest takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._name: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may read the previous result; that one is then removed."""
+        spark, previous = rows.sparkSession, self._name
+        path = scratch_path(spark, "iteration")
+        stored, self._name = _stored(rows, path), path.rpartition("/")[2]
+        if previous:
+            remove_temporary(spark, shared_folder(spark), previous)
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsift.session import defaults
 from starsift.sources.folders import make_folder
 from starsift.sources.tables import SCHEMAS, batch_numbers
 from starsift.sources.text_files import scanned_file_name
 from starsift.sources.versioned import AppendTable
 from starsift.sources.workspace import cached
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keep state on disk instead of the heap, and upload only its changes after a micro-batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -57,15 +63,11 @@ class StreamJob(ABC):
             yield queries
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query with its state on disk, unless the session chooses a state store."""
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+        """Start a query, which takes a copy of the session's settings as it does."""
+        # Adaptive execution cannot merge the partitions of a state store.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with defaults(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
     def _lines(self) -> DataFrame:
         """The inbox's text files as a stream of `(file_name, raw_line)`."""

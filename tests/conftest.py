@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators.skew import HOT_KEY_ROWS_SETTING
 from starsift.session import build_session
 from starsift.sources.tables import read_table
-from starsift.sources.workspace import CHECKPOINT_SETTING
+from starsift.sources.workspace import CHECKPOINT_SETTING, materialize
 from tests.awkward_tables import write_awkward_tables, write_table
 
 _SETTINGS = {
@@ -71,15 +72,43 @@ def kind(request) -> str:
     return request.param
 
 
+@pytest.fixture(scope="module")
+def setups(spark, cluster_like, medium_dir, awkward_dir) -> dict[str, tuple[SparkSession, str]]:
+    """Ordinary tables on a plain session, and awkward ones as if on a cluster."""
+    return {"ordinary": (spark, medium_dir), "awkward": (cluster_like, awkward_dir)}
+
+
+@pytest.fixture
+def session(setups, kind) -> SparkSession:
+    return setups[kind][0]
+
+
 @pytest.fixture
-def session(kind, spark, cluster_like) -> SparkSession:
-    """With `data_dir`, runs a test on ordinary tables, then on awkward ones as if on a cluster."""
-    return spark if kind == "ordinary" else cluster_like
+def data_dir(setups, kind) -> str:
+    return setups[kind][1]
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, setups) -> Iterator[dict[str, Future]]:
+    """The jobs of a module's selected tests, on a few threads, as each leaves most cores idle."""
+
+    def run(job: Callable, kind: str) -> object:
+        outcome = job(*setups[kind])
+        return materialize(outcome) if isinstance(outcome, DataFrame) else outcome
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        item.nodeid: pool.submit(run, mark.kwargs["run"], item.callspec.params["kind"])
+        for item in request.session.items
+        if item.module is request.module and (mark := item.get_closest_marker("job"))
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def data_dir(kind, medium_dir, awkward_dir) -> str:
-    return medium_dir if kind == "ordinary" else awkward_dir
+def result(request, started_jobs, kind):
+    """What the function in the test's `job` mark returned for `(session, data_dir)`."""
+    return started_jobs[request.node.nodeid].result()
 
 
 @pytest.fixture

@@ -32,9 +32,10 @@ def distinct_between(raters, genre, first, last):
     return pytest.approx(len(set().union(*months)), rel=0.05, abs=2)
 
 
-def test_monthly_reach(session, data_dir):
+@pytest.mark.job(run=queries.approx_genre_reach)
+def test_monthly_reach(result, data_dir):
     raters = raters_by_genre_and_month(data_dir)
-    rows = queries.approx_genre_reach(session, data_dir).collect()
+    rows = result.collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, len(u)) for key, u in raters.items())
     for genre, month, _, in_month, to_date in rows:
         assert in_month == distinct_between(raters, genre, month, month)
@@ -67,7 +68,8 @@ def test_frequent_phrases(session, data_dir, error):
         assert 0 <= exact[phrase] - estimate <= slack
 
 
-def test_gap_quantiles(session, data_dir):
+@pytest.mark.job(run=queries.approx_rating_gap_quantiles)
+def test_gap_quantiles(result, session, data_dir):
     bands = dict(user_segments(read_table(session, data_dir, "users")).drop("gender").collect())
     times, gaps = defaultdict(set), defaultdict(list)
     for user, _, ts in select(data_dir, TIMED):
@@ -75,7 +77,7 @@ def test_gap_quantiles(session, data_dir):
     for user, seconds in times.items():
         for earlier, later in pairwise(sorted(seconds)):
             gaps[bands.get(user) or "unknown"].append(later - earlier)
-    rows = queries.approx_rating_gap_quantiles(session, data_dir).collect()
+    rows = result.collect()
     assert {row.age_band: row.n_gaps for row in rows} == {b: len(g) for b, g in gaps.items()}
     for band, n_gaps, *estimates in rows:
         ordered = sorted(gaps[band])
@@ -85,12 +87,13 @@ def test_gap_quantiles(session, data_dir):
             assert bisect_right(ordered, estimate) >= (share - 0.005) * n_gaps
 
 
-def test_sampled_means(session, data_dir):
+@pytest.mark.job(run=queries.sampled_genre_means)
+def test_sampled_means(result, data_dir):
     genres, ratings = brute_force.movie_genres(data_dir), defaultdict(list)
     for movie, stars in select(data_dir, COUNTED):
         for genre in genres.get(movie, ()):
             ratings[genre].append(stars)
-    rows = queries.sampled_genre_means(session, data_dir).collect()
+    rows = result.collect()
     assert {row.genre for row in rows} == set(ratings)
     for genre, n_ratings, n_sampled, mean in rows:
         assert (n_ratings, n_sampled) == (len(ratings[genre]), min(n_ratings, 1000))

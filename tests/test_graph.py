@@ -11,46 +11,50 @@ from tests import brute_force
 from tests.comparing import assert_rows
 
 
-@pytest.fixture
-def data_dir(kind, small_dir, awkward_dir):
+@pytest.fixture(scope="module")
+def setups(setups, spark, small_dir):
     """Tables small enough for dense matrices."""
-    return small_dir if kind == "ordinary" else awkward_dir
+    return {**setups, "ordinary": (spark, small_dir)}
 
 
 def rows_of(ids, *columns):
     return zip(ids, *(column.tolist() for column in columns), strict=True)
 
 
-def test_biases_solve_the_normal_equations(session, data_dir):
+@pytest.mark.job(run=queries.bias_adjusted_movie_scores)
+def test_biases_solve_the_normal_equations(result, data_dir):
     users, movies, ratings = brute_force.rating_matrix(data_dir)
     rated, mean = ~np.isnan(ratings), np.nanmean(ratings)
     system = np.block([[np.diag(rated.sum(1) + 5), rated], [rated.T, np.diag(rated.sum(0) + 5)]])
     sums = np.concatenate([np.nansum(ratings - mean, axis) for axis in (1, 0)])
     biases = np.linalg.solve(system, sums)[len(users) :]
     expected = rows_of(movies, rated.sum(0), np.nanmean(ratings, 0), mean + biases)
-    assert_rows(queries.bias_adjusted_movie_scores(session, data_dir), expected, tolerance=1e-7)
+    assert_rows(result, expected, tolerance=1e-7)
 
 
-def test_pagerank_is_the_stationary_distribution_of_the_full_graph(session, data_dir):
+@pytest.mark.job(run=queries.movie_preference_pagerank)
+def test_pagerank_is_the_stationary_distribution_of_the_full_graph(result, data_dir):
     _, movies, ratings = brute_force.rating_matrix(data_dir)
     weights, n = sum(row[:, None] < row[None, :] for row in ratings), len(movies)
     out = weights.sum(1, keepdims=True)
     moves = np.where(out > 0, weights / np.maximum(out, 1), 1 / n)
     scores = np.linalg.solve(np.eye(n) - 0.85 * moves.T, np.full(n, 0.15 / n))
     expected = rows_of(movies, weights.sum(0), scores)
-    assert_rows(queries.movie_preference_pagerank(session, data_dir), expected, tolerance=1e-6)
+    assert_rows(result, expected, tolerance=1e-6)
 
 
-def test_reputation_after_ten_iterations(session, data_dir):
+@pytest.mark.job(run=queries.rater_reputation)
+def test_reputation_after_ten_iterations(result, data_dir):
     users, _, ratings = brute_force.rating_matrix(data_dir)
     rated, weights = ~np.isnan(ratings), np.ones(len(users))
     for _ in range(10):
         consensus = weights @ np.nan_to_num(ratings) / (weights @ rated)
         weights = 1 / (1 + np.nanmean((ratings - consensus) ** 2, 1))
-    assert_rows(queries.rater_reputation(session, data_dir), rows_of(users, rated.sum(1), weights))
+    assert_rows(result, rows_of(users, rated.sum(1), weights))
 
 
-def test_islands_are_the_transitive_closure(session, data_dir):
+@pytest.mark.job(run=queries.rating_graph_components)
+def test_islands_are_the_transitive_closure(result, data_dir):
     _, movies, ratings = brute_force.rating_matrix(data_dir)
     rated = 1.0 - np.isnan(ratings)
     reaches = np.sign(rated.T @ rated)
@@ -58,10 +62,11 @@ def test_islands_are_the_transitive_closure(session, data_dir):
         reaches = np.sign(reaches @ reaches)
     smallest = np.array(movies)[reaches.argmax(1)]
     expected = rows_of(movies, smallest, (reaches > 0).sum(1), (rated @ reaches > 0).sum(0))
-    assert_rows(queries.rating_graph_components(session, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_polarity_after_ten_iterations(session, data_dir):
+@pytest.mark.job(run=queries.word_polarity_propagation)
+def test_polarity_after_ten_iterations(result, data_dir):
     links = defaultdict(Counter)
     for words in brute_force.review_words(data_dir):
         for a, b in pairwise(words):
@@ -76,4 +81,4 @@ def test_polarity_after_ten_iterations(session, data_dir):
             for word, linked in links.items()
         } | seeds
     expected = [(word, len(linked), polarity[word]) for word, linked in links.items()]
-    assert_rows(queries.word_polarity_propagation(session, data_dir), expected)
+    assert_rows(result, expected)

@@ -20,7 +20,8 @@ from starsift.plans.models import (
     tagger,
     topics,
 )
-from starsift.sources.tables import read_table, read_tables
+from starsift.sources.tables import read_tables
+from starsift.sources.workspace import scratch_path
 from tests import brute_force
 from tests.comparing import assert_rows, select
 
@@ -31,9 +32,15 @@ def is_learnable(kind):
     return kind == "ordinary"
 
 
-@pytest.fixture
-def stored_metrics(spark, tmp_path):
-    return lambda: spark.read.parquet(str(tmp_path / "metrics"))
+def trained(evaluate, *tables, stored="metrics"):
+    """A job that gives what `evaluate` returns for the tables, and one table that it stored."""
+
+    def run(session, data_dir):
+        folder = scratch_path(session, "model")
+        returned = evaluate(*read_tables(session, data_dir, *tables), folder)
+        return returned, session.read.parquet(f"{folder}/{stored}")
+
+    return pytest.mark.job(run=run)
 
 
 def error_ratio(predictions, metrics, data_dir, is_held_out) -> float:
@@ -48,24 +55,24 @@ def error_ratio(predictions, metrics, data_dir, is_held_out) -> float:
     return errors[0] / errors[1]
 
 
-def test_rating_prediction(session, data_dir, is_learnable, stored_metrics, tmp_path):
-    ratings = read_table(session, data_dir, "ratings")
-    predictions = factorization.evaluate_factorization(ratings, str(tmp_path))
-    ratio = error_ratio(predictions, stored_metrics(), data_dir, lambda u, m: (u + m) % 10 == 0)
+@trained(factorization.evaluate_factorization, "ratings")
+def test_rating_prediction(result, data_dir, is_learnable):
+    predictions, metrics = result
+    ratio = error_ratio(predictions, metrics, data_dir, lambda u, m: (u + m) % 10 == 0)
     if is_learnable:
         assert ratio <= 0.85
 
 
-def test_factors_find_tastes_that_biases_cannot(table, stored_metrics, tmp_path):
+def test_factors_find_tastes_that_biases_cannot(spark, table, tmp_path):
     rows = [(u, m, 5.0 if u // 40 == m // 30 else 1.0, 1, 1) for u in range(80) for m in range(60)]
     factorization.evaluate_factorization(table("ratings", rows), str(tmp_path))
-    assert stored_metrics().first().model_rmse < 0.5
+    assert spark.read.parquet(f"{tmp_path}/metrics").first().model_rmse < 0.5
 
 
-def test_cold_start_prediction(session, data_dir, is_learnable, stored_metrics, tmp_path):
-    tables = read_tables(session, data_dir, "ratings", "movies", "users")
-    predictions = cold_start.evaluate_cold_start(*tables, str(tmp_path))
-    ratio = error_ratio(predictions, stored_metrics(), data_dir, lambda user, _: user % 5 == 0)
+@trained(cold_start.evaluate_cold_start, "ratings", "movies", "users")
+def test_cold_start_prediction(result, data_dir, is_learnable):
+    predictions, metrics = result
+    ratio = error_ratio(predictions, metrics, data_dir, lambda user, _: user % 5 == 0)
     if is_learnable:
         assert ratio <= 0.9
     sql = "SELECT user_id, arg_max(COLUMNS('gender|age|occupation'), line_no) FROM users GROUP BY 1"
@@ -76,16 +83,16 @@ def test_cold_start_prediction(session, data_dir, is_learnable, stored_metrics,
         assert seen.setdefault((alike, movie), predicted) == predicted
 
 
-def test_recommendations(session, data_dir, is_learnable, stored_metrics, tmp_path):
+@trained(recommender.evaluate_recommender, "ratings")
+def test_recommendations(result, data_dir, is_learnable):
+    recommendations, metrics = result
     pairs, rated = brute_force.rated_pairs(data_dir), defaultdict(set)
     for user, movie in pairs:
         if (user + movie) % 10:
             rated[user].add(movie)
     counts = Counter(movie for movies in rated.values() for movie in movies)
     lists = defaultdict(list)
-    ratings = read_table(session, data_dir, "ratings")
-    result = recommender.evaluate_recommender(ratings, str(tmp_path))
-    for row in sorted(result.collect()):
+    for row in sorted(recommendations.collect()):
         lists[row.user_id].append(row)
     assert lists.keys() <= rated.keys()
     for user, seen in rated.items():
@@ -98,18 +105,18 @@ def test_recommendations(session, data_dir, is_learnable, stored_metrics, tmp_pa
     baseline = [(u, m) for u in rated for m in islice((m for m in popular if m not in rated[u]), 5)]
     model = [(row.user_id, row.movie_id) for listed in lists.values() for row in listed]
     hits = [sum(pairs.get(pair, 0) >= 4 for pair in chosen) for chosen in (model, baseline)]
-    assert_rows(stored_metrics().select("model_hits", "baseline_hits"), [hits])
+    assert_rows(metrics.select("model_hits", "baseline_hits"), [hits])
     if is_learnable:
         assert hits[0] > hits[1]
 
 
-def test_taste_segments(spark, setup, tmp_path):
+@trained(segments.taste_segments, "ratings", "movies", stored="segments")
+def test_taste_segments(result, data_dir):
+    rows, written = (sorted(table.collect()) for table in result)
     genres, rated = brute_force.movie_genres(data_dir), defaultdict(list)
     for user, movie in brute_force.rated_pairs(data_dir):
         if genres.get(movie):
             rated[user].append(genres[movie])
-    tables = read_tables(session, data_dir, "ratings", "movies")
-    rows = segments.taste_segments(*tables, str(tmp_path)).collect()
     sizes = [(user, len(movies)) for user, movies in rated.items() if len(movies) >= 5]
     assert sorted(row[:2] for row in rows) == sorted(sizes)
 
@@ -123,30 +130,29 @@ def test_taste_segments(spark, setup, tmp_path):
     assert reported == pytest.approx(distances[np.arange(len(own)), own])
     assert np.mean(distances.argmin(1) == own) >= 0.95
     assert reported.sum() <= 0.8 * ((profiles - profiles.mean(0)) ** 2).sum()
-    written = spark.read.parquet(str(tmp_path / "segments")).orderBy("segment_no").collect()
     assert [row.n_users for row in written] == np.bincount(own).tolist()
     assert np.array([row.centre for row in written]) == pytest.approx(centres)
 
 
-def test_sentiment(session, data_dir, is_learnable, stored_metrics, tmp_path):
-    tables = read_tables(session, data_dir, "reviews", "stopwords")
-    result = sentiment.evaluate_sentiment(*tables, str(tmp_path))
+@trained(sentiment.evaluate_sentiment, "reviews", "stopwords")
+def test_sentiment(result, data_dir, is_learnable):
+    predictions, metrics = result
     wanted = """SELECT line_no, sentiment FROM reviews
         WHERE sentiment IS NULL OR id % 5 = 0 AND sentiment IN ('positive', 'negative')"""
-    assert_rows(result.select("line_no", "sentiment"), select(data_dir, wanted))
-    rows = result.collect()
+    assert_rows(predictions.select("line_no", "sentiment"), select(data_dir, wanted))
+    rows = predictions.collect()
     for _, _, predicted, score in rows:
         assert 0 <= score <= 1 and predicted == ("positive" if score >= 0.5 else "negative")
     confusion = Counter(row[1:3] for row in rows if row.sentiment)
-    assert_rows(stored_metrics(), [(*cell, n) for cell, n in confusion.items()])
+    assert_rows(metrics, [(*cell, n) for cell, n in confusion.items()])
     sizes = Counter(row.sentiment for row in rows if row.sentiment)
     if is_learnable:
         assert np.mean([confusion[s, s] / n for s, n in sizes.items()]) >= 0.72
 
 
-def test_tagger(session, data_dir, is_learnable, stored_metrics, tmp_path):
-    tables = read_tables(session, data_dir, "reviews", "stopwords")
-    result = tagger.evaluate_tagger(*tables, str(tmp_path))
+@trained(tagger.evaluate_tagger, "reviews", "stopwords")
+def test_tagger(result, data_dir, is_learnable):
+    predictions, metrics = result
     wanted = """
         WITH docs AS (SELECT DISTINCT id FROM reviews WHERE review IS NOT NULL),
         tags AS (SELECT id, 'aspect' AS kind, aspect AS tag FROM reviews
@@ -155,9 +161,9 @@ def test_tagger(session, data_dir, is_learnable, stored_metrics, tmp_path):
                     HAVING 100 * count(tag) >= (SELECT count(*) FROM docs WHERE id % 5 <> 0))
         SELECT docs.id, learned.*, tags.id IS NOT NULL
         FROM docs JOIN learned ON docs.id % 5 = 0 LEFT JOIN tags USING (id, kind, tag)"""
-    assert_rows(result.drop("is_predicted"), select(data_dir, wanted))
-    assert stored_metrics().count() == result.select("tag_kind", "tag_name").distinct().count()
-    n = Counter((row.tag_kind, row.is_labelled + row.is_predicted) for row in result.collect())
+    assert_rows(predictions.drop("is_predicted"), select(data_dir, wanted))
+    assert metrics.count() == predictions.select("tag_kind", "tag_name").distinct().count()
+    n = Counter((row.tag_kind, row.is_labelled + row.is_predicted) for row in predictions.collect())
     for kind in ("aspect", "category"):
         if is_learnable:
             assert 2 * n[kind, 2] / (2 * n[kind, 2] + n[kind, 1]) >= 0.62
