@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import dot
 from starsift.operators.catalog import each_genre, genre_lists
 from starsift.operators.lookup import lookup
+from starsift.operators.skew import HotKeys
 from starsift.operators.totals import is_counted
 from starsift.sources.tables import write_table
 from starsift.sources.workspace import materialize
@@ -64,8 +65,19 @@ def _profiles(
 ) -> DataFrame:
     """`(user_id, n_movies, profile)`: the user's movies per genre, scaled to sum to 1."""
     links = ratings.where(is_counted("user_id", "movie_id")).select("user_id", "movie_id")
-    counts = (
-        lookup(links.distinct(), catalog, "movie_id", skew_like=links)
+    counts = HotKeys(links, "user_id").per_key(lookup(links, catalog, "movie_id"), _count_genres)
+    profile = F.transform(
+        F.lit(genres).cast("array<string>"),
+        lambda genre: F.zeroifnull(F.col("counts")[genre]) / F.col("n_all"),
+    )
+    return counts.where(F.col("n_movies") >= min_movies).select(
+        "user_id", "n_movies", profile.alias("profile")
+    )
+
+
+def _count_genres(links: DataFrame) -> DataFrame:
+    return (
+        links.distinct()
         .select("user_id", F.posexplode("genres").alias("position", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("n_listed_first"))
@@ -76,10 +88,3 @@ def _profiles(
             F.map_from_entries(F.collect_list(F.struct("genre", "n"))).alias("counts"),
         )
     )
-    profile = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.zeroifnull(F.col("counts")[genre]) / F.col("n_all"),
-    )
-    return counts.where(F.col("n_movies") >= min_movies).select(
-        "user_id", "n_movies", profile.alias("profile")
-    )

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.catalog import movie_titles
+from starsift.operators.lookup import lookup
+from starsift.operators.totals import rating_totals
 from starsift.sources.records import LABELS
+from starsift.sources.workspace import materialize
 
 
 def attribute_conflicts(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -59,3 +63,21 @@ def label_conflicts(reviews: DataFrame) -> DataFrame:
         )
         .where(F.size("sentiments") > 1)
     )
+
+
+def split_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Titles that differ only in case, spacing or punctuation, which the reports keep apart.
+
+    Each comes with its ratings and with `main_title`, the spelling that has the most.
+    """
+    spellings = materialize(
+        movie_titles(movies)
+        .join(rating_totals(ratings, "movie_id"), "movie_id", "left")
+        .groupBy("title")
+        .agg(F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"))
+        .withColumn("bare", F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]", ""))
+    ).where(F.col("bare") != "")
+    main_title = F.min_by("title", F.struct(-F.col("n_ratings"), "title")).alias("main_title")
+    groups = spellings.groupBy("bare").agg(F.count("*").alias("n_spellings"), main_title)
+    split = lookup(spellings, groups.where(F.col("n_spellings") > 1), "bare")
+    return split.select("title", "n_ratings", "main_title")

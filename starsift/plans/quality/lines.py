@@ -1,4 +1,4 @@
-"""Finding the malformed lines of all four kinds of input file."""
+"""Finding the malformed lines of all four kinds of input file, and mending those that can be."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import COMMA, SEMICOLON, is_blank, plain_decimal, plain_integer
+from starsift.operators.lookup import lookup, measured
 from starsift.sources.folders import publishing
-from starsift.sources.records import REVIEW_FIELDS, trimmed_field, with_fields
+from starsift.sources.records import LABELS, REVIEW_FIELDS, trimmed_field, with_fields
 
 SOURCES = ("rating_lines", "movie_lines", "user_lines", "review_lines")
 
@@ -74,3 +75,22 @@ def quarantine_lines(sources: Mapping[str, DataFrame], output: str) -> Quarantin
 
 def _lines_read(lines: DataFrame, source: str) -> DataFrame:
     return lines.agg(F.lit(source).alias("source_table"), F.count("*").alias("n_read"))
+
+
+def unshift_reviews(lines: DataFrame) -> DataFrame:
+    """The review lines whose text holds a semicolon, parsed with their labels back in place.
+
+    A line with surplus fields is taken for one of these if its last three fields are also the
+    labels of some well-formed line. Otherwise the surplus is at its end, where it does no harm.
+    """
+    n_fields = F.size("fields")
+    text = F.array_join(F.slice("fields", 2, n_fields - 1 - len(LABELS)), SEMICOLON)
+    from_the_end = with_fields(lines, SEMICOLON).withColumns(
+        {name: F.get("fields", n_fields + back) for back, name in enumerate(LABELS, -len(LABELS))}
+    )
+    known = from_the_end.where(n_fields == len(REVIEW_FIELDS)).select(*LABELS).distinct()
+    complete = measured(known.where(F.least(*LABELS) != ""))
+    overlong = from_the_end.where(n_fields > len(REVIEW_FIELDS)).select(
+        "line_no", plain_integer(F.get("fields", 0)).alias("id"), text.alias("review"), *LABELS
+    )
+    return lookup(overlong, complete, *LABELS, how="left_semi").select(*overlong.columns)

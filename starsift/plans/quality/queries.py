@@ -32,3 +32,18 @@ def stopword_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reviews that were delivered with contradicting sentiments."""
     return conflicts.label_conflicts(read_table(spark, data_dir, "reviews"))
+
+
+def repaired_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the text and labels of review lines that a semicolon in the text has shifted."""
+    return lines.unshift_reviews(read_table(spark, data_dir, "review_lines"))
+
+
+def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest frequent words for the stopword list that tell nothing about any label."""
+    return stopwords.suggest_stopwords(*read_tables(spark, data_dir, "stopwords", "reviews"))
+
+
+def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List titles whose ratings the reports split among spellings of the same title."""
+    return conflicts.split_titles(*read_tables(spark, data_dir, "movies", "ratings"))

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import computed_once
 from starsift.functions.text import tokens
-from starsift.operators.words import word_frequencies
+from starsift.operators.lookup import lookup
+from starsift.operators.words import count_words, word_frequencies
+from starsift.sources.records import LABELS
+from starsift.sources.workspace import materialize
 
 
 def audit_stopwords(stopwords: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -20,3 +23,32 @@ def audit_stopwords(stopwords: DataFrame, reviews: DataFrame) -> DataFrame:
     tokenized = reviews.select(computed_once(tokens(F.col("review"))).alias("words"))
     usage = word_frequencies(tokenized).withColumnRenamed("n", "n_removed")
     return entries.join(usage, "word", "left").fillna(0)
+
+
+def suggest_stopwords(
+    stopwords: DataFrame, reviews: DataFrame, min_share: float = 0.002, max_divergence: float = 0.05
+) -> DataFrame:
+    """Frequent words that are not listed, yet say next to nothing about a review's labels.
+
+    `divergence` compares how a word is spread over the values of a label with how all words are
+    (Kullback-Leibler), and is the highest of the three labels'. Such words crowd the rankings.
+    """
+    counts = materialize(
+        count_words(reviews, stopwords, *LABELS)
+        .unpivot(["word", "n"], list(LABELS), "label", "value")
+        .groupBy("word", "label", F.struct("value").alias("value"))
+        .agg(F.sum("n").alias("n"))
+    )
+    sizes = counts.groupBy("label", "value").agg(F.sum("n").alias("n_value"))
+    n_all = counts.agg(F.sum("n") / len(LABELS)).scalar()
+    n, n_word = F.col("n"), F.sum("n")
+    divergence = F.sum(n * F.log(n / F.col("value_share"))) / n_word - F.log(n_word)
+    return (
+        lookup(counts, sizes, "label", "value")
+        .withColumn("value_share", F.col("n_value") / n_all)
+        .groupBy("word", "label")
+        .agg(n_word.alias("n"), divergence.alias("divergence"))
+        .groupBy("word", "n")
+        .agg(F.max("divergence").alias("divergence"))
+        .where((n >= min_share * n_all) & (F.col("divergence") <= max_divergence))
+    )

@@ -9,6 +9,7 @@ from starsift.functions.arrays import with_null_item
 from starsift.functions.audience import UNKNOWN, five_digit_zip
 from starsift.operators.catalog import each_genre, genre_lists, movie_titles, totals_by_genre
 from starsift.operators.lookup import last_known, last_values, lookup
+from starsift.operators.skew import HotKeys
 from starsift.operators.totals import avg_rating, is_counted, merged, rating_totals, totalled
 from starsift.operators.users import user_segments, with_user
 from starsift.sources.workspace import materialize
@@ -21,12 +22,15 @@ def audience_cube(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> Da
     genre then hold each rater once per cell, so counting them needs no distinct aggregation.
     """
     genres = genre_lists(movies).withColumn("genres", with_null_item(F.col("genres")))
-    rated = lookup(ratings.select("user_id", "movie_id", "rating"), genres, "movie_id")
-    per_user = (
-        rating_totals(each_genre(rated), "user_id", "genre")
-        .join(user_segments(users), "user_id", "left")
-        .fillna({"gender": "other", "age_band": UNKNOWN})
-    )
+    counted = ratings.where(is_counted()).select("user_id", "movie_id", "rating")
+
+    def per_user_and_genre(rated: DataFrame) -> DataFrame:
+        totals = rating_totals(each_genre(rated), "user_id", "genre")
+        segmented = totals.join(user_segments(users), "user_id", "left")
+        return segmented.fillna({"gender": "other", "age_band": UNKNOWN})
+
+    rated = lookup(counted, genres, "movie_id")
+    per_user = HotKeys(counted, "user_id").per_key(rated, per_user_and_genre)
     subsets = [["genre", *a, *b] for a, b in product((["gender"], []), (["age_band"], []))]
     return (
         per_user.groupBy("genre", "gender", "age_band")

@@ -72,6 +72,11 @@ def rating_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.burst_days(read_table(spark, data_dir, "ratings"))
 
 
+def burst_free_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far its burst days have pushed or sunk each affected movie's mean."""
+    return trends.burst_effects(read_table(spark, data_dir, "ratings"))
+
+
 def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how generously each user rates, and their favourite genre."""
     return raters.profiles(*read_tables(spark, data_dir, "ratings", "movies"))

@@ -87,3 +87,22 @@ def burst_days(
         F.zeroifnull(n_prior).alias("n_prior"),
         F.try_divide(F.sum("rating_sum").over(prior), n_prior).alias("avg_prior"),
     ).where((n_ratings >= min_ratings) & (prior_days * n_ratings > factor * F.col("n_prior")))
+
+
+def burst_effects(ratings: DataFrame) -> DataFrame:
+    """For each movie with `burst_days`, its mean rating with and without those days."""
+    n_in_bursts = F.col("n_in_bursts")
+    bursts = (
+        burst_days(ratings)
+        .groupBy("movie_id")
+        .agg(
+            F.count("*").alias("n_burst_days"),
+            F.sum("n_ratings").alias("n_in_bursts"),
+            F.sum(F.col("n_ratings") * F.col("avg_rating")).alias("sum_in_bursts"),
+        )
+    )
+    rest = F.col("rating_sum") - F.col("sum_in_bursts")
+    calm_avg = F.try_divide(rest, F.col("n_ratings") - n_in_bursts).alias("calm_avg")
+    return bursts.join(rating_totals(ratings, "movie_id"), "movie_id").select(
+        "movie_id", "n_ratings", avg_rating(), "n_burst_days", n_in_bursts, calm_avg
+    )

@@ -20,6 +20,8 @@ from starsift.functions.fields import (
 
 LABELS = ("category", "aspect", "sentiment")
 REVIEW_FIELDS = ("id", "review", *LABELS)
+_MOVIE_FIELDS = ("movie_id", "title", "genres")
+_USER_FIELDS = ("user_id", "gender", "age", "occupation", "zip_code")
 
 
 class BadNumberError(ValueError):
@@ -36,52 +38,39 @@ def trimmed_field(index: int) -> Column:
     return trimmed(F.get("fields", index))
 
 
-def _parsed(fields: DataFrame, **columns: Column) -> DataFrame:
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in fields.columns if name != "fields"]
-    return fields.withColumn("record", computed_once(record)).select(*kept, "record.*")
+def _has_bad_number(number: str) -> Column:
+    return (F.col("n_fields") >= 3) & F.col(number).isNull()
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Parse `user, movie, rating, seconds`. Ids stay text, so `010` is not `10`."""
-    ratings = _parsed(
-        with_fields(lines, COMMA, 4),
-        user_id=trimmed_field(0),
-        movie_id=trimmed_field(1),
-        rating=plain_decimal(trimmed_field(2)),
-        ts=F.get("fields", 3),
-        n_fields=F.size("fields"),
-    )
-    return ratings.withColumns(
-        {
-            "ts": plain_integer(trimmed(F.col("ts"))),
-            "has_bad_number": (F.col("n_fields") >= 3) & F.col("rating").isNull(),
-        }
+    others = {
+        "user_id": trimmed_field(0),
+        "movie_id": trimmed_field(1),
+        "ts": plain_integer(trimmed_field(3)),
+        "n_fields": F.size("fields"),
+    }
+    return (
+        with_fields(lines, COMMA, 4)
+        .withColumn("rating", computed_once(plain_decimal(trimmed_field(2))))
+        .withColumns(others)
+        .withColumn("has_bad_number", _has_bad_number("rating"))
+        .drop("fields")
     )
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
     """Parse `id, title, genres`. A separator inside a title cuts it short."""
-    return _parsed(
-        with_fields(lines, COMMA, 3),
-        movie_id=trimmed_field(0),
-        title=trimmed_field(1),
-        genres=trimmed_field(2),
-    )
+    values = {name: trimmed_field(index) for index, name in enumerate(_MOVIE_FIELDS)}
+    return with_fields(lines, COMMA, len(_MOVIE_FIELDS)).withColumns(values).drop("fields")
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
     """Parse `id, gender, age, occupation, zip code`."""
-    users = _parsed(
-        with_fields(lines, COMMA, 5),
-        user_id=trimmed_field(0),
-        gender=trimmed_field(1),
-        age=plain_integer(trimmed_field(2), "int"),
-        occupation=trimmed_field(3),
-        zip_code=trimmed_field(4),
-        n_fields=F.size("fields"),
-    )
-    return users.withColumn("has_bad_number", (F.col("n_fields") >= 3) & F.col("age").isNull())
+    values = {name: trimmed_field(index) for index, name in enumerate(_USER_FIELDS)}
+    values.update(age=plain_integer(values["age"], "int"), n_fields=F.size("fields"))
+    users = with_fields(lines, COMMA, len(_USER_FIELDS)).withColumns(values)
+    return users.withColumn("has_bad_number", _has_bad_number("age")).drop("fields")
 
 
 def parse_reviews(lines: DataFrame) -> DataFrame:

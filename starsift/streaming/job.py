@@ -1,5 +1,6 @@
 """What all stream jobs share: an inbox, a state folder, and the ways to run them."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -8,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starsift.session import defaults
+from starsift.session import overriding
 from starsift.sources.folders import make_folder
 from starsift.sources.tables import SCHEMAS, batch_numbers
 from starsift.sources.text_files import scanned_file_name
 from starsift.sources.versioned import AppendTable
 from starsift.sources.workspace import cached
 
-# Keep state on disk instead of the heap, and upload only its changes after a micro-batch.
-_STATE_SETTINGS = {
+_DEFAULTS = {
+    # Keep state on disk instead of the heap, and upload only its changes after a micro-batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -32,6 +35,9 @@ class StreamJob(ABC):
     with that number, so nothing is lost and nothing is applied twice.
     """
 
+    # For a job whose state is known to stay small. Adaptive execution cannot merge state stores.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
         self.inbox = inbox
@@ -64,11 +70,18 @@ class StreamJob(ABC):
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query, which takes a copy of the session's settings as it does."""
-        # Adaptive execution cannot merge the partitions of a state store.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with defaults(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        with _STARTING, overriding(self.spark, self._settings()):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
+    def _settings(self) -> dict[str, str]:
+        """The defaults for streams, as far as the session has made no choice of its own."""
+        partitions = "spark.sql.shuffle.partitions"
+        defaults = {**_DEFAULTS, partitions: str(self.spark.sparkContext.defaultParallelism)}
+        settings = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+        if self.state_partitions:
+            settings[partitions] = str(self.state_partitions)
+        return settings
+
     def _lines(self) -> DataFrame:
         """The inbox's text files as a stream of `(file_name, raw_line)`."""
         text = self.spark.readStream.text(self.inbox, recursiveFileLookup=True)

@@ -62,6 +62,8 @@ class ComplaintAlertStream(StreamJob):
     before. The state is one row per delivery and aspect.
     """
 
+    state_partitions = 4
+
     def __init__(
         self,
         spark: SparkSession,
