@@ -18,8 +18,7 @@ from starsift.plans.reports.ratings import (
     MOVIE_REPORT,
 )
 from starsift.plans.reports.reviews import TOP_SIZE, WORD_THRESHOLD
-from starsift.sources.folders import require_inputs
-from starsift.sources.text_files import path_list, read_lines
+from starsift.sources.text_files import read_lines
 
 
 def movie_report(
@@ -136,11 +135,8 @@ def check_lines(
     reviews: str | None = None,
 ) -> None:
     """Quarantine the malformed lines of any of the input files, each with its reason."""
-    sources = {}
-    for name, paths in zip(SOURCES, (ratings, movies, users, reviews), strict=True):
-        if paths:
-            require_inputs(spark, path_list(paths))
-            sources[name] = number_lines(read_lines(spark, paths))
+    given = zip(SOURCES, (ratings, movies, users, reviews), strict=True)
+    sources = {name: number_lines(read_lines(spark, paths)) for name, paths in given if paths}
     if not sources:
         raise ValueError("name at least one file to check")
     quarantine_lines(sources, output).counts.orderBy("source_table", "reason").show()

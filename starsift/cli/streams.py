@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from starsift.cli.results import present
 from starsift.sources.records import parse_movies
 from starsift.sources.tables import read_table
 from starsift.sources.text_files import read_lines, read_stopwords
@@ -12,45 +13,66 @@ from starsift.streaming.reviews import ComplaintAlertStream, TopWordsStream
 
 
 def stream_title_ratings(
-    spark: SparkSession, inbox: str, movies: str, state: str, follow: bool = False
+    spark: SparkSession,
+    inbox: str,
+    movies: str,
+    state: str,
+    output: str | None = None,
+    follow: bool = False,
 ) -> None:
     """Keep the figures per title current from arriving rating text files."""
-    _run(TitleRatingStream(parse_movies(read_lines(spark, movies)), inbox, state), follow)
+    _run(TitleRatingStream(parse_movies(read_lines(spark, movies)), inbox, state), output, follow)
 
 
 def stream_genre_days(
-    spark: SparkSession, inbox: str, tables: str, state: str, follow: bool = False
+    spark: SparkSession,
+    inbox: str,
+    tables: str,
+    state: str,
+    output: str | None = None,
+    follow: bool = False,
 ) -> None:
     """Keep the daily figures per genre current from arriving Parquet ratings."""
-    _run(GenreDailyStream(read_table(spark, tables, "movies"), inbox, state), follow)
+    _run(GenreDailyStream(read_table(spark, tables, "movies"), inbox, state), output, follow)
 
 
-def stream_dedup(spark: SparkSession, inbox: str, state: str, follow: bool = False) -> None:
+def stream_dedup(
+    spark: SparkSession, inbox: str, state: str, output: str | None = None, follow: bool = False
+) -> None:
     """Store each event among arriving Parquet ratings once."""
-    _run(RatingDedupStream(spark, inbox, state), follow)
+    _run(RatingDedupStream(spark, inbox, state), output, follow)
 
 
-def stream_revisions(spark: SparkSession, inbox: str, state: str, follow: bool = False) -> None:
+def stream_revisions(
+    spark: SparkSession, inbox: str, state: str, output: str | None = None, follow: bool = False
+) -> None:
     """Record the changes of mind among arriving Parquet ratings."""
-    _run(RatingRevisionStream(spark, inbox, state), follow)
+    _run(RatingRevisionStream(spark, inbox, state), output, follow)
 
 
 def stream_top_words(
-    spark: SparkSession, inbox: str, stopwords: str, state: str, follow: bool = False
+    spark: SparkSession,
+    inbox: str,
+    stopwords: str,
+    state: str,
+    output: str | None = None,
+    follow: bool = False,
 ) -> None:
     """Keep the top words current from arriving review text files."""
-    _run(TopWordsStream(read_stopwords(spark, stopwords), inbox, state), follow)
+    _run(TopWordsStream(read_stopwords(spark, stopwords), inbox, state), output, follow)
 
 
-def stream_alerts(spark: SparkSession, inbox: str, state: str, follow: bool = False) -> None:
+def stream_alerts(
+    spark: SparkSession, inbox: str, state: str, output: str | None = None, follow: bool = False
+) -> None:
     """Raise alerts on jumps in complaints among arriving Parquet reviews."""
-    _run(ComplaintAlertStream(spark, inbox, state), follow)
+    _run(ComplaintAlertStream(spark, inbox, state), output, follow)
 
 
-def _run(job: StreamJob, follow: bool) -> None:
+def _run(job: StreamJob, output: str | None, follow: bool) -> None:
     if follow:
         with job.running():
             job.spark.streams.awaitAnyTermination()
     else:
         job.catch_up()
-        job.result().show(truncate=60)
+    present(job.result(), output)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from starsift.cli.results import present
 from starsift.plans.incremental.age_groups import AgeGroupFigures
 from starsift.plans.incremental.catalog import MovieCatalog
 from starsift.plans.incremental.latest_ratings import LatestRatings
@@ -10,8 +11,8 @@ from starsift.plans.incremental.word_counts import WordCounts
 from starsift.plans.ingest import enriched, export, loads
 from starsift.plans.reviews.search import build_index, search_index
 from starsift.registry import named_queries
-from starsift.sources.folders import refuse_existing, require_inputs
-from starsift.sources.tables import read_table, read_tables, write_table
+from starsift.sources.folders import refuse_existing
+from starsift.sources.tables import read_table, read_tables
 from starsift.sources.text_files import read_lines
 
 
@@ -20,11 +21,9 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
     known = named_queries()
     if name not in known:
         raise ValueError(f"there is no query {name!r}; see the list command")
-    if output is None:
-        known[name](spark, tables).show(truncate=60)
-    else:
+    if output:
         refuse_existing(spark, output)
-        write_table(known[name](spark, tables), output)
+    present(known[name](spark, tables), output)
 
 
 def load_ratings(spark: SparkSession, ratings: list[str], state: str) -> None:
@@ -58,38 +57,50 @@ def enrich_ratings(spark: SparkSession, tables: str, state: str) -> None:
     enriched.store_enriched_ratings(ratings, movies, users, state)
 
 
-def update_latest_ratings(spark: SparkSession, tables: str, state: str) -> None:
+def update_latest_ratings(
+    spark: SparkSession, tables: str, state: str, output: str | None = None
+) -> None:
     """Merge new deliveries into the table of each user's current ratings."""
-    _print_applied(LatestRatings(spark, state).catch_up(read_table(spark, tables, "ratings")))
+    latest = LatestRatings(spark, state)
+    _print_applied(latest.catch_up(read_table(spark, tables, "ratings")))
+    present(latest.current.read(), output)
 
 
-def update_title_stats(spark: SparkSession, tables: str, state: str) -> None:
+def update_title_stats(
+    spark: SparkSession, tables: str, state: str, output: str | None = None
+) -> None:
     """Add new deliveries to the figures per title."""
-    ratings, movies = read_tables(spark, tables, "ratings", "movies")
-    _print_applied(TitleStats(movies, state).catch_up(ratings))
+    stats = TitleStats(read_table(spark, tables, "movies"), state)
+    _print_applied(stats.catch_up(read_table(spark, tables, "ratings")))
+    present(stats.current(), output)
 
 
-def update_word_counts(spark: SparkSession, tables: str, state: str) -> None:
+def update_word_counts(
+    spark: SparkSession, tables: str, state: str, output: str | None = None
+) -> None:
     """Apply new and edited reviews to the word counts."""
-    reviews, stopwords = read_tables(spark, tables, "reviews", "stopwords")
-    _print_applied(WordCounts(stopwords, state).catch_up(reviews))
+    words = WordCounts(read_table(spark, tables, "stopwords"), state)
+    _print_applied(words.catch_up(read_table(spark, tables, "reviews")))
+    present(words.counts(), output)
 
 
-def merge_movies(spark: SparkSession, tables: str, movies: str, state: str) -> None:
+def merge_movies(
+    spark: SparkSession, tables: str, movies: str, state: str, output: str | None = None
+) -> None:
     """Merge a movie file into the catalog, which starts out as the stored movie table."""
-    require_inputs(spark, [movies])
     catalog = MovieCatalog(spark, state)
     catalog.initialize(read_table(spark, tables, "movies"))
     catalog.merge(read_lines(spark, movies))
-    catalog.read().groupBy("outcome").count().show()
+    present(catalog.read(), output)
 
 
-def restate_age_groups(spark: SparkSession, tables: str, users: str, state: str) -> None:
-    """Apply a user file to the stored ages, and show the age band figures that change."""
-    require_inputs(spark, [users])
+def restate_age_groups(
+    spark: SparkSession, tables: str, users: str, state: str, output: str | None = None
+) -> None:
+    """Apply a user file to the stored ages, and give the age band figures that change."""
     figures = AgeGroupFigures(*read_tables(spark, tables, "ratings", "movies"), state)
     figures.initialize(read_table(spark, tables, "users"))
-    figures.apply(read_lines(spark, users)).show(truncate=60)
+    present(figures.apply(read_lines(spark, users)), output)
 
 
 def index_reviews(spark: SparkSession, tables: str, output: str) -> None:

@@ -5,13 +5,14 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starsift.operators.lookup import lookup
 from starsift.operators.skew import HotKeys
 from starsift.sources.workspace import materialize
 
-# About three days: a block has at most 262,144 distinct seconds, a group at most 15,259 blocks.
-_SECONDS_PER_BLOCK = 2**18
+# As seconds this is about three days, and all plausible times make 15,259 blocks.
+_INTEGERS_PER_BLOCK = 2**18
 _RATING_BLOCK_DECIMALS = 3
 
 
@@ -34,12 +35,12 @@ class OrderedGroups:
         self._block = block
 
     @classmethod
-    def by_time(cls, like: DataFrame, *group: str) -> Self:
-        """Groups as skewed as those of `like`, in order of `ts`."""
-        return cls(like, group, "ts", F.floor(F.col("ts") / _SECONDS_PER_BLOCK))
+    def by_integer(cls, like: DataFrame, group: Sequence[str], order: str) -> Self:
+        """Groups as skewed as those of `like`, in order of a time or count."""
+        return cls(like, group, order, F.floor(F.col(order) / _INTEGERS_PER_BLOCK))
 
     @classmethod
-    def by_rating(cls, like: DataFrame, *group: str) -> Self:
+    def by_rating(cls, like: DataFrame, group: Sequence[str]) -> Self:
         """Groups as skewed as those of `like`, in order of `rating`."""
         return cls(like, group, "rating", F.round("rating", _RATING_BLOCK_DECIMALS))
 
@@ -66,6 +67,10 @@ class OrderedGroups:
         self, rows: DataFrame, aggregate: Callable, values: Mapping[str, Column]
     ) -> DataFrame:
         earlier = _earlier_rows(self._group, self._order)
+        if isinstance(rows.schema[self._order].dataType, IntegralType):
+            lower = earlier.rangeBetween(Window.unboundedPreceding, -1)
+            return rows.withColumns({n: aggregate(v).over(lower) for n, v in values.items()})
+        # No frame means "strictly lower" for fractions, so ties take the result of their first row.
         ties = earlier.rangeBetween(Window.currentRow, Window.currentRow)
         running = rows.withColumns({n: aggregate(v).over(earlier) for n, v in values.items()})
         return running.withColumns({name: F.first(name).over(ties) for name in values})

@@ -19,7 +19,7 @@ def gap_quantiles(ratings: DataFrame, users: DataFrame, rank_error: float = 0.00
     """
     timed = ratings.where(is_timed("user_id")).select("user_id", "ts")
     gaps = (
-        OrderedGroups.by_time(timed, "user_id")
+        OrderedGroups.by_integer(timed, ["user_id"], "ts")
         .max_before(timed, previous_ts=F.col("ts"))
         .dropna()
         .distinct()

@@ -53,22 +53,20 @@ def preference_pagerank(
     on, which after scaling to 1 is the same as passing their score to all movies alike.
     """
     pairs = materialize(rated_pairs(ratings))
-    scales = OrderedGroups.by_rating(pairs, "user_id")
+    scales = OrderedGroups.by_rating(pairs, ["user_id"])
+    placed = materialize(scales.sum_before(pairs, n_lower=F.lit(1)).drop("rating"))
+    mirrored = scales.sum_before(pairs.withColumn("rating", -F.col("rating")), n_higher=F.lit(1))
+    losses = mirrored.groupBy("movie_id").agg(F.sum("n_higher").alias("n_losses"))
+    links = materialize(lookup(placed, losses, "movie_id"))
+    nodes = materialize(links.groupBy("movie_id").agg(F.sum("n_lower").alias("n_wins")))
+    ladders = OrderedGroups.by_integer(links, ["user_id"], "n_lower")
+    share = F.try_divide("value", "n_losses")
 
-    def inflow(rows: DataFrame, name: str) -> DataFrame:
-        through_user = scales.sum_before(rows, lower=F.col("share"))
-        return through_user.groupBy("movie_id").agg(F.sum("lower").alias(name))
-
-    units = pairs.withColumn("share", F.lit(1))
-    losses = inflow(units.withColumn("rating", -F.col("rating")), "n_losses")
-    nodes = materialize(inflow(units, "n_wins").join(losses, "movie_id"))
-
-    links = materialize(lookup(pairs, nodes.drop("n_wins"), "movie_id"))
     with RepeatedLookup(links, "movie_id") as by_movie:
 
         def step(scores: DataFrame) -> DataFrame:
-            shares = by_movie.join(scores).withColumn("share", F.try_divide("value", "n_losses"))
-            return inflow(shares, "value").withColumn("value", 1 + damping * F.col("value"))
+            flows = ladders.sum_before(by_movie.join(scores), flow=share)
+            return flows.groupBy("movie_id").agg((1 + damping * F.sum("flow")).alias("value"))
 
         scores = fixed_point(step, nodes.withColumn("value", F.lit(1.0)), "movie_id", tolerance)
 

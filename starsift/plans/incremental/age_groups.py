@@ -10,7 +10,7 @@ from starsift.operators.totals import avg_rating, rating_totals
 from starsift.operators.users import with_user
 from starsift.sources.records import parse_users
 from starsift.sources.versioned import KeyedTable
-from starsift.sources.workspace import cached
+from starsift.sources.workspace import materialize
 
 _AGES = "user_id bigint, age int, old_age int"
 _FIGURES = (
@@ -49,9 +49,9 @@ class AgeGroupFigures:
         """Merge a user file, and return the figures that a rating entered or left, old and new."""
         old = self._ages.read().select("user_id", F.col("age").alias("old_age"))
         compared = _delivered_ages(user_lines).join(old, "user_id", "left")
-        with cached(compared.where(~F.col("age").eqNullSafe(F.col("old_age")))) as changed:
-            if not changed.isEmpty():
-                self._ages.commit(changed, f"{_EDITION}{len(self._ages.commits())}")
+        changed = materialize(compared.where(~F.col("age").eqNullSafe(F.col("old_age"))))
+        if not changed.isEmpty():
+            self._ages.commit(changed, f"{_EDITION}{len(self._ages.commits())}")
         return self._follow_ages().select(
             "title",
             "age_band",

@@ -9,8 +9,7 @@ from starsift.functions.audience import age_band
 from starsift.functions.catalog import listed_genres, release_year
 from starsift.operators.lookup import last_value, last_values
 from starsift.sources import records
-from starsift.sources.folders import require_inputs
-from starsift.sources.text_files import Paths, path_list, read_lines
+from starsift.sources.text_files import Paths, read_lines
 from starsift.sources.versioned import PartitionedTable, SnapshotTable
 
 _RATINGS = (
@@ -40,7 +39,7 @@ def load_rating_files(spark: SparkSession, paths: Paths, folder: str) -> Loaded:
     Every line becomes a row or goes to the quarantine. The two are partitions of one table, so a
     single pass writes both, and they always belong to the same load.
     """
-    parsed = records.parse_ratings(_lines(spark, paths))
+    parsed = records.parse_ratings(read_lines(spark, paths))
     unreadable = F.col("rating").isNull()
     table = PartitionedTable(spark, folder, _RATINGS, "file_name", "reason")
     table.commit(
@@ -60,7 +59,7 @@ def load_rating_files(spark: SparkSession, paths: Paths, folder: str) -> Loaded:
 
 def load_movie_file(spark: SparkSession, paths: Paths, folder: str) -> Loaded:
     """Replace the movie lookup table: one row per id, with its genre list and release year."""
-    parsed = records.parse_movies(_lines(spark, paths))
+    parsed = records.parse_movies(read_lines(spark, paths))
     has_title = F.col("title").isNotNull()
     movies = (
         parsed.where(has_title)
@@ -82,7 +81,7 @@ def load_user_file(
     A line with an unreadable age fails a `strict` load. Otherwise it is recorded, its other fields
     count, and the user's earlier age stands.
     """
-    parsed = records.parse_users(_lines(spark, paths))
+    parsed = records.parse_users(read_lines(spark, paths))
     if strict:
         records.refuse_any(records.bad_number_lines(parsed))
     is_record = F.col("n_fields") >= 2
@@ -96,12 +95,7 @@ def load_user_file(
 
 def load_review_file(spark: SparkSession, paths: Paths, folder: str) -> DataFrame:
     """Replace the review table with every line of the file that is not blank."""
-    return _replace(records.parse_reviews(_lines(spark, paths)), folder, _REVIEWS)
-
-
-def _lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    require_inputs(spark, path_list(paths))
-    return read_lines(spark, paths)
+    return _replace(records.parse_reviews(read_lines(spark, paths)), folder, _REVIEWS)
 
 
 def _reason() -> Column:

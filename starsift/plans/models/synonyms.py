@@ -1,8 +1,8 @@
 """Words that mean much the same, found by the company they keep.
 
-A word's vector holds its positive pointwise mutual information with each nearby word, which is what
-word2vec implicitly factorizes (Levy and Goldberg, 2014). The vectors are sparse, so the nearest
-ones are found exactly through shared contexts, and no table of embeddings has to fit one machine.
+A word's vector holds its shifted positive pointwise mutual information with each nearby word, which
+is what word2vec implicitly factorizes (Levy and Goldberg, 2014). The vectors are sparse, so the
+nearest ones are found exactly through shared contexts, and no embeddings have to fit one machine.
 """
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,16 @@ from starsift.operators.lookup import lookup
 from starsift.operators.words import documents, neighbour_counts
 from starsift.sources.workspace import materialize
 
+# A context says something about a word once they meet this much more often than by chance.
+_SHIFT = 1.25
+
 
 def closest_words(
     reviews: DataFrame,
     stopwords: DataFrame,
     k: int = 5,
     min_count: int = 10,
-    window: int = 2,
+    window: int = 4,
     min_shared_contexts: int = 3,
 ) -> DataFrame:
     """`(word, rank_no, related_word, n_shared_contexts, similarity)` for the frequent words.
@@ -39,8 +42,10 @@ def closest_words(
     cells = lookup(seen_twice, margins.join(frequent, "word", "left_semi"), "word")
     cells = lookup(cells, margins.toDF("neighbour", "n_neighbour"), "neighbour", skew_like=nearby)
     expected = F.col("n_word") * F.col("n_neighbour") / margins.agg(F.sum("n_word")).scalar()
+    # One standard deviation is taken off each count, or chance meetings would fill the vectors.
+    assured = F.col("n") - F.sqrt("n")
     vectors = (
-        cells.select("neighbour", "word", F.log(F.col("n") / expected))
+        cells.select("neighbour", "word", F.log(assured / (_SHIFT * expected)))
         .toDF("basket", "item", "weight")
         .where(F.col("weight") > 0)
     )

@@ -23,7 +23,7 @@ def rating_distributions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     histogram = materialize(totals_by_title(per_movie, movie_titles(movies), "rating"))
     titles = merge_totals(histogram, "title").select("title", "n_ratings", avg_rating())
     rating, height = F.col("rating"), F.col("height")
-    bars = OrderedGroups.by_rating(histogram, "title").sum_before(
+    bars = OrderedGroups.by_rating(histogram, ["title"]).sum_before(
         histogram.select("title", "rating", F.col("n_ratings").alias("height")), n_lower=height
     )
     squares = F.sum(height * F.pow(rating - F.col("avg_rating"), 2))

@@ -42,7 +42,7 @@ def running_means(ratings: DataFrame) -> DataFrame:
     """Each rating with the count and mean of its movie's ratings from earlier seconds."""
     columns = ("user_id", "movie_id", "rating", "ts")
     timed = ratings.where(is_timed("movie_id")).select(*columns)
-    history = OrderedGroups.by_time(timed, "movie_id").sum_before(
+    history = OrderedGroups.by_integer(timed, ["movie_id"], "ts").sum_before(
         timed, n_before=F.lit(1), sum_before=F.col("rating")
     )
     mean = F.try_divide("sum_before", "n_before").alias("avg_before")

@@ -49,7 +49,6 @@ def store_tokens(
     spark: SparkSession, reviews: str, stopwords: str, output: str, *, show: bool = False
 ) -> DataFrame:
     """Write the labelled tokens of the review file, and return them as read back."""
-    require_inputs(spark, [reviews, stopwords])
     parsed = read_reviews(spark, reviews)
     write_delimited(reports.labelled_tokens(parsed, read_stopwords(spark, stopwords)), output)
     tokens = read_tokens(spark, output)
@@ -79,7 +78,6 @@ def write_top_aspects(
     spark: SparkSession, tokens: str, output: str, *, top: int = TOP_SIZE, show: bool = False
 ) -> Reports:
     """Write the aspects that draw the most negative text, and the most positive."""
-    require_inputs(spark, [tokens])
     with publishing(spark, output) as draft:
         counts = _stored_counts(spark, tokens, "sentiment", "aspect")
         return _write(_top_aspects(counts, top), draft, show)
@@ -89,7 +87,6 @@ def write_top_words(
     spark: SparkSession, tokens: str, output: str, *, top: int = TOP_SIZE, show: bool = False
 ) -> Reports:
     """Write each category's most frequent words in positive reviews, and in negative ones."""
-    require_inputs(spark, [tokens])
     with publishing(spark, output) as draft:
         counts = _stored_counts(spark, tokens, "sentiment", "category", "word")
         return _write(_top_words(counts, top), draft, show)
@@ -105,7 +102,6 @@ def write_top_category_words(
     show: bool = False,
 ) -> DataFrame:
     """Write each category's most frequent words, straight from the review file."""
-    require_inputs(spark, [reviews, stopwords])
     refuse_existing(spark, output)
     tokens = reports.labelled_tokens(read_reviews(spark, reviews), read_stopwords(spark, stopwords))
     report = reports.top_words(materialize(reports.count_tokens(tokens, "category", "word")), top)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.ranking import top_per_group
 from starsift.operators.words import documents
-from starsift.sources.folders import publishing
+from starsift.sources.folders import publishing, require_inputs
 from starsift.sources.workspace import materialize
 
 # How soon repeating a term stops helping, and how much a document's length counts against it.
@@ -47,6 +47,7 @@ def search_index(
     spark: SparkSession, index: str, searches: Sequence[str], k: int = 20
 ) -> DataFrame:
     """The `k` best reviews for each search, whose terms are separated by spaces."""
+    require_inputs(spark, [index])
     corpus = spark.read.schema(_CORPUS).parquet(f"{index}/corpus").first()
     terms_of = {text: text.lower().split() for text in searches}
     terms = sorted({term for listed in terms_of.values() for term in listed})

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.arrays import computed_once
 from starsift.functions.fields import TAB, delimited_line, null_if_empty
-from starsift.sources.folders import publishing
+from starsift.sources.folders import publishing, require_inputs
 
 Paths = str | Sequence[str]
 
@@ -32,6 +32,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     the file, however the file is split among tasks. A large file may come as the parts of a
     folder called `file_name=<name>`, and then goes by that name.
     """
+    require_inputs(spark, path_list(paths))
     text = spark.read.text(path_list(paths))
     file_name = scanned_file_name()
     if "file_name" in text.columns:
@@ -49,11 +50,13 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """Read a stopword list as `(word)`: one entry per non-empty line, exactly as written."""
+    require_inputs(spark, [path])
     return spark.read.text(path).toDF("word").where(F.col("word") != "")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, separator: str = TAB) -> DataFrame:
     """Read what `write_delimited` wrote. Empty, missing and uncastable fields are null."""
+    require_inputs(spark, [path])
     lines = spark.read.text(path).select(computed_once(F.split("value", separator)).alias("fields"))
     return lines.select(
         *(

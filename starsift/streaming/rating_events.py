@@ -102,7 +102,7 @@ def _changes(accepted: DataFrame) -> DataFrame:
     """The accepted events whose rating differs from that of the event before."""
     old = F.coalesce("previous", "known")
     return (
-        OrderedGroups.by_time(accepted, *_PAIR)
+        OrderedGroups.by_integer(accepted, _PAIR, "ts")
         .max_before(accepted, previous=F.struct("ts", "rating"))
         .where(F.col("rating") != old["rating"])
         .withColumns({"old_ts": old["ts"], "old_rating": old["rating"]})

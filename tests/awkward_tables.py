@@ -14,6 +14,8 @@ import pyarrow.parquet as pq
 
 from starsift.sources.tables import SCHEMAS
 
+SYNONYMS = ("dwa", "dwe")
+
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 _EXTREME_IDS = [2**63 - 1, -(2**63), 0, -7]
 _MOVIES = [2**40, *_EXTREME_IDS, *range(10, 55)]
@@ -115,7 +117,9 @@ def _reviews(rng: random.Random, gaps: list[str]) -> list[tuple]:
     texts = [text(rng.randrange(25)) for _ in range(400)]
     texts += [None, "", " ", "123 !", "sa sa", "vlat mlek"] * 15 + [text(3000)]
     labels = (_CATEGORIES, _ASPECTS, _SENTIMENTS, _BATCHES)
-    return [(_skewed(rng, ids), review, *map(rng.choice, labels)) for review in texts]
+    identified = [(_skewed(rng, ids), review) for review in texts]
+    identified += [(500 + n, f"{text(2)}be bi {SYNONYMS[n % 2]} bo bu") for n in range(30)]
+    return [(*row, *map(rng.choice, labels)) for row in identified]
 
 
 def _rating_lines(rng: random.Random) -> list[tuple]:
@@ -132,6 +136,7 @@ def _line(rng: random.Random, values: tuple, separator: str) -> str:
         [
             separator.join(fields[: rng.randrange(len(fields))]),
             separator.join([*fields, "surplus"]),
+            separator.join([*fields[:2], "shifted", *fields[2:]]),
             separator.join(f"\t{field} " for field in fields),
             separator.join([f"0{fields[0]}", *fields[1:]]),
             separator.join([f"{fields[0]}0", *fields[1:]]),

@@ -81,3 +81,4 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, capsys, small_dir):
     assert run("query", name="top_rated_movie", tables=small_dir, output=tmp_path / "best") == 0
     assert spark.read.parquet(str(tmp_path / "best")).count() == 1
     assert run("query", name="no_such_query", tables=small_dir) == 1
+    assert run("query", name="top_rated_movie", tables=tmp_path / "nowhere") == 1

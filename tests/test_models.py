@@ -23,6 +23,7 @@ from starsift.plans.models import (
 from starsift.sources.tables import read_tables
 from starsift.sources.workspace import scratch_path
 from tests import brute_force
+from tests.awkward_tables import SYNONYMS
 from tests.comparing import assert_rows, select
 
 
@@ -196,7 +197,13 @@ def test_related_words_stay_within_planted_themes(themed):
         assert word != related and word[:-1] == related[:-1] and 0 < similarity <= 1
 
 
-@pytest.mark.parametrize("query", [queries.review_topics, queries.related_words])
-def test_unsupervised_models_cope_with_awkward_texts(cluster_like, awkward_dir, query):
-    rows = query(cluster_like, awkward_dir).collect()
+def test_topics_cope_with_awkward_texts(cluster_like, awkward_dir):
+    rows = queries.review_topics(cluster_like, awkward_dir).collect()
     assert rows and all(None not in row for row in rows)
+
+
+def test_synonyms_are_found_among_awkward_texts(cluster_like, awkward_dir):
+    related = queries.related_words(cluster_like, awkward_dir)
+    assert all(None not in row for row in related.collect())
+    closest = related.where((F.col("rank_no") == 1) & F.col("word").isin(*SYNONYMS))
+    assert_rows(closest.select("word", "related_word"), [SYNONYMS, SYNONYMS[::-1]])

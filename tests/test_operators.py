@@ -72,14 +72,15 @@ def test_rows_are_numbered_across_partitions(spark, size):
     assert_rows(numbered, [(value, size - value) for value in range(size)])
 
 
-def test_looking_back_sees_only_strictly_earlier_rows(cluster_like):
+@pytest.mark.parametrize(("sql_type", "step"), [("long", 100_000), ("double", 0.25)])
+def test_looking_back_sees_only_strictly_earlier_rows(cluster_like, sql_type, step):
     rng = random.Random(1)
     rows = [
-        (rng.choice([0, rng.randrange(40)]), rng.randrange(30) * 100_000, rng.randrange(9))
+        (rng.choice([0, rng.randrange(40)]), rng.randrange(30) * step, rng.randrange(9))
         for _ in range(900)
     ]
-    events = cluster_like.createDataFrame(rows, "key long, ts long, value long")
-    groups = OrderedGroups.by_time(events, "key")
+    events = cluster_like.createDataFrame(rows, f"key long, ts {sql_type}, value long")
+    groups = OrderedGroups(events, ["key"], "ts", block=F.floor(F.col("ts") / (7 * step)))
     earlier = [[v for k, t, v in rows if k == key and t < ts] for key, ts, _ in rows]
     sums = [(*row, sum(seen)) for row, seen in zip(rows, earlier, strict=True)]
     maxima = [(*row, max(seen, default=None)) for row, seen in zip(rows, earlier, strict=True)]
