@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import dot
@@ -37,12 +37,8 @@ def fixed_point(
     state = start.select(key, "value", no_history.alias("results"), no_history.alias("residuals"))
     states, gram = RollingTable(), np.zeros((0, 0))
     for iteration in range(1, max_iterations + 1):
-        progress = Observation()
-        measures = _measures(min(iteration, _HISTORY))
-        state = states.advance(_apply_step(state, step, key).observe(progress, *measures))
-        observed = progress.get
-        change = observed.pop("change")
-        products = [observed[f"age_{age}"] for age in range(len(observed))]
+        state = states.advance(_apply_step(state, step, key))
+        change, products = _measure(state, min(iteration, _HISTORY))
         log.debug("iteration %d moved values by up to %.2e", iteration, change)
         if change <= tolerance:
             return state.select(key, F.col("results")[0].alias("value"))
@@ -61,12 +57,13 @@ def _apply_step(state: DataFrame, step: Callable[[DataFrame], DataFrame], key: s
     return state.join(stepped, key).select(key, *histories)
 
 
-def _measures(length: int) -> list[Column]:
-    """Aggregates: the newest step's largest change, and its residual's products with all."""
-    residuals = F.col("residuals")
-    change = F.abs(residuals[0]) / F.greatest(F.abs(F.col("results")[0]), F.lit(1.0))
-    products = (F.sum(residuals[0] * residuals[age]).alias(f"age_{age}") for age in range(length))
-    return [F.coalesce(F.max(change), F.lit(0.0)).alias("change"), *products]
+def _measure(state: DataFrame, length: int) -> tuple[float, list[float]]:
+    """The largest change of the newest step, and its residual's products with all residuals."""
+    change, *products = state.selectExpr(
+        "max(abs(residuals[0]) / greatest(abs(results[0]), 1))",
+        *(f"sum(residuals[0] * get(residuals, {age}))" for age in range(_HISTORY)),
+    ).first()
+    return change or 0.0, products[:length]
 
 
 def _extend_gram(gram: np.ndarray, products: list[float]) -> np.ndarray:

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import SEMICOLON
@@ -28,12 +28,8 @@ class Exported(NamedTuple):
 
 def export_reviews(reviews: DataFrame, output: str) -> Exported:
     """Write one line per row to the new folder `output`, with spaces for unwritable characters."""
-    tally = Observation()
-    is_altered = F.concat_ws("", *_TEXT_COLUMNS).rlike(_UNWRITABLE)
-    writable = reviews.observe(tally, F.count_if(is_altered).alias("n_altered")).select(
-        "id", *(F.regexp_replace(name, _UNWRITABLE, " ").alias(name) for name in _TEXT_COLUMNS)
-    )
-    write_delimited(writable, output, SEMICOLON)
-    n_altered = tally.get["n_altered"]
+    texts = (F.regexp_replace(name, _UNWRITABLE, " ").alias(name) for name in _TEXT_COLUMNS)
+    write_delimited(reviews.select("id", *texts), output, SEMICOLON)
+    n_altered = reviews.where(F.concat_ws("", *_TEXT_COLUMNS).rlike(_UNWRITABLE)).count()
     log.info("replaced a semicolon or line break in %d exported rows", n_altered)
     return Exported(read_delimited(reviews.sparkSession, output, _SCHEMA, SEMICOLON), n_altered)

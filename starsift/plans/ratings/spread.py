@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.catalog import STAR_SCALE, release_year
 from starsift.functions.numbers import sum_if
-from starsift.operators.catalog import movie_titles, totals_by_title
+from starsift.operators.catalog import movie_titles
 from starsift.operators.lookup import last_values, lookup
 from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import avg_rating, merge_totals, rating_totals
@@ -20,7 +20,9 @@ _QUARTILES = {"q1_rating": 0.25, "median_rating": 0.5, "q3_rating": 0.75}
 def rating_distributions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per title: count, mean, sample standard deviation, quartiles and a count per half star."""
     per_movie = rating_totals(ratings, "movie_id", "rating")
-    histogram = materialize(totals_by_title(per_movie, movie_titles(movies), "rating"))
+    # Nothing limits how many different values one movie is given, so even its histogram may be hot.
+    titled = lookup(per_movie, movie_titles(movies), "movie_id", skew_like=ratings)
+    histogram = materialize(merge_totals(titled, "title", "rating"))
     titles = merge_totals(histogram, "title").select("title", "n_ratings", avg_rating())
     rating, height = F.col("rating"), F.col("height")
     bars = OrderedGroups.by_rating(histogram, ["title"]).sum_before(

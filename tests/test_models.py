@@ -20,7 +20,7 @@ from starsift.plans.models import (
     tagger,
     topics,
 )
-from starsift.sources.tables import read_tables
+from starsift.sources.tables import read_table, read_tables
 from starsift.sources.workspace import scratch_path
 from tests import brute_force
 from tests.awkward_tables import SYNONYMS
@@ -70,6 +70,17 @@ def test_factors_find_tastes_that_biases_cannot(spark, table, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/metrics").first().model_rmse < 0.5
 
 
+def test_held_out_ratings_have_no_effect_on_predictions(spark, small_dir, tmp_path):
+    ratings = read_table(spark, small_dir, "ratings")
+    shift = F.when((F.col("user_id") + F.col("movie_id")) % 10 == 0, 100).otherwise(0)
+    variants = [ratings, ratings.withColumn("rating", F.col("rating") + shift)]
+    first, second = (
+        factorization.evaluate_factorization(given, f"{tmp_path}/{name}").drop("actual_rating")
+        for name, given in enumerate(variants)
+    )
+    assert_rows(second, first.collect())
+
+
 @trained(cold_start.evaluate_cold_start, "ratings", "movies", "users")
 def test_cold_start_prediction(result, data_dir, is_learnable):
     predictions, metrics = result
@@ -135,6 +146,13 @@ def test_taste_segments(result, data_dir):
     assert np.array([row.centre for row in written]) == pytest.approx(centres)
 
 
+def test_six_profiles_give_six_segments_however_rare_five_are(table, tmp_path):
+    movies = table("movies", [(movie, movie, "T", f"G{movie // 5}") for movie in range(30)])
+    rows = [(user, 5 * min(user, 5) + n, 3.0, 1, 1) for user in range(2000) for n in range(5)]
+    members = segments.taste_segments(table("ratings", rows), movies, str(tmp_path)).collect()
+    assert sorted(Counter(row.segment_no for row in members).values()) == [1, 1, 1, 1, 1, 1995]
+
+
 @trained(sentiment.evaluate_sentiment, "reviews", "stopwords")
 def test_sentiment(result, data_dir, is_learnable):
     predictions, metrics = result

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from starsift.operators.lookup import RepeatedLookup
 from starsift.plans.reports.reviews import labelled_tokens
 from starsift.plans.reviews.search import build_index, search_index
 from starsift.registry import named_queries
-from starsift.sources.tables import read_tables
+from starsift.sources.tables import read_table, read_tables
 
 QUERIES = named_queries()
 
@@ -61,6 +62,14 @@ def test_ordinary_keys_are_shuffled_once(spark, small_dir, plan_of, name):
     assert operators(plan_of(QUERIES[name](spark, small_dir))).count("Exchange") == 1
 
 
+def test_an_iteration_does_not_shuffle_its_facts_again(cluster_like, awkward_dir, plan_of):
+    with RepeatedLookup(read_table(cluster_like, awkward_dir, "ratings"), "movie_id") as by_movie:
+        by_movie.join(cluster_like.range(20).toDF("movie_id")).count()
+        plan = plan_of(by_movie.join(cluster_like.range(50).toDF("movie_id")))
+    assert "InMemoryTableScan" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_search_reads_only_its_terms_from_the_index(spark, small_dir, tmp_path, plan_of):
     index = str(tmp_path / "index")
     build_index(*read_tables(spark, small_dir, "reviews", "stopwords"), index)

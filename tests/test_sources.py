@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import number_lines
-from starsift.sources.folders import claim_run, publishing, require_inputs
+from starsift.sources.folders import claim_run, exists, publishing, require_inputs
 from starsift.sources.text_files import read_delimited, read_lines, read_stopwords, write_delimited
 from starsift.sources.versioned import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
-from starsift.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from starsift.sources.workspace import CHECKPOINT_SETTING, RollingTable, materialize, shared_folder
 from tests.comparing import assert_rows
 from tests.files import SimulatedStop, folder_lines, stopping_before, write_lines
 
@@ -86,6 +86,14 @@ def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
     assert files and all(str(tmp_path) in path for path in files)
 
 
+def test_an_iteration_keeps_only_its_newest_table(spark):
+    rolling, other = RollingTable(), materialize(spark.range(1))
+    first = rolling.advance(spark.range(3))
+    second = rolling.advance(first.withColumn("id", F.col("id") + 10))
+    assert not any(exists(spark, path) for path in first.inputFiles())
+    assert_rows(second.union(other), [(0,), (10,), (11,), (12,)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
