@@ -5,8 +5,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.sizes import fits_broadcast
 from starsift.operators.skew import HotKeys
-from starsift.sources.workspace import materialize
 
 
 def last_value(column: str) -> Column:
@@ -27,17 +27,6 @@ def last_known(rows: DataFrame, key: str, column: str) -> DataFrame:
     return last_values(rows.where(F.col(column).isNotNull()), key, column)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A table that is likely far smaller than estimated, stored if it takes that to show it."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def lookup(
     facts: DataFrame,
     table: DataFrame,

@@ -1,20 +1,28 @@
 """From review text to its words: the tokens that are not on the stopword list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import computed_once, with_followers
 from starsift.functions.text import tokens
 from starsift.operators.lookup import last_known, lookup
+from starsift.operators.sizes import on_all_cores
 from starsift.sources.workspace import materialize
 
 # A list up to this long becomes part of the plan; a longer one is joined.
 MAX_INLINE_STOPWORDS = 5_000
 
 
-def each_token(reviews: DataFrame, *carried: Column | str) -> DataFrame:
+def token_lists(reviews: DataFrame, *carried: str) -> DataFrame:
+    """The `carried` columns of each row, and all its tokens as `words`, stopwords included."""
+    texts = on_all_cores(reviews.select("review", *carried))
+    return texts.select(*carried, computed_once(tokens(F.col("review"))).alias("words"))
+
+
+def each_token(reviews: DataFrame, *carried: str) -> DataFrame:
     """One row per token occurrence: `word` and the `carried` columns of its review."""
-    return reviews.select(F.explode(tokens(F.col("review"))).alias("word"), *carried)
+    texts = on_all_cores(reviews.select("review", *carried))
+    return texts.select(F.explode(tokens(F.col("review"))).alias("word"), *carried)
 
 
 def _short_list(stopwords: DataFrame) -> list[str] | None:
@@ -42,7 +50,7 @@ def with_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     if listed is None:
         return _with_joined_words(reviews, stopwords)
     words = F.filter(tokens(F.col("review")), lambda token: ~token.isin(listed))
-    return reviews.withColumn("words", computed_once(words)).drop("review")
+    return on_all_cores(reviews).withColumn("words", computed_once(words)).drop("review")
 
 
 def _with_joined_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import lookup, measured
+from starsift.operators.lookup import lookup
+from starsift.operators.sizes import measured
 from starsift.operators.words import each_token, without_stopwords
 from starsift.plans.incremental.batches import BatchConsumer
 from starsift.sources.tables import SCHEMAS

@@ -1,10 +1,9 @@
 """Telling positive from negative reviews, by logistic regression on hashed words and word pairs."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.words import with_words
@@ -16,46 +15,46 @@ from starsift.sources.workspace import materialize
 _N_FEATURES = 2**17
 
 
-def with_terms(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Replace `review` by `terms`: its words, word pairs (which catch negation) and labels."""
+def with_features(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Replace `review` by `features`: its words, word pairs (which catch negation) and labels."""
     pairing = NGram(n=2, inputCol="words", outputCol="pairs")
     labels = (F.concat_ws("=", F.lit(f"#{name}"), name) for name in ("category", "aspect"))
-    return (
-        pairing.transform(with_words(reviews, stopwords))
-        .withColumn("terms", F.concat("words", "pairs", F.array(*labels)))
-        .drop("words", "pairs")
+    paired = pairing.transform(with_words(reviews, stopwords))
+    return _hashed(paired, F.concat("words", "pairs", F.array(*labels))).drop("words", "pairs")
+
+
+def _hashed(rows: DataFrame, terms: Column) -> DataFrame:
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
     )
+    return hashing.transform(rows.withColumn("terms", terms)).drop("terms")
 
 
 def fit_sentiment(labelled: DataFrame, model: str, penalty: float = 30.0) -> None:
-    """Learn from positive and negative rows `with_terms`, and store the new folder `model`.
+    """Learn from positive and negative rows `with_features`, and store the new folder `model`.
 
     Both sentiments get the same total weight, or the model would learn to say "positive". One
     wordless example of each is added as a prior, so that there is a model even if a side is absent.
     """
-    prior = labelled.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id") == 1)
-    rows = labelled.select("terms", (F.col("sentiment") == "positive").alias("is_positive"))
-    rows, is_positive = rows.union(prior), F.col("is_positive")
+    spark, is_positive = labelled.sparkSession, F.col("is_positive")
+    prior = _hashed(spark.range(2, numPartitions=1), F.array()).select("features", F.col("id") == 1)
+    given = labelled.select("features", (F.col("sentiment") == "positive").alias("is_positive"))
+    rows = given.union(prior)
     n_rows, n_positive = rows.agg(F.count("*"), F.count_if(is_positive)).first()
     n_alike = F.when(is_positive, n_positive).otherwise(n_rows - n_positive)
-    examples = rows.select(
-        "terms", is_positive.cast("double").alias("label"), (n_rows / 2 / n_alike).alias("weight")
-    )
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
-    )
+    examples = rows.withColumns({"label": is_positive.cast("int"), "weight": n_rows / 2 / n_alike})
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty / n_rows, standardization=False, maxIter=30, tol=1e-4
     )
-    with publishing(labelled.sparkSession, model) as draft:
-        Pipeline(stages=[hashing, regression]).fit(examples).save(draft)
+    with publishing(spark, model) as draft:
+        regression.fit(examples).save(draft)
 
 
 def predict_sentiment(rows: DataFrame, model: str) -> DataFrame:
-    """Score rows `with_terms` with a stored model."""
+    """Score rows `with_features` with a stored model."""
     score = vector_to_array(F.col("probability"))[1]
     return (
-        PipelineModel.load(model)
+        LogisticRegressionModel.load(model)
         .transform(rows)
         .select(
             "line_no",
@@ -71,7 +70,7 @@ def evaluate_sentiment(reviews: DataFrame, stopwords: DataFrame, folder: str) ->
 
     Stores `model`, `predictions`, and as `metrics` the held-out rows by true and predicted label.
     """
-    rows = materialize(with_terms(reviews, stopwords))
+    rows = materialize(with_features(reviews, stopwords))
     sentiment = F.col("sentiment")
     training, held_out = split(rows.where(sentiment.isin("positive", "negative")), 5, "id")
     model = f"{folder}/model"

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.fields import COMMA, SEMICOLON, is_blank, plain_decimal, plain_integer
-from starsift.operators.lookup import lookup, measured
+from starsift.operators.lookup import lookup
+from starsift.operators.sizes import measured
 from starsift.sources.folders import publishing
 from starsift.sources.records import LABELS, REVIEW_FIELDS, trimmed_field, with_fields
 

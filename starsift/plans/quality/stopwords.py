@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import computed_once
 from starsift.functions.text import tokens
 from starsift.operators.lookup import lookup
-from starsift.operators.words import count_words, word_frequencies
+from starsift.operators.words import count_words, token_lists, word_frequencies
 from starsift.sources.records import LABELS
 from starsift.sources.workspace import materialize
 
@@ -20,8 +19,7 @@ def audit_stopwords(stopwords: DataFrame, reviews: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times_listed"))
         .withColumn("can_match", tokens(entry) == F.array(entry))
     )
-    tokenized = reviews.select(computed_once(tokens(F.col("review"))).alias("words"))
-    usage = word_frequencies(tokenized).withColumnRenamed("n", "n_removed")
+    usage = word_frequencies(token_lists(reviews)).withColumnRenamed("n", "n_removed")
     return entries.join(usage, "word", "left").fillna(0)
 
 

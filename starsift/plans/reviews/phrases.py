@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import computed_once, with_followers, with_null_item
-from starsift.functions.text import tokens
+from starsift.functions.arrays import with_followers, with_null_item
 from starsift.operators.lookup import lookup
-from starsift.operators.words import count_words, with_words, without_stopwords
+from starsift.operators.words import count_words, token_lists, with_words, without_stopwords
 from starsift.sources.workspace import materialize
 
 
@@ -14,10 +13,10 @@ def compounds(
     reviews: DataFrame, stopwords: DataFrame, min_count: int = 5, min_dice: float = 0.25
 ) -> DataFrame:
     """Neighbouring tokens that occur together so steadily that they are likely one word."""
-    neighbours = with_followers(F.col("tokens"), "first_word", "second_word")
+    neighbours = with_followers(F.col("words"), "first_word", "second_word")
     # A row's last token is paired with null, so the pairs also hold every token's own count.
     counts = materialize(
-        _tokenized(reviews)
+        token_lists(reviews)
         .select(F.inline(neighbours))
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias("n_pair"))
@@ -48,8 +47,8 @@ def phrase_aware_counts(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 def _covered_tokens(reviews: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
     """`(line_no, position, word)` once for each token inside a match, however many overlap."""
     names = [f"token_{index}" for index in range(max(lengths))]
-    spans = _tokenized(reviews, "line_no").select(
-        "line_no", F.posexplode(with_followers(F.col("tokens"), *names)).alias("start", "span")
+    spans = token_lists(reviews, "line_no").select(
+        "line_no", F.posexplode(with_followers(F.col("words"), *names)).alias("start", "span")
     )
     span = [F.col("span")[name] for name in names]
     texts = (F.when(span[n - 1].isNotNull(), F.concat_ws(" ", *span[:n])) for n in lengths)
@@ -81,7 +80,3 @@ def negations(reviews: DataFrame, stopwords: DataFrame, negation: str) -> DataFr
         .where(F.col("n_negated") > 0)
         .withColumn("negated_share", F.col("n_negated") / F.col("n_total"))
     )
-
-
-def _tokenized(reviews: DataFrame, *carried: str) -> DataFrame:
-    return reviews.select(*carried, computed_once(tokens(F.col("review"))).alias("tokens"))

@@ -24,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# By default Spark ignores files a week older than the newest, which a moved backfill may well be.
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _STARTING = threading.Lock()
 
 
@@ -84,13 +86,13 @@ class StreamJob(ABC):
 
     def _lines(self) -> DataFrame:
         """The inbox's text files as a stream of `(file_name, raw_line)`."""
-        text = self.spark.readStream.text(self.inbox, recursiveFileLookup=True)
+        text = self.spark.readStream.options(**_INBOX_OPTIONS).text(self.inbox)
         return text.select(scanned_file_name().alias("file_name"), F.col("value").alias("raw_line"))
 
     def _rows(self, table: str) -> DataFrame:
         """The inbox's Parquet files as a stream with the schema of `table`."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(**_INBOX_OPTIONS)
+        return reader.schema(SCHEMAS[table]).parquet(self.inbox)
 
 
 def commit_stateful(table: AppendTable, rows: DataFrame, epoch: int) -> None:

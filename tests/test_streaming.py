@@ -1,5 +1,7 @@
 """Streams that are stopped mid-batch and then meet a backlog still give the batch result."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from starsift.streaming.rating_events import RatingDedupStream, RatingRevisionSt
 from starsift.streaming.rating_figures import GenreDailyStream, TitleRatingStream
 from starsift.streaming.reviews import ComplaintAlertStream, TopWordsStream
 from tests.comparing import assert_matches_sql, assert_rows, select
-from tests.files import stopping_before
+from tests.files import stopping_before, write_lines
 
 
 @pytest.fixture
@@ -60,6 +62,18 @@ def test_title_figures(stored, folders, run_with_stops, awkward_dir):
     assert_rows(job.quarantine.read().select("raw_line"), select(awkward_dir, unreadable))
 
 
+def test_a_file_written_long_ago_still_counts(table, folders, tmp_path):
+    job = TitleRatingStream(parse_movies(table("movie_lines", [(1, "7, T")])), *folders)
+    write_lines(tmp_path / "inbox" / "new.txt", ["1, 7, 4"])
+    old = write_lines(tmp_path / "old.txt", ["2, 7, 2"])
+    os.utime(old, (10**9, 10**9))
+    with job.running("0 seconds") as (query,):
+        query.processAllAvailable()
+        os.rename(old, tmp_path / "inbox" / "old.txt")
+        query.processAllAvailable()
+    assert_rows(job.result(), [("T", 2, 3.0, False)])
+
+
 def test_daily_genre_figures(stored, folders, run_with_stops, awkward_dir):
     job = GenreDailyStream(stored("movies"), *folders)
     run_with_stops(job, stored("ratings"), "days", queries.stream_genre_daily_ratings)
