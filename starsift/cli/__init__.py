@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     if command is None:
         for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)

@@ -29,7 +29,7 @@ def movie_report(
     min_ratings: int = MIN_RATINGS,
     strict: bool = False,
 ) -> None:
-    """Write mean rating and count per title, closed by the best title."""
+    """Write the title report, which ends by naming the best title."""
     files = RatingFiles(ratings, movies)
     write_rating_report(spark, MOVIE_REPORT, files, output, min_ratings=min_ratings, strict=strict)
 
@@ -49,7 +49,7 @@ def gender_report(
     output: str,
     strict: bool = False,
 ) -> None:
-    """Write each title's mean rating by men and by women."""
+    """Write the men's and the women's mean for each title."""
     files = RatingFiles(ratings, movies, users)
     write_rating_report(spark, GENDER_REPORT, files, output, strict=strict)
 
@@ -62,7 +62,7 @@ def age_group_report(
     output: str,
     strict: bool = False,
 ) -> None:
-    """Write each title's mean rating in four age bands."""
+    """Write the mean of every age band for each title."""
     files = RatingFiles(ratings, movies, users)
     write_rating_report(spark, AGE_GROUP_REPORT, files, output, strict=strict)
 

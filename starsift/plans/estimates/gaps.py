@@ -1,4 +1,4 @@
-"""How long users wait between one rating and the next."""
+"""The pauses between a user's ratings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -8,24 +8,38 @@ from starsift.sources.workspace import scratch_path
 
 
 def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raters per genre in each month and up to each month, from stored sketches."""
+    """How many different people each genre reaches, monthly and cumulatively.
+
+    Distinct counts cannot be added over months, but the stored sketches can, with an error of about
+    1%.
+    """
     sketches = scratch_path(spark, "reach-sketches")
     reach.store_reach_sketches(*read_tables(spark, data_dir, "ratings", "movies"), sketches)
     return reach.monthly_reach(spark, sketches)
 
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent three-word phrases, counted to within 1/10,000 of all phrases."""
+    """The stock three-word phrases of the reviews.
+
+    Memory stays bounded however many phrases there are, at the price of counts that may be low by
+    1/10,000 of the total.
+    """
     return phrases.frequent_phrases(*read_tables(spark, data_dir, "reviews", "stopwords"))
 
 
 def approx_rating_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the users of each age band wait between ratings."""
+    """The typical and the long pauses between a user's ratings, by age band.
+
+    The median and the 90th and 99th percentile are in seconds, and right to a thousandth in rank.
+    """
     return gaps.gap_quantiles(*read_tables(spark, data_dir, "ratings", "users"))
 
 
 def sampled_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's mean rating from a stored random sample of 1,000 of its ratings."""
+    """Genre means estimated from 1,000 randomly drawn ratings each.
+
+    The sample is stored with weights, so that further questions can be tried on it cheaply.
+    """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     drawn = sample.sample_per_genre(ratings, movies, stored_row_id())
     return sample.sample_means(write_table(drawn, scratch_path(spark, "genre-sample")))

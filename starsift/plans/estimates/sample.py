@@ -1,4 +1,4 @@
-"""A random sample of equal size from every genre, for quick looks at a large table."""
+"""A stratified sample of the ratings, in which small genres are as well covered as large ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

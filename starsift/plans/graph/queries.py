@@ -11,28 +11,43 @@ BAD = "krun"
 
 
 def bias_adjusted_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's score with the harshness or generosity of its raters taken out."""
+    """What each movie would score with an average audience.
+
+    A plain mean punishes a movie that happens to draw strict raters; `adjusted_rating` does not.
+    """
     return scores.bias_adjusted(read_table(spark, data_dir, "ratings"))
 
 
 def movie_preference_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies scored by how users prefer them to the other movies they rated."""
+    """A ranking built only on which of two movies a user rated higher.
+
+    It is unaffected by how strict anyone is. The scores add up to 1.
+    """
     return scores.preference_pagerank(read_table(spark, data_dir, "ratings"))
 
 
 def rater_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rater weighed by their agreement with a consensus that depends on the weights."""
+    """How far each user's ratings can be trusted, from 0 to 1.
+
+    Users who keep contradicting the consensus lose weight, and with it their say in that consensus.
+    """
     return scores.reputations(read_table(spark, data_dir, "ratings"))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of users and movies, across which scores cannot be compared."""
+    """Groups of movies that no rater connects with the other movies.
+
+    Relative scores and recommendations mean nothing from one such group to another.
+    """
     return islands.islands(read_table(spark, data_dir, "ratings"))
 
 
 def word_polarity_propagation(
     spark: SparkSession, data_dir: str, good: str = GOOD, bad: str = BAD
 ) -> DataFrame:
-    """A sentiment lexicon grown from one good and one bad word, using no labels."""
+    """A sentiment score for every word, learned without labels.
+
+    Polarity spreads from a good and a bad seed word to their neighbours in the text.
+    """
     reviews, stopwords = read_tables(spark, data_dir, "reviews", "stopwords")
     return polarity.propagate_polarity(reviews, stopwords, good, bad)

@@ -15,7 +15,7 @@ TOLERANCE = 1e-8
 def bias_adjusted(
     ratings: DataFrame, penalty: float = 5, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each movie's mean with the harshness or generosity of its raters taken out.
+    """Each movie's mean, corrected for how strict its raters are.
 
     Fits `rating = overall mean + user bias + movie bias` by ridge regression. At the optimum every
     bias is the shrunken mean of what the other side's biases leave unexplained.

@@ -12,7 +12,11 @@ from starsift.sources.workspace import scratch_path
 
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered movie file into the stored catalog, and say what became of each movie."""
+    """The catalog after a new export of the movie file has been merged in.
+
+    `outcome` tells inserted, updated and unchanged movies from those the export lacks, which are
+    kept.
+    """
     movies, movie_lines = read_tables(spark, data_dir, "movies", "movie_lines")
     catalog = MovieCatalog(spark, scratch_path(spark, "catalog"))
     catalog.initialize(movies)
@@ -21,14 +25,21 @@ def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's current rating of each movie, delivery by delivery."""
+    """What each user thinks of each movie now, after all changes of mind.
+
+    Deliveries are merged one by one. The newest event wins, in whatever order events arrive.
+    """
     latest = LatestRatings(spark, scratch_path(spark, "latest-ratings"))
     latest.catch_up(read_table(spark, data_dir, "ratings"))
     return latest.current.read()
 
 
 def title_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update mean rating and count per title for each delivery, and return every edition."""
+    """How each title's figures moved from one delivery to the next.
+
+    Running totals spare reading old deliveries again. The result has a row for each batch and title
+    rated in it.
+    """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     stats = TitleStats(movies, scratch_path(spark, "title-stats"))
     stats.catch_up(ratings)
@@ -36,7 +47,11 @@ def title_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the word counts per category and sentiment as deliveries add and edit reviews."""
+    """Word counts that describe the reviews as they now stand.
+
+    When a delivery edits a review, the old text's words are subtracted, so nothing is recounted.
+    The result is per category, sentiment and word.
+    """
     reviews, stopwords = read_tables(spark, data_dir, "reviews", "stopwords")
     words = WordCounts(stopwords, scratch_path(spark, "word-counts"))
     words.catch_up(reviews)
@@ -44,7 +59,10 @@ def word_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_group_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the delivered user file, and return the age band figures that it changes."""
+    """The age band figures that change when a newer user file moves users to other bands.
+
+    Only the ratings of those users are regrouped. Each row has the count and mean before and after.
+    """
     ratings, movies, users, user_lines = read_tables(
         spark, data_dir, "ratings", "movies", "users", "user_lines"
     )

@@ -9,36 +9,56 @@ from starsift.sources.workspace import scratch_path
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the rating files into one typed table, setting aside unreadable lines."""
+    """The rating files as a typed table, so that later jobs need not parse text.
+
+    A line without a readable rating is quarantined. Each row keeps its file's name, by which a
+    corrected file replaces it.
+    """
     files = restore_file(spark, data_dir, "rating_lines")
     return loads.load_rating_files(spark, files, scratch_path(spark, "ratings")).rows
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the movie file into a lookup table with genre lists and release years."""
+    """The movie file as a table that can be joined without multiplying rows.
+
+    Corrections are applied, genres become an array, and the year is taken from the title.
+    """
     file = restore_file(spark, data_dir, "movie_lines")
     return loads.load_movie_file(spark, file, scratch_path(spark, "movies")).rows
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the user file into a lookup table with age bands."""
+    """The user file as a table that can be joined without multiplying rows.
+
+    Corrections are applied field by field, and each user gets an age band.
+    """
     file = restore_file(spark, data_dir, "user_lines")
     return loads.load_user_file(spark, file, scratch_path(spark, "users")).rows
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the review file into a typed table, as leniently as the review jobs read it."""
+    """The review file as a typed table, exactly as the review reports see it.
+
+    Only blank lines are left out. `n_fields` shows which rows were short or shifted.
+    """
     file = restore_file(spark, data_dir, "review_lines")
     return loads.load_review_file(spark, file, scratch_path(spark, "reviews"))
 
 
 def export_review_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored reviews as a semicolon-separated review file."""
+    """The stored reviews as a file that the review reports can take.
+
+    The format has no quoting, so semicolons and line breaks in values become spaces. The result is
+    the file as read back.
+    """
     reviews = read_table(spark, data_dir, "reviews")
     return export.export_reviews(reviews, scratch_path(spark, "review-export")).rows
 
 
 def enriched_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every rating with its movie and user attributes, divided by batch."""
+    """The ratings with title, genres, gender and age band joined on, for ad hoc reports.
+
+    No row is lost or doubled. The table is divided by batch, so that one delivery can be redone.
+    """
     tables = read_tables(spark, data_dir, "ratings", "movies", "users")
     return enriched.store_enriched_ratings(*tables, scratch_path(spark, "enriched-ratings"))

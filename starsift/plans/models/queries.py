@@ -17,46 +17,72 @@ from starsift.sources.workspace import scratch_path
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn users' tastes and predict held-out ratings."""
+    """Predicted beside actual ratings, for a tenth of the pairs kept out of training.
+
+    The model is a matrix factorization with a bias for every user and movie.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return factorization.evaluate_factorization(ratings, scratch_path(spark, "factorization"))
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user a personal list of five movies they have not rated."""
+    """The five movies that each user is most likely to rate next.
+
+    Unlike `also_liked_recommendations` it serves every user, and is measured against recommending
+    by popularity.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return recommender.evaluate_recommender(ratings, scratch_path(spark, "recommender"))
 
 
 def cold_start_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the ratings of held-out users from their attributes and the movie alone."""
+    """Predicted beside actual ratings for newcomers, known only by their attributes.
+
+    One user in five is kept out of training to play that part.
+    """
     tables = read_tables(spark, data_dir, "ratings", "movies", "users")
     return cold_start.evaluate_cold_start(*tables, scratch_path(spark, "cold-start"))
 
 
 def rater_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide raters into six segments by the genres they rate."""
+    """Six audiences found by clustering users on their mix of genres.
+
+    `squared_distance` says how typical of their segment a user is. Five rated movies are needed to
+    take part.
+    """
     tables = read_tables(spark, data_dir, "ratings", "movies")
     return segments.taste_segments(*tables, scratch_path(spark, "taste-segments"))
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the sentiment of held-out reviews and of those that came without one."""
+    """A predicted sentiment for unlabelled review rows, and for held-out ones to test it on.
+
+    `positive_score` is the model's confidence in praise.
+    """
     return sentiment.evaluate_sentiment(*_texts(spark, data_dir), scratch_path(spark, "sentiment"))
 
 
 def aspect_category_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the aspects and categories of held-out reviews from their text."""
+    """Predicted beside actual labels for held-out reviews, as a step toward labelling by machine.
+
+    There is a row for each review and each aspect or category that was common enough to learn.
+    """
     return tagger.evaluate_tagger(*_texts(spark, data_dir), scratch_path(spark, "tagger"))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the reviews' themes: each review's share of each theme, with its top words."""
+    """Ten themes found in the texts themselves, which the fixed labels may not cover.
+
+    Each row gives one review's share of one theme, and the words that mark that theme.
+    """
     return topics.discover_topics(*_texts(spark, data_dir), scratch_path(spark, "topics"))
 
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frequent word's five closest words by the contexts they share."""
+    """Likely synonyms of each frequent word, for merging counts or widening a search.
+
+    Words count as close if they are used among the same other words.
+    """
     return synonyms.closest_words(*_texts(spark, data_dir))
 
 

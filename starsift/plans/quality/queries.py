@@ -8,42 +8,69 @@ from starsift.sources.workspace import scratch_path
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every malformed line of the delivered files, with its reason."""
+    """Every input line that a job would skip, misread or fail on, and why.
+
+    Run it on a delivery first; `stops_strict_run` marks the lines that would end a strict job.
+    """
     sources = {name: read_table(spark, data_dir, name) for name in lines.SOURCES}
     return lines.quarantine_lines(sources, scratch_path(spark, "quarantine")).lines
 
 
 def rating_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivery's missing and impossible values, unknown ids, repeats and late rows."""
+    """A health check of each delivery, to spot a supplier's fault before it reaches a report.
+
+    One row per batch counts its incomplete, off-scale, mistimed, orphaned, repeated and late
+    ratings.
+    """
     return deliveries.audit_deliveries(*read_tables(spark, data_dir, "ratings", "movies", "users"))
 
 
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the movies and users whose repeated rows disagree."""
+    """Corrections that changed a title, genre list, gender or age.
+
+    The reports silently use the last value. This shows it beside the first, with the number of
+    ratings at stake.
+    """
     tables = read_tables(spark, data_dir, "movies", "users", "ratings")
     return conflicts.attribute_conflicts(*tables)
 
 
 def stopword_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each stopword removes, and which entries are repeated, unused or useless."""
+    """What each entry of the stopword list achieves, for keeping the list tidy.
+
+    An entry with a capital, a digit or a space cannot equal any token, and `can_match` says so.
+    """
     return stopwords.audit_stopwords(*read_tables(spark, data_dir, "stopwords", "reviews"))
 
 
 def review_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the reviews that were delivered with contradicting sentiments."""
+    """Labelling errors: one delivery gives a review opposite verdicts on the same thing.
+
+    The word reports would count such a text as both praise and complaint.
+    """
     return conflicts.label_conflicts(read_table(spark, data_dir, "reviews"))
 
 
 def repaired_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the text and labels of review lines that a semicolon in the text has shifted."""
+    """Review lines whose text holds a semicolon, with their labels back in place.
+
+    The reports take part of such a text for its category. This recovers what was meant.
+    """
     return lines.unshift_reviews(read_table(spark, data_dir, "review_lines"))
 
 
 def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest frequent words for the stopword list that tell nothing about any label."""
+    """Words worth adding to the stopword list.
+
+    They are frequent and spread over all labels like the text as a whole, so they only crowd the
+    rankings.
+    """
     return stopwords.suggest_stopwords(*read_tables(spark, data_dir, "stopwords", "reviews"))
 
 
 def title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List titles whose ratings the reports split among spellings of the same title."""
+    """Spellings of one title that the reports treat as different movies.
+
+    `main_title` is the spelling to correct the others to.
+    """
     return conflicts.split_titles(*read_tables(spark, data_dir, "movies", "ratings"))

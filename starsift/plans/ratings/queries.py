@@ -7,86 +7,145 @@ from starsift.sources.tables import read_table, read_tables
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-rated titles of each genre."""
+    """A top five for every genre, by mean rating.
+
+    A title needs five ratings to be listed.
+    """
     return rankings.best_per_genre(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def top_movies_per_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-rated titles for each gender and age band."""
+    """A top five for the men, and for the women, of every age band.
+
+    A title needs five ratings from that audience to be listed.
+    """
     return rankings.best_per_audience(*read_tables(spark, data_dir, "ratings", "movies", "users"))
 
 
 def weighted_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All titles ranked by a mean that few ratings pull toward the overall mean."""
+    """One fair ranking of all rated titles, with no minimum number of ratings.
+
+    Each title is treated as having five more ratings at the overall mean, so thin evidence earns no
+    extreme place.
+    """
     return rankings.weighted_ranking(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def genre_audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings, raters and mean by genre, gender and age band, with every subtotal."""
+    """Audience size and satisfaction for any mix of genre, gender and age band.
+
+    Null in a column means all of them. Subtotals cannot be added up from finer rows, because users
+    and movies span genres.
+    """
     return audiences.audience_cube(*read_tables(spark, data_dir, "ratings", "movies", "users"))
 
 
 def gender_gap_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How clearly men and women disagree about each title."""
+    """Whether the gap between a title's two gender means is more than noise.
+
+    `t_score` is Welch's t, for titles with five ratings from each side.
+    """
     return audiences.gender_gaps(*read_tables(spark, data_dir, "ratings", "movies", "users"))
 
 
 def occupation_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which genres each occupation rates more often than everyone does."""
+    """The genres that each occupation is drawn to.
+
+    `lift` is how many times more ratings the pair has than it would if occupation made no
+    difference.
+    """
     tables = read_tables(spark, data_dir, "ratings", "movies", "users")
     return audiences.occupation_affinity(*tables)
 
 
 def zip_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users, raters and mean rating by postal area, at three levels of detail."""
+    """Where users live, how many of them rate, and how kindly.
+
+    Each user counts under the first one, three and five digits of their ZIP code, or under
+    `unknown`.
+    """
     return audiences.zip_areas(*read_tables(spark, data_dir, "ratings", "users"))
 
 
 def movie_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles, standard deviation and star counts behind each title's mean."""
+    """The shape of each title's ratings, which tells a divisive movie from a middling one.
+
+    It gives exact quartiles, the standard deviation and a histogram over the star scale.
+    """
     return spread.rating_distributions(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def catalog_coverage_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well and how evenly the movies of each release decade are rated."""
+    """Where the catalog lacks ratings, by decade of release.
+
+    `top_tenth_share` shows how much of a decade's attention goes to its most-rated movies.
+    """
     return spread.decade_coverage(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's volume and mean month by month, with a trailing three-month mean."""
+    """A monthly time series per genre, ready to plot.
+
+    Months without ratings are filled in, and `trailing_avg` smooths over three months.
+    """
     return trends.monthly_genre_trend(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def rating_vs_running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating beside the mean and count that its movie showed just before."""
+    """What a movie's score stood at when each rating was given.
+
+    Comparing the two shows whether raters follow the crowd. Ratings in one second do not see each
+    other.
+    """
     return trends.running_means(read_table(spark, data_dir, "ratings"))
 
 
 def weekly_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's five titles with the largest rise in ratings."""
+    """A weekly chart of the five fastest climbers.
+
+    Titles are ranked by how many more ratings they got than a week earlier, so steady favourites
+    stay off it.
+    """
     return trends.weekly_risers(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def rating_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a movie got far more ratings than usual."""
+    """Sudden floods of ratings for one movie, which may be a campaign.
+
+    A day is flagged from ten ratings on, if that is over five times the daily mean of the previous
+    four weeks.
+    """
     return trends.burst_days(read_table(spark, data_dir, "ratings"))
 
 
 def burst_free_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far its burst days have pushed or sunk each affected movie's mean."""
+    """How much its burst days have moved each affected movie's mean.
+
+    `calm_avg` is the mean without them.
+    """
     return trends.burst_effects(read_table(spark, data_dir, "ratings"))
 
 
 def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much and how generously each user rates, and their favourite genre."""
+    """One summary row per rater: volume, mean and most-rated genre.
+
+    `crowd_avg` is what everyone gives the same movies, which separates a kind rater from one who
+    picks good movies.
+    """
     return raters.profiles(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ratings cut into sittings."""
+    """The sittings in which users rate; half an hour's pause ends one.
+
+    Long sittings mark users who enter a backlog from memory.
+    """
     return raters.sessions(read_table(spark, data_dir, "ratings"))
 
 
 def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raters of each starting month come back in each later month."""
+    """A retention table: the share of each month's new raters still active some months on.
+
+    A month in which nobody of a cohort rated has no row.
+    """
     return raters.cohort_retention(read_table(spark, data_dir, "ratings"))

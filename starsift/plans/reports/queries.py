@@ -11,34 +11,57 @@ from starsift.sources.workspace import scratch_path
 
 
 def movie_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of mean rating and count per title, closed by the best title."""
+    """The title report: how often and how well each title was rated.
+
+    Written from the delivered files, it ends with a sentence naming the winner. The result has one
+    row per title, with the unrounded mean and the line as printed.
+    """
     return _write_rating_report(spark, data_dir, ratings.MOVIE_REPORT)
 
 
 def top_rated_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best title of the delivered files among those with at least five ratings."""
+    """The winner that the title report names in its last line.
+
+    Five ratings are needed to compete, so that one enthusiast cannot decide it. The result has one
+    row, or none if no title qualifies.
+    """
     rating_lines, movie_lines = read_tables(spark, data_dir, "rating_lines", "movie_lines")
     totals = ratings.movie_totals(parse_ratings(rating_lines))
     return ratings.best_title(ratings.title_figures(totals, parse_movies(movie_lines)))
 
 
 def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of mean rating and count per genre."""
+    """The genre report: how often and how well each genre was rated.
+
+    The mean is over ratings, so a popular movie weighs more. Genres are taken as the movie file
+    lists them, misspelled and repeated ones included.
+    """
     return _write_rating_report(spark, data_dir, ratings.GENRE_REPORT)
 
 
 def gender_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of each title's mean rating by men and by women."""
+    """The gender report: the men's and the women's mean for each title.
+
+    Only ratings by users in the user file count. A side that did not rate the title shows 0.00.
+    """
     return _write_rating_report(spark, data_dir, ratings.GENDER_REPORT)
 
 
 def age_group_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of each title's mean rating per age band."""
+    """The age report: a title's mean in each age band, side by side.
+
+    Only ratings by users with a readable age count. A band that did not rate the title is null,
+    printed as NA.
+    """
     return _write_rating_report(spark, data_dir, ratings.AGE_GROUP_REPORT)
 
 
 def run_rating_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all four rating reports and return their numbered lines."""
+    """All four rating reports in one resumable run.
+
+    The files are aggregated once for all of them. The result is what the folders hold, line by
+    line, with each line's position.
+    """
     output = scratch_path(spark, "rating-reports")
     files = _rating_files(spark, data_dir, with_users=True)
     rating_jobs.write_all_rating_reports(spark, files, output)
@@ -46,13 +69,21 @@ def run_rating_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned, labelled tokens of the review file and return them as read back."""
+    """The token folder, on which the word reports are built.
+
+    Text is lowercased, cut into runs of letters and rid of stopwords. The result is the folder as
+    read back: one row per word occurrence, with its review's labels.
+    """
     output = scratch_path(spark, "tokens")
     return review_jobs.store_tokens(spark, *_review_files(spark, data_dir), output)
 
 
 def review_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the frequent words and the review rows per category and per aspect."""
+    """A first overview of a review file: its common words and the sizes of its labels.
+
+    The result stacks three reports: words used over 500 times, and lines with a numeric id by
+    category and by aspect.
+    """
     review_file, stopword_file = _review_files(spark, data_dir)
     tokens = _token_folder(spark, review_file, stopword_file)
     output = scratch_path(spark, "statistics")
@@ -61,27 +92,40 @@ def review_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_aspects_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five aspects with the most negative text and the five with the most positive."""
+    """What guests write most about when they complain, and when they praise.
+
+    Five aspects for each of the two sentiments, ranked by words written rather than by reviews.
+    """
     tokens = _token_folder(spark, *_review_files(spark, data_dir))
     written = review_jobs.write_top_aspects(spark, tokens, scratch_path(spark, "top-aspects"))
     return _by_sentiment(written, review_jobs.ASPECT_FOLDERS)
 
 
 def top_words_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each category's five most frequent words in positive and in negative reviews."""
+    """The vocabulary of praise and of complaint, category by category.
+
+    Five words for each sentiment and category, by plain frequency. For words that tell the two
+    sides apart, see `polar_words_per_category`.
+    """
     tokens = _token_folder(spark, *_review_files(spark, data_dir))
     written = review_jobs.write_top_words(spark, tokens, scratch_path(spark, "top-words"))
     return _by_sentiment(written, review_jobs.WORD_FOLDERS)
 
 
 def top_category_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each category's five most frequent words over all sentiments."""
+    """The five commonest words of each category, whatever the sentiment.
+
+    It tokenizes the review file itself, so it can run before any token folder exists.
+    """
     output = scratch_path(spark, "category-words")
     return review_jobs.write_top_category_words(spark, *_review_files(spark, data_dir), output)
 
 
 def run_review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the token folder and all eight review reports, and return the reports' lines."""
+    """The token folder and all eight review reports in one resumable run.
+
+    The result is what the eight folders hold, one row per line.
+    """
     output = scratch_path(spark, "review-reports")
     review_jobs.write_all_review_reports(spark, *_review_files(spark, data_dir), output)
     return review_jobs.read_review_reports(spark, output)

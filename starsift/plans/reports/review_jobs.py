@@ -1,4 +1,4 @@
-"""From the review file and the stopword list to the token folder and the written review reports.
+"""The jobs that write the token folder and the review reports.
 
 Every job refuses an output that exists, and with `show` prints a few rows of what it wrote.
 """

@@ -14,54 +14,86 @@ SEARCHES = ("mlek", "mlek tlin", "zom vlat krun")
 
 
 def aspect_sentiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Praising and complaining reviews per category and aspect, with subtotals."""
+    """Strengths and weaknesses by category and aspect, with one vote per review.
+
+    `net_score` runs from -1 to 1, and `grain` says which subtotal a row is.
+    """
     return labels.scorecard(read_table(spark, data_dir, "reviews"))
 
 
 def aspect_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which aspects are judged together, and how often one is praised and the other faulted."""
+    """Pairs of aspects that come up in the same review.
+
+    It shows which faults go together, and which are forgiven for the sake of something else.
+    """
     return labels.co_mentions(read_table(spark, data_dir, "reviews"))
 
 
 def polar_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, the five words most typical of praise and the five most typical of blame."""
+    """The words that give away praise or complaint in each category.
+
+    They are ranked by log odds, so a word that both sides use all the time does not appear.
+    """
     return vocabulary.polar_words(*_texts(spark, data_dir))
 
 
 def relevant_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's five most relevant words by TF-IDF."""
+    """The words that characterize each category.
+
+    TF-IDF discounts those that turn up in most reviews. Five are listed per category.
+    """
     return vocabulary.relevant_words(*_texts(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How word counts are split among spellings that differ only in accents."""
+    """Words whose counts are split by missing accents or by Unicode form.
+
+    `main_word` is the most used spelling of each group, and `n_group` what they add up to.
+    """
     return vocabulary.spellings(*_texts(spark, data_dir))
 
 
 def review_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review length and vocabulary per aspect and sentiment."""
+    """How much guests write, by aspect and sentiment.
+
+    The aspect ranking counts words, so a group with long texts ranks higher than its number of
+    reviews warrants.
+    """
     return vocabulary.length_profile(*_texts(spark, data_dir))
 
 
 def compound_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of syllables that belong together as one word."""
+    """Two-syllable words that tokenizing has cut in half.
+
+    A pair is listed if its Dice coefficient shows that the two rarely occur apart.
+    """
     return phrases.compounds(*_texts(spark, data_dir))
 
 
 def phrase_aware_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts before and after the phrases of the stopword list are honoured."""
+    """How word counts would change if multi-word stopwords took effect.
+
+    The reports match single tokens only. `n_plain` is their count, and `n_kept` what phrase
+    matching leaves.
+    """
     return phrases.phrase_aware_counts(*_texts(spark, data_dir))
 
 
 def negated_words(spark: SparkSession, data_dir: str, negation: str = NEGATION) -> DataFrame:
-    """How often each word is negated under each sentiment."""
+    """Words that often follow "not", and so mean the opposite of what their count suggests.
+
+    `negated_share` is given for each sentiment.
+    """
     return phrases.negations(*_texts(spark, data_dir), negation)
 
 
 def review_search(
     spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES
 ) -> DataFrame:
-    """Index the reviews and answer keyword searches from the index."""
+    """The twenty reviews that best match each keyword search.
+
+    It builds a word index first, and ranks by BM25 from that alone.
+    """
     index = scratch_path(spark, "review-index")
     search.build_index(*_texts(spark, data_dir), index)
     return search.search_index(spark, index, searches)

@@ -7,20 +7,33 @@ from starsift.sources.tables import read_table
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's five most similar movies, judged by the people who rated both."""
+    """A "more like this" list of five for each movie.
+
+    Similarity is the cosine of two movies' ratings, given at least five raters in common.
+    """
     return movies.most_similar(read_table(spark, data_dir, "ratings"))
 
 
 def also_liked_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five unseen movies per user from what people with the same likes also liked."""
+    """Five suggestions per user, each explained by a movie they liked.
+
+    A like is a mean rating of four or more. Users whose likes lead nowhere get no rows.
+    """
     return movies.also_liked(read_table(spark, data_dir, "ratings"))
 
 
 def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules of the form "people who like these movies also like that one"."""
+    """Association rules: liking these one or two movies predicts liking another.
+
+    `confidence` is how often a rule holds, and `lift` how far that beats the other movie's
+    popularity.
+    """
     return rules.like_rules(read_table(spark, data_dir, "ratings"))
 
 
 def approx_similar_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who rated largely the same movies: taste twins or copycat accounts."""
+    """Accounts whose rated movies overlap by half or more, as copied accounts do.
+
+    Only users with ten movies take part. The overlap is the exact Jaccard index.
+    """
     return raters.similar_raters(read_table(spark, data_dir, "ratings"))

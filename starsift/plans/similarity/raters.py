@@ -1,4 +1,4 @@
-"""Users who rated largely the same movies, by prefix filtering (Wang, Li and Feng, 2012).
+"""Users with overlapping sets of movies, by prefix filtering (Wang, Li and Feng, 2012).
 
 With each user's movies sorted from rare to popular, two similar users must share several movies
 near the front of both lists. Only those fronts are matched, so a blockbuster, which stands last in

@@ -16,39 +16,58 @@ _REVIEW_ARRIVALS = 4
 
 
 def stream_title_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep mean and count per title, and the best title, current as rating files arrive."""
+    """The title report's figures, updated with every rating file that arrives.
+
+    `is_best` marks the current winner. Bad lines are quarantined and the stream goes on.
+    """
     rating_lines, movie_lines = read_tables(spark, data_dir, "rating_lines", "movie_lines")
     job = TitleRatingStream(parse_movies(movie_lines), *_folders(spark))
     return replay_lines(job, rating_lines, F.col("file_name"))
 
 
 def stream_genre_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and average ratings per genre and day, setting aside those over a week late."""
+    """Daily genre figures that settle after a week.
+
+    Ratings that arrive later than that are counted in `n_late` and kept in a side table.
+    """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     return replay_batches(GenreDailyStream(movies, *_folders(spark)), ratings)
 
 
 def stream_rating_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each rating event on exactly once."""
+    """A clean feed of rating events, in which a re-sent event does not appear again.
+
+    `first_batch_no` is the delivery that first had it.
+    """
     job = RatingDedupStream(spark, *_folders(spark))
     return replay_batches(job, read_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit a change record whenever a user changes their rating of a movie."""
+    """A log of changes of mind, each with the old rating and the new.
+
+    Repeats and events older than the last one seen leave no entry.
+    """
     job = RatingRevisionStream(spark, *_folders(spark))
     return replay_batches(job, read_table(spark, data_dir, "ratings"))
 
 
 def stream_top_category_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each category's five top words per sentiment current as review files arrive."""
+    """A live top five of words for every category and sentiment.
+
+    The tokens are stored along the way, and every word keeps its count while outside the top.
+    """
     lines, stopwords = read_tables(spark, data_dir, "review_lines", "stopwords")
     arrival = F.pmod(F.xxhash64("line_no"), F.lit(_REVIEW_ARRIVALS))
     return replay_lines(TopWordsStream(stopwords, *_folders(spark)), lines, arrival)
 
 
 def stream_negative_aspect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when an aspect's share of complaints jumps above its history."""
+    """An early warning that complaints about an aspect are rising.
+
+    Each delivery is compared with all before it, and `is_alert` marks a share of complaints at
+    least half again as high.
+    """
     job = ComplaintAlertStream(spark, *_folders(spark))
     return replay_batches(job, read_table(spark, data_dir, "reviews"))
 
