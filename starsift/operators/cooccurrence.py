@@ -6,7 +6,7 @@ arrays; a task adds those up in memory and lets out only the partners that are f
 
 * A popular item's baskets span many tasks, whose partial sums are added afterwards.
 * A large basket travels in slices of bounded size.
-* An item is not sent its few largest baskets at all. A partner that shares `min_common` baskets
+* An item is not sent a basket that dwarfs its others. A partner that shares `min_common` baskets
   with it still turns up when `min_common - 1` are withheld, and only the partners that did turn up
   are then looked up in the withheld ones. One account that rated everything therefore costs
   linear work, not quadratic, and still counts in full.
@@ -35,23 +35,21 @@ def co_occurrences(rows: DataFrame, min_common: int, slice_size: int = SLICE_SIZ
     """
     frequent = rows.groupBy("item").count().where(F.col("count") >= min_common)
     members = materialize(lookup(rows, frequent, "item", how="left_semi"))
-    large_baskets = materialize(
-        members.groupBy("basket")
-        .agg(F.ceil(F.count("*") / slice_size).alias("n_slices"))
-        .where(F.col("n_slices") > 1)
-    )
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    n_slices = F.ceil(F.col("size") / slice_size)
+    large_baskets = materialize(sizes.withColumn("n_slices", n_slices).where(n_slices > 1))
     sliced = lookup(members, large_baskets, "basket", how="left").fillna({"n_slices": 1})
     if large_baskets.isEmpty():
         return _multiply(sliced.withColumn("needed", F.lit(min_common)), sliced)
 
-    withheld = materialize(_largest_baskets(sliced, min(min_common - 1, _MAX_WITHHELD)))
+    workloads = lookup(members, sizes, "basket").groupBy("item").agg(F.sum("size").alias("work"))
+    withheld = materialize(_dwarfing_baskets(sliced, workloads, min(min_common - 1, _MAX_WITHHELD)))
     receivers = (
         lookup(sliced, withheld, "item", how="left", skew_like=members)
         .where(~F.array_contains("withheld.basket", F.col("basket")).eqNullSafe(True))
         .withColumn("needed", min_common - F.coalesce(F.array_size("withheld"), F.lit(0)))
     )
-    candidates = materialize(_multiply(receivers, sliced))
-    return _add_withheld(candidates, withheld, members).where(F.col("n_common") >= min_common)
+    return _add_withheld(materialize(_multiply(receivers, sliced)), withheld, members, min_common)
 
 
 def nearest_by_cosine(rows: DataFrame, k: int, min_common: int) -> DataFrame:
@@ -69,13 +67,23 @@ def nearest_by_cosine(rows: DataFrame, k: int, min_common: int) -> DataFrame:
     return nearest.select("item", "rank_no", "partner", "n_common", "cosine")
 
 
-def _largest_baskets(sliced: DataFrame, limit: int) -> DataFrame:
-    """Per item, `withheld`: up to `limit` of the large baskets holding it, with its weights."""
+def _dwarfing_baskets(sliced: DataFrame, workloads: DataFrame, limit: int) -> DataFrame:
+    """Per item, `withheld`: those of its `limit` largest baskets that outweigh all the rest.
+
+    Only for these are there fewer candidates to look up than entries to send.
+    """
     large = sliced.where(F.col("n_slices") > 1)
+    rest = F.col("work") - F.col("top_work")
     return (
-        top_per_group(large, ["item"], [F.desc("n_slices"), "basket"], limit)
+        top_per_group(large, ["item"], [F.desc("size"), "basket"], limit)
         .groupBy("item")
-        .agg(F.collect_list(F.struct("basket", "weight")).alias("withheld"))
+        .agg(
+            F.collect_list(F.struct("basket", "weight", "size")).alias("top"),
+            F.sum("size").alias("top_work"),
+        )
+        .join(workloads, "item")
+        .select("item", F.filter("top", lambda basket: basket["size"] > rest).alias("withheld"))
+        .where(F.size("withheld") > 0)
     )
 
 
@@ -136,9 +144,12 @@ def _add_up_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from sums.filter(pc.or_(is_partial, is_frequent)).to_batches()
 
 
-def _add_withheld(candidates: DataFrame, withheld: DataFrame, members: DataFrame) -> DataFrame:
-    """Complete the candidates' sums with the baskets that their item was not sent."""
-    probes = lookup(candidates, withheld, "item").select("item", "partner", F.inline("withheld"))
+def _add_withheld(
+    sums: DataFrame, withheld: DataFrame, members: DataFrame, min_common: int
+) -> DataFrame:
+    """Complete the sums of the items that were not sent all their baskets."""
+    candidates = lookup(sums, withheld, "item")
+    probes = candidates.select("item", "partner", F.inline("withheld"))
     partners = members.select(
         "basket", F.col("item").alias("partner"), F.col("weight").alias("partner_weight")
     )
@@ -148,8 +159,11 @@ def _add_withheld(candidates: DataFrame, withheld: DataFrame, members: DataFrame
         F.lit(1).alias("n_common"),
         (F.col("weight") * F.col("partner_weight")).alias("product_sum"),
     )
-    return (
-        candidates.unionByName(found)
+    completed = (
+        candidates.drop("withheld")
+        .unionByName(found)
         .groupBy("item", "partner")
         .agg(F.sum("n_common").alias("n_common"), F.sum("product_sum").alias("product_sum"))
+        .where(F.col("n_common") >= min_common)
     )
+    return lookup(sums, withheld, "item", how="left_anti").unionByName(completed)

@@ -3,6 +3,8 @@
 With each user's movies sorted from rare to popular, two similar users must share several movies
 near the front of both lists. Only those fronts are matched, so a blockbuster, which stands last in
 every list, pairs up nobody. It still counts when the candidates are checked. No pair is missed.
+
+Users with identical sets are matched through one of them, and listed singly only in the result.
 """
 
 import math
@@ -18,28 +20,73 @@ from starsift.sources.workspace import materialize
 
 _SHARED_IN_FRONT = 3
 _SLACK = 1 - 1e-9
+_TILE_SIZE = 200
+_LINK = ("user_id", "movie_id")
 
 
 def similar_raters(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: int = 10) -> DataFrame:
     """`(user_a, user_b, n_common, jaccard)` for the similar users with `min_movies` or more."""
-    keys = ("user_id", "movie_id")
-    distinct = materialize(ratings.where(is_counted(*keys)).select(*keys).distinct())
-    sizes = distinct.groupBy("user_id").agg(F.count("*").alias("size"))
-    links = materialize(lookup(distinct, sizes.where(F.col("size") >= min_movies), "user_id"))
+    distinct = materialize(ratings.where(is_counted(*_LINK)).select(*_LINK).distinct())
+    twins = materialize(_twins(distinct, min_movies))
+    proxies = twins.where(F.col("user_id") == F.col("proxy"))
+    links = materialize(lookup(distinct, proxies.select("user_id", "size"), "user_id"))
     candidates = materialize(_candidates(links, min_jaccard, min_movies))
+    similar = _overlaps(candidates, links).where(F.col("jaccard") >= min_jaccard)
+    identical = proxies.where(F.col("n_twins") > 1).select("proxy", "proxy", "size", F.lit(1.0))
+    return _for_all_twins(materialize(similar.union(identical)), twins)
+
+
+def _twins(links: DataFrame, min_movies: int) -> DataFrame:
+    """`(user_id, size, proxy, n_twins)`, the proxy being the lowest user with the same set.
+
+    Sets are compared by their size and a 128-bit fingerprint.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")) for seed in (1, 2))
+    users = materialize(
+        links.groupBy("user_id")
+        .agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
+        .where(F.col("size") >= min_movies)
+    )
+    sets = users.groupBy("size", "fingerprint").agg(
+        F.min("user_id").alias("proxy"), F.count("*").alias("n_twins")
+    )
+    return lookup(users, sets, "size", "fingerprint").drop("fingerprint")
 
-    probes = lookup(links.select(*keys).toDF("small", "movie_id"), candidates, "small")
+
+def _overlaps(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """`(small, large, n_common, jaccard)`, by looking up the smaller set's movies in the larger."""
+    probes = lookup(links.select(*_LINK).toDF("small", "movie_id"), candidates, "small")
     jaccard = F.col("n_common") / (F.col("both_sizes") - F.col("n_common"))
     return (
-        probes.join(links.select(*keys).toDF("large", "movie_id"), ["large", "movie_id"])
+        probes.join(links.select(*_LINK).toDF("large", "movie_id"), ["large", "movie_id"])
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("n_common"))
-        .where(jaccard >= min_jaccard)
+        .select("small", "large", "n_common", jaccard.alias("jaccard"))
+    )
+
+
+def _for_all_twins(matches: DataFrame, twins: DataFrame) -> DataFrame:
+    """Turn matches of proxies into the result rows, a large group's in many tiles."""
+    tiled = twins.select(
+        F.col("proxy").alias("large"),
+        F.col("user_id").alias("other"),
+        F.ceil(F.col("n_twins") / _TILE_SIZE).alias("n_tiles"),
+    )
+    sized = matches.join(tiled.select("large", "n_tiles").distinct(), "large")
+    one_side = lookup(twins.select(F.col("proxy").alias("small"), "user_id"), sized, "small")
+    one_side = one_side.withColumn("tile", F.pmod(F.xxhash64("user_id"), F.col("n_tiles")))
+    other_side = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    # An explicit count, or adaptive execution would merge the tiles, whose input is small.
+    n_partitions = int(twins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        one_side.repartition(n_partitions, "large", "tile")
+        .join(other_side.hint("merge"), ["large", "tile"])
+        .where((F.col("small") != F.col("large")) | (F.col("user_id") < F.col("other")))
         .select(
-            F.least("small", "large").alias("user_a"),
-            F.greatest("small", "large").alias("user_b"),
+            F.least("user_id", "other").alias("user_a"),
+            F.greatest("user_id", "other").alias("user_b"),
             "n_common",
-            jaccard.alias("jaccard"),
+            "jaccard",
         )
     )
 

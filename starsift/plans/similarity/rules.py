@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.cooccurrence import co_occurrences
 from starsift.operators.lookup import lookup
+from starsift.operators.sizes import on_all_cores
 from starsift.operators.totals import rated_pairs
 from starsift.plans.similarity.movies import as_baskets, is_liked
 from starsift.sources.workspace import materialize
@@ -67,7 +68,7 @@ def _count_triples(likes: DataFrame, singles: DataFrame, pairs: DataFrame) -> Da
         .groupBy("item")
         .agg(F.collect_list("partner").alias("partners"))
     )
-    paths = (
+    paths = on_all_cores(
         lookup(likes, pairs.select("item").distinct(), "item", how="left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("choices"))

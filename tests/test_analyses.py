@@ -1,6 +1,7 @@
 """Boundary cases of the analyses, with results worked out by hand."""
 
 from datetime import date
+from itertools import combinations
 
 from starsift.plans.quality.lines import unshift_reviews
 from starsift.plans.ratings import audiences, raters, spread, trends
@@ -54,6 +55,14 @@ def test_raters_exactly_at_the_threshold_are_similar(table):
     assert_rows(similar_raters(table("ratings", rows)), [(1, 2, 10, 0.5), (2, 3, 20, 20 / 21)])
 
 
+def test_every_copy_of_an_account_is_paired_with_all_that_resemble_it(table):
+    sizes = {user: 10 if user % 3 else 12 for user in range(450)} | {999: 11}
+    rows = [(user, movie, 3.0, 1, 1) for user, size in sizes.items() for movie in range(size)]
+    overlaps = ((a, b, *sorted([sizes[a], sizes[b]])) for a, b in combinations(sizes, 2))
+    expected = [(a, b, common, common / either) for a, b, common, either in overlaps]
+    assert_rows(similar_raters(table("ratings", rows)), expected)
+
+
 def test_five_copycats_give_every_rule_of_their_basket(table):
     rows = [(user, movie, 4.0, 1, 1) for user in range(5) for movie in (1, 2, 3)]
     rules = like_rules(table("ratings", [*rows, *((user, 9, 5.0, 1, 1) for user in range(5, 10))]))

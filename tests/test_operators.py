@@ -95,6 +95,7 @@ def test_co_occurrences_equal_counting_every_pair(cluster_like, min_common, slic
         {item: rng.randint(1, 10) / 2 for item in [0, *rng.sample(range(1, 60), size)]}
         for size in [59, 59, 40, 30, 30, 25, *(rng.randrange(9) for _ in range(300))]
     ]
+    baskets += [{item: 2.0 for item in range(step, 400, step)} for step in (1, 2)]
     counts, sums = Counter(), defaultdict(float)
     for basket in baskets:
         for a, b in permutations(basket, 2):
