@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import bpe, packing, simhash, urls
-from starsift.llm.tables import read_corpus_table
+from starsift.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    language,
+    lines,
+    neighbours,
+    packing,
+    simhash,
+    toxicity,
+    urls,
+)
+from starsift.llm.tables import held_out, read_corpus_table
 from starsift.operators.sizes import on_all_cores
 from starsift.sources.workspace import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+QUERY_ID_STEP = 100
 
 URL_RULES = [
     ("com/", urls.ALLOW),
@@ -38,14 +50,57 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", *bpe.digests())
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its runs in other ones, learned without the held-out fifth."""
+    documents = _documents(spark, data_dir).withColumn("held_out", held_out())
+    model = language.fit_language_model(documents.where(~F.col("held_out")))
+    identified = language.identify_languages(documents, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def template_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template is in five or more documents."""
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    return lines.drop_recurring_lines(documents, count_as="n_dropped_lines")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors, for each one whose id is a multiple of 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.nearest_neighbours(queries, vectors)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length."""
+    pages = on_all_cores(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extraction.extract_text(pages).select("page_id", "url", "text", n_chars)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic and which examples say so, without the held-out labels."""
+    documents = _documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "evidence")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest rule that fits them, and whether it is allowed."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return urls.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and the edit distance in words."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(_documents(spark, data_dir), benchmark)
