@@ -4,15 +4,17 @@ Token ids travel as binary values of little-endian unsigned 32-bit integers, whi
 training loader maps into memory. `as_id_array` turns them into an array for use in SQL.
 """
 
+import codecs
 import json
 import os
+import re
+import string
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,8 +24,6 @@ from starsift.llm.merges import BacktrackingEncoder
 
 ID_TYPE = np.dtype("<u4")
 
-# How a byte-level pre-tokenizer splits text when it is given no pattern of its own.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The split pattern and the normalizers of lowercase vocabularies that mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = [
@@ -34,13 +34,16 @@ _WORD_NORMALIZERS = [
 
 # Vocabularies spell a printable byte as itself, and the others as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_ALPHABET = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE_BYTES)}
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte)
+    for byte in range(0x100)
+)
 # Added to a symbol that ends a word, which makes it one character beyond that alphabet.
 _WORD_END_SHIFT = 0x200
 
-# Up to here, text is in NFC already and all Unicode versions agree on case and class.
-_BEYOND_LATIN = r"[^\x00-\x{024F}]"
-_REMEMBERED_PIECES = 400_000
+# One piece under either layout. It is in NFC, and all Unicode versions agree on its case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 650_000, 32
 
 _ROUND_TRIP = pa.struct([("token_ids", pa.binary()), ("decoded", pa.string())])
 
@@ -53,24 +56,41 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
-def _split_pattern(config: dict) -> str:
-    """The split pattern of one of the two layouts whose texts can safely be cut at spaces."""
+def _is_supported(config: dict) -> bool:
+    """Whether the file has one of the two layouts that `_chunk_borders` is safe for."""
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     *splits, byte_level = splitter.get("pretokenizers", [splitter])
     normalizer = config["normalizer"] or {}
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for added in config["added_tokens"]:
-        options += [added["single_word"], added["lstrip"], added["rstrip"], " " in added["content"]]
-        options.append(added["normalized"] and normalizer)
+        options += [added["single_word"], added["lstrip"], added["rstrip"]]
+        options += [added["normalized"] and normalizer, re.search(r"\s", added["content"])]
     is_byte_level = byte_level.get("type") == "ByteLevel" and not byte_level["add_prefix_space"]
-    if model["type"] == "BPE" and is_byte_level and not any(options):
-        if byte_level.get("use_regex", True):
-            if not splits and not normalizer:
-                return _BYTE_LEVEL_PATTERN
-        elif normalizer.get("normalizers") == _WORD_NORMALIZERS:
-            if [split.get("pattern") for split in splits] == [{"Regex": _WORD_PATTERN}]:
-                return _WORD_PATTERN
-    raise ValueError("only plain byte-level BPE and lowercase BPE with word ends are supported")
+    if model["type"] != "BPE" or not is_byte_level or any(options):
+        return False
+    if byte_level.get("use_regex", True):
+        return not splits and not normalizer
+    patterns = [split.get("pattern") for split in splits]
+    return patterns == [{"Regex": _WORD_PATTERN}] and normalizer.get("normalizers") == _WORD_NORMALIZERS
+
+
+def _chunk_borders(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts where a piece begins, whatever stands further off.
+
+    These are: a space before a visible character, a punctuation mark after a letter, and a visible
+    character after a single line feed. Leaving out others only makes some chunks longer.
+    """
+    # Beyond ASCII, only the two-byte characters from U+00C0 on count; none is white space.
+    is_visible = ((data > ord(" ")) & (data < 0x7F)) | ((data >= 0xC3) & (data < 0xE0))
+    is_letter = (data | 0x20) - ord("a") < 26
+    # U+00C0 to U+00FF are letters too, but for the signs of multiplication and division.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+    is_border[1:-1] |= is_letter[:-1] & is_mark[data[1:]]
+    is_border[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
+    is_border[text_offsets] = True
+    return np.flatnonzero(is_border)
 
 
 class BpeTokenizer:
@@ -83,13 +103,16 @@ class BpeTokenizer:
     def __init__(self, path: str):
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         model = config["model"]
-        self._pattern = regex.compile(_split_pattern(config))
+        if not _is_supported(config):
+            raise ValueError("only byte-level BPE, plain or lowercase with word ends, is supported")
         self._word_end = model.get("end_of_word_suffix") or ""
         self._lowercases = config["normalizer"] is not None
         self._decodes_bytes = config["decoder"] is not None
         self.special_ids = {added["content"]: added["id"] for added in config["added_tokens"]}
         specials = sorted(self.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+        self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        marks = set(string.punctuation).difference(*specials)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(0x100)])
         # Only the library's Unicode tables are used. It is given no vocabulary.
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._unicode_rules = Tokenizer.from_str(json.dumps(config | no_model))
@@ -99,7 +122,7 @@ class BpeTokenizer:
             {self._symbols(token): token_id for token, token_id in model["vocab"].items()},
             ((left, self._symbols(right)) for left, right in pairs),
         )
-        self._piece_ids: dict[str, bytes] = {}
+        self._remembered: dict[str, bytes] = {}
 
         tokens = {token_id: token for token, token_id in (model["vocab"] | self.special_ids).items()}
         self.n_ids = max(tokens) + 1
@@ -117,51 +140,34 @@ class BpeTokenizer:
             return token.encode()
         return bytes(n if n < 0x100 else _UNPRINTABLE_BYTES[n - 0x100] for n in map(ord, token))
 
-    def _encode_symbols(self, symbols: str) -> bytes:
-        return array("I", self._encoder.encode(self._symbols(symbols + self._word_end))).tobytes()
-
-    def _encode_latin(self, chunk: str) -> bytes:
-        encoded = []
-        for piece in self._pattern.findall(chunk.lower() if self._lowercases else chunk):
-            ids = self._piece_ids.get(piece)
-            if ids is None:
-                symbols = piece.encode().decode("latin-1").translate(_BYTE_ALPHABET)
-                ids = self._encode_symbols(symbols)
-                if len(self._piece_ids) < _REMEMBERED_PIECES and len(piece) < 32:
-                    self._piece_ids[piece] = ids
-            encoded.append(ids)
-        return b"".join(encoded)
-
-    def _encode_any(self, chunk: str) -> bytes:
-        rules, encoded = self._unicode_rules, []
+    def _tokens(self, chunk: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(chunk) and not self._specials.search(chunk):
+            word = chunk.lstrip().lower() if self._lowercases else chunk
+            symbols, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)
+            return self._encoder.encode(self._symbols(symbols + self._word_end))
+        rules, tokens = self._unicode_rules, []
         for part in self._specials.split(chunk):
             if part in self.special_ids:
-                encoded.append(array("I", [self.special_ids[part]]).tobytes())
+                tokens.append(self.special_ids[part])
                 continue
-            normalized = rules.normalizer.normalize_str(part) if rules.normalizer else part
-            pieces = rules.pre_tokenizer.pre_tokenize_str(normalized)
-            encoded.extend(self._encode_symbols(symbols) for symbols, _ in pieces)
-        return b"".join(encoded)
+            normalized = rules.normalizer.normalize_str(part) if self._lowercases else part
+            for symbols, _ in rules.pre_tokenizer.pre_tokenize_str(normalized):
+                tokens += self._encoder.encode(self._symbols(symbols + self._word_end))
+        return tokens
+
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        ids = array("I", self._tokens(chunk.decode())).tobytes()
+        if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunk) <= _LONGEST_REMEMBERED:
+            self._remembered[chunk] = ids
+        return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Texts are cut into words, and each distinct one is encoded once."""
         data, text_offsets = buffers_of(texts)
-        # A piece always begins at a space before a visible character; these are Latin to Arabic.
-        is_visible = ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & (data < 0xE0))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & is_visible[1:]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = cut_bytes(data, cuts, pa.string()).dictionary_encode()
-
-        is_unusual = pc.match_substring_regex(chunks.dictionary, _BEYOND_LATIN)
-        for special in self.special_ids:
-            is_unusual = pc.or_(is_unusual, pc.match_substring(chunks.dictionary, special))
-        distinct = (column.to_numpy(zero_copy_only=False) for column in (chunks.dictionary, is_unusual))
-        encoded = [
-            self._encode_any(chunk) if unusual else self._encode_latin(chunk)
-            for chunk, unusual in zip(*(column.tolist() for column in distinct))
-        ]
+        cuts = _chunk_borders(data, text_offsets, self._is_mark)
+        chunks = cut_bytes(data, cuts, pa.binary()).dictionary_encode()
+        distinct, known = chunks.dictionary.to_numpy(zero_copy_only=False), self._remembered.get
+        encoded = [known(chunk) or self._encode_chunk(chunk) for chunk in distinct.tolist()]
         ids, chunk_offsets = buffers_of(pa.array(encoded, pa.binary()).take(chunks.indices))
         ids = ids.view(np.uint32).astype(ID_TYPE, copy=False)
         return cut_bytes(ids, chunk_offsets[np.searchsorted(cuts, text_offsets)], pa.binary())
