@@ -123,11 +123,13 @@ def _grouped_like(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Ter
 
 
 def _likeness(first: Term, second: Term) -> float:
-    """From 0 to 1: for terms with one label, how far the labels directly within them overlap."""
+    """From 0 to 1, for terms with one label: whether they open alike, and what labels they share."""
     if first.label != second.label:
         return 0.0
+    if first.label == TEXT:
+        return 1.0
     a, b = {term.label for term in first.body}, {term.label for term in second.body}
-    return len(a & b) / min(len(a), len(b)) if a and b else 1.0
+    return (len(a & b) / min(len(a), len(b)) + (first.body[0].label == second.body[0].label)) / 2
 
 
 def _all_alike(first: Sequence[Term], second: Sequence[Term]) -> bool:
