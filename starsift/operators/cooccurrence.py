@@ -1,169 +1,222 @@
 """Which items share at least a given number of baskets: an exact sparse matrix product.
 
-The pairs within a basket never become rows. Each item is sent the baskets that hold it, as
-arrays; a task adds those up in memory and lets out only the partners that are frequent enough
-(the "stripes" of Lin and Dyer, 2010). Three things keep skew harmless:
-
-* A popular item's baskets span many tasks, whose partial sums are added afterwards.
-* A large basket travels in slices of bounded size.
-* An item is not sent a basket that dwarfs its others. A partner that shares `min_common` baskets
-  with it still turns up when `min_common - 1` are withheld, and only the partners that did turn up
-  are then looked up in the withheld ones. One account that rated everything therefore costs
-  linear work, not quadratic, and still counts in full.
+The pairs within a basket are never shuffled. Items are hashed into blocks, and one task multiplies
+one tile, that is, two blocks. A member travels once for each block that its basket touches, however
+large the basket is. Each pair is complete in its tile, so only those that are frequent enough, or
+among an item's best, leave the task. Two things keep skew harmless:
+
+* Items too popular for one tile form a block of their own. Its tiles are salted by basket, and
+  their partial sums are added afterwards.
+* An item skips a basket that dwarfs its others. A partner that shares `min_common` baskets with it
+  still turns up when `min_common - 1` are withheld, and only the partners that did turn up are then
+  looked up in those. One account that rated everything costs linear work, and still counts in full.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, TypeVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import top_per_group
+from starsift.operators.sizes import spread_by
 from starsift.sources.workspace import materialize
 
-SLICE_SIZE = 500
-_MAX_WITHHELD = 8
+TILE_ROWS = 2_000_000
 
+_POPULAR_BLOCK = -1
+_PRODUCTS_AT_ONCE = 1_000_000
+_SCORE_DECIMALS = 9
 
-def co_occurrences(rows: DataFrame, min_common: int, slice_size: int = SLICE_SIZE) -> DataFrame:
+Values = TypeVar("Values", np.ndarray, Column)
+
+
+class Pairs(NamedTuple):
+    """What is known of pairs of items: as arrays inside a task, and as columns outside."""
+
+    item: Values
+    partner: Values
+    n_common: Values
+    product_sum: Values
+    item_scale: Values
+    partner_scale: Values
+
+
+Score = Callable[[Pairs], Values]
+
+
+def co_occurrences(rows: DataFrame, min_common: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """From distinct `(basket, item, weight)` to `(item, partner, n_common, product_sum)`.
 
     Gives both orders of every two items that share at least `min_common` baskets. `product_sum`
-    adds up the products of their weights in those baskets.
+    adds up the products of their weights in those baskets. A task holds about `tile_rows` rows.
     """
-    frequent = rows.groupBy("item").count().where(F.col("count") >= min_common)
-    members = materialize(lookup(rows, frequent, "item", how="left_semi"))
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    n_slices = F.ceil(F.col("size") / slice_size)
-    large_baskets = materialize(sizes.withColumn("n_slices", n_slices).where(n_slices > 1))
-    sliced = lookup(members, large_baskets, "basket", how="left").fillna({"n_slices": 1})
-    if large_baskets.isEmpty():
-        return _multiply(sliced.withColumn("needed", F.lit(min_common)), sliced)
-
-    workloads = lookup(members, sizes, "basket").groupBy("item").agg(F.sum("size").alias("work"))
-    withheld = materialize(_dwarfing_baskets(sliced, workloads, min(min_common - 1, _MAX_WITHHELD)))
-    receivers = (
-        lookup(sliced, withheld, "item", how="left", skew_like=members)
-        .where(~F.array_contains("withheld.basket", F.col("basket")).eqNullSafe(True))
-        .withColumn("needed", min_common - F.coalesce(F.array_size("withheld"), F.lit(0)))
-    )
-    return _add_withheld(materialize(_multiply(receivers, sliced)), withheld, members, min_common)
+    pairs = _pairs(rows, min_common, F.lit(1.0), lambda found: found, tile_rows)
+    return pairs.drop("item_scale", "partner_scale")
 
 
-def nearest_by_cosine(rows: DataFrame, k: int, min_common: int) -> DataFrame:
-    """Each item's `k` partners with the most similar weights, among its `co_occurrences`.
+def strongest_partners(
+    rows: DataFrame,
+    k: int,
+    min_common: int,
+    score: Score,
+    scale: Column | float = 1.0,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Each item's `k` best `co_occurrences`: the fields of `Pairs`, `score` and `rank_no`.
 
-    Returns `(item, rank_no, partner, n_common, cosine)`; ties go to the smaller partner.
+    `scale` is an aggregate over an item's rows, such as its norm. `score` must be plain arithmetic,
+    as it is applied to arrays and to columns alike. Ties go to the smaller partner.
     """
-    norms = materialize(rows.groupBy("item").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")))
-    shared = materialize(co_occurrences(rows, min_common))
-    scaled = lookup(shared, norms, "item")
-    scaled = lookup(scaled, norms.toDF("partner", "partner_norm"), "partner", skew_like=shared)
-    cosine = F.try_divide("product_sum", F.col("norm") * F.col("partner_norm"))
-    order = [F.round("cosine", 9).desc(), "partner"]
-    nearest = top_per_group(scaled.withColumn("cosine", cosine), ["item"], order, k)
-    return nearest.select("item", "rank_no", "partner", "n_common", "cosine")
 
+    def best(found: Pairs) -> Pairs:
+        order = np.lexsort((found.partner, -score(found).round(_SCORE_DECIMALS), found.item))
+        places = np.arange(len(order)) - np.searchsorted(found.item, found.item)
+        return Pairs(*(values[order[places < k]] for values in found))
 
-def _dwarfing_baskets(sliced: DataFrame, workloads: DataFrame, limit: int) -> DataFrame:
-    """Per item, `withheld`: those of its `limit` largest baskets that outweigh all the rest.
+    pairs = _pairs(rows, min_common, F.lit(scale), best, tile_rows)
+    scored = pairs.withColumn("score", score(Pairs(*map(F.col, Pairs._fields))))
+    return top_per_group(scored, ["item"], [F.round("score", _SCORE_DECIMALS).desc(), "partner"], k)
 
-    Only for these are there fewer candidates to look up than entries to send.
-    """
-    large = sliced.where(F.col("n_slices") > 1)
-    rest = F.col("work") - F.col("top_work")
-    return (
-        top_per_group(large, ["item"], [F.desc("size"), "basket"], limit)
-        .groupBy("item")
-        .agg(
-            F.collect_list(F.struct("basket", "weight", "size")).alias("top"),
-            F.sum("size").alias("top_work"),
-        )
-        .join(workloads, "item")
-        .select("item", F.filter("top", lambda basket: basket["size"] > rest).alias("withheld"))
-        .where(F.size("withheld") > 0)
-    )
 
+def nearest_by_cosine(rows: DataFrame, k: int, min_common: int) -> DataFrame:
+    """`(item, rank_no, partner, n_common, cosine)`: the `strongest_partners` by cosine."""
+    norm = F.nullif(F.sqrt(F.sum(F.pow("weight", 2))), F.lit(0.0))
 
-def _multiply(receivers: DataFrame, sliced: DataFrame) -> DataFrame:
-    """Send each receiving item its basket, and keep the partners that it meets `needed` times."""
-    slice_no = F.pmod(F.xxhash64("item"), F.col("n_slices")).alias("slice_no")
-    slices = (
-        sliced.groupBy("basket", slice_no)
-        .agg(F.collect_list(F.struct("item", "weight")).alias("content"))
-        .select(
-            "basket",
-            "slice_no",
-            F.col("content.item").alias("partners"),
-            F.col("content.weight").alias("partner_weights"),
-        )
-    )
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice_no")
-    requests = receivers.select("basket", every_slice, "item", "weight", "needed")
-    item_type = sliced.schema["item"].dataType.simpleString()
-    schema = f"item {item_type}, partner {item_type}, needed int, n bigint, product_sum double"
-    return (
-        lookup(requests, slices, "basket", "slice_no")
-        .repartitionByRange("item", "basket", "slice_no")
-        .sortWithinPartitions("item")
-        .select("item", "weight", "needed", "partners", "partner_weights")
-        .mapInArrow(_add_up_stripes, schema)
-        .groupBy("item", "partner", "needed")
-        .agg(F.sum("n").alias("n_common"), F.sum("product_sum").alias("product_sum"))
-        .where((F.col("n_common") >= F.col("needed")) & (F.col("item") != F.col("partner")))
-        .drop("needed")
-    )
+    def cosine(pairs: Pairs) -> Values:
+        return pairs.product_sum / pairs.item_scale / pairs.partner_scale
 
+    nearest = strongest_partners(rows, k, min_common, cosine, norm)
+    return nearest.select("item", "rank_no", "partner", "n_common", F.col("score").alias("cosine"))
 
-def _add_up_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each batch by item and partner, and drop what is known to be too rare.
 
-    Rows are sorted by item across all tasks, so only a batch's first and last item can go on in
-    another batch. Their sums are partial and are all kept.
-    """
-    for batch in batches:
-        stripe = pc.list_parent_indices(batch["partners"])
-        products = pc.multiply(batch["weight"].take(stripe), batch["partner_weights"].flatten())
-        terms = pa.table(
-            {
-                "item": batch["item"].take(stripe),
-                "partner": batch["partners"].flatten(),
-                "needed": batch["needed"].take(stripe),
-                "product": products,
-            }
-        )
-        sums = (
-            terms.group_by(["item", "partner", "needed"], use_threads=False)
-            .aggregate([("product", "count"), ("product", "sum")])
-            .rename_columns({"product_count": "n"})
-        )
-        is_partial = pc.is_in(sums["item"], batch["item"].take([0, len(batch) - 1]))
-        is_frequent = pc.greater_equal(sums["n"], sums["needed"])
-        yield from sums.filter(pc.or_(is_partial, is_frequent)).to_batches()
-
-
-def _add_withheld(
-    sums: DataFrame, withheld: DataFrame, members: DataFrame, min_common: int
+def _pairs(
+    rows: DataFrame, min_common: int, scale: Column, keep: Callable[[Pairs], Pairs], tile_rows: int
 ) -> DataFrame:
-    """Complete the sums of the items that were not sent all their baskets."""
-    candidates = lookup(sums, withheld, "item")
-    probes = candidates.select("item", "partner", F.inline("withheld"))
-    partners = members.select(
-        "basket", F.col("item").alias("partner"), F.col("weight").alias("partner_weight")
-    )
-    found = lookup(probes, partners, "basket", "partner").select(
-        "item",
-        "partner",
-        F.lit(1).alias("n_common"),
-        (F.col("weight") * F.col("partner_weight")).alias("product_sum"),
-    )
-    completed = (
-        candidates.drop("withheld")
-        .unionByName(found)
-        .groupBy("item", "partner")
+    """The `Pairs` that are frequent enough. `keep` may thin out those of a complete tile."""
+    items = rows.groupBy("item").agg(F.count("*").alias("n"), scale.cast("double").alias("scale"))
+    members = materialize(lookup(rows, materialize(items.where(F.col("n") >= min_common)), "item"))
+    tiles, has_popular = _tiles(members, tile_rows)
+
+    def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high, _ = (part.as_py() for part in key)
+        tile, is_complete = _Tile(pa.Table.from_batches(batches)), low != _POPULAR_BLOCK
+        for blocks in {(low, high), (high, low)}:
+            for found in tile.products(*blocks, min_common if is_complete else 1):
+                yield tile.named(keep(found) if is_complete else found)
+
+    item_type = rows.schema["item"].dataType.simpleString()
+    types = [item_type, item_type, "bigint", "double", "double", "double"]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(Pairs._fields, types, strict=True))
+    key = ["low", "high", "salt"]
+    pairs = spread_by(tiles, *key).groupBy(*key).applyInArrow(multiply, schema)
+    if not has_popular:
+        return pairs
+    return (
+        pairs.groupBy("item", "partner", "item_scale", "partner_scale")
         .agg(F.sum("n_common").alias("n_common"), F.sum("product_sum").alias("product_sum"))
         .where(F.col("n_common") >= min_common)
     )
-    return lookup(sums, withheld, "item", how="left_anti").unionByName(completed)
+
+
+def _tiles(members: DataFrame, tile_rows: int) -> tuple[DataFrame, bool]:
+    """The members once per tile `(low, high, salt)` that needs them, and whether any is salted."""
+    is_popular = F.col("n") > tile_rows / 4
+    n_rows, n_pairs, n_popular = (
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"), F.count_if(is_popular).alias("n_popular"))
+        .agg(F.sum("size"), F.sum(F.pow("size", 2)), F.sum("n_popular"))
+        .fillna(0)
+        .first()
+    )
+    # A tile holds at most two blocks' rows, and at most one row for each of its pairs.
+    to_fit = min(2 * n_rows / tile_rows, math.sqrt(2 * n_pairs / tile_rows))
+    for_all_cores = math.sqrt(2 * members.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = math.ceil(max(to_fit, for_all_cores))
+    n_salts = 1 + (n_rows // n_blocks + n_popular) // tile_rows
+
+    block = F.when(is_popular, _POPULAR_BLOCK).otherwise(F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
+    placed = members.select("basket", "item", "weight", "scale", block.alias("block"))
+    touched = placed.groupBy("basket").agg(F.collect_set("block").alias("blocks"))
+    sent = lookup(placed, touched, "basket").withColumn("other", F.explode("blocks"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    salt = F.when(low == _POPULAR_BLOCK, F.pmod(F.xxhash64("basket"), F.lit(n_salts))).otherwise(0)
+    key = [low.alias("low"), high.alias("high"), salt.alias("salt")]
+    return sent.select(*key, *placed.columns), n_popular > 0
+
+
+def _spans(
+    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner beside each integer of its span."""
+    lengths = ends - starts
+    return owners.repeat(lengths), np.arange(lengths.sum()) + (ends - lengths.cumsum()).repeat(lengths)
+
+
+class _Tile:
+    """The members of two blocks, numbered and in order of basket and item."""
+
+    def __init__(self, rows: pa.Table):
+        self._names = rows["item"].unique().sort()
+        items = pc.index_in(rows["item"], self._names).to_numpy()
+        baskets = pc.index_in(rows["basket"], rows["basket"].unique()).to_numpy()
+        cells = baskets.astype(np.int64) * len(self._names) + items
+        order = np.argsort(cells)
+        self._cells = cells[order]
+        self._baskets, self._items = np.divmod(self._cells, len(self._names))
+        self._blocks = rows["block"].to_numpy()[order]
+        self._weights = rows["weight"].to_numpy()[order]
+        self._scales = np.empty(len(self._names))
+        self._scales[items] = rows["scale"].to_numpy()
+
+    def named(self, pairs: Pairs) -> pa.RecordBatch:
+        """The pairs with the items' own names."""
+        names = {side: self._names.take(getattr(pairs, side)) for side in ("item", "partner")}
+        scales = {side: getattr(pairs, side) for side in ("item_scale", "partner_scale")}
+        nullable = {side: pa.array(values, from_pandas=True) for side, values in scales.items()}
+        return pa.record_batch(pairs._asdict() | names | nullable)
+
+    def products(self, block: int, partner_block: int, min_common: int) -> Iterator[Pairs]:
+        """The frequent pairs in order of item, a bounded number of whole items at a time."""
+        others = np.flatnonzero(self._blocks == partner_block)
+        bounds = np.searchsorted(self._baskets[others], np.arange(self._baskets[-1] + 2))
+        starts, ends = bounds[self._baskets], bounds[self._baskets + 1]
+        rows = np.flatnonzero(self._blocks == block)
+        rows = rows[np.lexsort((starts[rows] - ends[rows], self._items[rows]))]
+
+        items, work = self._items[rows], ends[rows] - starts[rows]
+        item_starts = np.searchsorted(items, items)
+        is_largest = np.arange(len(rows)) - item_starts < min_common - 1
+        rest = np.bincount(items, work * ~is_largest)[items]
+        is_withheld = is_largest & (work > rest)
+        turns = np.where(is_withheld, rest, work).cumsum()[item_starts] // _PRODUCTS_AT_ONCE
+        for turn in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(turns)) + 1):
+            sent, withheld = rows[turn[~is_withheld[turn]]], rows[turn[is_withheld[turn]]]
+            if len(sent):
+                own, met = _spans(sent, starts[sent], ends[sent])
+                yield self._add_up(own, others[met], withheld, min_common)
+
+    def _add_up(
+        self, own: np.ndarray, met: np.ndarray, withheld: np.ndarray, min_common: int
+    ) -> Pairs:
+        n_items, items, weights = len(self._names), self._items, self._weights
+        pairs = pa.array(items[own] * n_items + items[met]).dictionary_encode()
+        item, partner = np.divmod(pairs.dictionary.to_numpy(), n_items)
+
+        span = (np.searchsorted(item, items[withheld], side) for side in ("left", "right"))
+        asking, candidates = _spans(withheld, *span)
+        wanted = self._baskets[asking] * n_items + partner[candidates]
+        places = np.searchsorted(self._cells, wanted)
+        is_there = self._cells.take(places, mode="clip") == wanted
+
+        numbers = np.concatenate([pairs.indices.to_numpy(), candidates[is_there]])
+        own, met = np.concatenate([own, asking[is_there]]), np.concatenate([met, places[is_there]])
+        counts, sums = np.bincount(numbers), np.bincount(numbers, weights[own] * weights[met])
+        found = Pairs(item, partner, counts, sums, self._scales[item], self._scales[partner])
+        is_wanted = (counts >= min_common) & (item != partner)
+        return Pairs(*(values[is_wanted] for values in found))

@@ -35,3 +35,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     per_core = 0 if rows.isStreaming else _estimated_bytes(rows) // cores
     is_short_of_splits = _SMALLEST_TASK_BYTES <= per_core < _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if is_short_of_splits else rows
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys before work that is far larger than the rows.
+
+    The count is explicit, or adaptive execution would merge the partitions for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import appended
-from starsift.operators.cooccurrence import co_occurrences
+from starsift.operators.cooccurrence import Pairs, Values, strongest_partners
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.skew import HotKeys
@@ -39,16 +39,20 @@ def fit_recommender(
             "share", F.col("n_raters") / n_users
         )
     )
-    shared = materialize(co_occurrences(as_baskets(pairs), min_common))
-    sized = lookup(shared, movies.select(F.col("movie_id").alias("item"), "n_raters"), "item")
-    shares = movies.select(F.col("movie_id").alias("partner"), "share")
-    n_raters = F.col("n_raters")
-    excess = (F.col("n_common") - n_raters * F.col("share")) / (n_raters + shrinkage)
-    linked = lookup(sized, shares, "partner", skew_like=shared).withColumn("excess", excess)
-    neighbour = F.struct(F.col("partner").alias("movie_id"), "share", "excess")
+    per_user = 1 / max(1, n_users)
+
+    def excess(shared: Pairs) -> Values:
+        expected = shared.item_scale * shared.partner_scale * per_user
+        return (shared.n_common - expected) / (shared.item_scale + shrinkage)
+
+    neighbour = F.struct(
+        F.col("partner").alias("movie_id"),
+        F.try_divide("partner_scale", F.lit(n_users)).alias("share"),
+        F.col("score").alias("excess"),
+    )
     neighbours = (
-        top_per_group(linked, ["item"], [F.desc("excess"), "partner"], n_neighbours)
-        .where(F.col("excess") > 0)
+        strongest_partners(as_baskets(pairs), n_neighbours, min_common, excess, F.count("*"))
+        .where(F.col("score") > 0)
         .groupBy(F.col("item").alias("movie_id"))
         .agg(F.collect_list(neighbour).alias("neighbours"))
     )

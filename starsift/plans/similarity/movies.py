@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import appended
-from starsift.operators.cooccurrence import co_occurrences, nearest_by_cosine
+from starsift.operators.cooccurrence import nearest_by_cosine, strongest_partners
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import HotKeys
@@ -40,9 +40,9 @@ def also_liked(
     `n_neighbours` strongest, and `because_movie_id` is the one whose vote weighed most.
     """
     pairs = materialize(rated_pairs(ratings))
-    strengths = co_occurrences(as_baskets(pairs.where(is_liked())), min_strength)
+    likes = as_baskets(pairs.where(is_liked()))
     neighbours = materialize(
-        top_per_group(strengths, ["item"], [F.desc("n_common"), "partner"], n_neighbours)
+        strongest_partners(likes, n_neighbours, min_strength, lambda shared: shared.n_common)
         .groupBy(F.col("item").alias("movie_id"))
         .agg(F.collect_list(F.struct("partner", "n_common")).alias("votes"))
     )

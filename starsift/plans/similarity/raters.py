@@ -3,6 +3,7 @@
 With each user's movies sorted from rare to popular, two similar users must share several movies
 near the front of both lists. Only those fronts are matched, so a blockbuster, which stands last in
 every list, pairs up nobody. It still counts when the candidates are checked. No pair is missed.
+Where many users have one movie in front, their meetings are cut into tiles of bounded size.
 
 Users with identical sets are matched through one of them, and listed singly only in the result.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import uniform_hash
 from starsift.operators.lookup import lookup
 from starsift.operators.sequences import OrderedGroups
+from starsift.operators.sizes import spread_by
 from starsift.operators.totals import is_counted
 from starsift.sources.workspace import materialize
 
@@ -76,10 +78,8 @@ def _for_all_twins(matches: DataFrame, twins: DataFrame) -> DataFrame:
     one_side = lookup(twins.select(F.col("proxy").alias("small"), "user_id"), sized, "small")
     one_side = one_side.withColumn("tile", F.pmod(F.xxhash64("user_id"), F.col("n_tiles")))
     other_side = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    # An explicit count, or adaptive execution would merge the tiles, whose input is small.
-    n_partitions = int(twins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        one_side.repartition(n_partitions, "large", "tile")
+        spread_by(one_side, "large", "tile")
         .join(other_side.hint("merge"), ["large", "tile"])
         .where((F.col("small") != F.col("large")) | (F.col("user_id") < F.col("other")))
         .select(
@@ -104,12 +104,7 @@ def _candidates(links: DataFrame, min_jaccard: float, min_movies: int) -> DataFr
         .where(reach >= _SLACK * min_jaccard * size)
         .select("movie_id", "user_id", "size", "reach")
     )
-    as_small = fronts.where(reach >= overlap_share * 2 * size)
-    meetings = lookup(
-        fronts.toDF("movie_id", "large", "large_size", "large_reach"),
-        as_small.toDF("movie_id", "small", "small_size", "small_reach"),
-        "movie_id",
-    )
+    meetings = _meetings(fronts, can_be_small=reach >= overlap_share * 2 * size)
     both_sizes = F.col("small_size") + F.col("large_size")
     return (
         meetings.where(_is_smaller())
@@ -121,6 +116,24 @@ def _candidates(links: DataFrame, min_jaccard: float, min_movies: int) -> DataFr
     )
 
 
+def _meetings(fronts: DataFrame, can_be_small: Column) -> DataFrame:
+    """Join the fronts to themselves by movie, in square tiles of about `_TILE_SIZE` users a side."""
+    sides = fronts.groupBy("movie_id").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("side"))
+    crowded = materialize(sides.where(F.col("side") > 1))
+    tiled = lookup(fronts, crowded, "movie_id", how="left").fillna({"side": 1})
+    own = F.pmod(F.xxhash64("user_id"), F.col("side"))
+    every = F.explode(F.sequence(F.lit(0), F.col("side") - 1))
+
+    def as_side(rows: DataFrame, name: str, *axes: str) -> DataFrame:
+        columns = ["movie_id", name, f"{name}_size", f"{name}_reach", *axes]
+        return rows.select("movie_id", "user_id", "size", "reach", own, every).toDF(*columns)
+
+    tile = ["movie_id", "row", "column"]
+    large = spread_by(as_side(tiled, "large", "row", "column"), *tile)
+    small = as_side(tiled.where(can_be_small), "small", "column", "row")
+    return large.join(small.hint("merge"), tile)
+
+
 def _is_smaller() -> Column:
     small, large = F.col("small_size"), F.col("large_size")
     return (small < large) | ((small == large) & (F.col("small") < F.col("large")))

@@ -10,13 +10,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import computed_once
 from starsift.operators.cooccurrence import co_occurrences
 from starsift.operators.lookup import lookup
-from starsift.operators.sizes import on_all_cores
+from starsift.operators.sizes import spread_by
 from starsift.operators.totals import rated_pairs
 from starsift.plans.similarity.movies import as_baskets, is_liked
 from starsift.sources.workspace import materialize
 
+_SECONDS_PER_SLICE = 32
+
 
 def like_rules(
     ratings: DataFrame,
@@ -59,7 +62,8 @@ def _count_triples(likes: DataFrame, singles: DataFrame, pairs: DataFrame) -> Da
     """`(items, n_users)` for the triples whose three pairs are all frequent.
 
     A triple is reached once, by following frequent pairs from its rarest movie to more popular
-    ones. In that direction a blockbuster has next to no partners.
+    ones. In that direction a blockbuster has next to no partners. A basket's triples are dealt
+    out by their first movie and by slices of their second, so no one task expands a large basket.
     """
     upward = materialize(
         pairs.join(singles.toDF("item", "n_item"), "item")
@@ -68,21 +72,29 @@ def _count_triples(likes: DataFrame, singles: DataFrame, pairs: DataFrame) -> Da
         .groupBy("item")
         .agg(F.collect_list("partner").alias("partners"))
     )
-    paths = on_all_cores(
-        lookup(likes, pairs.select("item").distinct(), "item", how="left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("choices"))
-    )
-    for step, n_missing in (("first", 3), ("second", 2)):
-        viable = paths.where(F.size("choices") >= n_missing)
-        extended = viable.withColumn(step, F.explode("choices"))
-        paths = (
+
+    def extend(paths: DataFrame, step: str, items: str) -> DataFrame:
+        extended = paths.withColumn(step, F.explode(items))
+        return (
             lookup(extended, upward.withColumnRenamed("item", step), step)
-            .withColumn("choices", F.array_intersect("choices", "partners"))
+            .withColumn("choices", computed_once(F.array_intersect("choices", "partners")))
             .drop("partners")
         )
+
+    paired = lookup(likes, pairs.select("item").distinct(), "item", how="left_semi")
+    baskets = spread_by(paired, "basket").groupBy("basket").agg(F.collect_list("item").alias("choices"))
+    baskets = baskets.where(F.size("choices") >= 3).withColumn("choices", F.sort_array("choices"))
+    starts = F.sequence(F.lit(1), F.size("choices"), F.lit(_SECONDS_PER_SLICE))
+    slices = (
+        extend(baskets, "first", "choices")
+        .where(F.size("choices") >= 2)
+        .withColumn("start", F.explode(starts))
+    )
+    seconds = F.slice("choices", F.col("start"), _SECONDS_PER_SLICE)
+    dealt = spread_by(slices, "basket", "first", "start").withColumn("seconds", seconds)
     return (
-        paths.withColumn("third", F.explode("choices"))
+        extend(dealt, "second", "seconds")
+        .withColumn("third", F.explode("choices"))
         .groupBy(F.sort_array(F.array("first", "second", "third")).alias("items"))
         .agg(F.count("*").alias("n_users"))
     )

@@ -24,12 +24,21 @@ _SETTINGS = {
     ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # One plain file, from which some tests read what each task did.
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.excludedPatterns": ",".join(
+        f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+        for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+    ),
 }
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(_SETTINGS)
+    events = tmp_path_factory.mktemp("events").as_uri()
+    session = build_session({**_SETTINGS, "spark.eventLog.dir": events})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -50,14 +59,25 @@ def cluster_like(spark) -> SparkSession:
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

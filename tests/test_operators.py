@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import words
 from starsift.operators.components import connected_components
-from starsift.operators.cooccurrence import co_occurrences
+from starsift.operators.cooccurrence import co_occurrences, strongest_partners
 from starsift.operators.fixed_point import NotConvergedError, fixed_point
 from starsift.operators.lookup import RepeatedLookup, last_values, lookup
 from starsift.operators.ranking import number_rows, top_per_group
@@ -88,8 +88,8 @@ def test_looking_back_sees_only_strictly_earlier_rows(cluster_like, sql_type, st
     assert_rows(groups.max_before(events, highest=F.col("value")), maxima)
 
 
-@pytest.mark.parametrize(("min_common", "slice_size"), [(1, 6), (4, 6), (12, 6), (4, 500)])
-def test_co_occurrences_equal_counting_every_pair(cluster_like, min_common, slice_size):
+@pytest.mark.parametrize(("min_common", "tile_rows"), [(1, 400), (4, 400), (12, 400), (4, 10**6)])
+def test_co_occurrences_equal_counting_every_pair(cluster_like, min_common, tile_rows):
     rng = random.Random(2)
     baskets = [
         {item: rng.randint(1, 10) / 2 for item in [0, *rng.sample(range(1, 60), size)]}
@@ -104,7 +104,14 @@ def test_co_occurrences_equal_counting_every_pair(cluster_like, min_common, slic
     rows = [(number, *entry) for number, basket in enumerate(baskets) for entry in basket.items()]
     frame = cluster_like.createDataFrame(rows, "basket long, item long, weight double")
     expected = [(*pair, n, sums[pair]) for pair, n in counts.items() if n >= min_common]
-    assert_rows(co_occurrences(frame, min_common, slice_size), expected)
+    assert_rows(co_occurrences(frame, min_common, tile_rows), expected)
+
+    ranked = defaultdict(list)
+    for item, partner, *_ in sorted(expected, key=lambda row: (-row[2], row[1])):
+        ranked[item].append((item, partner, len(ranked[item]) + 1))
+    best = strongest_partners(frame, 3, min_common, lambda pairs: pairs.n_common, 1.0, tile_rows)
+    top_three = [row for rows in ranked.values() for row in rows[:3]]
+    assert_rows(best.select("item", "partner", "rank_no"), top_three)
 
 
 def test_a_basket_with_every_item_counts_without_being_paired_up(spark):
