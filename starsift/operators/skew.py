@@ -80,15 +80,20 @@ class HotKeys:
         salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
         return self._with_salt_count(rows).withColumn("_salt", salts).drop("_n_salts")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        if not self:
+            return rows, rows.limit(0)
+        marked = self._with_salt_count(rows)
+        is_hot = F.col("_n_salts") > 1
+        return marked.where(~is_hot).drop("_n_salts"), marked.where(is_hot).drop("_n_salts")
+
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Apply one transform to the rows of hot keys and another, cheaper one to the rest."""
         if not self:
             return ordinary(rows)
-        marked = self._with_salt_count(rows)
-        is_hot = F.col("_n_salts") > 1
-        return ordinary(marked.where(~is_hot).drop("_n_salts")).unionByName(
-            hot(marked.where(is_hot).drop("_n_salts"))
-        )
+        ordinary_rows, hot_rows = self.split(rows)
+        return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
     def per_key(self, rows: DataFrame, transform: Transform) -> DataFrame:
         """Apply a chain of aggregations that all group by these keys, among other columns.

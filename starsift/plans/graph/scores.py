@@ -1,11 +1,16 @@
 """Movie scores and rater weights that allow for how differently people rate."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.blocks import Blocks
 from starsift.operators.fixed_point import fixed_point
 from starsift.operators.lookup import RepeatedLookup, lookup
 from starsift.operators.sequences import OrderedGroups
+from starsift.operators.skew import HotKeys
 from starsift.operators.totals import rated_pairs
 from starsift.sources.workspace import RollingTable, materialize
 
@@ -51,6 +56,9 @@ def preference_pagerank(
     The links, quadratic in a user's ratings, are never built: what flows into a movie through one
     user is a running sum over that user's lower ratings. Movies without outgoing links pass nothing
     on, which after scaling to 1 is the same as passing their score to all movies alike.
+
+    The pairs are dealt out by user once, and an iteration moves only scores and sums per block.
+    Only the pairs of a user who is too active for one block are joined and shuffled each time.
     """
     pairs = materialize(rated_pairs(ratings))
     scales = OrderedGroups.by_rating(pairs, ["user_id"])
@@ -59,13 +67,18 @@ def preference_pagerank(
     losses = mirrored.groupBy("movie_id").agg(F.sum("n_higher").alias("n_losses"))
     links = materialize(lookup(placed, losses, "movie_id"))
     nodes = materialize(links.groupBy("movie_id").agg(F.sum("n_lower").alias("n_wins")))
+    hot_users = HotKeys(links, "user_id")
+    ordinary, heavy = hot_users.split(links)
     ladders = OrderedGroups.by_integer(links, ["user_id"], "n_lower")
     share = F.try_divide("value", "n_losses")
 
-    with RepeatedLookup(links, "movie_id") as by_movie:
+    with Blocks(ordinary, "user_id", "movie_id") as blocks, RepeatedLookup(heavy, "movie_id") as rest:
 
         def step(scores: DataFrame) -> DataFrame:
-            flows = ladders.sum_before(by_movie.join(scores), flow=share)
+            flows = blocks.apply(scores, _inflows, "movie_id bigint, flow double")
+            if hot_users:
+                more = ladders.sum_before(rest.join(scores), flow=share)
+                flows = flows.union(more.select("movie_id", "flow"))
             return flows.groupBy("movie_id").agg((1 + damping * F.sum("flow")).alias("value"))
 
         scores = fixed_point(step, nodes.withColumn("value", F.lit(1.0)), "movie_id", tolerance)
@@ -74,6 +87,21 @@ def preference_pagerank(
     return nodes.join(scores, "movie_id").select("movie_id", "n_wins", score.alias("score"))
 
 
+def _inflows(links: pa.Table, scores: pa.Table) -> pa.Table:
+    """What flows into each movie through the users of one block."""
+    movies = pc.index_in(links["movie_id"], scores["movie_id"]).to_numpy()
+    users = pc.index_in(links["user_id"], links["user_id"].unique()).to_numpy()
+    n_losses = links["n_losses"].to_numpy()
+    shares = scores["value"].to_numpy()[movies] * (n_losses > 0) / np.maximum(n_losses, 1)
+    # With the users' ladders laid end to end, `n_lower` is a pair's height above its user's foot.
+    sizes = np.bincount(users)
+    feet = (sizes.cumsum() - sizes)[users]
+    rungs = feet + links["n_lower"].to_numpy()
+    below = np.bincount(rungs + 1, shares).cumsum(dtype=np.longdouble)
+    flows = np.bincount(movies, (below[rungs] - below[feet]).astype(float))
+    return pa.table({"movie_id": scores["movie_id"], "flow": flows})
+
+
 def reputations(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each user's weight, from 0 to 1, by how well they agree with the weighted consensus.
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starsift.operators.lookup import RepeatedLookup
+from starsift.plans.graph import scores
 from starsift.plans.reports.reviews import labelled_tokens
 from starsift.plans.reviews.search import build_index, search_index
 from starsift.registry import named_queries
@@ -70,6 +71,22 @@ def test_an_iteration_does_not_shuffle_its_facts_again(cluster_like, awkward_dir
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_pagerank_shuffles_only_scores_and_sums(spark, small_dir, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def first_step(step, start, *_):
+        stepped = step(start.select("movie_id", "value"))
+        plans.append(stepped._jdf.queryExecution().executedPlan().toString())
+        return start.select("movie_id", "value")
+
+    monkeypatch.setattr(scores, "fixed_point", first_step)
+    scores.preference_pagerank(read_table(session, small_dir, "ratings"))
+    above_the_pairs = re.search(r"CoGroupsInArrow(.*?)InMemoryTableScan [^\n]*n_lower", plans[0], re.S)
+    assert not re.search("Exchange|Sort", above_the_pairs[1])
+    assert "Window" not in plans[0]
+
+
 def test_a_search_reads_only_its_terms_from_the_index(spark, small_dir, tmp_path, plan_of):
     index = str(tmp_path / "index")
     build_index(*read_tables(spark, small_dir, "reviews", "stopwords"), index)
