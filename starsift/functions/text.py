@@ -25,6 +25,12 @@ def tokens(text: Column, letters: str = LETTERS) -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[{letters}]+"), 0)
 
 
+@F.pandas_udf(StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Texts in Unicode form NFC. This runs in Python: apply it to distinct values."""
+    return texts.str.normalize("NFC")
+
+
 @F.pandas_udf(StringType())
 def without_accents(words: pd.Series) -> pd.Series:
     """Lowercase words without their accents. This runs in Python: apply it to a vocabulary."""

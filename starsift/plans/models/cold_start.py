@@ -1,27 +1,27 @@
 """Predicting the ratings of users who have no history.
 
 A prediction is the movie's mean, shrunk toward the overall mean, plus what a ridge regression makes
-of the user's gender, age band and occupation, alone and crossed with the movie's genres.
+of the user's gender, age band and occupation, alone and crossed with the movie's genres. Its
+effects are a table keyed by term, so there may be any number of occupations and genres.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import with_null_item
 from starsift.functions.audience import age_band, gender_code
 from starsift.operators.catalog import genre_lists
-from starsift.operators.lookup import last_values, lookup
+from starsift.operators.fixed_point import fixed_point
+from starsift.operators.lookup import RepeatedLookup, last_values, lookup
 from starsift.operators.totals import rated_pairs
 from starsift.plans.models.holdout import as_predictions, mean_rating, prediction_errors, split
 from starsift.sources.folders import publishing
 from starsift.sources.tables import write_table
 from starsift.sources.workspace import materialize
 
-# Few enough for the regression to be solved exactly, in a single pass.
-_MAX_FEATURES = 1024
+_CELL = ("traits", "genres")
+# In stars: how far an iteration may still move an effect when the fit stops.
+_TOLERANCE = 1e-3
 
 
 def describe_pairs(pairs: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def describe_pairs(pairs: DataFrame, movies: DataFrame, users: DataFrame) -> Dat
     with_traits = lookup(pairs, people, "user_id", how="left").select(
         *pairs.columns, traits.alias("traits")
     )
-    return lookup(with_traits, genre_lists(movies), "movie_id", how="left", skew_like=pairs)
+    described = lookup(with_traits, genre_lists(movies), "movie_id", how="left", skew_like=pairs)
+    return described.withColumn("genres", F.coalesce(F.sort_array("genres"), F.array()))
 
 
 def _terms() -> Column:
@@ -51,39 +52,59 @@ def _terms() -> Column:
 
 
 def fit_cold_start(
-    described: DataFrame, model: str, shrinkage: float = 4.0, penalty: float = 0.002
+    described: DataFrame, model: str, shrinkage: float = 4.0, penalty: float = 100.0
 ) -> None:
-    """Learn from `describe_pairs` and store the model as the new folder `model`."""
+    """Learn from `describe_pairs` and store the model as the new folder `model`.
+
+    `shrinkage` and `penalty` are the numbers of ratings at which a movie's mean, and a term's
+    effect, count by half.
+    """
     spark = described.sparkSession
     mean = mean_rating(described)
     shrunken = (F.sum("rating") + shrinkage * mean) / (F.count("*") + shrinkage)
     movies = materialize(described.groupBy("movie_id").agg(shrunken.alias("movie_mean")))
     cells = materialize(
         lookup(described, movies, "movie_id")
-        .groupBy("traits", F.sort_array("genres").alias("genres"))
+        .groupBy(*_CELL)
         .agg(F.avg(F.col("rating") - F.col("movie_mean")).alias("label"), F.count("*").alias("n"))
     )
-    # One rating at exactly its movie's mean, as a prior: with it there is always a model.
-    prior = spark.range(1, numPartitions=1).select(F.lit(0.0).alias("label"), F.lit(1).alias("n"))
-    examples = cells.unionByName(prior, allowMissingColumns=True).withColumn("terms", _terms())
-    encoding = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES)
-    regression = LinearRegression(
-        weightCol="n", solver="normal", regParam=penalty, standardization=False
-    )
     with publishing(spark, model) as draft:
-        Pipeline(stages=[encoding, regression]).fit(examples).save(f"{draft}/regression")
+        _fit_effects(cells, penalty).write.parquet(f"{draft}/effects")
         movies.write.parquet(f"{draft}/movies")
         spark.range(1).select(F.lit(mean).alias("mean")).write.parquet(f"{draft}/mean")
 
 
+def _fit_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """`(term, value)` by ridge regression. A step shares each cell's error out among its terms."""
+    numbered = cells.select(F.monotonically_increasing_id().alias("cell"), "label", "n", _terms().alias("terms"))
+    entries = materialize(
+        numbered.select("cell", "label", "n", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+    )
+    error = F.col("label") - F.sum("value").over(Window.partitionBy("cell"))
+    value, n = F.any_value("value"), F.col("n")
+    pull = F.sum(n * F.col("error")) - penalty * value
+    improved = value + pull / (F.sum(n * F.col("n_terms")) + penalty)
+
+    with RepeatedLookup(entries, "term") as by_term:
+
+        def step(effects: DataFrame) -> DataFrame:
+            errors = by_term.join(effects).withColumn("error", error)
+            return errors.groupBy("term").agg(improved.alias("value"))
+
+        start = entries.select("term").distinct().withColumn("value", F.lit(0.0))
+        return fixed_point(step, start, "term", _TOLERANCE)
+
+
 def predict_cold_start(described: DataFrame, model: str) -> DataFrame:
     """Score `describe_pairs` with a stored model, which never looks at the user's id."""
     read = described.sparkSession.read
     known = lookup(described, read.parquet(f"{model}/movies"), "movie_id", how="left")
-    regression = PipelineModel.load(f"{model}/regression")
-    scored = regression.transform(known.withColumn("terms", _terms()))
+    terms = described.select(*_CELL).distinct().withColumn("term", F.explode(_terms()))
+    effects = lookup(terms, read.parquet(f"{model}/effects"), "term")
+    shifts = materialize(effects.groupBy(*_CELL).agg(F.sum("value").alias("shift")))
+    scored = lookup(known, shifts, *_CELL, how="left", skew_like=described)
     movie_mean = F.coalesce("movie_mean", read.parquet(f"{model}/mean").scalar())
-    return as_predictions(scored, movie_mean + F.col("prediction"))
+    return as_predictions(scored, movie_mean + F.zeroifnull("shift"))
 
 
 def evaluate_cold_start(

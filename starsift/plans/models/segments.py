@@ -1,21 +1,18 @@
 """Audiences by taste: k-means on the mix of genres that each user rates."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starsift.functions.numbers import dot
-from starsift.operators.catalog import each_genre, genre_lists
+from starsift.operators.catalog import genre_lists
 from starsift.operators.lookup import lookup
+from starsift.operators.ranking import number_rows
 from starsift.operators.skew import HotKeys
 from starsift.operators.totals import is_counted
 from starsift.sources.tables import write_table
-from starsift.sources.workspace import materialize
-
-# Profiles are dense vectors with one entry per genre.
-MAX_GENRES = 10_000
+from starsift.sources.workspace import materialize, scratch_path
 
 
 def taste_segments(
@@ -28,51 +25,71 @@ def taste_segments(
 ) -> DataFrame:
     """Each user's `segment_no` and squared distance to its centre, its members' mean profile.
 
-    The segments' sizes and centres are written to `folder/segments`.
+    `folder/segments` gets `(segment_no, n_users, genre, share)` for the genres in each centre.
+    Profiles are sparse, so the catalog may have any number of genres.
     """
-    catalog = materialize(genre_lists(movies))
-    genres = _genre_names(catalog)
-    profiles = materialize(_profiles(ratings, catalog, genres, min_movies))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    profiles = materialize(_profiles(ratings, genre_lists(movies), min_movies))
+    points = _as_vectors(profiles)
     if profiles.isEmpty():
         members = points.withColumn("segment_no", F.lit(0))
     else:
         k_means = KMeans(k=n_segments, seed=seed, initSteps=5, tol=1e-3, predictionCol="segment_no")
         members = k_means.fit(points).transform(points)
+    members = materialize(members.drop("features"))
 
-    centre = vector_to_array(Summarizer.mean(F.col("features")))
-    segments = members.groupBy("segment_no").agg(
-        F.count("*").alias("n_users"),
-        F.lit(genres).cast("array<string>").alias("genres"),
-        centre.alias("centre"),
-    )
-    centres = write_table(segments, f"{folder}/segments").select("segment_no", "centre")
-    offset = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    return lookup(members, centres, "segment_no").select(
-        "user_id", "n_movies", "segment_no", dot(offset, offset).alias("squared_distance")
+    shares = members.select("user_id", "n_movies", "segment_no", F.inline("profile"))
+    sizes = members.groupBy("segment_no").agg(F.count("*").alias("n_users"))
+    sums = shares.groupBy("segment_no", "genre").agg(F.sum("share").alias("total"))
+    mean = (F.col("total") / F.col("n_users")).alias("share")
+    segments = sums.join(F.broadcast(sizes), "segment_no").select("segment_no", "n_users", "genre", mean)
+    centres = write_table(segments, f"{folder}/segments").withColumnRenamed("share", "mean")
+
+    # Genres that a user lacks add their squared mean, so start from that of all the genres.
+    squares = centres.groupBy("segment_no").agg(F.sum(F.pow("mean", 2)).alias("square"))
+    own = F.sum(F.pow(F.col("share") - F.col("mean"), 2) - F.pow("mean", 2)).alias("own")
+    distance = F.greatest(F.col("square") + F.col("own"), F.lit(0.0)).alias("squared_distance")
+    return (
+        lookup(shares, centres, "segment_no", "genre")
+        .groupBy("user_id", "n_movies", "segment_no")
+        .agg(own)
+        .join(F.broadcast(squares), "segment_no")
+        .select("user_id", "n_movies", "segment_no", distance)
     )
 
 
-def _genre_names(catalog: DataFrame) -> list[str]:
-    rows = each_genre(catalog).select("genre").distinct().limit(MAX_GENRES + 1).collect()
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"the catalog has more than {MAX_GENRES} genres; is a field shifted?")
-    return sorted(row.genre for row in rows)
+def _profiles(ratings: DataFrame, catalog: DataFrame, min_movies: int) -> DataFrame:
+    """`(user_id, n_movies, genre, share)`: the user's movies per genre, scaled to sum to 1."""
+    links = ratings.where(is_counted("user_id", "movie_id")).select("user_id", "movie_id")
+    listed = lookup(links, materialize(catalog), "movie_id")
+    users = HotKeys(links, "user_id").per_key(listed, _count_genres)
+    counts = users.where(F.col("n_movies") >= min_movies).select("*", F.inline("counts"))
+    return counts.select("user_id", "n_movies", "genre", (F.col("n") / F.col("n_all")).alias("share"))
+
 
+def _as_vectors(profiles: DataFrame) -> DataFrame:
+    """Per user, the `profile` of `(genre, share)` and the same as the sparse vector `features`.
 
-def _profiles(
-    ratings: DataFrame, catalog: DataFrame, genres: list[str], min_movies: int
-) -> DataFrame:
-    """`(user_id, n_movies, profile)`: the user's movies per genre, scaled to sum to 1."""
-    links = ratings.where(is_counted("user_id", "movie_id")).select("user_id", "movie_id")
-    counts = HotKeys(links, "user_id").per_key(lookup(links, catalog, "movie_id"), _count_genres)
-    profile = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.zeroifnull(F.col("counts")[genre]) / F.col("n_all"),
-    )
-    return counts.where(F.col("n_movies") >= min_movies).select(
-        "user_id", "n_movies", profile.alias("profile")
+    No function makes a sparse vector, so its fields are stored and then read as that type.
+    """
+    spark = profiles.sparkSession
+    genres = materialize(number_rows(profiles.select("genre").distinct(), ["genre"], "number"))
+    entry = F.struct((F.col("number") - 1).cast("int").alias("index"), "genre", "share")
+    users = lookup(profiles, genres, "genre").groupBy("user_id", "n_movies")
+    fields = {
+        "type": F.lit(0).cast("tinyint"),
+        "size": F.lit(genres.count()),
+        "indices": F.col("entries.index"),
+        "values": F.col("entries.share"),
+    }
+    rows = users.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
+        "user_id",
+        "n_movies",
+        F.transform("entries", lambda listed: listed.dropFields("index")).alias("profile"),
+        F.struct(*(value.alias(name) for name, value in fields.items())).alias("features"),
     )
+    rows.write.parquet(path := scratch_path(spark, "vectors"))
+    schema = StructType(rows.schema.fields[:-1]).add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)
 
 
 def _count_genres(links: DataFrame) -> DataFrame:
@@ -85,6 +102,6 @@ def _count_genres(links: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_listed_first").alias("n_movies"),
             F.sum("n").alias("n_all"),
-            F.map_from_entries(F.collect_list(F.struct("genre", "n"))).alias("counts"),
+            F.collect_list(F.struct("genre", "n")).alias("counts"),
         )
     )

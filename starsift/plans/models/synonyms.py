@@ -1,35 +1,43 @@
 """Words that mean much the same, found by the company they keep.
 
-A word's vector holds its shifted positive pointwise mutual information with each nearby word, which
-is what word2vec implicitly factorizes (Levy and Goldberg, 2014). The vectors are sparse, so the
-nearest ones are found exactly through shared contexts, and no embeddings have to fit one machine.
+A word's vector holds its positive pointwise mutual information with each nearby word, which is what
+word2vec implicitly factorizes (Levy and Goldberg, 2014). The vectors are sparse, so the nearest
+ones are found exactly through shared contexts, and no embeddings have to fit one machine.
+
+The syllables of a compound have the same company without meaning the same, so they are joined into
+one word first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import with_followers
 from starsift.operators.cooccurrence import nearest_by_cosine
-from starsift.operators.lookup import lookup
-from starsift.operators.words import documents, neighbour_counts
+from starsift.operators.lookup import last_known, lookup
+from starsift.operators.ranking import top_per_group
+from starsift.operators.spellings import meant_words
+from starsift.operators.words import neighbour_counts, token_lists
 from starsift.sources.workspace import materialize
 
-# A context says something about a word once they meet this much more often than by chance.
-_SHIFT = 1.25
+# Added to the observed and to the expected count, which shrinks what few meetings say.
+_PRIOR_MEETINGS = 2
+# Two syllables are one word if they meet this often, with at least this Dice coefficient.
+_MIN_COMPOUND_COUNT, _MIN_COMPOUND_DICE = 3, 0.25
+# A longer chain is a set phrase, and falls apart into words where its joints are less firm.
+_MAX_SYLLABLES, _FIRM_DICE = 3, 0.75
+_FIRM, _LOOSE, _APART = " ", "_", "/"
 
 
 def closest_words(
-    reviews: DataFrame,
-    stopwords: DataFrame,
-    k: int = 5,
-    min_count: int = 10,
-    window: int = 4,
-    min_shared_contexts: int = 3,
+    reviews: DataFrame, stopwords: DataFrame, k: int = 5, min_count: int = 10, window: int = 4
 ) -> DataFrame:
     """`(word, rank_no, related_word, n_shared_contexts, similarity)` for the frequent words.
 
-    Each distinct text is read once, so that copies of one review do not pass for evidence.
+    Each has `k` rows, or one for every frequent word that it shares a context with. Words that
+    share only contexts which are no likelier than chance come last, with similarity 0. Each
+    distinct text is read once, so that copies of one review do not pass for evidence.
     """
-    texts = materialize(documents(reviews, stopwords).select("words").distinct())
+    texts = materialize(_whole_words(reviews, stopwords))
     frequent = (
         texts.select(F.explode("words").alias("word"))
         .groupBy("word")
@@ -38,16 +46,66 @@ def closest_words(
     )
     nearby = materialize(neighbour_counts(texts, window))
     margins = materialize(nearby.groupBy("word").agg(F.sum("n").cast("double").alias("n_word")))
-    seen_twice = nearby.where(F.col("n") > 1)
-    cells = lookup(seen_twice, margins.join(frequent, "word", "left_semi"), "word")
+    cells = lookup(nearby, margins.join(frequent, "word", "left_semi"), "word")
     cells = lookup(cells, margins.toDF("neighbour", "n_neighbour"), "neighbour", skew_like=nearby)
     expected = F.col("n_word") * F.col("n_neighbour") / margins.agg(F.sum("n_word")).scalar()
-    # One standard deviation is taken off each count, or chance meetings would fill the vectors.
-    assured = F.col("n") - F.sqrt("n")
-    vectors = (
-        cells.select("neighbour", "word", F.log(assured / (_SHIFT * expected)))
-        .toDF("basket", "item", "weight")
-        .where(F.col("weight") > 0)
+    weight = F.log((F.col("n") + _PRIOR_MEETINGS) / (expected + _PRIOR_MEETINGS))
+    cells = materialize(cells.select("neighbour", "word", weight).toDF("basket", "item", "weight"))
+
+    nearest = materialize(nearest_by_cosine(cells.where(F.col("weight") > 0), k, min_common=1))
+    both = nearest.unionByName(_distant_partners(cells, nearest, k), allowMissingColumns=True)
+    order = [F.asc_nulls_last("place"), F.desc("n_common"), "partner"]
+    ranked = top_per_group(both.withColumnRenamed("rank_no", "place"), ["item"], order, k)
+    return ranked.select("item", "rank_no", "partner", "n_common", F.zeroifnull("cosine")).toDF(
+        "word", "rank_no", "related_word", "n_shared_contexts", "similarity"
+    )
+
+
+def _whole_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The `words` of each distinct text, a compound being its syllables with spaces between."""
+    distinct = token_lists(last_known(reviews, "id", "review"), "id").groupBy("words")
+    texts = materialize(distinct.agg(F.min("id").alias("id")))
+    meant = meant_words(texts, stopwords)
+    tokens = texts.select(
+        "id", F.posexplode(with_followers(F.col("words"), "token", "follower")).alias("position", "pair")
+    ).select("id", "position", "pair.*")
+    followed = lookup(tokens, meant.toDF("follower", "next"), "follower", how="left")
+    read = lookup(followed, meant, "token", skew_like=tokens)
+    syllables = materialize(read.select("id", "position", "word", "next"))
+
+    marked = lookup(syllables, _compounds(syllables), "word", "next", how="left")
+    piece = F.struct("position", F.concat("word", F.coalesce("joint", F.lit(_APART))).alias("text"))
+    joined = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
+
+    def as_words(chain: Column) -> Column:
+        is_word = F.regexp_count(chain, F.lit(f"[{_FIRM}{_LOOSE}]")) < _MAX_SYLLABLES
+        return F.split(F.when(is_word, F.translate(chain, _LOOSE, _FIRM)).otherwise(chain), _LOOSE)
+
+    chains = F.regexp_extract_all(joined, F.lit(f"[^{_APART}]+"), 0)
+    return marked.groupBy("id").agg(F.flatten(F.transform(chains, as_words)).alias("words"))
+
+
+def _compounds(syllables: DataFrame) -> DataFrame:
+    """`(word, next, joint)` for the neighbours that belong together."""
+    pairs = materialize(syllables.groupBy("word", "next").agg(F.count("*").alias("n")))
+    singles = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")))
+    steady = pairs.where((F.col("n") >= _MIN_COMPOUND_COUNT) & (F.col("word") != F.col("next")))
+    steady = lookup(lookup(steady, singles, "word"), singles.toDF("next", "n_next"), "next", skew_like=pairs)
+    dice = 2 * F.col("n") / (F.col("n_word") + F.col("n_next"))
+    joint = F.when(dice >= _FIRM_DICE, _FIRM).otherwise(_LOOSE).alias("joint")
+    return materialize(steady.where(dice >= _MIN_COMPOUND_DICE).select("word", "next", joint))
+
+
+def _distant_partners(cells: DataFrame, nearest: DataFrame, k: int) -> DataFrame:
+    """For the words with a short list, the other words that are most at home in their contexts."""
+    complete = nearest.where(F.col("rank_no") == k).select("item")
+    short = lookup(cells, complete, "item", how="left_anti")
+    typical = top_per_group(cells, ["basket"], [F.desc("weight"), "item"], k + 1)
+    offers = materialize(typical.select("basket", F.col("item").alias("partner")))
+    return (
+        lookup(short, offers, "basket")
+        .where(F.col("item") != F.col("partner"))
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("n_common"))
+        .join(nearest, ["item", "partner"], "left_anti")
     )
-    nearest = nearest_by_cosine(materialize(vectors), k, min_shared_contexts)
-    return nearest.toDF("word", "rank_no", "related_word", "n_shared_contexts", "similarity")

@@ -1,78 +1,232 @@
-"""The themes that reviews speak of, by online LDA (Hoffman, Blei and Bach, 2010)."""
+"""The themes that reviews speak of, by non-negative matrix factorization (Kim and Park, 2008).
+
+A review is a unit vector with the inverse document frequency of each of its words, so a common word
+weighs little and none is left out. Each iteration is one pass over all reviews: their mixes are
+solved from the words' weights, and the weights from the mixes. The weights are a table keyed by
+word, and only matrices of one number per two topics are collected.
+
+From a random start, large themes would share all the topics among them. So the first passes find
+the leading singular vectors, and each topic starts at a word that stands out in those (Arora et
+al., 2013).
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.words import documents
-from starsift.sources.folders import publishing
-from starsift.sources.workspace import materialize
+from starsift.functions.numbers import dot, uniform_hash
+from starsift.operators.blocks import Blocks
+from starsift.operators.lookup import last_known, lookup
+from starsift.operators.ranking import top_per_group
+from starsift.operators.spellings import meant_words
+from starsift.operators.words import token_lists
+from starsift.sources.tables import write_table
+from starsift.sources.workspace import RollingTable, materialize
 
-# Every task holds the model, which has one number per topic and word.
-_MAX_VOCABULARY = 50_000
-_COMMON_WORD_SHARE = 0.15
-_COMMON_WORD_TEXTS = 300
-_MIN_BATCH_SIZE = 2_000
-_MIXES = "id bigint, topic_no int, share double, top_words array<string>"
+_POWER_PASSES = 4
+# Added to each word's count in those passes, so that a few isolated reviews make no theme.
+_DEGREE_PRIOR = 50
+_ANCHOR_CANDIDATES = 2000
+_SWEEPS = 10
+# Keeps every weight above zero, so that a topic which loses all its words can start afresh.
+_FLOOR = 1e-9
+_MIXES = "id bigint, weights array<double>"
+_WEIGHTS = "word string, weights array<double>"
 
+# From rows of inner products with the topics to rows of coefficients.
+Solver = Callable[[np.ndarray], np.ndarray]
+# From a block's entries, and the number of the review of each, to the cells of its matrix.
+Weighting = Callable[[pa.Table, np.ndarray], np.ndarray]
 
-def fit_topics(
-    texts: DataFrame, model: str, n_topics: int = 10, iterations: int = 30, seed: int = 0
-) -> None:
-    """Learn from rows with `words`, and store the model as the new folder `model`.
 
-    A word counts once per text, and not at all if so many texts use it that it can mark no theme.
-    The mini-batches add up to one pass over a large corpus, and to several over a small one.
+def discover_topics(
+    reviews: DataFrame,
+    stopwords: DataFrame,
+    folder: str,
+    n_topics: int = 10,
+    iterations: int = 5,
+    n_words: int = 8,
+) -> DataFrame:
+    """`(id, topic_no, share, top_words)` for each topic and each review that has a word.
+
+    A review's shares add up to 1. Every word's weight in each topic is stored in `folder/model`.
     """
-    n_texts = texts.count()
-    counting = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_MAX_VOCABULARY,
-        maxDF=max(_COMMON_WORD_SHARE * n_texts, _COMMON_WORD_TEXTS),
-        binary=True,
-    )
-    rate = min(1.0, max(1 / iterations, _MIN_BATCH_SIZE / n_texts))
-    lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    with publishing(texts.sparkSession, model) as draft:
-        Pipeline(stages=[counting, lda]).fit(texts).save(draft)
-
-
-def topic_mixes(texts: DataFrame, model: str, n_words: int = 8) -> DataFrame:
-    """`(id, topic_no, share, top_words)` for each text and topic. A text's shares add up to 1."""
-    pipeline = PipelineModel.load(model)
-    topics = _top_words(*pipeline.stages, n_words)
-    mix = vector_to_array(F.col("topicDistribution"))
-    # A text without a known word gets no distribution, and is as near to one topic as to another.
-    even = F.array_repeat(F.lit(1 / len(topics)), len(topics))
-    shares = F.when(F.array_max(mix) > 0, mix).otherwise(even)
-    return (
-        pipeline.transform(texts)
-        .select("id", F.posexplode(shares).alias("topic_no", "share"))
-        .withColumn("top_words", F.lit(topics)[F.col("topic_no")])
-    )
-
-
-def _top_words(counting: CountVectorizerModel, lda: LDAModel, n_words: int) -> list[list[str]]:
-    """Per topic, the most relevant words: probability times lift (Sievert and Shirley, 2014).
-
-    By probability alone, the words that every review uses would head every list.
+    entries = _weighted_words(reviews, stopwords)
+    with Blocks(entries, "id", "word") as blocks:
+        fitted = _fit(blocks, entries.select("word").distinct(), n_topics, iterations)
+        model = write_table(fitted, f"{folder}/model")
+        shares = partial(_shares, _unit_topic_solver(_gram(model, n_topics)))
+        mixes = materialize(blocks.apply(model, shares, _MIXES))
+    per_topic = mixes.select("id", F.posexplode("weights").alias("topic_no", "share"))
+    usage = materialize(entries.join(mixes, "id").groupBy("word").agg(_summed(n_topics)))
+    top_words = F.lit(_top_words(usage, n_words)).cast("array<array<string>>")
+    return per_topic.withColumn("top_words", F.get(top_words, F.col("topic_no")))
+
+
+def _weighted_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """`(id, word, n_texts, idf)` for the distinct words of each review's latest text."""
+    texts = materialize(token_lists(last_known(reviews, "id", "review"), "id"))
+    tokens = texts.select("id", F.explode(F.array_distinct("words")).alias("token"))
+    read = lookup(tokens, meant_words(texts, stopwords), "token")
+    used = materialize(read.select("id", "word").distinct())
+    counts = materialize(used.groupBy("word").agg(F.count("*").alias("n_texts")))
+    idf = F.log((1 + texts.count()) / F.col("n_texts"))
+    return lookup(used, counts, "word").withColumn("idf", idf)
+
+
+def _fit(blocks: Blocks, words: DataFrame, n_topics: int, iterations: int) -> DataFrame:
+    sums = RollingTable()
+
+    def one_pass(weights: DataFrame, weighting: Weighting, solver: Solver) -> DataFrame:
+        step = partial(_evidence, weighting, solver)
+        evidence = blocks.apply(weights, step, f"topic int, {_WEIGHTS}")
+        return sums.advance(evidence.groupBy("topic", "word").agg(_summed(n_topics)))
+
+    def solved(totals: DataFrame, solver: Solver) -> DataFrame:
+        weights = totals.dropna(subset="word").mapInArrow(partial(_solved_weights, solver), _WEIGHTS)
+        floored = F.zip_with("weights", draws, lambda value, draw: F.greatest(value, _FLOOR * draw))
+        return weights.withColumn("weights", floored)
+
+    draws = F.array(*(uniform_hash(F.col("word"), F.lit(topic)) for topic in range(n_topics)))
+    weights = words.withColumn("weights", F.transform(draws, lambda draw: draw - 0.5))
+    for _ in range(_POWER_PASSES):
+        totals = one_pass(weights, _degree_scaled, _whitener(_gram(weights, n_topics)))
+        weights = totals.dropna(subset="word")
+    weights = solved(weights, _anchor_solver(weights, n_topics))
+    for _ in range(iterations):
+        totals = one_pass(weights, _unit_idf, _unit_topic_solver(_gram(weights, n_topics)))
+        gram = _matrix(totals.where(F.col("word").isNull()), n_topics)
+        weights = solved(totals, partial(_non_negative_solution, gram))
+    return weights
+
+
+def _whitener(gram: np.ndarray) -> Solver:
+    """Changes to an orthonormal basis of the topics."""
+    values, vectors = np.linalg.eigh(gram)
+    change = vectors / np.sqrt(np.maximum(values, _FLOOR * values[-1]))
+    return lambda rows: rows @ change
+
+
+def _anchor_solver(weights: DataFrame, n_topics: int) -> Solver:
+    """Expresses words by anchor words, each the furthest from the span of those before it."""
+    whiten = _whitener(_gram(weights, n_topics))
+    axes = whiten(np.eye(n_topics)).T.tolist()
+    length = sum(dot(F.col("weights"), F.lit(axis)) ** 2 for axis in axes)
+    longest = weights.orderBy(length.desc(), "word").limit(_ANCHOR_CANDIDATES).collect()
+    candidates = whiten(np.array([[0.0] * n_topics, *(row.weights for row in longest)]))
+    anchors = np.zeros((n_topics, n_topics))
+    for anchor in anchors:
+        remainders = candidates - candidates @ np.linalg.pinv(anchors) @ anchors
+        anchor[:] = candidates[np.square(remainders).sum(axis=1).argmax()]
+    change = np.linalg.pinv(anchors)
+    return lambda rows: whiten(rows) @ change
+
+
+def _unit_topic_solver(gram: np.ndarray) -> Solver:
+    """Gives non-negative mixes of the topics, each topic scaled to unit length."""
+    norms = np.sqrt(np.diag(gram))
+    return lambda rows: _non_negative_solution(gram / np.outer(norms, norms), rows / norms)
+
+
+def _summed(n_topics: int) -> Column:
+    return F.array(*(F.sum(F.col("weights")[topic]) for topic in range(n_topics))).alias("weights")
+
+
+def _matrix(rows: DataFrame, n_topics: int) -> np.ndarray:
+    matrix = np.eye(n_topics)
+    for topic, weights in rows.select("topic", "weights").collect():
+        matrix[topic] = weights
+    return matrix
+
+
+def _gram(weights: DataFrame, n_topics: int) -> np.ndarray:
+    """The inner products of the topics over all words."""
+    entries = weights.select("weights", F.posexplode("weights").alias("topic", "own"))
+    products = entries.withColumn("weights", F.transform("weights", lambda other: other * F.col("own")))
+    return _matrix(products.groupBy("topic").agg(_summed(n_topics)), n_topics)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _weights_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["weights"]).to_numpy().reshape(len(rows), -1)
+
+
+def _non_negative_solution(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Row by row, least squares without negative values, by coordinate descent."""
+    solution = np.zeros_like(targets)
+    for _ in range(_SWEEPS):
+        for topic in np.flatnonzero(np.diag(gram)):
+            step = (targets[:, topic] - solution @ gram[topic]) / gram[topic, topic]
+            solution[:, topic] = np.maximum(0, solution[:, topic] + step)
+    return solution
+
+
+def _sums(groups: np.ndarray, factors: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, factors * column[rows]) for column in matrix.T])
+
+
+def _unit_idf(entries: pa.Table, texts: np.ndarray) -> np.ndarray:
+    idf = entries["idf"].to_numpy()
+    return idf / np.sqrt(np.bincount(texts, idf**2))[texts]
+
+
+def _degree_scaled(entries: pa.Table, texts: np.ndarray) -> np.ndarray:
+    """Under this scaling a small theme has about the singular value of a large one."""
+    return 1 / np.sqrt((entries["n_texts"].to_numpy() + _DEGREE_PRIOR) * np.bincount(texts)[texts])
+
+
+def _mixes(
+    weighting: Weighting, solver: Solver, entries: pa.Table, weights: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mixes of a block's reviews, and each word's weighted sum of them."""
+    texts = pc.index_in(entries["id"], entries["id"].unique()).to_numpy()
+    words = pc.index_in(entries["word"], weights["word"]).to_numpy()
+    values = weighting(entries, texts)
+    mixes = solver(_sums(texts, values, _weights_of(weights), words))
+    return mixes, _sums(words, values, mixes, texts)
+
+
+def _evidence(weighting: Weighting, solver: Solver, entries: pa.Table, weights: pa.Table) -> pa.Table:
+    """A block's part of the words' normal equations: a row per word, and one per topic."""
+    mixes, per_word = _mixes(weighting, solver, entries, weights)
+    words = pa.table({"word": weights["word"], "weights": _as_lists(per_word)})
+    topics = {"topic": np.arange(mixes.shape[1], dtype=np.int32), "weights": _as_lists(mixes.T @ mixes)}
+    return pa.concat_tables([words, pa.table(topics)], promote_options="default")
+
+
+def _solved_weights(solver: Solver, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        solution = _as_lists(solver(_weights_of(batch)))
+        yield pa.record_batch({"word": batch["word"], "weights": solution})
+
+
+def _shares(solver: Solver, entries: pa.Table, weights: pa.Table) -> pa.Table:
+    mixes, _ = _mixes(_unit_idf, solver, entries, weights)
+    shares = mixes / mixes.sum(axis=1, keepdims=True)
+    return pa.table({"id": entries["id"].unique(), "weights": _as_lists(shares)})
+
+
+def _top_words(usage: DataFrame, n_words: int) -> list[list[str]]:
+    """Per topic, the words that add most to its divergence from the mean of the topics.
+
+    `usage` adds up the shares of the reviews that have each word. By probability alone, the words
+    that every review uses would head every list.
     """
-    weights = lda.topicsMatrix().toArray()
-    chances = weights / weights.sum(axis=0)
-    relevance = chances * chances / chances.mean(axis=1, keepdims=True)
-    best = np.argsort(-relevance, axis=0)[:n_words]
-    return np.array(counting.vocabulary, object)[best.T].tolist()
-
-
-def discover_topics(reviews: DataFrame, stopwords: DataFrame, folder: str) -> DataFrame:
-    """Store a topic `model` of all reviews that have words, and return their `topic_mixes`."""
-    texts = materialize(documents(reviews, stopwords).where(F.size("words") > 0))
-    if texts.isEmpty():
-        return reviews.sparkSession.createDataFrame([], _MIXES)
-    fit_topics(texts, f"{folder}/model")
-    return topic_mixes(texts, f"{folder}/model")
+    entries = usage.select("word", F.posexplode("weights").alias("topic", "weight"))
+    sums = entries.groupBy("topic").agg(F.sum("weight")).orderBy("topic").collect()
+    totals = F.lit([total or 1.0 for _, total in sums]).cast("array<double>")
+    chances = usage.select("word", F.zip_with("weights", totals, lambda a, b: a / b).alias("chances"))
+    overall = F.aggregate("chances", F.lit(0.0), lambda a, b: a + b).alias("overall")
+    scored = chances.select("word", overall, F.posexplode("chances").alias("topic", "chance"))
+    relevance = F.col("chance") * F.log(F.try_divide(F.col("chance") * len(sums), "overall"))
+    best = top_per_group(scored, ["topic"], [relevance.desc(), "word"], n_words)
+    rows = sorted(best.select("rank_no", "topic", "word").collect())
+    return [[row.word for row in rows if row.topic == topic] for topic in range(len(sums))]

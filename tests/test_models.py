@@ -95,6 +95,18 @@ def test_cold_start_prediction(result, data_dir, is_learnable):
         assert seen.setdefault((alike, movie), predicted) == predicted
 
 
+def test_a_rare_term_among_thousands_moves_its_prediction(table, tmp_path):
+    users = table("users", [(n, n, "F", 30, f"job{n // 5}", "") for n in range(4000)])
+    movies = table("movies", [(n, n, "T", "G") for n in range(30)])
+    usual = [(user, (user + n) % 30, 3.0, 1, 1) for user in range(5, 4000) for n in range(2)]
+    generous = [(user, movie, 5.0, 1, 1) for user in range(5) for movie in range(30)]
+    ratings = table("ratings", usual + generous)
+    predictions = cold_start.evaluate_cold_start(ratings, movies, users, str(tmp_path))
+    assert ratings.sparkSession.read.parquet(f"{tmp_path}/model/effects").count() > 1600
+    means = dict(predictions.groupBy(F.col("user_id") == 0).avg("predicted_rating").collect())
+    assert means[True] > 4 and means[False] == pytest.approx(3, abs=0.1)
+
+
 @trained(recommender.evaluate_recommender, "ratings")
 def test_recommendations(result, data_dir, is_learnable):
     recommendations, metrics = result
@@ -124,7 +136,7 @@ def test_recommendations(result, data_dir, is_learnable):
 
 @trained(segments.taste_segments, "ratings", "movies", stored="segments")
 def test_taste_segments(result, data_dir):
-    rows, written = (sorted(table.collect()) for table in result)
+    rows = sorted(result[0].collect())
     genres, rated = brute_force.movie_genres(data_dir), defaultdict(list)
     for user, movie in brute_force.rated_pairs(data_dir):
         if genres.get(movie):
@@ -142,8 +154,13 @@ def test_taste_segments(result, data_dir):
     assert reported == pytest.approx(distances[np.arange(len(own)), own])
     assert np.mean(distances.argmin(1) == own) >= 0.95
     assert reported.sum() <= 0.8 * ((profiles - profiles.mean(0)) ** 2).sum()
-    assert [row.n_users for row in written] == np.bincount(own).tolist()
-    assert np.array([row.centre for row in written]) == pytest.approx(centres)
+    expected = [
+        (number, int(size), genre, float(share))
+        for number, size in enumerate(np.bincount(own))
+        for genre, share in zip(names, centres[number], strict=True)
+        if share
+    ]
+    assert_rows(result[1], expected)
 
 
 def test_six_profiles_give_six_segments_however_rare_five_are(table, tmp_path):
@@ -153,6 +170,14 @@ def test_six_profiles_give_six_segments_however_rare_five_are(table, tmp_path):
     assert sorted(Counter(row.segment_no for row in members).values()) == [1, 1, 1, 1, 1, 1995]
 
 
+def test_every_user_gets_a_segment_among_twelve_thousand_genres(table, tmp_path):
+    genres = ("|".join(f"G{movie}-{n}" for n in range(20)) for movie in range(600))
+    movies = table("movies", [(movie, movie, "T", listed) for movie, listed in enumerate(genres)])
+    ratings = table("ratings", [(movie // 5, movie, 3.0, 1, 1) for movie in range(600)])
+    members = segments.taste_segments(ratings, movies, str(tmp_path))
+    assert_rows(members.select("user_id", "n_movies"), [(user, 5) for user in range(120)])
+
+
 @trained(sentiment.evaluate_sentiment, "reviews", "stopwords")
 def test_sentiment(result, data_dir, is_learnable):
     predictions, metrics = result
@@ -208,6 +233,45 @@ def test_topics_recover_planted_themes(themed, tmp_path):
         assert all(word.startswith(("bed", "food")[review % 2]) for word in main_words)
 
 
+def as_reviews(table, texts):
+    return table("reviews", [(n, n, text, "C", "A", "s", 1) for n, text in enumerate(texts)])
+
+
+def test_a_rare_theme_is_found_among_filler_and_unaccented_copies(table, tmp_path):
+    # Made-up reviews: one in fifty is on the rare theme, and one in four has lost its accents.
+    rng, texts = random.Random(4), []
+    filler = [f"só{a}{b}" for a in "abcd" for b in "abcde"]
+    for n in range(1500):
+        theme = "spá" if n % 50 == 0 else rng.choice(["béd", "fóod", "stáff", "príce"])
+        own = rng.sample([theme + letter for letter in "abcdefgh"], 5)
+        text = " ".join(["the", *own, *rng.sample(filler, 8)])
+        texts.append(text.translate(str.maketrans("áéíó", "aeio")) if n % 4 == 1 or n % 200 == 0 else text)
+    mixes = topics.discover_topics(as_reviews(table, texts), table("stopwords", [("the",)]), str(tmp_path))
+    rare = mixes.where("id % 50 = 0").groupBy("id").agg(F.sort_array(F.max_by("top_words", "share")))
+    assert_rows(rare, [(n, [f"spá{letter}" for letter in "abcdefgh"]) for n in range(0, 1500, 50)])
+    assert mixes.sparkSession.read.parquet(f"{tmp_path}/model").count() == len(filler) + 5 * 8
+
+
+def test_a_synonym_outranks_the_other_half_of_a_compound(table):
+    # Made-up words of two syllables. Those with one first letter are used alike.
+    rng, texts = random.Random(5), []
+    meanings = {a: (f"{a}ka {a}lo", f"{a}mi {a}nu") for a in "bcdf"}
+    for _ in range(600):
+        meaning = rng.choice("bcdf")
+        company = rng.sample([f"{meaning}{letter}" for letter in "abcdefghijklmnop"], 4)
+        texts.append(" ".join([*company[:2], rng.choice(meanings[meaning]), *company[2:]]))
+    related = synonyms.closest_words(as_reviews(table, texts), table("stopwords", []))
+    closest = related.where("rank_no = 1 and word like '% %'").select("word", "related_word")
+    assert_rows(closest, [pair[::step] for pair in meanings.values() for step in (1, -1)])
+    assert related.count() == (8 + 4 * 16) * 5
+
+
+def test_texts_without_words_give_no_topics_and_no_related_words(table, tmp_path):
+    nothing = as_reviews(table, [None, "1"]), table("stopwords", [])
+    assert topics.discover_topics(*nothing, str(tmp_path), iterations=2).isEmpty()
+    assert synonyms.closest_words(*nothing).isEmpty()
+
+
 def test_related_words_stay_within_planted_themes(themed):
     rows = synonyms.closest_words(*themed).collect()
     assert len(rows) == 20 * 5
