@@ -23,6 +23,7 @@ _HELP = {
     "output": "the folder to write",
     "tables": "the folder of the stored Parquet tables",
     "state": "the folder in which the job keeps its tables from run to run",
+    "state_partitions": "how many parts the state has; keep it the same from run to run",
     "inbox": "the folder in which new files appear",
     "index": "the folder that index-reviews wrote",
     "terms": "searches, each of one or more words",

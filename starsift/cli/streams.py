@@ -6,10 +6,11 @@ from starsift.cli.results import present
 from starsift.sources.records import parse_movies
 from starsift.sources.tables import read_table
 from starsift.sources.text_files import read_lines, read_stopwords
+from starsift.sources.versioned import STATE_PARTS
 from starsift.streaming.job import StreamJob
 from starsift.streaming.rating_events import RatingDedupStream, RatingRevisionStream
 from starsift.streaming.rating_figures import GenreDailyStream, TitleRatingStream
-from starsift.streaming.reviews import ComplaintAlertStream, TopWordsStream
+from starsift.streaming.reviews import VOCABULARY_PARTITIONS, ComplaintAlertStream, TopWordsStream
 
 
 def stream_title_ratings(
@@ -37,17 +38,27 @@ def stream_genre_days(
 
 
 def stream_dedup(
-    spark: SparkSession, inbox: str, state: str, output: str | None = None, follow: bool = False
+    spark: SparkSession,
+    inbox: str,
+    state: str,
+    output: str | None = None,
+    follow: bool = False,
+    state_partitions: int = STATE_PARTS,
 ) -> None:
     """Store each event among arriving Parquet ratings once."""
-    _run(RatingDedupStream(spark, inbox, state), output, follow)
+    _run(RatingDedupStream(spark, inbox, state, state_partitions), output, follow)
 
 
 def stream_revisions(
-    spark: SparkSession, inbox: str, state: str, output: str | None = None, follow: bool = False
+    spark: SparkSession,
+    inbox: str,
+    state: str,
+    output: str | None = None,
+    follow: bool = False,
+    state_partitions: int = STATE_PARTS,
 ) -> None:
     """Record the changes of mind among arriving Parquet ratings."""
-    _run(RatingRevisionStream(spark, inbox, state), output, follow)
+    _run(RatingRevisionStream(spark, inbox, state, state_partitions), output, follow)
 
 
 def stream_top_words(
@@ -57,9 +68,11 @@ def stream_top_words(
     state: str,
     output: str | None = None,
     follow: bool = False,
+    state_partitions: int = VOCABULARY_PARTITIONS,
 ) -> None:
     """Keep the top words current from arriving review text files."""
-    _run(TopWordsStream(read_stopwords(spark, stopwords), inbox, state), output, follow)
+    listed = read_stopwords(spark, stopwords)
+    _run(TopWordsStream(listed, inbox, state, state_partitions=state_partitions), output, follow)
 
 
 def stream_alerts(

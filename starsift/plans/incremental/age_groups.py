@@ -51,7 +51,7 @@ class AgeGroupFigures:
         compared = _delivered_ages(user_lines).join(old, "user_id", "left")
         changed = materialize(compared.where(~F.col("age").eqNullSafe(F.col("old_age"))))
         if not changed.isEmpty():
-            self._ages.commit(changed, f"{_EDITION}{len(self._ages.commits())}")
+            self._ages.commit(changed, f"{_EDITION}{len(self._editions())}")
         return self._follow_ages().select(
             "title",
             "age_band",
@@ -61,11 +61,15 @@ class AgeGroupFigures:
             avg_rating().alias("new_avg"),
         )
 
+    def _editions(self) -> list[str]:
+        n_editions = sum(label.startswith(_EDITION) for label in self._ages.labels())
+        return [f"{_EDITION}{number}" for number in range(n_editions)]
+
     def _follow_ages(self) -> DataFrame:
         """Restate the figures for each edition of ages they lack; return the last restatement."""
         restated = self._figures.read().limit(0)
-        for _, label in self._ages.commits():
-            if label.startswith(_EDITION) and not self._figures.has(label):
+        for label in self._editions():
+            if not self._figures.has(label):
                 moved = self._moved_totals(self._ages.read_commit(label))
                 self._figures.commit(self._restated(moved), label)
                 restated = self._figures.read_commit(label)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.sources.tables import batch_numbers
 from starsift.sources.versioned import AppendTable
+from starsift.sources.workspace import scratch_scope
 
 
 class BatchConsumer(ABC):
@@ -27,12 +28,13 @@ class BatchConsumer(ABC):
         if self.needs_order and pending and done and pending[0] < max(done):
             raise ValueError(f"batch {pending[0]} comes too late: {max(done)} is applied already")
         for number in pending:
-            self._apply(rows.where(F.col("batch_no") == number), f"batch{number}")
+            with scratch_scope(rows.sparkSession):
+                self._apply(rows.where(F.col("batch_no") == number), f"batch{number}")
         return pending
 
     def applied_batches(self) -> set[int]:
         """The batches that are applied in full."""
-        labels = (commit.label for commit in self.progress.commits())
+        labels = self.progress.labels()
         return {int(label.removeprefix("batch")) for label in labels if label.startswith("batch")}
 
     @abstractmethod

@@ -28,7 +28,7 @@ class MovieCatalog:
         first = last_values(movies, "movie_id", "title", "genres").withColumns(
             {"movie_id": F.col("movie_id").cast("string"), "outcome": F.lit("inserted")}
         )
-        if not self._table.commits():
+        if not self._table.labels():
             self._table.commit(first)
 
     def merge(self, movie_lines: DataFrame) -> None:

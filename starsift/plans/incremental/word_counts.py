@@ -4,28 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup
-from starsift.operators.sizes import measured
 from starsift.operators.words import each_token, without_stopwords
 from starsift.plans.incremental.batches import BatchConsumer
 from starsift.sources.tables import SCHEMAS
-from starsift.sources.versioned import AppendTable, KeyedTable
+from starsift.sources.versioned import STATE_PARTS, KeyedTable
 
 _KEYS = ("category", "sentiment", "word")
 _COUNTS = "category string, sentiment string, word string, n bigint"
 
 
+class _CurrentReviews(KeyedTable):
+    """All rows of each review's newest commit, and all rows without an id."""
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        newest = versions.groupBy("id").agg(F.max("version").alias("version"))
+        current = lookup(versions, newest, "id", "version", how="left_semi")
+        return versions.where(F.col("id").isNull()).unionByName(current).select(*self.schema.names)
+
+
 class WordCounts(BatchConsumer):
     """A batch's rows for a review replace all its earlier rows, whose words are taken back.
 
     Only the arriving and the replaced texts are tokenized. Rows without an id are never replaced.
+    The reviews are stored in `n_parts` parts by id, and a batch opens only those that it touches.
     """
 
-    def __init__(self, stopwords: DataFrame, folder: str):
+    def __init__(self, stopwords: DataFrame, folder: str, n_parts: int = STATE_PARTS):
         spark = stopwords.sparkSession
         self._stopwords = stopwords
         added_up = [F.sum("n").alias("n")]
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, _KEYS, added_up)
-        self._reviews = AppendTable(spark, f"{folder}/reviews", SCHEMAS["reviews"])
+        self._reviews = _CurrentReviews(
+            spark, f"{folder}/reviews", SCHEMAS["reviews"], ["id"], n_parts=n_parts
+        )
         self.progress = self._reviews
 
     def counts(self) -> DataFrame:
@@ -34,13 +45,12 @@ class WordCounts(BatchConsumer):
 
     def current_reviews(self) -> DataFrame:
         """The stored rows that no later batch has replaced."""
-        stored = self._reviews.read()
-        current = lookup(stored, _latest_batches(stored), "id", "batch_no", how="left_semi")
-        return stored.where(F.col("id").isNull()).unionByName(current)
+        return self._reviews.read()
 
     def _apply(self, batch: DataFrame, label: str) -> None:
+        replaced = self._reviews.read(matching=batch.select("id").dropna().distinct())
         signed = batch.withColumn("sign", F.lit(1)).unionByName(
-            self._replaced_by(batch).withColumn("sign", F.lit(-1))
+            replaced.withColumn("sign", F.lit(-1))
         )
         changes = (
             each_token(signed, "category", "sentiment", "sign")
@@ -50,13 +60,3 @@ class WordCounts(BatchConsumer):
         )
         self._counts.commit(without_stopwords(changes, self._stopwords), label)
         self._reviews.commit(batch, label)
-
-    def _replaced_by(self, batch: DataFrame) -> DataFrame:
-        """Edits are found on the id column alone; being few, they rarely shuffle a stored text."""
-        stored = self._reviews.read()
-        edited = _latest_batches(stored).join(batch.select("id").distinct(), "id", "left_semi")
-        return lookup(stored, measured(edited), "id", "batch_no", how="left_semi")
-
-
-def _latest_batches(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy("id").agg(F.max("batch_no").alias("batch_no"))

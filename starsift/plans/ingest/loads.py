@@ -9,7 +9,7 @@ from starsift.functions.audience import age_band
 from starsift.functions.catalog import listed_genres, release_year
 from starsift.operators.lookup import last_value, last_values
 from starsift.sources import records
-from starsift.sources.text_files import Paths, read_lines
+from starsift.sources.text_files import Paths, delivered_file_names, read_lines
 from starsift.sources.versioned import PartitionedTable, SnapshotTable
 
 _RATINGS = (
@@ -37,19 +37,15 @@ def load_rating_files(spark: SparkSession, paths: Paths, folder: str) -> Loaded:
     """Load rating files. A file that was loaded before replaces its own rows and no others.
 
     Every line becomes a row or goes to the quarantine. The two are partitions of one table, so a
-    single pass writes both, and they always belong to the same load.
+    single pass writes both, and they always belong to the same load. An empty file replaces too.
     """
-    parsed = records.parse_ratings(read_lines(spark, paths))
+    lines = read_lines(spark, paths)
     unreadable = F.col("rating").isNull()
-    table = PartitionedTable(spark, folder, _RATINGS, "file_name", "reason")
-    table.commit(
-        parsed.withColumns(
-            {
-                "raw_line": F.when(unreadable, F.col("raw_line")),
-                "reason": F.when(unreadable, _reason()),
-            }
-        )
+    parsed = records.parse_ratings(lines).withColumns(
+        {"raw_line": F.when(unreadable, F.col("raw_line")), "reason": F.when(unreadable, _reason())}
     )
+    table = PartitionedTable(spark, folder, _RATINGS, "file_name", "reason")
+    table.replace(parsed, delivered_file_names(lines))
     stored, is_row = table.read().fillna({"file_name": ""}), F.col("reason").isNull()
     return Loaded(
         stored.where(is_row).select("file_name", "user_id", "movie_id", "rating", "ts"),

@@ -8,6 +8,7 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -100,20 +101,28 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+def write_record(spark: SparkSession, path: str, record: object) -> None:
+    """Publish a small value as a new JSON file."""
+    with publishing(spark, path) as draft:
+        file_system, location = _resolve(spark, draft)
+        with closing(file_system.create(location)) as stream:
+            stream.write(json.dumps(record, sort_keys=True).encode())
+
+
+def read_record(spark: SparkSession, path: str) -> Any:
+    """What `write_record` wrote."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def claim_run(spark: SparkSession, output: str, **arguments: object) -> None:
     """Record the arguments of a resumable run in its output folder, or check them on a restart.
 
     Without this, a run with other inputs would take the finished folders of the last for its own.
     """
-    record = json.dumps(arguments, sort_keys=True).encode()
     path = f"{output}/_run.json"
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        with publishing(spark, path) as draft:
-            with closing(file_system.create(_resolve(spark, draft)[1])) as stream:
-                stream.write(record)
-        return
-    with closing(file_system.open(location)) as stream:
-        recorded = bytes(stream.readAllBytes())
-    if recorded != record:
-        raise FileExistsError(f"{output} holds a run with other arguments: {recorded.decode()}")
+    if not exists(spark, path):
+        write_record(spark, path, arguments)
+    elif (recorded := read_record(spark, path)) != json.loads(json.dumps(arguments)):
+        raise FileExistsError(f"{output} holds a run with other arguments: {recorded}")

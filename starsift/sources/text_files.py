@@ -1,6 +1,7 @@
 """Headerless UTF-8 text files, read and written as lines."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from starsift.functions.arrays import computed_once
 from starsift.functions.fields import TAB, delimited_line, null_if_empty
 from starsift.sources.folders import publishing, require_inputs
+from starsift.sources.versioned import partition_value
 
 Paths = str | Sequence[str]
 
@@ -48,6 +50,16 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
+def delivered_file_names(lines: DataFrame) -> set[str]:
+    """The `file_name` of every file behind `read_lines`, also of those without a line."""
+    names = set()
+    for uri in lines.inputFiles():
+        *folders, name = map(unquote, uri.split("/"))
+        named = (partition_value(folder) for folder in folders if folder.startswith("file_name="))
+        names.add(next(named, name))
+    return names
+
+
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """Read a stopword list as `(word)`: one entry per non-empty line, exactly as written."""
     require_inputs(spark, [path])

@@ -1,11 +1,14 @@
 """Tables that change over time, kept as a series of ordinary Parquet folders.
 
-Every change is one more folder, `commit=<number>-<label>`, published by a rename. Nothing is
-overwritten or deleted, so a reader sees a change entirely or not at all and a stop at any moment
-leaves the previous state. A label is committed only once, which lets a job simply run again.
+Every change is one more folder, `commit=<label>`, published by a rename. Nothing is overwritten or
+deleted, so a reader sees a change entirely or not at all and a stop at any moment leaves the
+previous state. A label is committed only once, which lets a job simply run again. Committing never
+lists the earlier commits, so it costs no more after years than on the first day.
 """
 
-from collections.abc import Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -13,123 +16,154 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starsift.sources.folders import list_names, publishing
+from starsift.sources.folders import exists, list_names, publishing, read_record, write_record
 
-_COMPACTED = "compacted"
+# For state that is read by key. Choose enough parts that each stays within some gigabytes.
+STATE_PARTS = 8
 
+_KEY_PART = "key_part"
 
-class Commit(NamedTuple):
-    """One change to a table."""
 
-    number: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        """The value of the `commit` partition column."""
-        return f"{self.number:08d}-{self.label}"
+def partition_value(folder_name: str) -> str:
+    """The text that a folder `column=value` stands for; empty for null."""
+    escaped = folder_name.partition("=")[2]
+    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
 
 
 class AppendTable:
     """A table that holds the rows of all its commits."""
 
-    partition_columns: Sequence[str] = ()
-
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        names = (name.removeprefix("commit=") for name in list_names(self.spark, self.path))
-        parts = (name.split("-", 1) for name in names)
-        return [Commit(int(number), label) for number, label in parts]
+    def labels(self) -> list[str]:
+        """The labels of all finished commits."""
+        return [name.removeprefix("commit=") for name in list_names(self.spark, self.path)]
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label is finished."""
-        return any(commit.label == label for commit in self.commits())
+        return exists(self.spark, self._folder(label))
 
     def commit(self, rows: DataFrame, label: str | None = None) -> None:
         """Store `rows` as the next commit, unless a `label` is given and is committed already."""
         if label is None or not self.has(label):
-            self._write(rows, label or "")
+            self._write(rows.to(self.schema), label or uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing this state when the table moves on."""
-        return self._scan(self._live_commits()).drop("commit")
+        return self._scan(self.labels()).select(*self.schema.names)
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were committed under `label`."""
-        return self._scan([c for c in self.commits() if c.label == label]).drop("commit")
+        return self._scan([label] if self.has(label) else []).select(*self.schema.names)
 
-    def superseded_folders(self) -> list[str]:
-        """The commits that `read` no longer opens, for a retention job to empty.
-
-        The folders themselves must stay, since their names record which labels are committed.
-        """
-        live = set(self._live_commits())
-        return [self._folder(commit) for commit in self.commits() if commit not in live]
-
-    def _live_commits(self) -> list[Commit]:
-        return self.commits()
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
+    def _folder(self, label: str) -> str:
+        return f"{self.path}/commit={label}"
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        with publishing(self.spark, self._folder(Commit(number, label))) as draft:
-            rows.to(self.schema).write.partitionBy(*self.partition_columns).parquet(draft)
+        with publishing(self.spark, self._folder(label)) as draft:
+            rows.write.parquet(draft)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", StringType())
-        if not commits:
+    def _scan(self, labels: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("commit", StringType()).add(_KEY_PART, StringType())
+        if not labels:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*columns).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).select(*schema.names)
+        return reader.parquet(*map(self._folder, labels))
 
 
-class SnapshotTable(AppendTable):
-    """A table that each commit replaces as a whole."""
+class _Version(NamedTuple):
+    """A commit's rows for one partition, and how many rounds of compaction made them."""
 
-    def _live_commits(self) -> list[Commit]:
-        return self.commits()[-1:]
+    number: int
+    label: str
+    level: int
 
 
 class PartitionedTable(AppendTable):
-    """A table in which a commit replaces the values of the first partition column that it holds."""
+    """A table in which a commit replaces the values of the first partition column that it holds.
+
+    Just before a commit is published, a numbered record in `_log` names the commits that will be
+    live after it. The newest record whose own commit exists is the table's state.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *partition_columns: str):
         super().__init__(spark, path, schema)
-        self.partition_columns = partition_columns
+        self._partition_columns = partition_columns
+
+    def replace(self, rows: DataFrame, values: Iterable[str]) -> None:
+        """Commit `rows`, and replace the partitions with these `values` even if it has none."""
+        self._write(rows.to(self.schema), uuid.uuid4().hex, kept=dict.fromkeys(values, []))
 
     def read(self) -> DataFrame:
         """Each partition from the newest commit that has it. Replaced files are not opened."""
-        value = F.coalesce(F.col(self.partition_columns[0]).cast("string"), F.lit(""))
-        current = [f"{commit.name}/{text}" for text, commit in self._newest_commits().items()]
-        rows = self._scan(self._live_commits())
-        return rows.where(F.concat_ws("/", "commit", value).isin(current)).drop("commit")
+        return self._scan_versions(self._state()[1]).select(*self.schema.names)
 
-    def _live_commits(self) -> list[Commit]:
-        return sorted(set(self._newest_commits().values()))
+    def superseded_folders(self) -> list[str]:
+        """The commits that `read` no longer opens, for a retention job to empty.
 
-    def _newest_commits(self) -> dict[str, Commit]:
-        return {text: c for c in self.commits() for text in self._partition_values(c)}
+        The folders themselves must stay, since their names record which labels are committed.
+        """
+        live = {version.label for versions in self._state()[1].values() for version in versions}
+        return [self._folder(label) for label in self.labels() if label not in live]
+
+    def _record(self, number: int) -> str:
+        return f"{self.path}/_log/{number:012d}.json"
+
+    def _state(self) -> tuple[int, dict[str, list[_Version]]]:
+        """The number of the next record, found by bisection, and each partition's live versions."""
+        beyond = 1
+        while exists(self.spark, self._record(beyond - 1)):
+            beyond *= 2
+        free = bisect_left(range(beyond), True, key=lambda n: not exists(self.spark, self._record(n)))
+        for number in reversed(range(free)):
+            label, live = read_record(self.spark, self._record(number))
+            if self.has(label):
+                return free, {value: [_Version(*v) for v in versions] for value, versions in live.items()}
+        return free, {}
+
+    def _write(
+        self, rows: DataFrame, label: str, kept: dict[str, list[_Version]] | None = None, level: int = 0
+    ) -> None:
+        """Publish a commit. Of the partitions in it or in `kept`, only the `kept` versions stay."""
+        (number, live), kept = self._state(), kept or {}
+        with publishing(self.spark, self._folder(label)) as draft:
+            rows.write.partitionBy(*self._partition_columns).parquet(draft)
+            folders = list_names(self.spark, draft) if self._partition_columns else [""]
+            version = _Version(number, label, level)
+            written = {value: [*kept.get(value, []), version] for value in map(partition_value, folders)}
+            write_record(self.spark, self._record(number), [label, live | kept | written])
+
+    def _scan_versions(self, live: dict[str, list[_Version]]) -> DataFrame:
+        """The rows of these versions, with `version` numbering their commits from the oldest."""
+        oldest_first = [v.label for v in sorted({v for versions in live.values() for v in versions})]
+        wanted = [f"{v.label}/{value}" for value, versions in live.items() for v in versions]
+        value = F.concat_ws("", *(F.col(name).cast("string") for name in self._partition_columns[:1]))
+        rows = self._scan(oldest_first).where(F.concat_ws("/", "commit", value).isin(wanted))
+        order = F.lit(oldest_first).cast("array<string>")
+        return rows.withColumn("version", F.array_position(order, F.col("commit")))
+
+
+class SnapshotTable(PartitionedTable):
+    """A table that each commit replaces as a whole."""
 
-    def _partition_values(self, commit: Commit) -> list[str]:
-        escaped = (name.partition("=")[2] for name in list_names(self.spark, self._folder(commit)))
-        return ["" if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text) for text in escaped]
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
 
 
-class KeyedTable(AppendTable):
+class KeyedTable(PartitionedTable):
     """A table with one row per key, in which a commit inserts or updates the keys that it holds.
 
     A commit costs only as much as its own rows; reading merges it with the ones before. By default
     a key's newest row wins. `merge` can give other aggregates for the value columns, such as sums,
-    as long as they can be applied again to their own results. Once `compact_after` commits have
-    piled up, the merged rows are stored and those commits are no longer read. Null is a key too.
+    as long as they can be applied again to their own results. Null is a key too.
+
+    Rows are hashed to `n_parts` parts by the first key, a number that must never change, and are
+    sorted within them. A part with `compact_after` versions of one level has just those merged
+    into one of the next level, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -140,28 +174,51 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         merge: Sequence[Column] | None = None,
         compact_after: int = 8,
+        n_parts: int = 1,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, _KEY_PART)
         self.keys = list(keys)
-        number = F.substring_index("commit", "-", 1).cast("int")
         values = (name for name in self.schema.names if name not in keys)
-        self._merge = merge or [F.max_by(name, number).alias(name) for name in values]
+        self._merge = merge or [F.max_by(name, "version").alias(name) for name in values]
         self._compact_after = compact_after
+        self._first_key = F.col(keys[0]).cast(self.schema[keys[0]].dataType)
+        self._part = F.pmod(F.xxhash64(self._first_key), F.lit(n_parts)).cast("string")
 
     def commit(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update the given rows, which must have distinct keys."""
-        super().commit(rows, label)
-        if len(self._live_commits()) >= self._compact_after:
-            self._write(self.read(), _COMPACTED)
+        if label is None or not self.has(label):
+            self._write(self._laid_out(rows), label or uuid.uuid4().hex, kept=self._state()[1])
+        while self._compact():
+            pass
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key equals one in `matching`."""
-        versions = self._scan(self._live_commits())
-        if matching is not None:
-            versions = versions.join(matching, self.keys, "left_semi")
+        """The current rows, or only those whose key equals one in `matching`.
+
+        Then only the parts of those keys are opened, and in them only the span of those keys.
+        """
+        live = self._state()[1]
+        if matching is None or not live:
+            return self._merged(self._scan_versions(live))
+        key = self._first_key
+        parts, lowest, highest = matching.agg(F.collect_set(self._part), F.min(key), F.max(key)).first()
+        near = self._scan_versions({part: live.get(part, []) for part in parts})
+        return self._merged(near.where(key.between(lowest, highest)).join(matching, self.keys, "left_semi"))
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(*self.keys).agg(*self._merge).select(*self.schema.names)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        base = max((c.number for c in commits if c.label == _COMPACTED), default=0)
-        return [commit for commit in commits if commit.number >= base]
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        parted = rows.to(self.schema).withColumn(_KEY_PART, self._part)
+        return parted.hint("rebalance", _KEY_PART).sortWithinPartitions(_KEY_PART, *self.keys)
+
+    def _compact(self) -> bool:
+        """Compact the parts that are due at the lowest such level, if there are any."""
+        live, n = self._state()[1], self._compact_after
+        due = {part: v for part, v in live.items() if len(v) >= n and v[-n].level == v[-1].level}
+        if due:
+            level = min(versions[-1].level for versions in due.values())
+            due = {part: versions for part, versions in due.items() if versions[-1].level == level}
+            merged = self._merged(self._scan_versions({part: v[-n:] for part, v in due.items()}))
+            kept = {part: versions[:-n] for part, versions in due.items()}
+            self._write(self._laid_out(merged), f"compacted-{uuid.uuid4().hex}", kept, level + 1)
+        return bool(due)

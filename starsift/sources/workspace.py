@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from starsift.sources.folders import remove_temporary, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPED_NAMES: ContextVar[list[str] | None] = ContextVar("scoped_names", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may name none."""
@@ -23,8 +26,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the session."""
-    return f"{temporary_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, kept until the `scratch_scope` or the session ends."""
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    if (scoped := _SCOPED_NAMES.get()) is not None:
+        scoped.append(name)
+    return f"{temporary_folder(spark, shared_folder(spark))}/{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block, when the block ends."""
+    names: list[str] = []
+    outer = _SCOPED_NAMES.set(names)
+    try:
+        yield
+    finally:
+        _SCOPED_NAMES.reset(outer)
+        for name in names:
+            remove_temporary(spark, shared_folder(spark), name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starsift.sources.folders import make_folder
 from starsift.sources.tables import SCHEMAS, batch_numbers
 from starsift.sources.text_files import scanned_file_name
 from starsift.sources.versioned import AppendTable
-from starsift.sources.workspace import cached
+from starsift.sources.workspace import cached, scratch_scope
 
 _DEFAULTS = {
     # Keep state on disk instead of the heap, and upload only its changes after a micro-batch.
@@ -35,15 +35,18 @@ class StreamJob(ABC):
     A file, or a folder that holds a whole delivery, must be moved into the inbox when complete.
     After a stop Spark repeats the unfinished micro-batch under its old number. Commits are labelled
     with that number, so nothing is lost and nothing is applied twice.
-    """
 
-    # For a job whose state is known to stay small. Adaptive execution cannot merge state stores.
-    state_partitions: int | None = None
+    `state_partitions` is for a job that keeps state in Spark, whose first checkpoint fixes the
+    number for good. It defaults to `spark.sql.shuffle.partitions`.
+    """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, state_partitions: int | None = None
+    ):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -77,11 +80,9 @@ class StreamJob(ABC):
 
     def _settings(self) -> dict[str, str]:
         """The defaults for streams, as far as the session has made no choice of its own."""
-        partitions = "spark.sql.shuffle.partitions"
-        defaults = {**_DEFAULTS, partitions: str(self.spark.sparkContext.defaultParallelism)}
-        settings = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+        settings = {k: v for k, v in _DEFAULTS.items() if self.spark.conf.get(k, None) is None}
         if self.state_partitions:
-            settings[partitions] = str(self.state_partitions)
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
     def _lines(self) -> DataFrame:
@@ -117,6 +118,8 @@ def each_delivery(
     def handle_all(micro_batch: DataFrame, epoch: int) -> None:
         with cached(micro_batch) as rows:
             for batch_no in batch_numbers(rows):
-                handle(rows.where(F.col("batch_no") == batch_no), batch_no, f"{epoch}_{batch_no}")
+                delivery = rows.where(F.col("batch_no") == batch_no)
+                with scratch_scope(rows.sparkSession):
+                    handle(delivery, batch_no, f"{epoch}_{batch_no}")
 
     return stream.writeStream.foreachBatch(handle_all)

@@ -1,7 +1,6 @@
 """Streams of rating events: without repeats, and as changes of mind."""
 
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,12 @@ from starsift.operators.lookup import lookup
 from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import is_counted, is_timed
 from starsift.sources.tables import SCHEMAS
-from starsift.sources.versioned import AppendTable, KeyedTable
+from starsift.sources.versioned import STATE_PARTS, AppendTable, KeyedTable
 from starsift.sources.workspace import cached
-from starsift.streaming.job import StreamJob, commit_stateful, each_delivery
+from starsift.streaming.job import StreamJob, each_delivery
 
 _PAIR = ("user_id", "movie_id")
+_EVENT = (*_PAIR, "ts", "rating")
 _EVENTS = "user_id bigint, movie_id bigint, ts bigint, rating double, first_batch_no int"
 _REVISIONS = (
     "user_id bigint, movie_id bigint, ts bigint, batch_no int, "
@@ -26,12 +26,14 @@ _REVISIONS = (
 class RatingDedupStream(StreamJob):
     """Passes each event on once, however much later it is sent again.
 
-    No event may be forgotten, so there is no watermark and the state, kept on disk, only grows.
+    An event is new if it is not among the stored ones, whatever any clock says. None may be
+    forgotten, so there is no watermark; they are kept by user, in `n_parts` parts.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, n_parts: int = STATE_PARTS):
         super().__init__(spark, inbox, folder)
         self._events = AppendTable(spark, f"{folder}/events", _EVENTS)
+        self._seen = KeyedTable(spark, f"{folder}/seen", _EVENTS, _EVENT, n_parts=n_parts)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["ratings"])
 
     def result(self) -> DataFrame:
@@ -39,23 +41,17 @@ class RatingDedupStream(StreamJob):
         return self._events.read()
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
-        rows, is_complete = self._rows("ratings"), is_counted(*_PAIR, "ts")
-        # Unlike `dropDuplicates`, an aggregation merges copies before the shuffle and finds the
-        # lowest batch in a backlog. `current_timestamp` identifies a micro-batch, even on a rerun.
-        now = F.current_timestamp()
-        new_events = (
-            rows.where(is_complete)
-            .withColumn("seen", now)
-            .groupBy(*_PAIR, "ts", "rating")
-            .agg(F.min("batch_no").alias("first_batch_no"), F.min("seen").alias("first_seen"))
-            .where(F.col("first_seen") == now)
-        )
-        yield "events", _appending(new_events, self._events).outputMode("update")
-        yield "quarantine", _appending(rows.where(~is_complete), self.quarantine)
-
+        yield "events", self._rows("ratings").writeStream.foreachBatch(self._update)
 
-def _appending(stream: DataFrame, table: AppendTable) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(partial(commit_stateful, table))
+    def _update(self, micro_batch: DataFrame, epoch: int) -> None:
+        label, is_complete = str(epoch), is_counted(*_PAIR, "ts")
+        with cached(micro_batch) as rows:
+            self.quarantine.commit(rows.where(~is_complete), label)
+            first_batch_no = F.min("batch_no").alias("first_batch_no")
+            events = rows.where(is_complete).groupBy(*_EVENT).agg(first_batch_no)
+            seen = self._seen.read(matching=events.select(*_EVENT))
+            self._events.commit(events.join(seen, list(_EVENT), "left_anti"), label)
+        self._seen.commit(self._events.read_commit(label), label)
 
 
 class RatingRevisionStream(StreamJob):
@@ -63,16 +59,22 @@ class RatingRevisionStream(StreamJob):
 
     An event is accepted if it is newer than all before it for the pair; of several in one second,
     the highest rating is. Each pair's last accepted event is kept in a table, which keeps the work
-    in the JVM and, unlike per-key state functions, lets one pair's events span many tasks.
+    in the JVM and, unlike per-key state functions, lets one pair's events span many tasks. The
+    table has `n_parts` parts by user, and a delivery opens only those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, n_parts: int = STATE_PARTS):
         super().__init__(spark, inbox, folder)
         self._revisions = AppendTable(spark, f"{folder}/revisions", _REVISIONS)
         last = F.max(F.struct("ts", -F.col("batch_no").cast("long"), "rating", "batch_no"))
         self._last_accepted = [last[name].alias(name) for name in ("rating", "ts", "batch_no")]
         self._accepted = KeyedTable(
-            spark, f"{folder}/accepted", SCHEMAS["ratings"], _PAIR, self._last_accepted
+            spark,
+            f"{folder}/accepted",
+            SCHEMAS["ratings"],
+            _PAIR,
+            self._last_accepted,
+            n_parts=n_parts,
         )
 
     def result(self) -> DataFrame:

@@ -12,6 +12,9 @@ from starsift.sources.records import parse_reviews
 from starsift.sources.versioned import AppendTable, SnapshotTable
 from starsift.streaming.job import StreamJob, commit_stateful
 
+# Enough for the counts of some hundreds of millions of words.
+VOCABULARY_PARTITIONS = 16
+
 _GROUP = ("category", "sentiment")
 _TOP_WORDS = "category string, sentiment string, rank_no int, word string, n bigint"
 _COMPLAINTS = (
@@ -27,8 +30,15 @@ class TopWordsStream(StreamJob):
     the old ones and those that an arrival touched, and the whole vocabulary is never ranked again.
     """
 
-    def __init__(self, stopwords: DataFrame, inbox: str, folder: str, top: int = TOP_SIZE):
-        super().__init__(stopwords.sparkSession, inbox, folder)
+    def __init__(
+        self,
+        stopwords: DataFrame,
+        inbox: str,
+        folder: str,
+        top: int = TOP_SIZE,
+        state_partitions: int = VOCABULARY_PARTITIONS,
+    ):
+        super().__init__(stopwords.sparkSession, inbox, folder, state_partitions)
         self.token_table = f"{folder}/tokens"
         self._stopwords = stopwords
         self._size = top
@@ -62,8 +72,6 @@ class ComplaintAlertStream(StreamJob):
     before. The state is one row per delivery and aspect.
     """
 
-    state_partitions = 4
-
     def __init__(
         self,
         spark: SparkSession,
@@ -72,7 +80,7 @@ class ComplaintAlertStream(StreamJob):
         min_complaints: int = 5,
         jump: float = 1.5,
     ):
-        super().__init__(spark, inbox, folder)
+        super().__init__(spark, inbox, folder, state_partitions=4)
         self._min_complaints = min_complaints
         self._jump = jump
         self._figures = SnapshotTable(spark, f"{folder}/figures", _COMPLAINTS)

@@ -31,7 +31,7 @@ def test_a_late_rating_never_replaces_a_newer_one(spark, ratings, tmp_path, orde
 
 
 def test_latest_ratings_go_on_with_the_unfinished_batch(spark, ratings, tmp_path):
-    with stopping_before("current/commit=00000002"):
+    with stopping_before("current/commit=batch2"):
         LatestRatings(spark, str(tmp_path)).catch_up(ratings)
     latest = LatestRatings(spark, str(tmp_path))
     assert_rows(latest.current.read(), [(1, 1, 2.0, 50, 1, 50)])
@@ -41,7 +41,7 @@ def test_latest_ratings_go_on_with_the_unfinished_batch(spark, ratings, tmp_path
 
 
 def test_title_stats_survive_a_stop_between_history_and_totals(ratings, movies, tmp_path):
-    with stopping_before("totals/commit=00000002"):
+    with stopping_before("totals/commit=batch2"):
         TitleStats(movies, str(tmp_path)).catch_up(ratings)
     stats = TitleStats(movies, str(tmp_path))
     assert stats.catch_up(ratings.where("batch_no = 2")) == [2]
@@ -62,7 +62,7 @@ def test_an_edit_takes_its_words_back_once_despite_a_stop(table, tmp_path):
     rows = [(n, key, text, "C", "A", None, batch) for n, (key, text, batch) in enumerate(texts)]
     reviews = table("reviews", rows)
     stopwords = table("stopwords", [("the",)])
-    with stopping_before("reviews/commit=00000002"):
+    with stopping_before("reviews/commit=batch2"):
         WordCounts(stopwords, str(tmp_path)).catch_up(reviews)
     words = WordCounts(stopwords, str(tmp_path))
     assert words.catch_up(reviews) == [2, 3]
@@ -70,6 +70,14 @@ def test_an_edit_takes_its_words_back_once_despite_a_stop(table, tmp_path):
     assert_rows(words.current_reviews().select("line_no"), [(1,), (3,), (4,)])
 
 
+def test_replaced_reviews_are_compacted_away(spark, table, tmp_path):
+    reviews = table("reviews", [(n, 1, "ab" * (n + 1), "C", "A", "s", n) for n in range(8)])
+    words = WordCounts(table("stopwords", []), str(tmp_path))
+    words.catch_up(reviews)
+    assert_rows(words.counts(), [("C", "s", "ab" * 8, 1)])
+    assert spark.read.parquet(*words.current_reviews().inputFiles()).count() == 1
+
+
 def test_merging_the_same_movie_file_again_changes_nothing(spark, table, movies, tmp_path):
     lines = table("movie_lines", [(1, "1, Uno"), (2, "01, Other, Saga")])
     catalog = MovieCatalog(spark, str(tmp_path))
@@ -84,7 +92,7 @@ def test_age_figures_catch_up_after_a_stop_and_then_stay(table, ratings, movies,
     lines = table("user_lines", [(1, "1, F, 19"), (2, "01, F, 70")])
     figures = AgeGroupFigures(ratings, movies, str(tmp_path))
     figures.initialize(table("users", [(1, 1, "F", 18, "0", "0")]))
-    with stopping_before("figures/commit=00000002"):
+    with stopping_before("figures/commit=edition1"):
         figures.apply(lines)
     assert_rows(figures.current(), [("One", "0-18", 2, 3.5)])
 

@@ -23,6 +23,18 @@ def test_loading_a_rating_file_again_replaces_only_its_rows(spark, tmp_path):
     assert_rows(loaded.quarantine, [("a.txt", "cut", "too_few_fields")])
 
 
+@pytest.mark.parametrize("layout", ["{}", "file_name={}/part-0.txt"])
+def test_a_file_delivered_again_empty_loses_its_rows(spark, tmp_path, layout):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "table")
+    write_lines(inbox / layout.format("a b+é.txt"), ["1, 2, 4, 7", "cut"])
+    write_lines(inbox / layout.format("c.txt"), ["2, 3, 5, 8"])
+    loads.load_rating_files(spark, str(inbox), folder)
+    write_lines(tmp_path / "again" / layout.format("a b+é.txt"), [])
+    loaded = loads.load_rating_files(spark, str(tmp_path / "again"), folder)
+    assert_rows(loaded.rows, [("c.txt", "2", "3", 5.0, 8)])
+    assert_rows(loaded.quarantine, [])
+
+
 def test_movie_lines_without_a_title_are_quarantined(spark, tmp_path):
     loaded = loads.load_movie_file(spark, examples.rating_files(tmp_path).movies, f"{tmp_path}/t")
     corrected = ("10", "Alpha (2001)", ["Drama", "Comedy"], 2001, 2)

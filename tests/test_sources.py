@@ -9,7 +9,13 @@ from starsift.operators.ranking import number_lines
 from starsift.sources.folders import claim_run, exists, publishing, require_inputs
 from starsift.sources.text_files import read_delimited, read_lines, read_stopwords, write_delimited
 from starsift.sources.versioned import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
-from starsift.sources.workspace import CHECKPOINT_SETTING, RollingTable, materialize, shared_folder
+from starsift.sources.workspace import (
+    CHECKPOINT_SETTING,
+    RollingTable,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.comparing import assert_rows
 from tests.files import SimulatedStop, folder_lines, stopping_before, write_lines
 
@@ -144,4 +150,36 @@ def test_compaction_keeps_the_sums_and_retires_old_commits(spark, frame, tmp_pat
         table.commit(frame(("a", 1), (label, 1)), label)
     assert_rows(table.read(), [("a", 4), ("w", 1), ("x", 1), ("y", 1), ("z", 1)])
     assert len(table.read().inputFiles()) == 2
-    assert [folder[-2:] for folder in table.superseded_folders()] == ["-w", "-x", "-y"]
+    assert [folder[-2:] for folder in table.superseded_folders()] == ["=w", "=x", "=y"]
+
+
+def test_a_small_delivery_opens_only_its_part_of_the_state(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3, n_parts=8)
+    table.commit(frame(*((f"key{n}", n) for n in range(200))), "all")
+    table.commit(frame(("key7", -1)), "one")
+    (own,) = (part.name for part in tmp_path.glob("commit=one/key_part=*"))
+    others = [path for path in tmp_path.glob("commit=all/*/*.parquet") if path.parent.name != own]
+    assert len(others) == 7
+    for path in others:
+        # Corrupted on purpose: opening one of these would fail.
+        path.write_bytes(b"not Parquet")
+    table.commit(frame(("key7", -2)), "compacts")
+    assert_rows(table.read(matching=frame(("key7", 0))), [("key7", -2)])
+    assert len(table.superseded_folders()) == 2
+
+
+def test_a_long_history_is_never_listed_and_leaves_few_live_commits(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], [F.sum("n").alias("n")], compact_after=2)
+    table.labels = None
+    for number in range(6):
+        table.commit(frame(("a", number)), str(number))
+    assert_rows(table.read(), [("a", 15)])
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_scratch_tables_end_with_their_scope(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        files = materialize(spark.range(2)).inputFiles()
+    assert files and not any(exists(spark, path) for path in files)
+    assert_rows(outer, [(0,)])

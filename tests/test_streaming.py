@@ -1,6 +1,7 @@
 """Streams that are stopped mid-batch and then meet a backlog still give the batch result."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -95,6 +96,21 @@ def test_deduplication(stored, folders, run_with_stops, awkward_dir, spark):
     assert_rows(job.result(), events)
 
 
+def test_a_resent_event_is_dropped_though_the_clock_steps_back(spark, table, folders, tmp_path):
+    job = RatingDedupStream(spark, *folders)
+    deliver(job, table("ratings", [(1, 1, 4.0, 9, 1)]), "first")
+    job.catch_up()
+    deliver(job, table("ratings", [(1, 1, 4.0, 9, 2), (1, 1, 5.0, 9, 2)]), "second")
+    with stopping_before("events/commit=", StreamingQueryException):
+        job.catch_up()
+    # The repeated micro-batch takes its time from this record, which is made to say 1970.
+    record = tmp_path / "state/checkpoints/events/offsets/1"
+    record.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1", record.read_text()))
+    record.with_name(".1.crc").unlink()
+    job.catch_up()
+    assert_rows(job.result(), [(1, 1, 9, 4.0, 1), (1, 1, 9, 5.0, 2)])
+
+
 def test_revisions(stored, folders, run_with_stops, spark):
     job = RatingRevisionStream(spark, *folders)
     run_with_stops(job, stored("ratings"), "accepted", queries.stream_rating_revisions)
