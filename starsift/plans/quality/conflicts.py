@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.text import composed
 from starsift.operators.catalog import movie_titles
 from starsift.operators.lookup import lookup
 from starsift.operators.totals import rating_totals
 from starsift.sources.records import LABELS
 from starsift.sources.workspace import materialize
 
+# Punctuation, spaces and control characters.
+_SEPARATORS = r"\p{P}\p{Z}\p{Cc}"
+
 
 def attribute_conflicts(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per movie or user and attribute that was given more than one value.
@@ -66,17 +70,21 @@ def label_conflicts(reviews: DataFrame) -> DataFrame:
 
 
 def split_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Titles that differ only in case, spacing or punctuation, which the reports keep apart.
+    """Titles that differ only in case, Unicode form, spacing or the kind of punctuation.
 
-    Each comes with its ratings and with `main_title`, the spelling that has the most.
+    The reports keep them apart. Each comes with its ratings and with `main_title`, the spelling
+    that has the most. A title of nothing but punctuation and a year is like no other.
     """
+    name = F.regexp_replace("title", rf"\(\d{{4}}\)[{_SEPARATORS}]*$", "")
+    spaced = F.regexp_replace(F.lower(composed("title")), f"[{_SEPARATORS}]+", " ")
     spellings = materialize(
         movie_titles(movies)
         .join(rating_totals(ratings, "movie_id"), "movie_id", "left")
         .groupBy("title")
         .agg(F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"))
-        .withColumn("bare", F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]", ""))
-    ).where(F.col("bare") != "")
+        .where(name.rlike(f"[^{_SEPARATORS}]"))
+        .withColumn("bare", F.trim(spaced))
+    )
     main_title = F.min_by("title", F.struct(-F.col("n_ratings"), "title")).alias("main_title")
     groups = spellings.groupBy("bare").agg(F.count("*").alias("n_spellings"), main_title)
     split = lookup(spellings, groups.where(F.col("n_spellings") > 1), "bare")

@@ -16,12 +16,13 @@ def audit_deliveries(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     A repeat is any copy of an event but one in the first batch that brought it. A row is late if
     an earlier batch already held a later time.
     """
-    audit = summary = materialize(_row_checks(ratings))
+    tallies = materialize(_tallies(ratings))
+    audit = summary = materialize(_row_checks(tallies))
     for counts in (
-        _unknown_ids(ratings, movies, "movie_id", "n_unknown_movie"),
-        _unknown_ids(ratings, users, "user_id", "n_unknown_user"),
+        _unknown_ids(tallies, movies, "movie_id", "n_unknown_movie"),
+        _unknown_ids(tallies, users, "user_id", "n_unknown_user"),
         _first_copies(ratings),
-        _late_rows(ratings, summary),
+        _late_rows(tallies, summary),
     ):
         audit = audit.join(counts, "batch_no", "left")
     return audit.fillna(0).select(
@@ -37,25 +38,31 @@ def audit_deliveries(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     )
 
 
-def _plausible_ts() -> Column:
-    return F.when(is_plausible_time(F.col("ts")), F.col("ts"))
-
-
-def _row_checks(ratings: DataFrame) -> DataFrame:
-    is_incomplete = F.greatest(*(F.col(name).isNull() for name in _EVENT))
-    return ratings.groupBy("batch_no").agg(
+def _tallies(ratings: DataFrame) -> DataFrame:
+    """In one pass, each batch's counts by movie, by user and by plausible time."""
+    flaws = {
+        "n_incomplete": F.greatest(*(F.col(name).isNull() for name in _EVENT)),
+        "n_off_scale": ~F.col("rating").isin(*STAR_SCALE),
+        "n_bad_time": ~is_plausible_time(F.col("ts")),
+    }
+    marked = ratings.withColumns({**flaws, "time": F.when(~flaws["n_bad_time"], F.col("ts"))})
+    keys = ("movie_id", "user_id", "time")
+    return marked.groupingSets([("batch_no", key) for key in keys], "batch_no", *keys).agg(
+        (F.grouping("time") == 0).alias("is_by_time"),
         F.count("*").alias("n_rows"),
-        F.count_if(is_incomplete).alias("n_incomplete"),
-        F.count_if(~F.col("rating").isin(*STAR_SCALE)).alias("n_off_scale"),
-        F.count_if(~is_plausible_time(F.col("ts"))).alias("n_bad_time"),
-        F.max(_plausible_ts()).alias("latest_ts"),
+        *(F.count_if(name).alias(name) for name in flaws),
     )
 
 
-def _unknown_ids(ratings: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
-    per_id = ratings.where(F.col(key).isNotNull()).groupBy(key, "batch_no").count()
-    unknown = per_id.join(known.select(key).distinct(), key, "left_anti")
-    return unknown.groupBy("batch_no").agg(F.sum("count").alias(name))
+def _row_checks(tallies: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in tallies.columns if name.startswith("n_"))
+    by_time = tallies.where("is_by_time")
+    return by_time.groupBy("batch_no").agg(*sums, F.max("time").alias("latest_ts"))
+
+
+def _unknown_ids(tallies: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+    unknown = tallies.dropna(subset=key).join(known.select(key).distinct(), key, "left_anti")
+    return unknown.groupBy("batch_no").agg(F.sum("n_rows").alias(name))
 
 
 def _first_copies(ratings: DataFrame) -> DataFrame:
@@ -63,12 +70,12 @@ def _first_copies(ratings: DataFrame) -> DataFrame:
     return events.groupBy("batch_no").agg(F.count("*").alias("n_first_copies"))
 
 
-def _late_rows(ratings: DataFrame, summary: DataFrame) -> DataFrame:
+def _late_rows(tallies: DataFrame, summary: DataFrame) -> DataFrame:
     """Count against a map with one entry per delivery: the latest time that came before it."""
     entries, latest = [], 0
     for batch in summary.select("batch_no", "latest_ts").orderBy("batch_no").collect():
         entries += [F.lit(batch.batch_no), F.lit(latest)]
         latest = max(latest, batch.latest_ts or 0)
     latest_before = F.create_map(*entries).cast("map<int, bigint>")[F.col("batch_no")]
-    is_late = _plausible_ts() < latest_before
-    return ratings.groupBy("batch_no").agg(F.count_if(is_late).alias("n_late"))
+    late = tallies.where(F.col("time") < latest_before)
+    return late.groupBy("batch_no").agg(F.sum("n_rows").alias("n_late"))

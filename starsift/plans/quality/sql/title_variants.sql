@@ -1,7 +1,9 @@
 WITH spellings AS (
     SELECT title, count(rating) AS n_ratings,
-           regexp_replace(lower(title), '[^\pL\pN]', '', 'g') AS bare
-    FROM stored_movies LEFT JOIN counted USING (movie_id) GROUP BY title
+           trim(regexp_replace(lower(nfc_normalize(title)), '[\pP\pZ\p{Cc}]+', ' ', 'g')) AS bare
+    FROM stored_movies LEFT JOIN counted USING (movie_id)
+    WHERE regexp_matches(regexp_replace(title, '\(\d{4}\)[\pP\pZ\p{Cc}]*$', ''), '[^\pP\pZ\p{Cc}]')
+    GROUP BY title
 )
 SELECT title, n_ratings, first(title) OVER (alike ORDER BY n_ratings DESC, title) AS main_title
-FROM spellings WHERE bare <> '' WINDOW alike AS (PARTITION BY bare) QUALIFY count(*) OVER alike > 1
+FROM spellings WINDOW alike AS (PARTITION BY bare) QUALIFY count(*) OVER alike > 1

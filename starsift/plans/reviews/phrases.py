@@ -34,30 +34,36 @@ def compounds(
 
 def phrase_aware_counts(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Each word's count, and what is left of it once the stopword list's phrases are removed."""
-    plain = count_words(reviews, stopwords).withColumnRenamed("n", "n_plain")
     phrases = stopwords.select(F.col("word").alias("phrase")).where(F.col("phrase").contains(" "))
     lengths = [n for (n,) in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
     if not lengths:
-        return plain.withColumn("n_kept", F.col("n_plain"))
-    covered = _covered_tokens(reviews, phrases, lengths).groupBy("word").count()
-    kept = (F.col("n_plain") - F.zeroifnull("count")).alias("n_kept")
-    return plain.join(covered, "word", "left").select("word", "n_plain", kept)
+        return count_words(reviews, stopwords).select("word", "n", "n").toDF("word", "n_plain", "n_kept")
+    n_plain = F.sum(F.when(F.col("place").isNull(), F.col("count")))
+    return (
+        without_stopwords(_plain_and_covered(reviews, phrases, lengths), stopwords)
+        .groupBy("word", "place")
+        .count()
+        .groupBy("word")
+        .agg(n_plain.alias("n_plain"), (n_plain - F.count("place")).alias("n_kept"))
+    )
 
 
-def _covered_tokens(reviews: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
-    """`(line_no, position, word)` once for each token inside a match, however many overlap."""
+def _plain_and_covered(reviews: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each token as `word` with a null `place`, and with its place for each match that covers it."""
     names = [f"token_{index}" for index in range(max(lengths))]
     spans = token_lists(reviews, "line_no").select(
         "line_no", F.posexplode(with_followers(F.col("words"), *names)).alias("start", "span")
     )
     span = [F.col("span")[name] for name in names]
-    texts = (F.when(span[n - 1].isNotNull(), F.concat_ws(" ", *span[:n])) for n in lengths)
+    texts = (F.when(span[n - 1].isNotNull(), F.concat_ws(" ", *span[:n])) for n in [1, *lengths])
     candidates = spans.select("line_no", "start", F.explode(F.array(*texts)).alias("phrase"))
+    listed = phrases.distinct().withColumn("is_match", F.lit(True))
+    place = F.struct("line_no", (F.col("start") + F.col("offset")).alias("position"))
     return (
-        lookup(candidates.dropna(), phrases, "phrase", how="left_semi")
+        lookup(candidates.dropna(), listed, "phrase", how="left")
+        .where(F.col("is_match") | ~F.col("phrase").contains(" "))
         .select("*", F.posexplode(F.split("phrase", " ")).alias("offset", "word"))
-        .select("line_no", (F.col("start") + F.col("offset")).alias("position"), "word")
-        .distinct()
+        .select("word", F.when(F.col("is_match"), place).alias("place"))
     )
 
 
