@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Over all words, the nearest example of a long text is one on the same subject. So vectors are taken
-over the terms that the labels show to go with toxicity (Yang and Pedersen, 1997), and in that space
-the search is exact. A term is a word or its stem, which lets one spelling speak for the others.
-The index is bounded and broadcast, so scoring shuffles nothing.
+Over all words, the nearest example of a long text is one on the same subject. So texts can agree
+only in the terms that the labels show to go with toxicity (Yang and Pedersen, 1997); their other
+words just lengthen their vectors. A term is a word or its stem, which lets one spelling speak for
+the others. The search is exact, and as the index is bounded and broadcast it shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -21,14 +21,16 @@ from starsift.sources.workspace import materialize
 
 THRESHOLD = 0.5
 
-_STEM_LETTERS = 4
-# The G statistic that chance exceeds once in 10,000 terms.
-_MIN_EVIDENCE = 15.14
-# How many times likelier a term must be in a toxic example than in a clean one.
-_MIN_LIFT = 3
+_STEM_LETTERS = 5
+# In choosing terms, an example counts like this many draws, one for each use of the term in it.
+_DRAWS = 5
+# The G statistic that a term needs, and how many times likelier it must be in a toxic example.
+_MIN_EVIDENCE, _MIN_LIFT = 25, 5
+# What each word adds to a vector's squared length, so that one stray term means little in a book.
+_WORD_LENGTH = 2
 # The weight of a neutral vote, so that a few distant neighbours decide nothing.
-_NEUTRAL_WEIGHT = 0.25
-_VOTE_DECIMALS = 3
+_NEUTRAL_WEIGHT = 1
+_VOTE_DECIMALS = 4
 _NEWTON_STEPS = 50
 
 _NEIGHBOUR = pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())])
@@ -41,9 +43,8 @@ def _terms_of(words: Words) -> tuple[pa.Array, pa.Array]:
     return words.vocabulary, pc.binary_join_element_wise(stems, "-", "")
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_terms(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """`(text, term, count)` for the listed terms, ordered by text and term."""
-    words = Words.of(texts)
     cells = []
     for spelled in _terms_of(words):
         listed = positions_in(spelled, terms)
@@ -63,9 +64,10 @@ class TermSpace:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """`(offsets, terms, weights)` of the texts' unit vectors of `(1 + ln count) * idf`."""
-        rows, terms, counts = _count_terms(texts, self.terms)
+        words = Words.of(texts)
+        rows, terms, counts = _count_terms(words, self.terms)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        weights /= np.sqrt(np.bincount(rows, weights**2)[rows] + _WORD_LENGTH * words.lengths[rows])
         return offsets_of(np.bincount(rows, minlength=len(texts))), terms, weights
 
 
@@ -128,7 +130,9 @@ def fit_toxicity_model(
     terms, weights = (indexed[column].combine_chunks() for column in ("terms", "weights"))
     postings = (terms.value_parent_indices(), terms.flatten(), weights.flatten())
     index = BlockMaxIndex(*(column.to_numpy() for column in postings), len(space.terms))
-    model = ToxicityModel(space, index, indexed["doc_id"].to_numpy(), indexed["toxic"].to_numpy(), k)
+    model = ToxicityModel(
+        space, index, indexed["doc_id"].to_numpy(), indexed["toxic"].to_numpy(), k
+    )
 
     shared = share(spark, model)
 
@@ -164,9 +168,9 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
             for rows, texts in text_slices(batch["text"]):
                 words, is_toxic = Words.of(texts), batch["toxic"][rows].to_numpy() == 1
                 for terms in map(pc.dictionary_encode, _terms_of(words)):
-                    size = len(terms.dictionary)
-                    cells = np.sort(words.text_numbers * size + terms.indices.to_numpy()[words.codes])
-                    text, term = np.divmod(cells[np.diff(cells, prepend=-1) > 0], max(1, size))
+                    size, codes = len(terms.dictionary), terms.indices.to_numpy()[words.codes]
+                    cells, uses = np.unique(words.text_numbers * size + codes, return_counts=True)
+                    text, term = np.divmod(cells.repeat(np.minimum(uses, _DRAWS)), max(1, size))
                     sides = (term[is_toxic[text]], term[~is_toxic[text]])
                     counts = [np.bincount(side, minlength=size) for side in sides]
                     yield pa.record_batch([terms.dictionary, *counts], ["term", "toxic", "clean"])
@@ -176,7 +180,7 @@ def _telling_terms(examples: DataFrame) -> DataFrame:
         return sum(F.when(n > 0, n * F.log(n / max(1, trials))).otherwise(0) for n in outcomes)
 
     sizes = dict(examples.groupBy("toxic").count().collect())
-    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    n_clean, n_toxic = (_DRAWS * sizes.get(label, 0) for label in (0, 1))
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
@@ -198,7 +202,8 @@ def _term_space(documents: DataFrame, terms: pa.Array) -> TermSpace:
         for batch in batches:
             counts[every_text] += len(batch)
             for _, texts in text_slices(batch["text"]):
-                counts += np.bincount(_count_terms(texts, shared.value)[1], minlength=len(counts))
+                _, present, _ = _count_terms(Words.of(texts), shared.value)
+                counts += np.bincount(present, minlength=len(counts))
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = documents.select("text").mapInArrow(count, "term bigint, n bigint")
@@ -261,6 +266,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumns({field.name: result[field.name] for field in _RESULT})
 
 
-def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def without_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below `threshold`, unchanged."""
     return documents.where(_judged(documents, model)["score"] < threshold)

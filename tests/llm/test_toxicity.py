@@ -12,7 +12,7 @@ from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_DOCUMENTS, prose, with_clashing_columns
 
 # Made-up stand-ins for insults.
-INSULTS = ["zwyx", "qujj", "vexx", "jyzz"]
+INSULTS = ["zwyxe", "qujjo", "vexxa", "jyzzu"]
 
 
 @pytest.mark.parametrize("k", [1, 10, 5000])
@@ -30,7 +30,9 @@ def test_skipping_blocks_loses_no_neighbour_and_breaks_ties_by_row(k):
 
 def test_planted_insults_are_caught_with_evidence_and_odd_rows_stay(corpus, cluster_like):
     rng = random.Random(0)
-    rows = [(n, " ".join([prose(rng, 50), *rng.sample(INSULTS, 2 * (n % 5 == 0))])) for n in range(400)]
+    rows = [
+        (n, " ".join([prose(rng, 50), *rng.sample(INSULTS, 2 * (n % 5 == 0))])) for n in range(400)
+    ]
     rows += [(400, "you ZWYXES!"), *ODD_DOCUMENTS]
     labels = [(n, 1, int(n % 5 == 0)) for n in range(300)] * 2
     labels += [(None, 1, 1), (301, 1, None), (302, 1, 7), (-1, 1, 0), (-4, 1, 0), (10**9, 1, 1)]
@@ -40,7 +42,7 @@ def test_planted_insults_are_caught_with_evidence_and_odd_rows_stay(corpus, clus
     scored = toxicity.score_toxicity(given, model).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        is_toxic = row.doc_id in range(0, 401, 5)
+        is_toxic = int(row.doc_id in range(0, 401, 5))
         assert row.score == pytest.approx(is_toxic, abs=0.1)
         assert [(near.doc_id % 5, near.toxic) for near in row.evidence] == [(0, 1)] * 10 * is_toxic
     clean = [(doc_id, "mine") for doc_id, _ in rows if doc_id not in range(0, 401, 5)]
@@ -49,7 +51,8 @@ def test_planted_insults_are_caught_with_evidence_and_odd_rows_stay(corpus, clus
 
 def test_without_examples_nothing_is_toxic(corpus):
     model = toxicity.fit_toxicity_model(corpus("documents", []), corpus("labels", []))
-    assert toxicity.without_toxic(corpus("documents", ODD_DOCUMENTS), model).count() == len(ODD_DOCUMENTS)
+    kept = toxicity.without_toxic(corpus("documents", ODD_DOCUMENTS), model)
+    assert_rows(kept.select("doc_id", "text"), ODD_DOCUMENTS)
     assert toxicity.score_toxicity(corpus("documents", []), model).collect() == []
 
 
