@@ -13,7 +13,6 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from starsift.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT, tokenize
 from starsift.llm.tables import unused_name
@@ -23,6 +22,7 @@ from starsift.llm.wrappers import (
     TEXT,
     VARIES,
     Term,
+    digest_of,
     from_bytes,
     generalise,
     page_expression,
@@ -37,7 +37,8 @@ _SHAPES = pa.schema([("host", pa.string()), ("shape", pa.int64()), ("wrapper", p
 _SHAPES_DDL = "host string, shape bigint, wrapper binary"
 
 # A text belongs to the template if it is the same on this many pages, and on most of the host's.
-_MIN_TEMPLATE_PAGES = 3
+# One that opens or closes a run of other texts is likelier to be part of them, and needs more.
+_MIN_TEMPLATE_PAGES, _MIN_EDGE_PAGES = 3, 6
 # How much constant text, and text in repeated records such as comments, counts for its area.
 _CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.01, 0.2
 # The shares of the weight at which an area is the article: by itself, or if its markup says so.
@@ -59,7 +60,7 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     wrappers: dict[tuple[str, int], Term] = {}
     for host, page in _rows(batches):
         expression, _ = page_expression(tokenize(page))
-        key = host, xxh64_intdigest(str(expression).encode()) >> 1
+        key = host, digest_of(str(expression))
         wrappers[key] = generalise(wrappers[key], expression) if key in wrappers else expression
         if len(wrappers) == _WRAPPERS_AT_ONCE or wrappers[key].usage.n_pages == _WRAPPERS_AT_ONCE:
             yield from _batches((*key, wrapper) for key, wrapper in wrappers.items())
@@ -83,7 +84,9 @@ def _aligned(shapes: DataFrame, n_buckets: int, max_terms: int) -> DataFrame:
         buckets = groupby(_rows(batches), itemgetter(0, 1))
         return _batches((*key, of_bucket(rows)) for key, rows in buckets)
 
-    bucketed = shapes.select("host", (F.col("shape") % n_buckets).alias("bucket"), "shape", "wrapper")
+    bucketed = shapes.select(
+        "host", (F.col("shape") % n_buckets).alias("bucket"), "shape", "wrapper"
+    )
     ordered = bucketed.repartition("host", "bucket").sortWithinPartitions("host", "bucket", "shape")
     return ordered.mapInArrow(align, _SHAPES_DDL)
 
@@ -130,51 +133,82 @@ def _weight(term: Term) -> float:
     return sum(map(_weight, term.body)) * (_RECORD_WEIGHT if is_record else 1)
 
 
+def _is_on_page(term: Term) -> bool:
+    return any(inner.blocks for inner in term.walk())
+
+
+def _declared(page: Term, role: str) -> list[Term]:
+    """The elements with this role that have a title, or else those with a fair share of text."""
+    found = [term for term in page.walk() if term.label.role == role and _is_on_page(term)]
+    titled = [term for term in found if _has(term, "h1")]
+    return titled or [term for term in found if _weight(term) >= _DECLARED_SHARE * _weight(page)]
+
+
 def _article_areas(page: Term) -> list[Term]:
-    """What is declared the article; else the innermost area with most of the weight, and its title."""
-    least = _DECLARED_SHARE * _weight(page)
-    for role in (ARTICLE, MAIN):
-        declared = [term for term in page.walk() if term.label.role == role]
-        titled = [term for term in declared if _has(term, "h1")]
-        for areas in (titled, [term for term in declared if _weight(term) >= least]):
-            if any(inner.blocks for area in areas for inner in area.walk()):
-                return areas
-    area = page
-    while present := [term for term in area.body if any(inner.blocks for inner in term.walk())]:
-        heaviest = max(present, key=_weight)
-        is_in_prose = _has(area, "h1") and not _has(heaviest, "h1") and not _has(heaviest, "p")
-        if heaviest.label.tag not in _CONTAINER_TAGS or (is_in_prose and area.label.tag != "body"):
+    """What is declared the article; else the innermost area with most weight, and its title."""
+    if articles := _declared(page, ARTICLE):
+        return articles
+    area = next(iter(_declared(page, MAIN)), page)
+    while present := list(filter(_is_on_page, area.body)):
+        heaviest, total = max(present, key=_weight), sum(map(_weight, present))
+        prose = sum(_weight(term) for term in present if term.label.tag in ("p", GROUP.tag))
+        is_dominant = _weight(heaviest) >= _DOMINANT_SHARE * total
+        if heaviest.label.tag not in _CONTAINER_TAGS or not is_dominant:
             break
-        if _weight(heaviest) < _DOMINANT_SHARE * sum(map(_weight, present)):
+        if prose > _CONSTANT_WEIGHT * total and not _has(heaviest, "h1"):
             break
         area = heaviest
     titles = (term for term in page.walk() if term.label.tag == "h1")
     return [area, *(title for title in titles if not any(map(_is_constant, title.body)))]
 
 
-def _slots(term: Term, tag: str = "") -> Iterator[tuple[str, Term]]:
-    """Each text slot with the tag that holds it."""
+def _is_comment(term: Term) -> bool:
+    """Whether a term is a repeated record that opens with something short, like a name."""
+    if not (term.is_repeated and len(term.body) > 1 and term.label.tag in ("div", "article")):
+        return False
+    byline, *rest = term.body
+    is_short = _weight(byline) < _DECLARED_SHARE * sum(map(_weight, rest))
+    return is_short and not byline.is_repeated and byline.label.tag not in ("h1", "h2", "h3")
+
+
+def _slots(term: Term, tag: str = "", follows_prose: bool = False) -> Iterator[tuple[str, Term]]:
+    """Each text slot with the tag that holds it, except for comments below the prose."""
     if term.label == TEXT:
         yield tag, term
     for inner in term.body:
-        yield from _slots(inner, tag if term.label == GROUP else term.label.tag)
+        if not (follows_prose and _is_comment(inner)):
+            yield from _slots(inner, tag if term.label == GROUP else term.label.tag, follows_prose)
+        follows_prose = follows_prose or _has(inner, "p")
+
+
+def _template_digests(areas: list[Term], n_host_pages: int) -> set[int]:
+    """The texts within the article's areas that belong to the host's template."""
+    terms = [term for area in areas for term in area.walk()]
+    n_constant = sum(term.usage.n_chars for term in terms if _is_constant(term))
+    # Where most of an article is constant, its pages are copies and all of it is content.
+    if 2 * n_constant >= sum(term.usage.n_chars for term in terms):
+        return set()
+    digests = set()
+    for usage in (term.usage for term in terms):
+        if usage.page_digest == VARIES and 2 * usage.n_pages > n_host_pages:
+            if usage.n_pages >= _MIN_TEMPLATE_PAGES:
+                digests.add(usage.text_digest)
+            if usage.n_pages >= _MIN_EDGE_PAGES:
+                digests |= {usage.first_digest, usage.last_digest}
+    return digests
 
 
 def main_text(page: str, wrapper: Term | None = None) -> str:
     """Align a page with its host's wrapper, and join the blocks in the article's slots."""
     expression, texts = page_expression(tokenize(page))
     matched = generalise(wrapper, expression, same_pages=True) if wrapper else expression
-    slots = [slot for area in _article_areas(_without_furniture(matched)) for slot in _slots(area)]
-    template_pages = max(_MIN_TEMPLATE_PAGES, matched.usage.n_pages // 2 + 1)
-    # Where most of an article is constant, its pages are copies and all of it is content.
-    has_template = sum(slot.usage.n_chars * (-1 if _is_constant(slot) else 1) for _, slot in slots) > 0
-
-    def is_content(tag: str, slot: Term) -> bool:
-        is_template = has_template and _is_constant(slot) and slot.usage.n_pages >= template_pages
-        is_menu = tag != "p" and slot.usage.n_link_chars > _DOMINANT_SHARE * slot.usage.n_chars
-        return tag in HEADINGS or not (is_template or is_menu)
-
-    blocks = {block for tag, slot in slots if is_content(tag, slot) for block in slot.blocks}
+    areas = _article_areas(_without_furniture(matched))
+    template, blocks = _template_digests(areas, matched.usage.n_pages), set()
+    for tag, slot in (slot for area in areas for slot in _slots(area)):
+        if tag in HEADINGS:
+            blocks.update(slot.blocks)
+        elif tag == "p" or slot.usage.n_link_chars <= _DOMINANT_SHARE * slot.usage.n_chars:
+            blocks.update(block for block in slot.blocks if digest_of(texts[block]) not in template)
     return " ".join(texts[block] for block in sorted(blocks))
 
 
@@ -192,7 +226,9 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     def article(pages: pa.Array, stored: pa.Array) -> pa.Array:
         texts, by_wrapper = [""] * len(pages), stored.fill_null(b"").dictionary_encode()
         numbers = by_wrapper.indices.to_pylist()
-        for number, rows in groupby(sorted(range(len(pages)), key=numbers.__getitem__), numbers.__getitem__):
+        for number, rows in groupby(
+            sorted(range(len(pages)), key=numbers.__getitem__), numbers.__getitem__
+        ):
             wrapper = by_wrapper.dictionary[number].as_py()
             wrapper = from_bytes(wrapper) if wrapper else None
             for row in rows:

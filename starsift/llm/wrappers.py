@@ -26,13 +26,30 @@ _MOST_CELLS = 50_000
 
 
 class Usage(NamedTuple):
-    """What pages have put in a term: how much, and digests of the text and of its whole page."""
+    """What pages have put in a term: how much, and digests of what was the same on all of them.
+
+    These are of every text in it, of the whole page, and of a page's first and last text in it.
+    """
 
     n_pages: int = 1
     n_chars: int = 0
     n_link_chars: int = 0
     text_digest: int = VARIES
     page_digest: int = VARIES
+    first_digest: int = VARIES
+    last_digest: int = VARIES
+
+    def plus(self, other: "Usage", same_pages: bool) -> "Usage":
+        """The usage on these and on other pages, or with further repeats on the same ones."""
+        digests = [a if a == b else VARIES for a, b in zip(self[3:], other[3:])]
+        if same_pages and self.n_pages == other.n_pages:
+            digests[2:] = self.first_digest, other.last_digest
+        return Usage(
+            max(self.n_pages, other.n_pages) if same_pages else self.n_pages + other.n_pages,
+            self.n_chars + other.n_chars,
+            self.n_link_chars + other.n_link_chars,
+            *digests,
+        )
 
 
 class Term(NamedTuple):
@@ -58,18 +75,24 @@ class Term(NamedTuple):
             pending += term.body
 
 
+def digest_of(text: str) -> int:
+    """A hash that stands for a text, and fits a signed 64-bit column."""
+    return xxh64_intdigest(text.encode()) >> 1
+
+
 def page_expression(tokens: Iterable[Label | Block | None]) -> tuple[Term, list[str]]:
     """The expression of one page, with its evident lists folded, and the texts of its blocks."""
     tokens = list(tokens)
     texts = [token.text for token in tokens if isinstance(token, Block)]
-    page_digest, n_blocks = xxh64_intdigest(" ".join(texts).encode()), 0
+    page_digest, n_blocks = digest_of(" ".join(texts)), 0
     open_terms: list[tuple[Label, list[Term]]] = [(PAGE, [])]
     for token in tokens:
         if isinstance(token, Label):
             open_terms.append((token, []))
         elif isinstance(token, Block):
-            digest = xxh64_intdigest(token.text.encode())
-            usage = Usage(1, len(token.text), token.n_link_chars, digest, page_digest)
+            digest = digest_of(token.text)
+            sizes = len(token.text), token.n_link_chars
+            usage = Usage(1, *sizes, digest, page_digest, digest, digest)
             open_terms[-1][1].append(Term(TEXT, usage=usage, blocks=(n_blocks,)))
             n_blocks += 1
         else:
@@ -81,23 +104,21 @@ def page_expression(tokens: Iterable[Label | Block | None]) -> tuple[Term, list[
 
 def _element(label: Label, body: list[Term]) -> Term:
     is_list = len(body) > _MOST_AREAS
-    may_repeat = [is_list or bool(term.label.name) or term.label.tag not in _LAYOUT_TAGS for term in body]
-    return Term(label, _fold_repeats(body, may_repeat))
+    may_repeat = [
+        is_list or bool(term.label.name) or term.label.tag not in _LAYOUT_TAGS for term in body
+    ]
+    first, last = (body[0].usage, body[-1].usage) if body else (Usage(), Usage())
+    usage = Usage(1, 0, 0, VARIES, first.page_digest, first.first_digest, last.last_digest)
+    return Term(label, _fold_repeats(body, may_repeat), usage=usage)
 
 
 def generalise(first: Term, second: Term, same_pages: bool = False) -> Term:
     """An expression that matches whatever either of two with the same label does."""
-    a, b = first.usage, second.usage
-    usage = Usage(
-        max(a.n_pages, b.n_pages) if same_pages else a.n_pages + b.n_pages,
-        a.n_chars + b.n_chars,
-        a.n_link_chars + b.n_link_chars,
-        a.text_digest if a.text_digest == b.text_digest else VARIES,
-        a.page_digest if a.page_digest == b.page_digest else VARIES,
-    )
     pairs = _align(_grouped_like(first.body, second.body), _grouped_like(second.body, first.body))
     body = [
-        generalise(left, right, same_pages) if left and right else (left or right)._replace(is_optional=True)
+        generalise(left, right, same_pages)
+        if left and right
+        else (left or right)._replace(is_optional=True)
         for left, right in pairs
     ]
     return Term(
@@ -105,7 +126,7 @@ def generalise(first: Term, second: Term, same_pages: bool = False) -> Term:
         _fold_repeats(body, [not (left and right) for left, right in pairs]),
         first.is_optional or second.is_optional,
         first.is_repeated or second.is_repeated,
-        usage,
+        first.usage.plus(second.usage, same_pages),
         first.blocks + second.blocks,
     )
 
@@ -116,14 +137,16 @@ def _grouped_like(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Ter
         start, width, wrapped = 0, len(group.body), []
         while start < len(terms):
             occurs = _all_alike(terms[start : start + width], group.body)
-            wrapped.append(Term(GROUP, tuple(terms[start : start + width])) if occurs else terms[start])
+            wrapped.append(
+                Term(GROUP, tuple(terms[start : start + width])) if occurs else terms[start]
+            )
             start += width if occurs else 1
         terms = wrapped
     return terms
 
 
 def _likeness(first: Term, second: Term) -> float:
-    """From 0 to 1, for terms with one label: whether they open alike, and what labels they share."""
+    """From 0 to 1, for terms with one label: do they open alike, and hold the same labels?"""
     if first.label != second.label:
         return 0.0
     if first.label == TEXT:
@@ -191,7 +214,8 @@ def _fold_repeats(terms: list[Term], may_repeat: list[bool]) -> tuple[Term, ...]
 
 
 def _repeated(run: list[Term], width: int) -> Term:
-    units = [Term(GROUP, tuple(run[n : n + width])) for n in range(0, len(run), width)] if width > 1 else run
+    groups = (Term(GROUP, tuple(run[n : n + width])) for n in range(0, len(run), width))
+    units = list(groups) if width > 1 else run
     while len(units) > 1:
         merged = [generalise(a, b, same_pages=True) for a, b in zip(units[::2], units[1::2])]
         units = merged + units[2 * len(merged) :]
@@ -202,7 +226,9 @@ def to_bytes(wrapper: Term) -> bytes:
     """A wrapper as compressed JSON, without the blocks of any one page."""
 
     def plain(term: Term) -> list:
-        return [term.label, list(map(plain, term.body)), term.is_optional, term.is_repeated, term.usage]
+        return [
+            term.label, list(map(plain, term.body)), term.is_optional, term.is_repeated, term.usage
+        ]
 
     return zlib.compress(json.dumps(plain(wrapper)).encode())
 

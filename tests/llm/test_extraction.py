@@ -16,14 +16,20 @@ from tests.llm.made_up import prose, with_clashing_columns
 
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><main><article>
-        <header><h1>{title}</h1></header>{body}<aside>{noise}</aside><footer>Filed</footer></article>
-        <section id=comments><article>{noise}</article></section></main><form>Sign up</form>""",
+        <header><h1>{title}</h1></header>{body}<aside>{noise}</aside><footer>Filed</footer>
+        </article><section id=comments><article>{noise}</article></section></main><form>Join""",
     "classes": """<div class="cookie-notice">{noise}</div><div class="content-sidebar-wrap">
-        <div class="post has-comments"><h1>{title}</h1>{body}<span class=ad><span>x</span>{noise}</span>
+        <div class="post has-comments"><h1>{title}</h1>{body}
+        <span class=ad><span>x</span>{noise}</span>
         </div><div class=sideBar>{noise}</div></div><div id=comments>{comments}</div>""",
-    "bare": """<div>{menu}</div><div>{legal}</div><div><h1>{title}</h1>{body}<div>Tell a friend</div>
-        </div><div>{comments}</div><div>{legal}</div>""",
-    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{legal}<tr><td>{legal}</table>""",
+    "bare": """<div>{menu}</div><div>{legal}</div><div><h1>{title}</h1>{body}
+        <div>Tell a friend</div></div><div>{comments}</div><div>{legal}</div>""",
+    "neutral": """<div class=a1>{menu}</div><main><div class=b2><h1>{title}</h1><div class=c3>{body}
+        </div><div class=d4>{comments}</div></div><div class=e5>{noise}</div></main>""",
+    "inside": """<ul><li>{menu}</ul><div><h1>{title}</h1>{body}<section>{comments}</section></div>
+        <p>{legal}""",
+    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<p>Thanks for reading
+        <td>{legal}<tr><td>{legal}</table>""",
 }
 
 
@@ -35,7 +41,8 @@ def page_of(layout: str, rng: random.Random) -> tuple[str, str]:
         body="".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, blocks, strict=True)),
         menu="".join(f"<a href=/{n}>{prose(rng, 1)}</a> " for n in range(30)),
         comments="".join(
-            f"<div><h4>{prose(rng, 1)}</h4><p>{prose(rng, 25)}</div>" for _ in range(rng.randrange(5))
+            f"<div><h4>{prose(rng, 1)}</h4><p>{prose(rng, 25)}</div>"
+            for _ in range(rng.randrange(5))
         ),
         noise=prose(rng, 30),
         legal="We keep all rights. " * 80,
@@ -100,7 +107,9 @@ def test_hosts_get_their_own_wrappers_and_odd_rows_their_texts(corpus, cluster_l
     rng = random.Random(2)
     hosts = ["bare"] * 150 + [*LAYOUTS] * 20
     rows = [(n, f"https://{host}.test/{n}", *page_of(host, rng)) for n, host in enumerate(hosts)]
-    rows += [(None, None, "<p>x", "x"), (-1, "https://bare.test/", None, ""), (-2, "", "", ""), rows[0]]
+    rows += [
+        (None, None, "<p>x", "x"), (-1, "https://bare.test/", None, ""), (-2, "", "", ""), rows[0]
+    ]
     found = extraction.extract_text(with_clashing_columns(corpus("pages", rows, cluster_like)))
     assert_rows(found.select("page_id", "text", "host"), [(row[0], row[3], "mine") for row in rows])
     assert extraction.extract_text(corpus("pages", [])).collect() == []
