@@ -32,7 +32,7 @@ class _WithCode:
         return pickle.loads, (self._pickled,)
 
 
-def share(spark: SparkSession, model: T) -> "Broadcast[T]":
+def share(spark: SparkSession, model: T) -> Broadcast[T]:
     """Broadcast a model of bounded size. A worker loads it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(model))
 
@@ -46,7 +46,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
 
 
 def per_text(
-    method: Callable[[T, pa.Array], pa.Array], model: "Broadcast[T]", result_type: pa.DataType
+    method: Callable[[T, pa.Array], pa.Array], model: Broadcast[T], result_type: pa.DataType
 ) -> Callable[[Column | str], Column]:
     """A column function from a model's method that maps an array of texts to one of results."""
 

@@ -34,7 +34,9 @@ class BlockMaxIndex:
         self._n_runs = np.bincount(terms[starts], minlength=n_terms)
         self._first_runs = offsets_of(self._n_runs)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best rows that share a term with the query, and their scores; ties by row."""
         runs = ranges(self._first_runs[terms], self._n_runs[terms])
         factors, blocks = np.repeat(weights, self._n_runs[terms]), self._run_blocks[runs]

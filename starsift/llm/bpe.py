@@ -61,7 +61,9 @@ def _is_supported(config: dict) -> bool:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     *splits, byte_level = splitter.get("pretokenizers", [splitter])
     normalizer = config["normalizer"] or {}
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+    ]
     for added in config["added_tokens"]:
         options += [added["single_word"], added["lstrip"], added["rstrip"]]
         options += [added["normalized"] and normalizer, re.search(r"\s", added["content"])]
@@ -71,7 +73,8 @@ def _is_supported(config: dict) -> bool:
     if byte_level.get("use_regex", True):
         return not splits and not normalizer
     patterns = [split.get("pattern") for split in splits]
-    return patterns == [{"Regex": _WORD_PATTERN}] and normalizer.get("normalizers") == _WORD_NORMALIZERS
+    is_lowercasing = normalizer.get("normalizers") == _WORD_NORMALIZERS
+    return is_lowercasing and patterns == [{"Regex": _WORD_PATTERN}]
 
 
 def _chunk_borders(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
@@ -124,7 +127,9 @@ class BpeTokenizer:
         )
         self._remembered: dict[str, bytes] = {}
 
-        tokens = {token_id: token for token, token_id in (model["vocab"] | self.special_ids).items()}
+        tokens = {
+            token_id: token for token, token_id in (model["vocab"] | self.special_ids).items()
+        }
         self.n_ids = max(tokens) + 1
         # An Arrow binary array is an offset table into one buffer of all the spellings.
         self._spellings = pa.array([self._spelling(tokens.get(n, "")) for n in range(self.n_ids)])
@@ -194,7 +199,9 @@ def encode(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     Every row comes back once, repeated or not. A null text has no ids, like an empty one.
     """
     shared = share(documents.sparkSession, tokenizer)
-    return documents.withColumn("token_ids", per_text(BpeTokenizer.encode, shared, pa.binary())("text"))
+    return documents.withColumn(
+        "token_ids", per_text(BpeTokenizer.encode, shared, pa.binary())("text")
+    )
 
 
 def decode(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:

@@ -43,7 +43,9 @@ class EmbeddingTables:
         originals = patterns[random.integers(len(patterns), size=_TRIALS)]
         copies = np.array([_edited(original, max_edits, random) for original in originals])
         n_walks = 1
-        while n_walks < _MAX_WALKS and cls(patterns[:1], n_walks)._recall(originals, copies) < recall:
+        while n_walks < _MAX_WALKS:
+            if cls(patterns[:1], n_walks)._recall(originals, copies) >= recall:
+                break
             n_walks *= 2
         return cls(patterns, n_walks)
 
@@ -90,14 +92,16 @@ class EmbeddingTables:
 def _edited(pattern: np.ndarray, n_edits: int, random: np.random.Generator) -> list[int]:
     """The window on a copy in which words were inserted, replaced or deleted at random."""
     words = pattern.tolist()
-    for place, kind in zip(random.random(n_edits).tolist(), random.integers(3, size=n_edits).tolist()):
+    for place, kind in zip(
+        random.random(n_edits).tolist(), random.integers(3, size=n_edits).tolist()
+    ):
         start = int(place * len(words))
         words[start : start + (kind > 0)] = [0] * (kind < 2)
     return (words + [0] * n_edits)[: len(pattern)]
 
 
 def best_alignment(pattern: list[int], words: list[int]) -> tuple[int, int]:
-    """The least edit distance from `pattern` to a run of `words`, and the end of the first such run.
+    """The least edit distance from `pattern` to a run of `words`, and the first such run's end.
 
     This is the bit-parallel algorithm of Myers (1999), on integers as wide as the pattern.
     """

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field that gives each word a language (Lafferty et al., 2001)."""
+"""A linear-chain conditional random field that labels words (Lafferty et al., 2001)."""
 
 from dataclasses import dataclass
 

@@ -82,7 +82,7 @@ class _LengthGroup:
         self._tables = EmbeddingTables.for_recall(self.patterns, self.max_edits, rule.recall)
 
     def possible_starts(self, hits: np.ndarray) -> np.ndarray:
-        """Where a match can start, given where the patterns' n-grams do: an edit spoils n of them."""
+        """Where a match can start, given where known n-grams do: an edit spoils at most n."""
         needed = self.length + 1 - self.gram_size * (self.max_edits + 1)
         earliest = hits[needed - 1 :] - (self.length + self.max_edits - self.gram_size)
         latest = hits[: len(earliest)]
@@ -93,11 +93,13 @@ class _LengthGroup:
     def matches(
         self, words: np.ndarray, offsets: np.ndarray, starts: np.ndarray
     ) -> Iterator[tuple[int, int, int, int]]:
-        """`(text, pattern, edit distance, end)` for the windows at `starts` that collide and match."""
+        """`(text, pattern, edit distance, end)` where windows at `starts` collide and match."""
         for batch in self._tables.batches(len(starts)):
             texts = np.searchsorted(offsets, starts[batch], side="right") - 1
             places = starts[batch, None] + np.arange(self.length)
-            windows = np.where(places < offsets[texts + 1, None], words.take(places, mode="clip"), 0)
+            windows = np.where(
+                places < offsets[texts + 1, None], words.take(places, mode="clip"), 0
+            )
             patterns, collided = self._tables.collisions(windows)
             texts, places = texts[collided], places[collided, 0]
 
@@ -190,7 +192,9 @@ def _leaks_per_block(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
         yield per_text(BenchmarkIndex.search, shared, pa.list_(_LEAK))("text")
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """`(doc_id, item_id, matched_words, edit_distance, end_word)` per row and item found in it.
 
     `matched_words` is the length of the item, or of the line of it that matched, and `end_word`
@@ -199,11 +203,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     null, a repeated document is reported again and a repeated item is not. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
-    per_block = (documents.select("doc_id", F.inline(leaks)) for leaks in _leaks_per_block(benchmark, rule))
+    per_block = (
+        documents.select("doc_id", F.inline(leaks)) for leaks in _leaks_per_block(benchmark, rule)
+    )
     return reduce(DataFrame.union, per_block)
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def without_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
     kept = RollingTable()
     for number, leaks in enumerate(_leaks_per_block(benchmark, rule)):

@@ -26,7 +26,9 @@ def _split(
     for vantage in points[:: -(-len(points) // _VANTAGE_TRIES)]:
         distances = np.bitwise_count(points ^ vantage)
         within = np.cumsum(np.bincount(distances, minlength=_N_BITS + 1))
-        larger = np.maximum(within[max_distance:], len(points) - within[: len(within) - max_distance])
+        larger = np.maximum(
+            within[max_distance:], len(points) - within[: len(within) - max_distance]
+        )
         if larger.min() <= max_share * len(points):
             radius = int(larger.argmin()) + max_distance
             inner, outer = points[distances <= radius], points[distances > radius - max_distance]

@@ -16,7 +16,9 @@ UNDETERMINED = "und"
 
 _HASH_RANGE = 2**53
 _SPAN = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
-_RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
+_RESULT = pa.struct(
+    [("lang_pred", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))]
+)
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,9 @@ def fit_language_model(
     usable = usable.select("lang", "text", draw.alias("draw"), F.octet_length("text").alias("size"))
     totals = materialize(
         usable.groupBy("lang").agg(
-            F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"), F.min("draw").alias("least")
+            F.count("*").alias("n_rows"),
+            F.sum("size").alias("n_bytes"),
+            F.min("draw").alias("least"),
         )
     )
     n_languages = max(1, totals.count())

@@ -113,7 +113,9 @@ def tokenize(page: str) -> Iterator[Label | Block | None]:
         if tag == "br":
             pieces.append(" ")
         label = None if slash or tag in _VOID_TAGS else _label(tag, markup)
-        if not (tag in _BLOCK_TAGS or tag in open_tags or label and label.role and markup[-1:] != "/"):
+        if not (
+            tag in _BLOCK_TAGS or tag in open_tags or label and label.role and markup[-1:] != "/"
+        ):
             continue
 
         if words := "".join(pieces).split():

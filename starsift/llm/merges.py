@@ -39,7 +39,9 @@ class BacktrackingEncoder:
         for text, token in tokens.items():
             prefixes = (text[:end] for end in range(len(text) - 1, 0, -1))
             self._lengths[token] = len(text)
-            self._next_shorter[token] = next((tokens[p] for p in prefixes if p in tokens), _NO_TOKEN)
+            self._next_shorter[token] = next(
+                (tokens[p] for p in prefixes if p in tokens), _NO_TOKEN
+            )
             self._automaton.add_word(text, token)
         self._automaton.make_automaton()
 

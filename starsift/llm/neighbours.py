@@ -102,4 +102,5 @@ def nearest_neighbours(
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found, for tuning `relaxation`; 1 if none."""
     n_exact = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / n_exact if n_exact else 1.0
+    n_found = exact.join(found, ["query_id", "vec_id"], "left_semi").count()
+    return n_found / n_exact if n_exact else 1.0

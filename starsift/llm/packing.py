@@ -161,9 +161,13 @@ def _pack_shard(segments: pa.Table, capacity: int, id_type: np.dtype, pad_id: in
             "sequence_no": np.arange(len(n_tokens), dtype=np.int32),
             "n_tokens": n_tokens.astype(np.int32),
             "id_bytes": np.full(len(n_tokens), id_type.itemsize, np.int32),
-            "input_ids": matrix(buffers_of(segments["ids"].cast(pa.binary()))[0].view(id_type), pad_id),
+            "input_ids": matrix(
+                buffers_of(segments["ids"].cast(pa.binary()))[0].view(id_type), pad_id
+            ),
             "position_ids": matrix(ranges(np.zeros_like(lengths), lengths), 0),
-            "cu_seqlens": pa.ListArray.from_arrays(offsets_of(n_segments + 1), borders.astype(np.int32)),
+            "cu_seqlens": pa.ListArray.from_arrays(
+                offsets_of(n_segments + 1), borders.astype(np.int32)
+            ),
             "doc_ids": pa.ListArray.from_arrays(firsts, segments["doc_id"]),
             "doc_offsets": pa.ListArray.from_arrays(firsts, segments["doc_offset"]),
         }
@@ -179,7 +183,7 @@ def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
 
 
 def as_matrix(sequences: pa.Table, column: str = "input_ids") -> np.ndarray:
-    """For a training loader: `input_ids` or `position_ids` of a written file, a row per sequence."""
+    """For a loader: `input_ids` or `position_ids` of a written file, a row per sequence."""
     if not len(sequences):
         return np.empty((0, 0), ID_TYPE)
     data, _ = buffers_of(sequences[column].combine_chunks())

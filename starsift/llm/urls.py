@@ -1,7 +1,7 @@
 """Judging URLs by allow and block patterns, through an index of each pattern's rarest token.
 
 A URL meets only the rules that are filed under one of its own tokens, and only those run their
-regular expressions. The rules stay a table throughout, so a list of millions works like a short one.
+regular expressions. The rules stay a table throughout, so millions work like a few.
 """
 
 import string
@@ -69,7 +69,9 @@ def _rule_tokens(rules: DataFrame) -> DataFrame:
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """File each rule under the one of its tokens that the fewest rows of `url_tokens` have."""
     choices = materialize(_rule_tokens(rules))
-    used = lookup(url_tokens.groupBy("token").count(), choices.select("token"), "token", how="left_semi")
+    used = lookup(
+        url_tokens.groupBy("token").count(), choices.select("token"), "token", how="left_semi"
+    )
     counted = lookup(choices, materialize(used), "token", how="left").fillna({"count": 0})
     rarity = F.struct(F.col("token") == _ANY_URL, "count", "token")
     per_rule = counted.groupBy("rule", "verdict", "host_regex", "path_regex")
@@ -94,7 +96,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url_tokens = addresses.withColumn("token", tokens)
 
     candidates = lookup(url_tokens, index_rules(rules, url_tokens), "token")
-    fitting = candidates.where(F.regexp_like("host", "host_regex") & F.regexp_like("path", "path_regex"))
+    fitting = candidates.where(
+        F.regexp_like("host", "host_regex") & F.regexp_like("path", "path_regex")
+    )
     precedence = F.struct(-F.length("rule"), F.col("verdict") == ALLOW, "rule")
     best = unused_name(located, "best")
     winners = fitting.groupBy("host", "path").agg(

@@ -73,7 +73,8 @@ class VantagePointTree:
         vantage = self._vectors[end - 1].copy()
         distances = _distances(self._vectors[points], vantage)
         order = np.argsort(distances, kind="stable")
-        self._ids[points], self._vectors[points] = self._ids[points][order], self._vectors[points][order]
+        self._ids[points] = self._ids[points][order]
+        self._vectors[points] = self._vectors[points][order]
         middle = (start + end) // 2
         halves = (self._build(start, middle), self._build(middle, end))
         return _Node(points, vantage, distances[order[middle - start]], halves)
@@ -94,7 +95,8 @@ class VantagePointTree:
             self._visit(self._root, search, queries, np.zeros(len(queries)), None)
             self._visit(self._root, search, queries, np.zeros(len(queries)), relaxation)
         is_found = np.isfinite(search.distances)
-        return np.repeat(ids, is_found.sum(axis=1)), search.nearest[is_found], search.distances[is_found]
+        query_ids = np.repeat(ids, is_found.sum(axis=1))
+        return query_ids, search.nearest[is_found], search.distances[is_found]
 
     def _visit(
         self,
@@ -114,8 +116,11 @@ class VantagePointTree:
             return
         distances = _distances(search.vectors[queries], node.vantage)
         gaps = np.abs(distances - node.radius) - _ROUNDING * (distances + node.radius)
-        for half, is_inside in zip(node.halves, (distances < node.radius, distances >= node.radius)):
+        for half, is_inside in zip(
+            node.halves, (distances < node.radius, distances >= node.radius)
+        ):
             least = np.where(is_inside, bounds, np.maximum(bounds, gaps))
-            goes_on = is_inside if relaxation is None else relaxation * least <= search.distances[queries, -1]
+            radii = search.distances[queries, -1]
+            goes_on = is_inside if relaxation is None else relaxation * least <= radii
             if goes_on.any():
                 self._visit(half, search, queries[goes_on], least[goes_on], relaxation)

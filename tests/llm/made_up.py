@@ -36,6 +36,6 @@ ODD_DOCUMENTS = [
     (-4, "one id with another text"),
     (2**63 - 1, "12 + 34 = 46 😀"),
     (-(2**63), "İSTANBUL ΟΔΟΣ é 中文 <|endoftext|> it's\x00  done\r\n"),
-    (-5, prose(random.Random(0), 30_000)),
+    (-5, prose(random.Random(99), 30_000)),
     (-6, "x" * 20_000),
 ]

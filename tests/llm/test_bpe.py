@@ -1,4 +1,4 @@
-"""The backtracking encoder against plain merging, and whole texts against the tokenizers library."""
+"""Backtracking against plain merging, and whole texts against the tokenizers library."""
 
 import hashlib
 import json

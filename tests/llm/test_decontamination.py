@@ -52,7 +52,10 @@ def test_planted_copies_are_found_at_the_target_recall_and_nothing_else(share):
     rng = random.Random(1)
     items = [prose(rng, rng.choice([5, 9, 15, 30, 55])) for _ in range(150)]
     copies = [edited(item, int(share * len(item.split())), rng) for item in items]
-    texts = [f"{prose(rng, rng.choice([0, 9]))} {copy} {prose(rng, rng.choice([0, 9]))}" for copy in copies]
+    texts = [
+        f"{prose(rng, rng.choice([0, 9]))} {copy} {prose(rng, rng.choice([0, 9]))}"
+        for copy in copies
+    ]
     expected = set()
     for n, (item, text) in enumerate(zip(map(str.split, items), texts, strict=True)):
         distance, end = by_table(item, text.split())
@@ -63,7 +66,9 @@ def test_planted_copies_are_found_at_the_target_recall_and_nothing_else(share):
     assert found <= expected and len(found) >= (0.95 if share else 1) * len(expected)
 
 
-@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(block_bytes=200)], ids=["one block", "blocks"])
+@pytest.mark.parametrize(
+    "rule", [LeakRule(), LeakRule(block_bytes=200)], ids=["one block", "blocks"]
+)
 def test_odd_items_and_documents(corpus, rule):
     rng = random.Random(2)
     question, answer, other = prose(rng, 13), prose(rng, 12), prose(rng, 10)
@@ -73,7 +78,9 @@ def test_odd_items_and_documents(corpus, rule):
     clean = [(12, answer), *halves, *ODD_DOCUMENTS]
     leaking = [(10, f"So: {question.upper()}, {answer}!"), (11, question), *[(None, other)] * 2]
     tables = with_clashing_columns(corpus("documents", leaking + clean)), corpus("benchmark", items)
-    expected = [(10, 1, 25, 0, 26), (11, 1, 13, 0, 13), *[(None, n, 10, 0, 10) for n in (None, 2)] * 2]
+    expected = [
+        (10, 1, 25, 0, 26), (11, 1, 13, 0, 13), *[(None, n, 10, 0, 10) for n in (None, 2)] * 2
+    ]
     assert_rows(decontamination.find_leaks(*tables, rule), expected)
     assert_rows(decontamination.without_leaks(*tables, rule).select("doc_id", "text"), clean)
 
@@ -81,12 +88,16 @@ def test_odd_items_and_documents(corpus, rule):
 def test_an_empty_table_on_either_side_gives_no_leaks(corpus):
     some = [(1, "one two three four five")]
     for documents, items in ((some, []), ([], some)):
-        found = decontamination.find_leaks(corpus("documents", documents), corpus("benchmark", items))
+        found = decontamination.find_leaks(
+            corpus("documents", documents), corpus("benchmark", items)
+        )
         assert found.collect() == []
 
 
 def test_the_query_finds_every_stored_item_that_a_document_quotes(spark, medium_dir):
-    documents, items = (read_corpus_table(spark, medium_dir, n).collect() for n in ("documents", "benchmark"))
+    documents, items = (
+        read_corpus_table(spark, medium_dir, n).collect() for n in ("documents", "benchmark")
+    )
     quoted = {(row.doc_id, key) for row in documents for key, text in items if text in row.text}
     found = {row[:2] for row in queries.benchmark_leaks(spark, medium_dir).collect()}
     assert quoted and quoted <= found and len(found) <= 1.2 * len(quoted)

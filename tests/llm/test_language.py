@@ -38,7 +38,8 @@ def test_forward_backward_equals_enumeration():
     marginals, moves = np.zeros((len(codes), 3)), np.zeros((3, 3))
     for places in np.split(np.arange(len(codes)), lengths.cumsum()[:-1]):
         paths = np.array(list(product(range(3), repeat=len(places))), int)
-        logits = scores[codes[places], paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        logits = scores[codes[places], paths].sum(1)
+        logits += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         for path, chance in zip(paths, np.exp(logits) / np.exp(logits).sum(), strict=True):
             marginals[places, path] += chance
             for move in pairwise(path):
@@ -48,7 +49,9 @@ def test_forward_backward_equals_enumeration():
 
 
 def test_a_code_switched_text_is_cut_where_it_switches(model):
-    rng, runs = random.Random(1), [("hard", 0, 20), ("soft", 20, 5), ("hard", 25, 10), ("soft", 35, 65)]
+    rng, runs = random.Random(1), [
+        ("hard", 0, 20), ("soft", 20, 5), ("hard", 25, 10), ("soft", 35, 65)
+    ]
     text = ". ".join(speech(rng, lang, n_words) for lang, _, n_words in runs)
     found = model.identify(pa.array(["", "kratok", text])).to_pylist()[2]
     assert model.languages == ["hard", "soft"]
@@ -75,5 +78,6 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_di
     documents = read_corpus_table(spark, medium_dir, "documents")
     hidden = documents.withColumn("lang", F.when(held_out(), "secret").otherwise(F.col("lang")))
     hidden.write.parquet(f"{tmp_path}/documents.parquet")
-    found = queries.document_languages(spark, str(tmp_path)).where("held_out").join(documents, "doc_id")
+    found = queries.document_languages(spark, str(tmp_path)).where("held_out")
+    found = found.join(documents, "doc_id")
     assert np.mean([row.lang == row.lang_pred for row in found.collect()]) > 0.97

@@ -48,7 +48,8 @@ def test_the_result_is_that_of_the_stated_rule(corpus, spark, cluster_like, keep
         posted = f"Posted by {prose(rng, 1)} in the forum at {rng.randrange(99)}"
         return rng.choice([near_misses, near_misses, posted, prose(rng, 9), "", " All  rights\r"])
 
-    rows = [(n, "\n".join(line() for _ in range(rng.randint(1, 6)))) for n in range(300)] + ODD_DOCUMENTS
+    rows = [(n, "\n".join(line() for _ in range(rng.randint(1, 6)))) for n in range(300)]
+    rows += ODD_DOCUMENTS
     given = with_clashing_columns(corpus("documents", rows, cluster_like if keep_first else spark))
     found = lines.drop_recurring_lines(given, keep_first=keep_first)
     assert found.columns == given.columns

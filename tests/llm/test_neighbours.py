@@ -15,7 +15,9 @@ from tests.llm.made_up import with_clashing_columns
 def true_neighbours(vectors: dict, query_ids, k: int = 10) -> list[tuple]:
     rows = []
     for query in query_ids:
-        others = (key for key in vectors if key != query and len(vectors[key]) == len(vectors[query]))
+        others = (
+            key for key in vectors if key != query and len(vectors[key]) == len(vectors[query])
+        )
         nearest = sorted((math.dist(vectors[query], vectors[key]), key) for key in others)[:k]
         rows += [(query, rank, key, score) for rank, (score, key) in enumerate(nearest, start=1)]
     return rows
@@ -44,7 +46,9 @@ def test_shards_and_blocks_find_the_same_among_odd_rows(corpus):
     points = np.random.default_rng(2).integers(1, 9, size=(600, 3)).astype(float).tolist()
     vectors = {key: [2.0, 2.0, 2.0] if key % 3 == 0 else point for key, point in enumerate(points)}
     vectors |= {-100: [1.0], -1: [3.0], -200: [1.0, 1.0]}
-    unusable = [None, [], [0.0, -0.0, 0.0], [2.0, None, 2.0], [2.0, math.nan, 2.0], [-math.inf, 2, 2]]
+    unusable = [
+        None, [], [0.0, -0.0, 0.0], [2.0, None, 2.0], [2.0, math.nan, 2.0], [-math.inf, 2, 2]
+    ]
     rows = [*vectors.items(), (None, [2.0] * 3), (3, [2.0] * 3), (1, [9.0] * 3)]
     rows += [(-300 - 100 * n, vector) for n, vector in enumerate(unusable)]
     given = with_clashing_columns(corpus("embeddings", rows))

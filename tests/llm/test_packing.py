@@ -34,7 +34,9 @@ def test_the_segment_tree_finds_the_tightest_room(capacity):
 
 
 def test_the_written_matrices_hold_every_token_once(corpus, byte_tokenizer, tmp_path):
-    rows, library = documents(400) + ODD_DOCUMENTS, Tokenizer.from_file(tokenizer_path(BYTE_VOCABULARY))
+    rows, library = documents(400) + ODD_DOCUMENTS, Tokenizer.from_file(
+        tokenizer_path(BYTE_VOCABULARY)
+    )
     expected = Counter()
     for doc_id, text in rows:
         ids = [*library.encode(text or "").ids, END]
@@ -47,7 +49,8 @@ def test_the_written_matrices_hold_every_token_once(corpus, byte_tokenizer, tmp_
     matrices = (packing.as_matrix(written, name).tolist() for name in ("input_ids", "position_ids"))
     for row, ids, positions in zip(written.to_pylist(), *matrices, strict=True):
         segments, n_padding = list(pairwise(row["cu_seqlens"])), 64 - row["n_tokens"]
-        assert positions == [n for start, end in segments for n in range(end - start)] + [0] * n_padding
+        counted = [n for start, end in segments for n in range(end - start)]
+        assert positions == counted + [0] * n_padding
         assert ids[row["n_tokens"] :] == [END] * n_padding
         contents = (tuple(ids[start:end]) for start, end in segments)
         found.update(zip(row["doc_ids"], row["doc_offsets"], contents, strict=True))

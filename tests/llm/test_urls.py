@@ -23,7 +23,9 @@ def tried_in_turn(url: str | None, rules: list[tuple[str, str]]) -> tuple:
 
 def test_the_query_on_hand_made_urls(spark, corpus, tmp_path):
     cases = {
-        "https://WWW.Example.com/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/1?x#y": (
+            "www.example.com", "/en/1", "www.example.com/en/", "allow"
+        ),
         "http://awww.example.com/en/": ("awww.example.com", "/en/", "example.com/en/", "block"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -35,7 +37,9 @@ def test_the_query_on_hand_made_urls(spark, corpus, tmp_path):
         None: ("", "", None, "allow"),
     }
     corpus("pages", [(None, url) for url in cases] * 2, folder=tmp_path)
-    assert_rows(queries.url_verdicts(spark, str(tmp_path)), [(None, *row) for row in cases.values()] * 2)
+    assert_rows(
+        queries.url_verdicts(spark, str(tmp_path)), [(None, *row) for row in cases.values()] * 2
+    )
 
 
 def test_the_index_loses_no_rule(corpus, cluster_like):
@@ -58,11 +62,15 @@ def test_the_index_loses_no_rule(corpus, cluster_like):
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     filed = {"shop.com/en/": "shop", "com/ads/x": "/ads", "sh*.com/ads": "com", "*/ads": ""}
     rules = spark.createDataFrame([(rule, "block") for rule in filed], RULES)
-    tokens = spark.createDataFrame([(t,) for t in ["com", "com", "/en", "/en", "shop"]], "token string")
+    tokens = spark.createDataFrame(
+        [(t,) for t in ["com", "com", "/en", "/en", "shop"]], "token string"
+    )
     assert_rows(urls.index_rules(rules, tokens).select("rule", "token"), filed.items())
 
 
 def test_no_rules_give_the_default_and_no_pages_no_rows(spark, corpus):
     pages, rules = corpus("pages", [(1, "http://a/")]), spark.createDataFrame([], RULES)
-    assert_rows(urls.judge_urls(pages, rules, urls.BLOCK).select("rule", "verdict"), [(None, "block")])
+    assert_rows(
+        urls.judge_urls(pages, rules, urls.BLOCK).select("rule", "verdict"), [(None, "block")]
+    )
     assert urls.judge_urls(corpus("pages", []), rules).collect() == []
