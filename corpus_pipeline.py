@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`. Each reads what the last wrote to the shared folder."""
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), RollingTable()
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
