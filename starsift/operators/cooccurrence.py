@@ -140,7 +140,9 @@ def _tiles(members: DataFrame, tile_rows: int) -> tuple[DataFrame, bool]:
     n_blocks = math.ceil(max(to_fit, for_all_cores))
     n_salts = 1 + (n_rows // n_blocks + n_popular) // tile_rows
 
-    block = F.when(is_popular, _POPULAR_BLOCK).otherwise(F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
+    block = F.when(is_popular, _POPULAR_BLOCK).otherwise(
+        F.pmod(F.xxhash64("item"), F.lit(n_blocks))
+    )
     placed = members.select("basket", "item", "weight", "scale", block.alias("block"))
     touched = placed.groupBy("basket").agg(F.collect_set("block").alias("blocks"))
     sent = lookup(placed, touched, "basket").withColumn("other", F.explode("blocks"))
@@ -155,7 +157,8 @@ def _spans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each owner beside each integer of its span."""
     lengths = ends - starts
-    return owners.repeat(lengths), np.arange(lengths.sum()) + (ends - lengths.cumsum()).repeat(lengths)
+    shifts = ends - lengths.cumsum()
+    return owners.repeat(lengths), np.arange(lengths.sum()) + shifts.repeat(lengths)
 
 
 class _Tile:

@@ -25,6 +25,9 @@ def meant_words(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
         .groupBy("plain")
         .agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("commonest"))
     )
-    meant = F.when(F.col("spelling") == F.col("plain"), F.col("commonest")).otherwise(F.col("spelling"))
+    is_unaccented = F.col("spelling") == F.col("plain")
+    meant = F.when(is_unaccented, F.col("commonest")).otherwise(F.col("spelling"))
     readings = lookup(without_stopwords(spelled, stopwords), commonest, "plain")
-    return materialize(without_stopwords(readings.select("word", meant).toDF("token", "word"), stopwords))
+    return materialize(
+        without_stopwords(readings.select("word", meant).toDF("token", "word"), stopwords)
+    )

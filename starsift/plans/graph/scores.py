@@ -72,7 +72,10 @@ def preference_pagerank(
     ladders = OrderedGroups.by_integer(links, ["user_id"], "n_lower")
     share = F.try_divide("value", "n_losses")
 
-    with Blocks(ordinary, "user_id", "movie_id") as blocks, RepeatedLookup(heavy, "movie_id") as rest:
+    with (
+        Blocks(ordinary, "user_id", "movie_id") as blocks,
+        RepeatedLookup(heavy, "movie_id") as rest,
+    ):
 
         def step(scores: DataFrame) -> DataFrame:
             flows = blocks.apply(scores, _inflows, "movie_id bigint, flow double")

@@ -76,9 +76,13 @@ def fit_cold_start(
 
 def _fit_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """`(term, value)` by ridge regression. A step shares each cell's error out among its terms."""
-    numbered = cells.select(F.monotonically_increasing_id().alias("cell"), "label", "n", _terms().alias("terms"))
+    numbered = cells.select(
+        F.monotonically_increasing_id().alias("cell"), "label", "n", _terms().alias("terms")
+    )
     entries = materialize(
-        numbered.select("cell", "label", "n", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+        numbered.select(
+            "cell", "label", "n", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")
+        )
     )
     error = F.col("label") - F.sum("value").over(Window.partitionBy("cell"))
     value, n = F.any_value("value"), F.col("n")

@@ -41,7 +41,9 @@ def taste_segments(
     sizes = members.groupBy("segment_no").agg(F.count("*").alias("n_users"))
     sums = shares.groupBy("segment_no", "genre").agg(F.sum("share").alias("total"))
     mean = (F.col("total") / F.col("n_users")).alias("share")
-    segments = sums.join(F.broadcast(sizes), "segment_no").select("segment_no", "n_users", "genre", mean)
+    segments = sums.join(F.broadcast(sizes), "segment_no").select(
+        "segment_no", "n_users", "genre", mean
+    )
     centres = write_table(segments, f"{folder}/segments").withColumnRenamed("share", "mean")
 
     # Genres that a user lacks add their squared mean, so start from that of all the genres.
@@ -63,7 +65,9 @@ def _profiles(ratings: DataFrame, catalog: DataFrame, min_movies: int) -> DataFr
     listed = lookup(links, materialize(catalog), "movie_id")
     users = HotKeys(links, "user_id").per_key(listed, _count_genres)
     counts = users.where(F.col("n_movies") >= min_movies).select("*", F.inline("counts"))
-    return counts.select("user_id", "n_movies", "genre", (F.col("n") / F.col("n_all")).alias("share"))
+    return counts.select(
+        "user_id", "n_movies", "genre", (F.col("n") / F.col("n_all")).alias("share")
+    )
 
 
 def _as_vectors(profiles: DataFrame) -> DataFrame:

@@ -66,9 +66,8 @@ def _whole_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     distinct = token_lists(last_known(reviews, "id", "review"), "id").groupBy("words")
     texts = materialize(distinct.agg(F.min("id").alias("id")))
     meant = meant_words(texts, stopwords)
-    tokens = texts.select(
-        "id", F.posexplode(with_followers(F.col("words"), "token", "follower")).alias("position", "pair")
-    ).select("id", "position", "pair.*")
+    pairs = F.posexplode(with_followers(F.col("words"), "token", "follower"))
+    tokens = texts.select("id", pairs.alias("position", "pair")).select("id", "position", "pair.*")
     followed = lookup(tokens, meant.toDF("follower", "next"), "follower", how="left")
     read = lookup(followed, meant, "token", skew_like=tokens)
     syllables = materialize(read.select("id", "position", "word", "next"))
@@ -90,7 +89,9 @@ def _compounds(syllables: DataFrame) -> DataFrame:
     pairs = materialize(syllables.groupBy("word", "next").agg(F.count("*").alias("n")))
     singles = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n_word")))
     steady = pairs.where((F.col("n") >= _MIN_COMPOUND_COUNT) & (F.col("word") != F.col("next")))
-    steady = lookup(lookup(steady, singles, "word"), singles.toDF("next", "n_next"), "next", skew_like=pairs)
+    steady = lookup(
+        lookup(steady, singles, "word"), singles.toDF("next", "n_next"), "next", skew_like=pairs
+    )
     dice = 2 * F.col("n") / (F.col("n_word") + F.col("n_next"))
     joint = F.when(dice >= _FIRM_DICE, _FIRM).otherwise(_LOOSE).alias("joint")
     return materialize(steady.where(dice >= _MIN_COMPOUND_DICE).select("word", "next", joint))

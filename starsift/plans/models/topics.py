@@ -88,7 +88,9 @@ def _fit(blocks: Blocks, words: DataFrame, n_topics: int, iterations: int) -> Da
         return sums.advance(evidence.groupBy("topic", "word").agg(_summed(n_topics)))
 
     def solved(totals: DataFrame, solver: Solver) -> DataFrame:
-        weights = totals.dropna(subset="word").mapInArrow(partial(_solved_weights, solver), _WEIGHTS)
+        weights = totals.dropna(subset="word").mapInArrow(
+            partial(_solved_weights, solver), _WEIGHTS
+        )
         floored = F.zip_with("weights", draws, lambda value, draw: F.greatest(value, _FLOOR * draw))
         return weights.withColumn("weights", floored)
 
@@ -147,7 +149,9 @@ def _matrix(rows: DataFrame, n_topics: int) -> np.ndarray:
 def _gram(weights: DataFrame, n_topics: int) -> np.ndarray:
     """The inner products of the topics over all words."""
     entries = weights.select("weights", F.posexplode("weights").alias("topic", "own"))
-    products = entries.withColumn("weights", F.transform("weights", lambda other: other * F.col("own")))
+    products = entries.withColumn(
+        "weights", F.transform("weights", lambda other: other * F.col("own"))
+    )
     return _matrix(products.groupBy("topic").agg(_summed(n_topics)), n_topics)
 
 
@@ -169,7 +173,9 @@ def _non_negative_solution(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return solution
 
 
-def _sums(groups: np.ndarray, factors: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _sums(
+    groups: np.ndarray, factors: np.ndarray, matrix: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     return np.column_stack([np.bincount(groups, factors * column[rows]) for column in matrix.T])
 
 
@@ -194,11 +200,15 @@ def _mixes(
     return mixes, _sums(words, values, mixes, texts)
 
 
-def _evidence(weighting: Weighting, solver: Solver, entries: pa.Table, weights: pa.Table) -> pa.Table:
+def _evidence(
+    weighting: Weighting, solver: Solver, entries: pa.Table, weights: pa.Table
+) -> pa.Table:
     """A block's part of the words' normal equations: a row per word, and one per topic."""
     mixes, per_word = _mixes(weighting, solver, entries, weights)
     words = pa.table({"word": weights["word"], "weights": _as_lists(per_word)})
-    topics = {"topic": np.arange(mixes.shape[1], dtype=np.int32), "weights": _as_lists(mixes.T @ mixes)}
+    topics = {
+        "topic": np.arange(mixes.shape[1], dtype=np.int32), "weights": _as_lists(mixes.T @ mixes)
+    }
     return pa.concat_tables([words, pa.table(topics)], promote_options="default")
 
 
@@ -223,7 +233,9 @@ def _top_words(usage: DataFrame, n_words: int) -> list[list[str]]:
     entries = usage.select("word", F.posexplode("weights").alias("topic", "weight"))
     sums = entries.groupBy("topic").agg(F.sum("weight")).orderBy("topic").collect()
     totals = F.lit([total or 1.0 for _, total in sums]).cast("array<double>")
-    chances = usage.select("word", F.zip_with("weights", totals, lambda a, b: a / b).alias("chances"))
+    chances = usage.select(
+        "word", F.zip_with("weights", totals, lambda a, b: a / b).alias("chances")
+    )
     overall = F.aggregate("chances", F.lit(0.0), lambda a, b: a + b).alias("overall")
     scored = chances.select("word", overall, F.posexplode("chances").alias("topic", "chance"))
     relevance = F.col("chance") * F.log(F.try_divide(F.col("chance") * len(sums), "overall"))

@@ -37,7 +37,9 @@ def phrase_aware_counts(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     phrases = stopwords.select(F.col("word").alias("phrase")).where(F.col("phrase").contains(" "))
     lengths = [n for (n,) in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
     if not lengths:
-        return count_words(reviews, stopwords).select("word", "n", "n").toDF("word", "n_plain", "n_kept")
+        return count_words(reviews, stopwords).select("word", "n", "n").toDF(
+            "word", "n_plain", "n_kept"
+        )
     n_plain = F.sum(F.when(F.col("place").isNull(), F.col("count")))
     return (
         without_stopwords(_plain_and_covered(reviews, phrases, lengths), stopwords)
@@ -49,7 +51,7 @@ def phrase_aware_counts(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def _plain_and_covered(reviews: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each token as `word` with a null `place`, and with its place for each match that covers it."""
+    """Each token as `word` with a null `place`, and with its place for each match over it."""
     names = [f"token_{index}" for index in range(max(lengths))]
     spans = token_lists(reviews, "line_no").select(
         "line_no", F.posexplode(with_followers(F.col("words"), *names)).alias("start", "span")

@@ -117,7 +117,7 @@ def _candidates(links: DataFrame, min_jaccard: float, min_movies: int) -> DataFr
 
 
 def _meetings(fronts: DataFrame, can_be_small: Column) -> DataFrame:
-    """Join the fronts to themselves by movie, in square tiles of about `_TILE_SIZE` users a side."""
+    """Join the fronts to themselves by movie, in tiles of about `_TILE_SIZE` users a side."""
     sides = fronts.groupBy("movie_id").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("side"))
     crowded = materialize(sides.where(F.col("side") > 1))
     tiled = lookup(fronts, crowded, "movie_id", how="left").fillna({"side": 1})

@@ -82,7 +82,9 @@ def _count_triples(likes: DataFrame, singles: DataFrame, pairs: DataFrame) -> Da
         )
 
     paired = lookup(likes, pairs.select("item").distinct(), "item", how="left_semi")
-    baskets = spread_by(paired, "basket").groupBy("basket").agg(F.collect_list("item").alias("choices"))
+    baskets = spread_by(paired, "basket").groupBy("basket").agg(
+        F.collect_list("item").alias("choices")
+    )
     baskets = baskets.where(F.size("choices") >= 3).withColumn("choices", F.sort_array("choices"))
     starts = F.sequence(F.lit(1), F.size("choices"), F.lit(_SECONDS_PER_SLICE))
     slices = (

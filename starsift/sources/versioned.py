@@ -67,7 +67,9 @@ class AppendTable:
             rows.write.parquet(draft)
 
     def _scan(self, labels: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", StringType()).add(_KEY_PART, StringType())
+        schema = StructType(list(self.schema)).add("commit", StringType()).add(
+            _KEY_PART, StringType()
+        )
         if not labels:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*columns).limit(0)
@@ -118,15 +120,23 @@ class PartitionedTable(AppendTable):
         beyond = 1
         while exists(self.spark, self._record(beyond - 1)):
             beyond *= 2
-        free = bisect_left(range(beyond), True, key=lambda n: not exists(self.spark, self._record(n)))
+        free = bisect_left(
+            range(beyond), True, key=lambda n: not exists(self.spark, self._record(n))
+        )
         for number in reversed(range(free)):
             label, live = read_record(self.spark, self._record(number))
             if self.has(label):
-                return free, {value: [_Version(*v) for v in versions] for value, versions in live.items()}
+                return free, {
+                    value: [_Version(*v) for v in versions] for value, versions in live.items()
+                }
         return free, {}
 
     def _write(
-        self, rows: DataFrame, label: str, kept: dict[str, list[_Version]] | None = None, level: int = 0
+        self,
+        rows: DataFrame,
+        label: str,
+        kept: dict[str, list[_Version]] | None = None,
+        level: int = 0,
     ) -> None:
         """Publish a commit. Of the partitions in it or in `kept`, only the `kept` versions stay."""
         (number, live), kept = self._state(), kept or {}
@@ -134,14 +144,20 @@ class PartitionedTable(AppendTable):
             rows.write.partitionBy(*self._partition_columns).parquet(draft)
             folders = list_names(self.spark, draft) if self._partition_columns else [""]
             version = _Version(number, label, level)
-            written = {value: [*kept.get(value, []), version] for value in map(partition_value, folders)}
+            written = {
+                value: [*kept.get(value, []), version] for value in map(partition_value, folders)
+            }
             write_record(self.spark, self._record(number), [label, live | kept | written])
 
     def _scan_versions(self, live: dict[str, list[_Version]]) -> DataFrame:
         """The rows of these versions, with `version` numbering their commits from the oldest."""
-        oldest_first = [v.label for v in sorted({v for versions in live.values() for v in versions})]
+        oldest_first = [
+            v.label for v in sorted({v for versions in live.values() for v in versions})
+        ]
         wanted = [f"{v.label}/{value}" for value, versions in live.items() for v in versions]
-        value = F.concat_ws("", *(F.col(name).cast("string") for name in self._partition_columns[:1]))
+        value = F.concat_ws(
+            "", *(F.col(name).cast("string") for name in self._partition_columns[:1])
+        )
         rows = self._scan(oldest_first).where(F.concat_ws("/", "commit", value).isin(wanted))
         order = F.lit(oldest_first).cast("array<string>")
         return rows.withColumn("version", F.array_position(order, F.col("commit")))
@@ -200,9 +216,12 @@ class KeyedTable(PartitionedTable):
         if matching is None or not live:
             return self._merged(self._scan_versions(live))
         key = self._first_key
-        parts, lowest, highest = matching.agg(F.collect_set(self._part), F.min(key), F.max(key)).first()
+        extent = matching.agg(F.collect_set(self._part), F.min(key), F.max(key))
+        parts, lowest, highest = extent.first()
         near = self._scan_versions({part: live.get(part, []) for part in parts})
-        return self._merged(near.where(key.between(lowest, highest)).join(matching, self.keys, "left_semi"))
+        return self._merged(
+            near.where(key.between(lowest, highest)).join(matching, self.keys, "left_semi")
+        )
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(*self.keys).agg(*self._merge).select(*self.schema.names)

@@ -245,9 +245,15 @@ def test_a_rare_theme_is_found_among_filler_and_unaccented_copies(table, tmp_pat
         theme = "spá" if n % 50 == 0 else rng.choice(["béd", "fóod", "stáff", "príce"])
         own = rng.sample([theme + letter for letter in "abcdefgh"], 5)
         text = " ".join(["the", *own, *rng.sample(filler, 8)])
-        texts.append(text.translate(str.maketrans("áéíó", "aeio")) if n % 4 == 1 or n % 200 == 0 else text)
-    mixes = topics.discover_topics(as_reviews(table, texts), table("stopwords", [("the",)]), str(tmp_path))
-    rare = mixes.where("id % 50 = 0").groupBy("id").agg(F.sort_array(F.max_by("top_words", "share")))
+        texts.append(
+            text.translate(str.maketrans("áéíó", "aeio")) if n % 4 == 1 or n % 200 == 0 else text
+        )
+    mixes = topics.discover_topics(
+        as_reviews(table, texts), table("stopwords", [("the",)]), str(tmp_path)
+    )
+    rare = mixes.where("id % 50 = 0").groupBy("id").agg(
+        F.sort_array(F.max_by("top_words", "share"))
+    )
     assert_rows(rare, [(n, [f"spá{letter}" for letter in "abcdefgh"]) for n in range(0, 1500, 50)])
     assert mixes.sparkSession.read.parquet(f"{tmp_path}/model").count() == len(filler) + 5 * 8
 

@@ -82,7 +82,9 @@ def test_pagerank_shuffles_only_scores_and_sums(spark, small_dir, monkeypatch):
 
     monkeypatch.setattr(scores, "fixed_point", first_step)
     scores.preference_pagerank(read_table(session, small_dir, "ratings"))
-    above_the_pairs = re.search(r"CoGroupsInArrow(.*?)InMemoryTableScan [^\n]*n_lower", plans[0], re.S)
+    above_the_pairs = re.search(
+        r"CoGroupsInArrow(.*?)InMemoryTableScan [^\n]*n_lower", plans[0], re.S
+    )
     assert not re.search("Exchange|Sort", above_the_pairs[1])
     assert "Window" not in plans[0]
 

@@ -169,7 +169,9 @@ def test_a_small_delivery_opens_only_its_part_of_the_state(spark, frame, tmp_pat
 
 
 def test_a_long_history_is_never_listed_and_leaves_few_live_commits(spark, frame, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], [F.sum("n").alias("n")], compact_after=2)
+    table = KeyedTable(
+        spark, str(tmp_path), SCHEMA, ["key"], [F.sum("n").alias("n")], compact_after=2
+    )
     table.labels = None
     for number in range(6):
         table.commit(frame(("a", number)), str(number))

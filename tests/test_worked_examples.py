@@ -36,7 +36,9 @@ def run(spark, tmp_path):
 
 
 def test_top_movies_per_genre(run):
-    movies = [(n, title, "G") for n, title in enumerate("fedcba")] + [(6, "z", " G|G"), (7, "y", "G")]
+    movies = [(n, title, "G") for n, title in enumerate("fedcba")] + [
+        (6, "z", " G|G"), (7, "y", "G")
+    ]
     ratings = [(1, n, 3.0) for n in range(6)] * 5 + [(None, 6, 4.0)] * 5 + [(1, 7, 5.0)] * 4
     tied = [("G", place, title, 3.0, 5) for place, title in enumerate("abcd", start=2)]
     found = run("top_movies_per_genre", movies=movies, ratings=[*ratings, (1, 7, NAN)])
@@ -59,7 +61,9 @@ def test_top_movies_per_audience(run):
 def test_weighted_movie_ranking(run):
     ratings = [(1, 1, 5.0), (1, 2, 5.0), (1, 3, 1.0), (1, 3, 1.0), (1, 9, 0.5)]
     found = run("weighted_movie_ranking", movies=[(1, "b"), (2, "a"), (3, "c")], ratings=ratings)
-    assert_rows(found, [("a", 1, 5.0, 20 / 6, 1), ("b", 1, 5.0, 20 / 6, 2), ("c", 2, 1.0, 17 / 7, 3)])
+    assert_rows(
+        found, [("a", 1, 5.0, 20 / 6, 1), ("b", 1, 5.0, 20 / 6, 2), ("c", 2, 1.0, 17 / 7, 3)]
+    )
 
 
 def test_genre_audience_cube(run):
@@ -67,7 +71,10 @@ def test_genre_audience_cube(run):
     found = run("genre_audience_cube", ratings=[(1, 1, 4.0), (1, 1, 4.0), (None, 1, 1.0)], **tables)
     audiences = [
         *((*cell, 2, 1, 4.0) for cell in (("F", "35-50"), ("F", None), (None, "35-50"))),
-        *((*cell, 1, 0, 1.0) for cell in (("other", "unknown"), ("other", None), (None, "unknown"))),
+        *(
+            (*cell, 1, 0, 1.0)
+            for cell in (("other", "unknown"), ("other", None), (None, "unknown"))
+        ),
         (None, None, 3, 1, 3.0),
     ]
     assert_rows(found, [(genre, *row) for genre in ("A", "B", None) for row in audiences])
@@ -80,7 +87,9 @@ def test_occupation_genre_affinity(run):
         users=[(1, None, None, ""), (2, None, None, "7"), (3,)],
         ratings=[(1, 1, 2.0), (1, 1, 4.0), (2, 2, 5.0), (3, 2, 1.0)],
     )
-    assert_rows(found, [("", "A", 2, 3.0, 4 / 3), ("7", "A", 1, 5.0, 2 / 3), ("7", "B", 1, 5.0, 2.0)])
+    assert_rows(
+        found, [("", "A", 2, 3.0, 4 / 3), ("7", "A", 1, 5.0, 2 / 3), ("7", "B", 1, 5.0, 2.0)]
+    )
 
 
 def test_zip_area_rollup(run):
@@ -109,7 +118,9 @@ def test_weekly_trending_movies(run):
     sunday = [(1, movie, 2.0, MONDAY - 1) for movie in (1, 2)]
     monday = [(1, movie, 4.0, MONDAY) for movie in (1, 2, 2)]
     later = [(1, 2, 5.0, MONDAY + 14 * DAY)]
-    found = run("weekly_trending_movies", movies=[(1, "b"), (2, "a")], ratings=sunday + monday + later)
+    found = run(
+        "weekly_trending_movies", movies=[(1, "b"), (2, "a")], ratings=sunday + monday + later
+    )
     tied = [(date(2023, 12, 25), 1, "a", 1, 0, 2.0), (date(2023, 12, 25), 2, "b", 1, 0, 2.0)]
     risen = [(date(2024, 1, 1), 1, "a", 2, 1, 4.0), (date(2024, 1, 15), 1, "a", 1, 0, 5.0)]
     assert_rows(found, tied + risen)
@@ -119,7 +130,9 @@ def test_rating_burst_days(run):
     steady = [(1, movie, 3.0, MONDAY - n * DAY) for movie in (1, 2) for n in range(1, 29)] * 2
     bursts = [(None, movie, 5.0, MONDAY) for movie in (1, 2, 3)] * 9 + [(7, 1, 5.0, MONDAY)]
     ratings = [*steady[:-1], (1, 2, 1.0, MONDAY - 29 * DAY), *bursts, (7, 2, 5.0, MONDAY)]
-    assert_rows(run("rating_burst_days", ratings=ratings), [(2, date(2024, 1, 1), 10, 1, 5.0, 55, 3.0)])
+    assert_rows(
+        run("rating_burst_days", ratings=ratings), [(2, date(2024, 1, 1), 10, 1, 5.0, 55, 3.0)]
+    )
 
 
 def test_burst_free_ratings(run):
@@ -131,7 +144,9 @@ def test_burst_free_ratings(run):
 def test_rater_profiles(run):
     ratings = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 2.0), (2, 1, 2.0), (3, 9, 1.0), (None, 1, 0.5)]
     found = run("rater_profiles", movies=[(1, None, "B"), (2, None, "A")], ratings=ratings)
-    assert_rows(found, [(1, 2, 2, 4.0, 3.0, "A"), (2, 2, 1, 2.0, 3.0, "B"), (3, 1, 1, 1.0, 1.0, None)])
+    assert_rows(
+        found, [(1, 2, 2, 4.0, 3.0, "A"), (2, 2, 1, 2.0, 3.0, "B"), (3, 1, 1, 1.0, 1.0, None)]
+    )
 
 
 def test_rater_cohort_retention(run):
@@ -191,7 +206,9 @@ def test_polar_words_per_category(run):
 def test_relevant_words_per_category(run):
     reviews = [(1, "b b a a all", "C"), (2, "all", None), (3, "the 1", "C")]
     tied = [("C", 1, "a", 2, 1, 2 * log(2)), ("C", 2, "b", 2, 1, 2 * log(2))]
-    assert_rows(run("relevant_words_per_category", reviews=reviews), [*tied, ("C", 3, "all", 1, 2, 0.0)])
+    assert_rows(
+        run("relevant_words_per_category", reviews=reviews), [*tied, ("C", 3, "all", 1, 2, 0.0)]
+    )
 
 
 def test_spelling_variants(run):
@@ -201,7 +218,9 @@ def test_spelling_variants(run):
 
 def test_review_length_profile(run):
     reviews = [(1, text) for text in [None, "the"] * 5 + ["a b"] * 9 + ["a c c"]]
-    assert_rows(run("review_length_profile", reviews=reviews), [(None, None, 20, 10, 21, 3, 0, 2, 3)])
+    assert_rows(
+        run("review_length_profile", reviews=reviews), [(None, None, 20, 10, 21, 3, 0, 2, 3)]
+    )
 
 
 def test_compound_word_candidates(run):
@@ -214,7 +233,9 @@ def test_review_search(run):
     reviews = [(2, "mlek"), (1, "tlin"), (1, "Mlek!"), (1, None), (3, "a b c d"), (None, "mlek")]
     score = log(1 + 1.5 / 2.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 / 2))
     found = run("review_search", reviews=[*reviews, (4, "the")])
-    assert_rows(found, [(text, key, key, score) for text in ("mlek", "mlek tlin") for key in (1, 2)])
+    assert_rows(
+        found, [(text, key, key, score) for text in ("mlek", "mlek tlin") for key in (1, 2)]
+    )
 
 
 def test_rating_delivery_audit(run):
@@ -231,7 +252,9 @@ def test_lookup_conflicts(run):
         users=[(1, "F", 9), (1, None, 10), (1,)],
         ratings=[(2, 1), (None, 1, NAN)],
     )
-    assert_rows(found, [("movies", 1, "title", 2, "a", "a", 2), ("users", 1, "age", 2, "9", "10", 0)])
+    assert_rows(
+        found, [("movies", 1, "title", 2, "a", "a", 2), ("users", 1, "age", 2, "9", "10", 0)]
+    )
 
 
 def test_review_label_conflicts(run):
