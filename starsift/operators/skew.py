@@ -70,7 +70,8 @@ class HotKeys:
         """
         if not self:
             return rows
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_n_salts"))
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col("_n_salts"))
         return self._with_salt_count(rows).withColumn("_salt", salt).drop("_n_salts")
 
     def replicated(self, rows: DataFrame) -> DataFrame:
