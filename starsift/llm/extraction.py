@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT, tokenize
-from starsift.llm.tables import unused_name
 from starsift.llm.urls import url_host
 from starsift.llm.wrappers import (
     GROUP,
@@ -236,7 +235,8 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
         return pa.array(texts, pa.string())
 
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    renamed = wrappers.select("host", "wrapper").toDF(host, wrapper)
-    joined = lookup(pages.withColumn(host, url_host()), renamed, host, how="left")
-    return joined.withColumn("text", article("html", wrapper)).drop(host, wrapper)
+    packed = pages.select(F.struct("*").alias("page"), "url", url_host().alias("host"))
+    joined = lookup(packed, wrappers.select("host", "wrapper"), "host", how="left")
+    extracted = joined.select("page", article("page.html", "wrapper").alias("text"))
+    others = (name for name in pages.columns if name.lower() != "text")
+    return extracted.select(*(F.col("page")[name].alias(name) for name in others), "text")

@@ -20,8 +20,9 @@ def prose(rng: random.Random, n_words: int) -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    """The rows with a text column under each of the `CLASHING_NAMES`."""
-    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+    """The rows with a text column under each of the `CLASHING_NAMES`, and an awkward map."""
+    awkward = {"a.map": F.create_map(F.lit(1), F.lit(2))}
+    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")) | awkward)
 
 
 # Null and repeated ids, repeated rows, and null, empty, blank, odd and very long texts.

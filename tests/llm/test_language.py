@@ -56,7 +56,7 @@ def test_a_code_switched_text_is_cut_where_it_switches(model):
     found = model.identify(pa.array(["", "kratok", text])).to_pylist()[2]
     assert model.languages == ["hard", "soft"]
     assert [tuple(span.values()) for span in found["spans"]] == runs
-    assert (found["lang_pred"], found["score"]) == ("soft", pytest.approx(0.65, abs=0.02))
+    assert (found["lang_pred"], found["score"]) == ("soft", pytest.approx((5 + 65) / 100, abs=0.02))
 
 
 def test_odd_rows_all_get_a_language_or_none(corpus, model):

@@ -4,7 +4,10 @@ import random
 import re
 from fnmatch import fnmatchcase
 
+import duckdb
+
 from starsift.llm import queries, urls
+from starsift.registry import sql_definition
 from tests.comparing import assert_rows
 from tests.llm.made_up import with_clashing_columns
 
@@ -42,6 +45,13 @@ def test_the_query_on_hand_made_urls(spark, corpus, tmp_path):
     )
 
 
+def test_the_query_matches_its_sql(spark, large_dir):
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW pages AS FROM '{large_dir}/pages.parquet'")
+    expected = database.execute(sql_definition(queries.url_verdicts)).fetchall()
+    assert_rows(queries.url_verdicts(spark, large_dir), expected)
+
+
 def test_the_index_loses_no_rule(corpus, cluster_like):
     rng = random.Random(0)
 
