@@ -40,8 +40,10 @@ _SHAPES_DDL = "host string, shape bigint, wrapper binary"
 _MIN_TEMPLATE_PAGES, _MIN_EDGE_PAGES = 3, 6
 # How much constant text, and text in repeated records such as comments, counts for its area.
 _CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.01, 0.2
-# The shares of the weight at which an area is the article: by itself, or if its markup says so.
-_DOMINANT_SHARE, _DECLARED_SHARE = 0.6, 0.2
+# The shares of the weight that make an area the article: alone, with a title, or with such markup.
+_DOMINANT_SHARE, _TITLED_SHARE, _DECLARED_SHARE = 0.6, 0.3, 0.2
+# A slot with this share of linked text is a menu; a byline is this small beside its comment.
+_MENU_SHARE, _BYLINE_SHARE = 0.6, 0.2
 _CONTAINER_TAGS = frozenset("article body center div form main section table td tr".split())
 
 
@@ -143,20 +145,24 @@ def _declared(page: Term, role: str) -> list[Term]:
     return titled or [term for term in found if _weight(term) >= _DECLARED_SHARE * _weight(page)]
 
 
+def _inner_area(area: Term) -> Term | None:
+    """The container within an area that holds the article, unless the area itself does."""
+    present = list(filter(_is_on_page, area.body))
+    total = sum(map(_weight, present))
+    prose = sum(_weight(term) for term in present if term.label.tag in ("p", GROUP.tag))
+    containers = [term for term in present if term.label.tag in _CONTAINER_TAGS]
+    titled = (t for t in containers if _has(t, "h1") and _weight(t) >= _TITLED_SHARE * total)
+    dominant = (t for t in containers if _weight(t) >= _DOMINANT_SHARE * total)
+    return next(titled, None if prose > _CONSTANT_WEIGHT * total else next(dominant, None))
+
+
 def _article_areas(page: Term) -> list[Term]:
     """What is declared the article; else the innermost area with most weight, and its title."""
     if articles := _declared(page, ARTICLE):
         return articles
     area = next(iter(_declared(page, MAIN)), page)
-    while present := list(filter(_is_on_page, area.body)):
-        heaviest, total = max(present, key=_weight), sum(map(_weight, present))
-        prose = sum(_weight(term) for term in present if term.label.tag in ("p", GROUP.tag))
-        is_dominant = _weight(heaviest) >= _DOMINANT_SHARE * total
-        if heaviest.label.tag not in _CONTAINER_TAGS or not is_dominant:
-            break
-        if prose > _CONSTANT_WEIGHT * total and not _has(heaviest, "h1"):
-            break
-        area = heaviest
+    while inner := _inner_area(area):
+        area = inner
     titles = (term for term in page.walk() if term.label.tag == "h1")
     return [area, *(title for title in titles if not any(map(_is_constant, title.body)))]
 
@@ -166,7 +172,7 @@ def _is_comment(term: Term) -> bool:
     if not (term.is_repeated and len(term.body) > 1 and term.label.tag in ("div", "article")):
         return False
     byline, *rest = term.body
-    is_short = _weight(byline) < _DECLARED_SHARE * sum(map(_weight, rest))
+    is_short = _weight(byline) < _BYLINE_SHARE * sum(map(_weight, rest))
     return is_short and not byline.is_repeated and byline.label.tag not in ("h1", "h2", "h3")
 
 
@@ -206,7 +212,7 @@ def main_text(page: str, wrapper: Term | None = None) -> str:
     for tag, slot in (slot for area in areas for slot in _slots(area)):
         if tag in HEADINGS:
             blocks.update(slot.blocks)
-        elif tag == "p" or slot.usage.n_link_chars <= _DOMINANT_SHARE * slot.usage.n_chars:
+        elif tag == "p" or slot.usage.n_link_chars <= _MENU_SHARE * slot.usage.n_chars:
             blocks.update(block for block in slot.blocks if digest_of(texts[block]) not in template)
     return " ".join(texts[block] for block in sorted(blocks))
 
@@ -225,11 +231,10 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     def article(pages: pa.Array, stored: pa.Array) -> pa.Array:
         texts, by_wrapper = [""] * len(pages), stored.fill_null(b"").dictionary_encode()
         numbers = by_wrapper.indices.to_pylist()
-        for number, rows in groupby(
-            sorted(range(len(pages)), key=numbers.__getitem__), numbers.__getitem__
-        ):
-            wrapper = by_wrapper.dictionary[number].as_py()
-            wrapper = from_bytes(wrapper) if wrapper else None
+        in_order = sorted(range(len(pages)), key=numbers.__getitem__)
+        for number, rows in groupby(in_order, numbers.__getitem__):
+            encoded = by_wrapper.dictionary[number].as_py()
+            wrapper = from_bytes(encoded) if encoded else None
             for row in rows:
                 texts[row] = main_text(pages[row].as_py() or "", wrapper)
         return pa.array(texts, pa.string())

@@ -28,6 +28,8 @@ LAYOUTS = {
         </div><div class=d4>{comments}</div></div><div class=e5>{noise}</div></main>""",
     "inside": """<ul><li>{menu}</ul><div><h1>{title}</h1>{body}<section>{comments}</section></div>
         <p>{legal}""",
+    "talkative": """<div><h1>{title}</h1>{body}</div><div><p>{noise} {noise} {noise} {noise}</div>
+        <div><p>{noise} {noise} {noise}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<p>Thanks for reading
         <td>{legal}<tr><td>{legal}</table>""",
 }
