@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
 the last return the columns of `documents`, and none gives rows for no rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,9 @@ from starsift.llm import bpe, decontamination, lines, simhash, toxicity
 from starsift.llm.queries import WORD_VOCABULARY
 from starsift.llm.tables import held_out, read_corpus_table
 from starsift.operators.sizes import on_all_cores
+from starsift.session import build_session
+from starsift.sources.folders import refuse_existing
+from starsift.sources.tables import write_table
 from starsift.sources.workspace import RollingTable
 
 
@@ -64,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the new Parquet folder for the token ids")
+    options, spark = parser.parse_args(), build_session()
+    refuse_existing(spark, options.output)
+    write_table(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
