@@ -81,7 +81,8 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely synonyms of each frequent word, for merging counts or widening a search.
 
-    Words count as close if they are used among the same other words.
+    Words count as close if they are used among the same other words. A compound is one word, and
+    so are a word and its spelling without accents.
     """
     return synonyms.closest_words(*_texts(spark, data_dir))
 

@@ -3,7 +3,7 @@
 A review is a unit vector with the inverse document frequency of each of its words, so a common word
 weighs little and none is left out. Each iteration is one pass over all reviews: their mixes are
 solved from the words' weights, and the weights from the mixes. The weights are a table keyed by
-word, and only matrices of one number per two topics are collected.
+word, and nothing that grows with the vocabulary is collected.
 
 From a random start, large themes would share all the topics among them. So the first passes find
 the leading singular vectors, and each topic starts at a word that stands out in those (Arora et
@@ -207,7 +207,8 @@ def _evidence(
     mixes, per_word = _mixes(weighting, solver, entries, weights)
     words = pa.table({"word": weights["word"], "weights": _as_lists(per_word)})
     topics = {
-        "topic": np.arange(mixes.shape[1], dtype=np.int32), "weights": _as_lists(mixes.T @ mixes)
+        "topic": np.arange(mixes.shape[1], dtype=np.int32),
+        "weights": _as_lists(mixes.T @ mixes),
     }
     return pa.concat_tables([words, pa.table(topics)], promote_options="default")
 

@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starsift.session import overriding
 from starsift.sources.folders import make_folder
@@ -24,8 +24,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-# By default Spark ignores files a week older than the newest, which a moved backfill may well be.
-_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# Spark remembers every file up to this much older than the newest, and ignores the older ones.
+# Its own default of a week would lose a moved backfill.
+MAX_FILE_AGE_SETTING = "spark.starsift.maxFileAge"
+_DEFAULT_MAX_FILE_AGE = "36500d"
 _STARTING = threading.Lock()
 
 
@@ -85,15 +87,18 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
+    def _reader(self) -> DataStreamReader:
+        max_age = self.spark.conf.get(MAX_FILE_AGE_SETTING, _DEFAULT_MAX_FILE_AGE)
+        return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=max_age)
+
     def _lines(self) -> DataFrame:
         """The inbox's text files as a stream of `(file_name, raw_line)`."""
-        text = self.spark.readStream.options(**_INBOX_OPTIONS).text(self.inbox)
+        text = self._reader().text(self.inbox)
         return text.select(scanned_file_name().alias("file_name"), F.col("value").alias("raw_line"))
 
     def _rows(self, table: str) -> DataFrame:
         """The inbox's Parquet files as a stream with the schema of `table`."""
-        reader = self.spark.readStream.options(**_INBOX_OPTIONS)
-        return reader.schema(SCHEMAS[table]).parquet(self.inbox)
+        return self._reader().schema(SCHEMAS[table]).parquet(self.inbox)
 
 
 def commit_stateful(table: AppendTable, rows: DataFrame, epoch: int) -> None:
