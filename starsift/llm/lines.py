@@ -2,16 +2,20 @@
 
 Lines are parsed by a tree of fixed depth (He et al., 2017): first by their number of tokens, then
 by their leading tokens. Tokens with a digit are variable from the start. Within a leaf, a token is
-variable if it is much rarer at its position than the line's constant part. That rule replaces the
-usual one-by-one merging, so the templates do not depend on the order of the lines, and a leaf of
-any size is handled by aggregation rather than in one task.
+variable if it is much rarer at its position than the line's constant part, and a line joins the
+cluster of a more frequent one that has enough of its constant tokens. These rules replace the usual
+one-by-one merging, so the templates do not depend on the order of the lines, and a leaf of any size
+is handled by aggregation rather than in one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import computed_once
+from starsift.functions.numbers import uniform_hash
 from starsift.llm.tables import document_key, unused_name
 from starsift.operators.lookup import lookup
 from starsift.sources.workspace import materialize
@@ -39,8 +43,8 @@ class TemplateRule:
     similarity: float = 0.7
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
-            raise ValueError("need min_documents >= 2, leading_tokens >= 0, 0 < similarity <= 1")
+        if self.min_documents < 2 or self.leading_tokens < 0 or not 0.5 < self.similarity <= 1:
+            raise ValueError("need min_documents >= 2, leading_tokens >= 0, 0.5 < similarity <= 1")
 
 
 def _pattern(line: Column) -> Column:
@@ -56,9 +60,7 @@ def _parsed_lines(documents: DataFrame, rule: TemplateRule) -> DataFrame:
     """`(key, line_no, pattern, leaf)` for every line. A blank line has no leaf."""
     keyed = documents.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     lines = keyed.select("key", F.posexplode("lines").alias("line_no", "line"))
-    # Behind a generator, the pattern is not worked out again for each filter that is pushed down.
-    pattern = F.explode(F.array(_pattern(F.col("line"))))
-    lines = lines.select("key", "line_no", pattern.alias("pattern"))
+    lines = lines.select("key", "line_no", computed_once(_pattern(F.col("line"))).alias("pattern"))
     n_spaces = F.octet_length("pattern") - F.octet_length(F.replace("pattern", F.lit(" ")))
     leaf = F.xxhash64(n_spaces, F.substring_index("pattern", " ", rule.leading_tokens))
     return lines.withColumn("leaf", F.when(F.col("pattern") != "", leaf))
@@ -72,58 +74,103 @@ def _in_busy_leaves(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     return lines.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
 
 
+def _constant_positions(patterns: DataFrame, rule: TemplateRule) -> DataFrame:
+    """`(number, constants, leader)` for the patterns with enough tokens common in their leaf.
+
+    A token travels only as the hash of its cell, that is, of its leaf, position and text. A cell is
+    led by its most frequent pattern, and a pattern by the one that leads enough of its constants.
+    """
+    split = patterns.withColumn("tokens", F.split("pattern", " "))
+    needed = F.ceil(F.round(F.size("tokens") * rule.similarity, 9)).cast("int").alias("needed")
+    priority = (F.col("n_lines") + uniform_hash(F.col("pattern"))).alias("priority")
+    tokens = split.select("*", needed, priority).select(
+        "*", F.posexplode("tokens").alias("position", "token")
+    )
+    cell = F.xxhash64("leaf", "position", "token").alias("cell")
+    counts = tokens.groupBy(cell).agg(
+        F.sum("n_lines").alias("n"), F.max_by("number", "priority").alias("leader")
+    )
+    common = materialize(counts.where(F.col("n") >= rule.min_documents))
+
+    support = F.get(F.sort_array("fields.n", asc=False), F.col("needed") - 1)
+    constants = F.filter("fields", lambda field: field["n"] >= _CONSTANT_SHARE * F.col("support"))
+    enough = F.filter("leaders", lambda one, at: one == F.get("leaders", at + F.col("needed") - 1))
+    leader = F.coalesce(F.get(enough, 0), "number").alias("leader")
+    return (
+        lookup(tokens.select(cell, "number", "needed", "position"), common, "cell")
+        .groupBy("number", "needed")
+        .agg(F.collect_list(F.struct("position", "n", "leader")).alias("fields"))
+        .where(F.size("fields") >= F.col("needed"))
+        .withColumn("support", computed_once(support))
+        .withColumn("leaders", computed_once(F.sort_array(constants["leader"])))
+        .select("number", constants["position"].alias("constants"), leader)
+    )
+
+
 def _templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """`(pattern_id, template)` for the patterns that have enough in common with others."""
+    """`(pattern_id, template, cluster)` for the patterns that have much in common with others."""
     patterns = lines.groupBy("leaf", "pattern").agg(F.count("*").alias("n_lines"))
-    tokens = patterns.select(
-        _pattern_id().alias("pattern_id"), "leaf", "n_lines", F.split("pattern", " ").alias("tokens")
-    ).select("pattern_id", "leaf", "n_lines", F.posexplode("tokens").alias("position", "token"))
-    tokens = materialize(tokens)
-    cell = ["leaf", "position", "token"]
-    common = tokens.groupBy(*cell).agg(F.sum("n_lines").alias("n"))
-    common = materialize(common.where(F.col("n") >= rule.min_documents))
-    counted = lookup(tokens, common, *cell, how="left").fillna({"n": 0})
-
-    fields = F.sort_array(F.collect_list(F.struct("position", "token", "n")))
-    n_constant = F.ceil(F.round(F.size("fields") * rule.similarity, 9)).cast("int")
-    support = F.element_at(F.sort_array("fields.n", asc=False), n_constant)
-
-    def generalised(field: Column) -> Column:
-        is_constant = field["n"] >= _CONSTANT_SHARE * F.col("support")
-        return F.when(is_constant, field["token"]).otherwise(WILDCARD)
+    patterns = materialize(patterns.withColumn("number", F.monotonically_increasing_id()))
+    general = patterns.join(materialize(_constant_positions(patterns, rule)), "number")
 
-    return (
-        counted.groupBy("pattern_id")
-        .agg(fields.alias("fields"))
-        .withColumn("support", F.explode(F.array(support)))
-        .where(F.col("support") > 0)
-        .select("pattern_id", F.array_join(F.transform("fields", generalised), " ").alias("template"))
+    def placed(positions: Column, token: Callable[[Column], Column]) -> Column:
+        return F.transform(positions, lambda at: F.struct(at.alias("at"), token(at).alias("token")))
+
+    variables = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "constants")
+    fields = F.concat(
+        placed(F.col("constants"), lambda at: F.get("tokens", at)),
+        placed(variables, lambda _: F.lit(WILDCARD)),
+    )
+    template = F.array_join(F.sort_array(fields)["token"], " ").alias("template")
+    split = general.withColumn("tokens", F.split("pattern", " "))
+    own = materialize(
+        split.select("number", "leader", _id_of("pattern").alias("pattern_id"), template)
     )
+    clusters = own.select(F.col("number").alias("leader"), _id_of("template").alias("cluster"))
+    return lookup(own, clusters, "leader").select("pattern_id", "template", "cluster")
 
 
-def _pattern_id() -> Column:
+def _id_of(text: str) -> Column:
     """128 bits, as the lines of a large corpus would collide in 64."""
-    return F.unhex(F.md5("pattern"))
+    return F.unhex(F.md5(text))
 
 
-def _recurring(documents: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
-    """`(key, line_no, template)` for candidate lines, and the figures of recurring templates."""
+def _clustered(documents: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
+    """`(key, line_no, cluster)` for the lines that have a template, and the `_templates`."""
     lines = materialize(_in_busy_leaves(_parsed_lines(documents, rule), rule))
-    places = lines.select("key", "line_no", _pattern_id().alias("pattern_id"))
-    templates = materialize(_templates(lines, rule))
-    uses = materialize(lookup(places, templates, "pattern_id").drop("pattern_id"))
-    figures = uses.groupBy("template").agg(
+    places = lines.select("key", "line_no", _id_of("pattern").alias("pattern_id"))
+    templates = _templates(lines, rule)
+    clusters = materialize(templates.drop("template"))
+    return materialize(lookup(places, clusters, "pattern_id").drop("pattern_id")), templates
+
+
+def _recurring(uses: DataFrame, rule: TemplateRule) -> DataFrame:
+    figures = uses.groupBy("cluster").agg(
         F.count_distinct("key").alias("n_documents"),
         F.count("*").alias("n_lines"),
         F.min("key").alias("first"),
     )
-    return uses, figures.where(F.col("n_documents") >= rule.min_documents)
+    return materialize(figures.where(F.col("n_documents") >= rule.min_documents))
 
 
 def recurring_templates(documents: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """`(template, n_documents, n_lines, first_doc_id)` for what `drop_recurring_lines` drops."""
-    first_doc_id = F.col("first.doc_id").alias("first_doc_id")
-    return _recurring(documents, rule)[1].select("template", "n_documents", "n_lines", first_doc_id)
+    """`(template, n_documents, n_lines, first_doc_id)` for what `drop_recurring_lines` drops.
+
+    A template has the `WILDCARD` wherever the lines of its cluster do not all have one constant.
+    """
+    uses, templates = _clustered(documents, rule)
+    tokens = F.posexplode(F.split("template", " ")).alias("at", "token")
+    shared = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    in_order = F.sort_array(F.collect_list(F.struct("at", "token")))
+    return (
+        templates.select("cluster", tokens)
+        .groupBy("cluster", "at")
+        .agg(shared.alias("token"))
+        .groupBy("cluster")
+        .agg(F.array_join(in_order["token"], " ").alias("template"))
+        .join(_recurring(uses, rule), "cluster")
+        .select("template", "n_documents", "n_lines", F.col("first.doc_id").alias("first_doc_id"))
+    )
 
 
 def drop_recurring_lines(
@@ -132,7 +179,7 @@ def drop_recurring_lines(
     keep_first: bool = False,
     count_as: str | None = None,
 ) -> DataFrame:
-    """Every row once, with all its columns, and its `text` without the lines of recurring templates.
+    """Every row once with all its columns, its `text` without the lines of recurring templates.
 
     With `keep_first`, the document with the smallest id keeps its lines of each template, so a much
     copied text is not lost altogether. `count_as` names a column for the number of dropped lines,
@@ -142,12 +189,14 @@ def drop_recurring_lines(
     loses all its lines is empty. A null text stays null, and a null id counts as the largest. Lines
     that repeat only within a document, or in repeated rows, stay.
     """
-    uses, recurring = _recurring(documents, rule)
-    dropped = lookup(uses, materialize(recurring.select("template", "first")), "template")
+    uses, _ = _clustered(documents, rule)
+    dropped = lookup(uses, _recurring(uses, rule), "cluster")
     if keep_first:
         dropped = dropped.where(F.col("key") != F.col("first"))
     key, numbers, lines = (unused_name(documents, name) for name in ("key", "numbers", "lines"))
-    per_document = dropped.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers))
+    per_document = dropped.groupBy(F.col("key").alias(key)).agg(
+        F.collect_set("line_no").alias(numbers)
+    )
 
     # The dropped lines grow with the corpus, so they are never broadcast. Stored, they let
     # adaptive execution split the partition of a much repeated row.

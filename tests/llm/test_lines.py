@@ -6,33 +6,49 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from starsift.llm import lines
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_DOCUMENTS, prose, with_clashing_columns
 
 
+def cells_of(line: str) -> tuple[tuple, ...]:
+    tokens = re.findall(r"\S+", line, re.ASCII)
+    masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
+    tokens = tokens if set(masked) == {"<*>"} else masked
+    return tuple((len(tokens), *tokens[:2], n, token) for n, token in enumerate(tokens))
+
+
+def clusters_of(patterns: Counter) -> dict[tuple, tuple]:
+    def priority(pattern: tuple) -> tuple[int, int]:
+        return patterns[pattern], xxh64_intdigest(" ".join(c[-1] for c in pattern).encode(), 42)
+
+    counts = Counter(cell for pattern in patterns.elements() for cell in pattern)
+    ranked, templates, followed = sorted(filter(None, patterns), key=priority), {}, {}
+    leaders = {cell: rank for rank, pattern in enumerate(ranked) for cell in pattern}
+    for pattern in ranked:
+        needed = math.ceil(round(0.7 * len(pattern), 9))
+        support = sorted(map(counts.get, pattern))[-needed]
+        if support >= 5:
+            constants = [cell for cell in pattern if counts[cell] >= max(5, support / 2)]
+            templates[pattern] = tuple(cell[-1] if cell in constants else "<*>" for cell in pattern)
+            ((leader, n_led),) = Counter(map(leaders.get, constants)).most_common(1)
+            followed[pattern] = ranked[leader] if n_led >= needed else pattern
+    return {pattern: templates[leader] for pattern, leader in followed.items()}
+
+
 def without_templates(rows: list[tuple], keep_first: bool) -> list[tuple]:
-    def cells(line: str) -> list[tuple]:
-        tokens = re.findall(r"\S+", line, re.ASCII)
-        masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
-        tokens = tokens if set(masked) == {"<*>"} else masked
-        return [(len(tokens), *tokens[:2], n, token) for n, token in enumerate(tokens)]
-
-    def template(line: str) -> str | None:
-        ns = [counts[cell] * (counts[cell] >= 5) for cell in cells(line)]
-        support = ns and sorted(ns, reverse=True)[math.ceil(round(0.7 * len(ns), 9)) - 1]
-        kept = (cell[-1] if 2 * n >= support else "<*>" for cell, n in zip(cells(line), ns))
-        return " ".join(kept) if support else None
+    uses = [(row, cells_of(line)) for row in rows for line in (row[1] or "").split("\n")]
+    clusters, users = clusters_of(Counter(pattern for _, pattern in uses)), defaultdict(set)
+    for row, pattern in uses:
+        if pattern in clusters:
+            users[clusters[pattern]].add(row)
 
     def stays(row: tuple, line: str) -> bool:
-        having = users[template(line)]
-        return not template(line) or len(having) < 5 or (keep_first and row == min(having))
+        having = users[clusters.get(cells_of(line))]
+        return len(having) < 5 or (keep_first and row == min(having))
 
-    every_line = [(row, line) for row in rows for line in (row[1] or "").split("\n")]
-    counts, users = Counter(c for _, line in every_line for c in cells(line)), defaultdict(set)
-    for row, line in every_line:
-        users[template(line)].add(row)
     return [
         (key, text and "\n".join(line for line in text.split("\n") if stays((key, text), line)))
         for key, text in rows
@@ -61,8 +77,11 @@ def test_variable_fields_are_generalised_and_only_documents_count(corpus):
     rows = [(n, f"Last edited by {name} on 0{n}.05. today") for n, name in enumerate(names)]
     rows += [(10 + n, "in four documents") for n in range(4)]
     rows += [(20, "in one document\n" * 9), *[(21, "in a repeated row")] * 9]
+    notice = "We use cookies a b c d e f g h"
+    rows += [(30 + n, notice.replace(f" {letter}", " x")) for n, letter in enumerate("abdefg")]
     found = lines.recurring_templates(corpus("documents", rows))
-    assert_rows(found, [("Last edited by <*> on <*> today", 5, 5, 0)])
+    varied = ("We use cookies <*> <*> c <*> <*> <*> <*> h", 6, 6, 30)
+    assert_rows(found, [("Last edited by <*> on <*> today", 5, 5, 0), varied])
 
 
 def test_no_documents_give_no_rows(corpus):
