@@ -6,7 +6,9 @@ are shuffled once, in the narrowest type that holds them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from starsift.sources.folders import publishing
 
 END_OF_TEXT = "<|endoftext|>"
 
-_SEGMENTS = "doc_id bigint, doc_offset bigint, length int, ids binary, is_repeat boolean"
+_SEGMENTS = "doc_id bigint, row_hash bigint, copy bigint, doc_offset bigint, length int, ids binary"
 _SEQUENCES = (
     "shard bigint, sequence_no int, n_tokens int, id_bytes int, input_ids binary, "
     "position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
@@ -87,8 +89,8 @@ def pack_documents(
     Every row's tokens, closed by `end_token`, appear exactly once. So a null or empty text is that
     token alone, a repeated row is packed again, and a null id stays null. Other columns are
     ignored, and no rows give no rows. Equally long segments are placed in order of id and offset.
-    A shard takes about `shard_bytes` of text. With unique ids, the result does not depend on how
-    the input is partitioned.
+    A shard takes about `shard_bytes` of text. Without repeated rows, the result does not depend on
+    how the input is partitioned.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
@@ -97,43 +99,45 @@ def pack_documents(
     shared = share(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = defaultdict(count)
         for batch in batches:
+            copies = [next(seen[row_hash]) for row_hash in batch["row_hash"].to_pylist()]
+            origins = batch.drop_columns("text").append_column("copy", pa.array(copies, pa.int64()))
             for rows, texts in text_slices(batch["text"]):
                 data, offsets = buffers_of(shared.value.encode(texts))
                 ends = offsets[1:] // ID_TYPE.itemsize
                 ids = np.insert(data.view(ID_TYPE).astype(id_type), ends, end_id)
                 lengths = np.diff(ends, prepend=0) + 1
-                yield _segments(batch["doc_id"][rows], ids, lengths, sequence_length)
+                yield _segments(origins[rows], ids, lengths, sequence_length)
 
     def pack(segments: pa.Table) -> pa.Table:
         return _pack_shard(segments, sequence_length, id_type, end_id)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    row_hash = F.xxhash64("doc_id", "text").alias("row_hash")
+    texts = documents.select(F.col("doc_id").cast("bigint"), row_hash, "text")
     n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    # Identical rows would all hash to one shard, so repeats are spread by their place in the input.
-    salt = F.when(F.col("is_repeat"), F.monotonically_increasing_id())
+    # Identical rows would all hash to one shard, so each task numbers its copies. A task that is
+    # run again gives out the same numbers, in whatever order it meets its rows.
+    task = F.when(F.col("copy") > 0, F.spark_partition_id())
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "ids", salt), F.lit(n_shards))
-    segments = texts.mapInArrow(cut, _SEGMENTS).withColumn("shard", shard).drop("is_repeat")
+    shard = F.pmod(F.xxhash64("row_hash", "doc_offset", "copy", task), F.lit(n_shards))
+    segments = texts.mapInArrow(cut, _SEGMENTS).withColumn("shard", shard).drop("row_hash", "copy")
     return segments.groupBy("shard").applyInArrow(pack, _SEQUENCES)
 
 
 def _segments(
-    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int
+    origins: pa.RecordBatch, ids: np.ndarray, lengths: np.ndarray, capacity: int
 ) -> pa.RecordBatch:
     """Cut documents, whose ids lie end to end, into full segments and a remainder each."""
     n_segments = -(-lengths // capacity)
     documents = np.repeat(np.arange(len(lengths)), n_segments)
     doc_offsets = ranges(np.zeros_like(n_segments), n_segments) * capacity
     sizes = np.minimum(lengths[documents] - doc_offsets, capacity)
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(documents),
-            "doc_offset": doc_offsets,
-            "length": sizes.astype(np.int32),
-            "ids": cut_bytes(ids, offsets_of(sizes) * ids.itemsize, pa.binary()),
-            "is_repeat": doc_ids.cast(pa.string()).to_pandas().duplicated().to_numpy()[documents],
-        }
+    return (
+        origins.take(documents)
+        .append_column("doc_offset", pa.array(doc_offsets))
+        .append_column("length", pa.array(sizes, pa.int32()))
+        .append_column("ids", cut_bytes(ids, offsets_of(sizes) * ids.itemsize, pa.binary()))
     )
 
 
