@@ -56,7 +56,10 @@ def sql_definition(query: Query) -> str | None:
     It is kept in `sql/<name>.sql` beside the query. Such a file may use the views of
     `sources/sql/views.sql`, and `@name` for the result of another file in its folder.
     """
-    folder = resources.files(query.__module__.rpartition(".")[0]) / "sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    folder = resources.files(package) / "sql"
     if not (folder / f"{query.__name__}.sql").is_file():
         return None
     views = _read_sql(resources.files("starsift.sources") / "sql", "views")
