@@ -46,6 +46,8 @@ class LeakRule:
     - `min_item_words`: a shorter item occurs by chance, so it is no leak.
     - `min_line_words`: a line of an item that is this long also counts by itself, like a question
       without its answers.
+    - `passage_words`: a longer item or line is cut into equal passages, each of which counts by
+      itself. Wherever the whole matches, one of them does.
     - `block_bytes`: about the most benchmark text that is indexed and broadcast at once.
     """
 
@@ -53,13 +55,14 @@ class LeakRule:
     recall: float = 0.95
     min_item_words: int = 5
     min_line_words: int = 13
+    passage_words: int = 128
     block_bytes: int = 4 * 2**20
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_share < 1 and 0 < self.recall <= 1):
             raise ValueError("max_edit_share must be in [0, 1) and recall in (0, 1]")
-        if min(self.min_item_words, self.min_line_words) < 1:
-            raise ValueError("an item or line needs at least one word")
+        if min(self.min_item_words, self.min_line_words, self.passage_words) < 1:
+            raise ValueError("an item, line or passage needs at least one word")
 
 
 def _grams(words: np.ndarray, size: int) -> np.ndarray:
@@ -154,7 +157,8 @@ class BenchmarkIndex:
         by_length = defaultdict(lambda: defaultdict(set))
         for (item_id, _, least), codes in zip(parts, np.split(words.codes + 1, words.offsets[1:])):
             if len(codes) >= least:
-                by_length[len(codes)][tuple(codes.tolist())].add(item_id)
+                for passage in np.array_split(codes, math.ceil(len(codes) / rule.passage_words)):
+                    by_length[len(passage)][tuple(passage.tolist())].add(item_id)
         by_gram_size = defaultdict(list)
         for group in (_LengthGroup(patterns, rule) for patterns in by_length.values()):
             by_gram_size[group.gram_size].append(group)
@@ -197,7 +201,7 @@ def find_leaks(
 ) -> DataFrame:
     """`(doc_id, item_id, matched_words, edit_distance, end_word)` per row and item found in it.
 
-    `matched_words` is the length of the item, or of the line of it that matched, and `end_word`
+    `matched_words` is the length of the item, or of the part of it that matched, and `end_word`
     the number of the text's words up to the end of the match. Of several matches the longest is
     given, then the closest, then the first. Null and empty texts match nothing, null ids stay
     null, a repeated document is reported again and a repeated item is not. Other columns are

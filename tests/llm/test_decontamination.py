@@ -85,6 +85,14 @@ def test_odd_items_and_documents(corpus, rule):
     assert_rows(decontamination.without_leaks(*tables, rule).select("doc_id", "text"), clean)
 
 
+def test_a_very_long_item_is_found_by_its_passages():
+    rng = random.Random(3)
+    item = prose(rng, 20_000)
+    texts = [edited(item, 3000, rng), " ".join(item.split()[5000:5300]), prose(rng, 500)]
+    leaks = BenchmarkIndex([(7, item)], LeakRule()).search(pa.array(texts)).to_pylist()
+    assert [[leak["item_id"] for leak in listed] for listed in leaks] == [[7], [7], []]
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(corpus):
     some = [(1, "one two three four five")]
     for documents, items in ((some, []), ([], some)):
