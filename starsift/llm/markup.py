@@ -88,6 +88,9 @@ def _label(tag: str, markup: str) -> Label:
     return Label(tag, next((name for name in names if not re.search(r"\d", name)), ""), role)
 
 
+_BARE_LABELS = {tag: _label(tag, "") for tag in _BLOCK_TAGS | _FURNITURE}
+
+
 def tokenize(page: str) -> Iterator[Label | Block | None]:
     """A label where an element starts, None where it ends, and the non-empty blocks between.
 
@@ -112,7 +115,9 @@ def tokenize(page: str) -> Iterator[Label | Block | None]:
             continue
         if tag == "br":
             pieces.append(" ")
-        label = None if slash or tag in _VOID_TAGS else _label(tag, markup)
+        label = None
+        if not slash and tag not in _VOID_TAGS:
+            label = _BARE_LABELS[tag] if not markup and tag in _BARE_LABELS else _label(tag, markup)
         if not (
             tag in _BLOCK_TAGS or tag in open_tags or label and label.role and markup[-1:] != "/"
         ):

@@ -114,16 +114,9 @@ def _element(label: Label, body: list[Term]) -> Term:
 
 def generalise(first: Term, second: Term, same_pages: bool = False) -> Term:
     """An expression that matches whatever either of two with the same label does."""
-    pairs = _align(_grouped_like(first.body, second.body), _grouped_like(second.body, first.body))
-    body = [
-        generalise(left, right, same_pages)
-        if left and right
-        else (left or right)._replace(is_optional=True)
-        for left, right in pairs
-    ]
     return Term(
         first.label,
-        _fold_repeats(body, [not (left and right) for left, right in pairs]),
+        () if first.label == TEXT else _generalise_bodies(first.body, second.body, same_pages),
         first.is_optional or second.is_optional,
         first.is_repeated or second.is_repeated,
         first.usage.plus(second.usage, same_pages),
@@ -131,6 +124,21 @@ def generalise(first: Term, second: Term, same_pages: bool = False) -> Term:
     )
 
 
+def _generalise_bodies(
+    first: Sequence[Term], second: Sequence[Term], same_pages: bool
+) -> tuple[Term, ...]:
+    if len(first) == len(second) == 1 and first[0].label == second[0].label:
+        return (generalise(first[0], second[0], same_pages),)
+    pairs = _align(_grouped_like(first, second), _grouped_like(second, first))
+    terms = [
+        generalise(left, right, same_pages)
+        if left and right
+        else (left or right)._replace(is_optional=True)
+        for left, right in pairs
+    ]
+    return _fold_repeats(terms, [not (left and right) for left, right in pairs])
+
+
 def _grouped_like(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Term]:
     """Wrap single occurrences of the other side's groups, so that the two can be aligned."""
     for group in (other for other in others if other.label == GROUP):
