@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans.estimates import gaps, phrases, reach, sample
+from starsift.plans.estimates import confidence, gaps, phrases, reach, sample
 from starsift.sources.tables import read_tables, stored_row_id, write_table
 from starsift.sources.workspace import scratch_path
 
@@ -43,3 +43,11 @@ def sampled_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     drawn = sample.sample_per_genre(ratings, movies, stored_row_id())
     return sample.sample_means(write_table(drawn, scratch_path(spark, "genre-sample")))
+
+
+def best_title_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's chance of being the best-rated one, and the range in which its mean could lie.
+
+    Both come from resampling its ratings, so a high mean of few ratings shows as uncertain.
+    """
+    return confidence.title_chances(*read_tables(spark, data_dir, "ratings", "movies"))

@@ -1 +1 @@
-"""Learned models. Each is stored, scored as loaded again, and measured on data it never saw."""
+"""Learned models. A predictor is stored, loaded again, and measured on data it never saw."""

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.models import (
+    accents,
+    backtest,
     cold_start,
     factorization,
     recommender,
+    satisfaction,
     segments,
     sentiment,
     synonyms,
@@ -87,5 +90,30 @@ def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return synonyms.closest_words(*_texts(spark, data_dir))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well three kinds of list would have foretold each delivery's likes.
+
+    The most-rated, best-rated and also-liked lists are made from the earlier deliveries alone.
+    """
+    return backtest.replay_strategies(read_table(spark, data_dir, "ratings"))
+
+
+def overall_sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each complaint or praise changes the odds of a negative overall verdict.
+
+    The other labels of a review are held equal, so the highest ratios show what to mend first.
+    """
+    return satisfaction.verdict_factors(read_table(spark, data_dir, "reviews"))
+
+
+def review_accent_restoration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of reviews typed without accents, each with the spelling its context suggests.
+
+    One accented review in five is kept out of training and restored as well, to measure on.
+    """
+    reviews = read_table(spark, data_dir, "reviews")
+    return accents.evaluate_restoration(reviews, scratch_path(spark, "accents"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "reviews", "stopwords")

@@ -62,7 +62,13 @@ def fit_recommender(
 
 
 def popular_unrated(pairs: DataFrame, model: str, k: int = 5) -> DataFrame:
-    """Each user's `k` most popular unrated movies: `(user_id, movie_id, share, n_rated)`.
+    """Each user's `k` most popular unrated movies: `(user_id, movie_id, share, n_rated)`."""
+    movies = pairs.sparkSession.read.parquet(f"{model}/movies")
+    return first_unrated(pairs, movies, k).select(*_PAIR, "share", "n_rated")
+
+
+def first_unrated(pairs: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """Each user's first `k` unrated `movies` by `place`, which counts from 1, with `rank_no`.
 
     They are among the first `n_rated + k` places, which makes the work linear in the pairs.
     """
@@ -74,9 +80,8 @@ def popular_unrated(pairs: DataFrame, model: str, k: int = 5) -> DataFrame:
         .repartition("user_id", "first")
         .withColumn("place", F.explode(stretch))
     )
-    movies = pairs.sparkSession.read.parquet(f"{model}/movies")
     unrated = lookup(places, movies, "place").join(pairs, _PAIR, "left_anti")
-    return top_per_group(unrated, ["user_id"], ["place"], k).select(*_PAIR, "share", "n_rated")
+    return top_per_group(unrated, ["user_id"], ["place"], k)
 
 
 def recommend(pairs: DataFrame, popular: DataFrame, model: str, k: int = 5) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans.reviews import labels, phrases, search, vocabulary
-from starsift.sources.tables import read_table, read_tables
+from starsift.plans.reviews import labels, phrases, search, sentences, vocabulary
+from starsift.sources.tables import read_table, read_tables, write_table
 from starsift.sources.workspace import scratch_path
 
 # In the language of the stored reviews: "not", and "bed", "bed dust" and "not good bad".
@@ -99,5 +99,14 @@ def review_search(
     return search.search_index(spark, index, searches)
 
 
+def review_sentence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sentence under the one label of its review that it speaks for.
+
+    The word reports credit a review's whole text to all its labels; this table tells them apart.
+    """
+    labelled = sentences.label_sentences(*read_tables(spark, data_dir, "reviews", "stopwords"))
+    return write_table(labelled, scratch_path(spark, "sentences"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "reviews", "stopwords")

@@ -32,12 +32,17 @@ def most_similar(ratings: DataFrame, k: int = 5, min_common: int = 5) -> DataFra
 
 
 def also_liked(
-    ratings: DataFrame, k: int = 5, n_neighbours: int = 20, min_strength: int = 5
+    ratings: DataFrame,
+    k: int = 5,
+    n_neighbours: int = 20,
+    min_strength: int = 5,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's `k` unrated movies that are most often liked together with their likes.
 
     Two movies' strength is the number of users who like both. Each liked movie votes for its
-    `n_neighbours` strongest, and `because_movie_id` is the one whose vote weighed most.
+    `n_neighbours` strongest, and `because_movie_id` is the one whose vote weighed most. With a
+    table of `users`, only those get lists.
     """
     pairs = materialize(rated_pairs(ratings))
     likes = as_baskets(pairs.where(is_liked()))
@@ -46,7 +51,8 @@ def also_liked(
         .groupBy(F.col("item").alias("movie_id"))
         .agg(F.collect_list(F.struct("partner", "n_common")).alias("votes"))
     )
-    voting = lookup(pairs, neighbours, "movie_id", how="left").select(
+    served = pairs if users is None else lookup(pairs, users, "user_id", how="left_semi")
+    voting = lookup(served, neighbours, "movie_id", how="left").select(
         "user_id", "movie_id", F.when(is_liked(), F.col("votes")).alias("votes")
     )
     return HotKeys(pairs, "user_id").per_key(voting, lambda rows: _count_votes(rows, k))
