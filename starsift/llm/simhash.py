@@ -128,6 +128,7 @@ def without_near_duplicates(
     """
     _, firsts = _grouped(documents, shingle_words, max_distance, shard_size)
     key = unused_name(documents, "key")
-    kept = firsts.select(F.col("first").alias(key)).distinct()
-    unique = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return unique.join(kept.hint("shuffle_hash"), key, "left_semi").drop(key)
+    kept = firsts.select(F.col("first").cast("string").alias(key)).distinct()
+    unique = documents.withColumn(key, document_key().cast("string")).dropDuplicates([key])
+    # An inner join on a plain key reuses that shuffle; a struct key or a semi-join would not.
+    return unique.join(kept.hint("shuffle_hash"), key).drop(key)

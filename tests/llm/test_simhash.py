@@ -81,7 +81,7 @@ def test_the_query_names_each_group_by_its_smallest_id(spark, corpus, documents,
     assert_rows(queries.simhash_groups(spark, str(tmp_path)), expected)
 
 
-def test_one_row_of_each_group_stays_across_many_shards(corpus, cluster_like, documents):
+def test_one_row_of_each_group_stays_across_many_shards(corpus, cluster_like, documents, capsys):
     given = with_clashing_columns(corpus("documents", [row[:2] for row in documents], cluster_like))
     kept = simhash.without_near_duplicates(given, shard_size=16)
     expected = Counter(
@@ -89,6 +89,9 @@ def test_one_row_of_each_group_stays_across_many_shards(corpus, cluster_like, do
         for group in plain_groups(bits for *_, bits in documents)
     )
     assert kept.columns == given.columns
+    kept.explain("formatted")
+    carries_texts = r"Exchange\nInput .*(?:text|valueSet)#"
+    assert len(re.findall(carries_texts, capsys.readouterr().out)) == 1
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
