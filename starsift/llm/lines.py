@@ -145,9 +145,10 @@ def _clustered(documents: DataFrame, rule: TemplateRule) -> tuple[DataFrame, Dat
 
 
 def _recurring(uses: DataFrame, rule: TemplateRule) -> DataFrame:
-    figures = uses.groupBy("cluster").agg(
-        F.count_distinct("key").alias("n_documents"),
-        F.count("*").alias("n_lines"),
+    per_document = uses.groupBy("cluster", "key").count()
+    figures = per_document.groupBy("cluster").agg(
+        F.count("*").alias("n_documents"),
+        F.sum("count").alias("n_lines"),
         F.min("key").alias("first"),
     )
     return materialize(figures.where(F.col("n_documents") >= rule.min_documents))
