@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup
+from starsift.operators.sizes import measured
 from starsift.operators.words import each_token, without_stopwords
 from starsift.plans.incremental.batches import BatchConsumer
 from starsift.sources.tables import SCHEMAS
@@ -18,7 +19,7 @@ class _CurrentReviews(KeyedTable):
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy("id").agg(F.max("version").alias("version"))
-        current = lookup(versions, newest, "id", "version", how="left_semi")
+        current = lookup(versions, measured(newest), "id", "version", how="left_semi")
         return versions.where(F.col("id").isNull()).unionByName(current).select(*self.schema.names)
 
 
