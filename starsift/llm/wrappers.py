@@ -18,6 +18,8 @@ TEXT, GROUP, PAGE = Label("#text"), Label("#group"), Label("#page")
 VARIES = 0
 
 _LONGEST_GROUP = 4
+# Areas and fixed texts are worth more to align than the plain blocks of prose between them.
+_ANCHOR_GAIN = 2
 # Without a class, a few of these in a row are as likely the areas of a layout as a list.
 _LAYOUT_TAGS = frozenset("center div section table td tr".split())
 _MOST_AREAS = 12
@@ -168,13 +170,15 @@ def _all_alike(first: Sequence[Term], second: Sequence[Term]) -> bool:
 
 
 def _gain(first: Term, second: Term) -> float:
-    """The worth of aligning two terms. A shared opening text anchors the alignment."""
+    """The worth of aligning two terms. Opening with the same tags or text makes them an anchor."""
     if first.label != second.label:
         return 0.0
-    gain = _likeness(first, second) + bool(first.label.name or first.label.role)
-    while first.body and second.body:
+    gain, depth = _likeness(first, second) + bool(first.label.name or first.label.role), 0
+    while first.body and second.body and first.label == second.label:
+        gain += _ANCHOR_GAIN * depth
+        depth += first.label != GROUP
         first, second = first.body[0], second.body[0]
-    return gain + 2 * (first.usage.text_digest == second.usage.text_digest != VARIES)
+    return gain + _ANCHOR_GAIN * (first.usage.text_digest == second.usage.text_digest != VARIES)
 
 
 def _align(first: Sequence[Term], second: Sequence[Term]) -> list[tuple[Term | None, Term | None]]:
