@@ -14,12 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT, tokenize
+from starsift.llm.article import article_blocks
+from starsift.llm.markup import tokenize
 from starsift.llm.urls import url_host
 from starsift.llm.wrappers import (
-    GROUP,
-    TEXT,
-    VARIES,
     Term,
     digest_of,
     from_bytes,
@@ -35,17 +33,6 @@ _WRAPPERS_AT_ONCE = 1000
 _SHAPES = pa.schema([("host", pa.string()), ("shape", pa.int64()), ("wrapper", pa.binary())])
 _SHAPES_DDL = "host string, shape bigint, wrapper binary"
 
-# A text belongs to the template if it is the same on this many pages, and on most of the host's.
-# One that opens or closes a run of other texts is likelier to be part of them, and needs more.
-_MIN_TEMPLATE_PAGES, _MIN_EDGE_PAGES = 3, 6
-# How much constant text, and text in repeated records such as comments, counts for its area.
-_CONSTANT_WEIGHT, _RECORD_WEIGHT = 0.01, 0.2
-# The shares of the weight that make an area the article: alone, with a title, or with such markup.
-_DOMINANT_SHARE, _TITLED_SHARE, _DECLARED_SHARE = 0.6, 0.3, 0.2
-# A slot with this share of linked text is a menu; a byline is this small beside its comment.
-_MENU_SHARE, _BYLINE_SHARE = 0.6, 0.2
-_CONTAINER_TAGS = frozenset("article body center div form main section table td tr".split())
-
 
 def _batches(rows: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
     stored = ((host, shape, to_bytes(wrapper)) for host, shape, wrapper in rows)
@@ -104,117 +91,11 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 4000) -> DataFrame:
     return _aligned(_aligned(shapes, _N_BUCKETS, max_terms), 1, max_terms).drop("shape")
 
 
-def _has(term: Term, tag: str) -> bool:
-    return any(inner.label.tag == tag for inner in term.walk())
-
-
-def _without_furniture(term: Term, within: frozenset[str] = frozenset()) -> Term:
-    role, body = term.label.role, term.body
-    if role == HEADER:
-        headings = (inner for inner in term.walk() if inner.label.tag in HEADINGS)
-        body = headings if within & {ARTICLE, MAIN} else ()
-    elif role == SUSPECT or (role == ARTICLE and ARTICLE in within):
-        body = body if _has(term, "main") or (_has(term, "h1") and _has(term, "p")) else ()
-    elif role == FURNITURE:
-        body = ()
-    return term._replace(body=tuple(_without_furniture(inner, within | {role}) for inner in body))
-
-
-def _is_constant(slot: Term) -> bool:
-    """Whether different pages have had one and the same text here."""
-    return slot.usage.text_digest != VARIES and slot.usage.page_digest == VARIES
-
-
-def _weight(term: Term) -> float:
-    """How much unlinked text of their own the host's pages have in a term."""
-    if term.label == TEXT:
-        n_chars = max(0, term.usage.n_chars - term.usage.n_link_chars)
-        return n_chars * (_CONSTANT_WEIGHT if _is_constant(term) else 1)
-    is_record = term.is_repeated and len(term.body) > 1 and term.label != GROUP
-    return sum(map(_weight, term.body)) * (_RECORD_WEIGHT if is_record else 1)
-
-
-def _is_on_page(term: Term) -> bool:
-    return any(inner.blocks for inner in term.walk())
-
-
-def _declared(page: Term, role: str) -> list[Term]:
-    """The elements with this role that have a title, or else those with a fair share of text."""
-    found = [term for term in page.walk() if term.label.role == role and _is_on_page(term)]
-    titled = [term for term in found if _has(term, "h1")]
-    return titled or [term for term in found if _weight(term) >= _DECLARED_SHARE * _weight(page)]
-
-
-def _inner_area(area: Term) -> Term | None:
-    """The container within an area that holds the article, unless the area itself does."""
-    present = list(filter(_is_on_page, area.body))
-    total = sum(map(_weight, present))
-    prose = sum(_weight(term) for term in present if term.label.tag in ("p", GROUP.tag))
-    containers = [term for term in present if term.label.tag in _CONTAINER_TAGS]
-    titled = (t for t in containers if _has(t, "h1") and _weight(t) >= _TITLED_SHARE * total)
-    dominant = (t for t in containers if _weight(t) >= _DOMINANT_SHARE * total)
-    return next(titled, None if prose > _CONSTANT_WEIGHT * total else next(dominant, None))
-
-
-def _article_areas(page: Term) -> list[Term]:
-    """What is declared the article; else the innermost area with most weight, and its title."""
-    if articles := _declared(page, ARTICLE):
-        return articles
-    area = next(iter(_declared(page, MAIN)), page)
-    while inner := _inner_area(area):
-        area = inner
-    titles = (term for term in page.walk() if term.label.tag == "h1")
-    return [area, *(title for title in titles if not any(map(_is_constant, title.body)))]
-
-
-def _is_comment(term: Term) -> bool:
-    """Whether a term is a repeated record that opens with something short, like a name."""
-    if not (term.is_repeated and len(term.body) > 1 and term.label.tag in ("div", "article")):
-        return False
-    byline, *rest = term.body
-    is_short = _weight(byline) < _BYLINE_SHARE * sum(map(_weight, rest))
-    return is_short and not byline.is_repeated and byline.label.tag not in ("h1", "h2", "h3")
-
-
-def _slots(term: Term, tag: str = "", follows_prose: bool = False) -> Iterator[tuple[str, Term]]:
-    """Each text slot with the tag that holds it, except for comments below the prose."""
-    if term.label == TEXT:
-        yield tag, term
-    for inner in term.body:
-        if not (follows_prose and _is_comment(inner)):
-            yield from _slots(inner, tag if term.label == GROUP else term.label.tag, follows_prose)
-        follows_prose = follows_prose or _has(inner, "p")
-
-
-def _template_digests(areas: list[Term], n_host_pages: int) -> set[int]:
-    """The texts within the article's areas that belong to the host's template."""
-    terms = [term for area in areas for term in area.walk()]
-    n_constant = sum(term.usage.n_chars for term in terms if _is_constant(term))
-    # Where most of an article is constant, its pages are copies and all of it is content.
-    if 2 * n_constant >= sum(term.usage.n_chars for term in terms):
-        return set()
-    digests = set()
-    for usage in (term.usage for term in terms):
-        if usage.page_digest == VARIES and 2 * usage.n_pages > n_host_pages:
-            if usage.n_pages >= _MIN_TEMPLATE_PAGES:
-                digests.add(usage.text_digest)
-            if usage.n_pages >= _MIN_EDGE_PAGES:
-                digests |= {usage.first_digest, usage.last_digest}
-    return digests
-
-
 def main_text(page: str, wrapper: Term | None = None) -> str:
     """Align a page with its host's wrapper, and join the blocks in the article's slots."""
     expression, texts = page_expression(tokenize(page))
     matched = generalise(wrapper, expression, same_pages=True) if wrapper else expression
-    areas = _article_areas(_without_furniture(matched))
-    template, blocks = _template_digests(areas, matched.usage.n_pages), set()
-    for tag, slot in (slot for area in areas for slot in _slots(area)):
-        if tag in HEADINGS:
-            blocks.update(slot.blocks)
-        elif tag == "p" or slot.usage.n_link_chars <= _MENU_SHARE * slot.usage.n_chars:
-            blocks.update(block for block in slot.blocks if digest_of(texts[block]) not in template)
-    return " ".join(texts[block] for block in sorted(blocks))
+    return " ".join(texts[block] for block in article_blocks(matched, texts))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -116,7 +116,8 @@ def tokenize(page: str) -> Iterator[Label | Block | None]:
         if tag == "br":
             pieces.append(" ")
         label = None
-        if not slash and tag not in _VOID_TAGS:
+        # In preformatted text, a class such as "comment" only colours the code.
+        if not slash and tag not in _VOID_TAGS and not (tag == "span" and "pre" in open_tags):
             label = _BARE_LABELS[tag] if not markup and tag in _BARE_LABELS else _label(tag, markup)
         if not (
             tag in _BLOCK_TAGS or tag in open_tags or label and label.role and markup[-1:] != "/"

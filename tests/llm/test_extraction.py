@@ -32,6 +32,15 @@ LAYOUTS = {
         <div><p>{noise} {noise} {noise}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<p>Thanks for reading
         <td>{legal}<tr><td>{legal}</table>""",
+    "form": """<form><div class=top>{menu}</div><div class=text><h2>{title}</h2>{body}</div>
+        <div class=bottom>{legal}</div></form>""",
+    "framed": """<h1>Site</h1><div class="layout sidebar-right"><div class=text><h2>{title}</h2>
+        <div class=words>{body}</div></div><div class=sidebar><h2>{noise}</h2></div></div>""",
+    "teasers": """<div id=content><h1>{title}</h1>{body}</div>
+        <div class=more><article><p>{noise} {noise}</article><article><p>{noise}</article></div>""",
+    "listed": """<article><h1>{title}</h1>{body}<p class=also>See <a href=/>{noise}</a></p>
+        <div class=talk><h3>Readers say</h3><ol><li><div>Ann</div><p>{noise}
+        <li><div>Bob</div><p>{noise}</ol></div></article>""",
 }
 
 
@@ -86,7 +95,10 @@ def test_the_article_of_every_page_of_a_host_is_found(layout):
         ("<p>a <a href=x>link</a><p hidden>b<p>c<button>d</button><svg/>e</nope><p", "a link c e"),
         ("<div>" * 5000 + "deep<nav>menu</nav>", "deep"),
         ("<article>" + "<p>a<h2>b</h2>" * 3000, " ".join(["a b"] * 3000)),
+        ("<pre>a = 1 <span class=comment># why</span></pre>", "a = 1 # why"),
+        ("<p>a<ul><li>b<ul><li>cccccc</ul><li>d<ul><li>eeeeee</ul></ul>", "a b cccccc d eeeeee"),
         ("<nav>only a menu</nav>", ""),
+        ("<div class=ad><p>only an advert</div>", ""),
         ("no markup", "no markup"),
     ],
     ids=lambda value: value[:12],
