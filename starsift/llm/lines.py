@@ -36,15 +36,21 @@ class TemplateRule:
       text are one document.
     - `leading_tokens`: how many tokens, after the token count, lead to a leaf.
     - `similarity`: the least share of a line's tokens that its leaf may not make variable.
+    - `passage_tokens`: a line with more tokens than this does not repeat by chance, so it is a
+      template by itself from its second document on. Leave it None ahead of a search for near
+      duplicates, which needs the copies whole.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
+    passage_tokens: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0.5 < self.similarity <= 1:
             raise ValueError("need min_documents >= 2, leading_tokens >= 0, 0.5 < similarity <= 1")
+        if self.passage_tokens is not None and self.passage_tokens < 0:
+            raise ValueError("passage_tokens must not be negative")
 
 
 def _pattern(line: Column) -> Column:
@@ -56,11 +62,15 @@ def _pattern(line: Column) -> Column:
     return F.when(is_plain, F.trim(line)).when(has_word, masked).otherwise(spaced)
 
 
+def _lines(documents: DataFrame) -> DataFrame:
+    keyed = documents.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
+    return keyed.select("key", F.posexplode("lines").alias("line_no", "line"))
+
+
 def _parsed_lines(documents: DataFrame, rule: TemplateRule) -> DataFrame:
     """`(key, line_no, pattern, leaf)` for every line. A blank line has no leaf."""
-    keyed = documents.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
-    lines = keyed.select("key", F.posexplode("lines").alias("line_no", "line"))
-    lines = lines.select("key", "line_no", computed_once(_pattern(F.col("line"))).alias("pattern"))
+    pattern = computed_once(_pattern(F.col("line"))).alias("pattern")
+    lines = _lines(documents).select("key", "line_no", pattern)
     n_spaces = F.octet_length("pattern") - F.octet_length(F.replace("pattern", F.lit(" ")))
     leaf = F.xxhash64(n_spaces, F.substring_index("pattern", " ", rule.leading_tokens))
     return lines.withColumn("leaf", F.when(F.col("pattern") != "", leaf))
@@ -130,7 +140,7 @@ def _templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     return lookup(own, clusters, "leader").select("pattern_id", "template", "cluster")
 
 
-def _id_of(text: str) -> Column:
+def _id_of(text: Column | str) -> Column:
     """128 bits, as the lines of a large corpus would collide in 64."""
     return F.unhex(F.md5(text))
 
@@ -154,8 +164,18 @@ def _recurring(uses: DataFrame, rule: TemplateRule) -> DataFrame:
     return materialize(figures.where(F.col("n_documents") >= rule.min_documents))
 
 
+def _repeated_passages(documents: DataFrame, passage_tokens: int) -> DataFrame:
+    """`(key, line_no)` for the long lines that an earlier document has too, padding aside."""
+    is_long = F.col("line").rlike(rf"\A\s*+(?:\S++\s++){{{passage_tokens}}}+\S")
+    passage = _id_of(F.btrim("line", F.lit(" \t\r"))).alias("passage")
+    uses = materialize(_lines(documents).where(is_long).select("key", "line_no", passage))
+    counted = uses.groupBy("passage").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    repeated = lookup(uses, materialize(counted.where(F.col("n") > 1).drop("n")), "passage")
+    return repeated.where(F.col("key") != F.col("first")).select("key", "line_no")
+
+
 def recurring_templates(documents: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """`(template, n_documents, n_lines, first_doc_id)` for what `drop_recurring_lines` drops.
+    """`(template, n_documents, n_lines, first_doc_id)` for the templates that `min_documents` have.
 
     A template has the `WILDCARD` wherever the lines of its cluster do not all have one constant.
     """
@@ -183,8 +203,8 @@ def drop_recurring_lines(
     """Every row once with all its columns, its `text` without the lines of recurring templates.
 
     With `keep_first`, the document with the smallest id keeps its lines of each template, so a much
-    copied text is not lost altogether. `count_as` names a column for the number of dropped lines,
-    replacing one of that name.
+    copied text is not lost altogether. A passage that fewer than `min_documents` have always stays
+    in the first. `count_as` names a column for the number of dropped lines, replacing such a one.
 
     Lines end at line feeds. Blank lines stay, the other kept lines are unchanged, and a text that
     loses all its lines is empty. A null text stays null, and a null id counts as the largest. Lines
@@ -194,6 +214,9 @@ def drop_recurring_lines(
     dropped = lookup(uses, _recurring(uses, rule), "cluster")
     if keep_first:
         dropped = dropped.where(F.col("key") != F.col("first"))
+    dropped = dropped.select("key", "line_no")
+    if rule.passage_tokens is not None:
+        dropped = dropped.union(_repeated_passages(documents, rule.passage_tokens))
     key, numbers, lines = (unused_name(documents, name) for name in ("key", "numbers", "lines"))
     per_document = dropped.groupBy(F.col("key").alias(key)).agg(
         F.collect_set("line_no").alias(numbers)

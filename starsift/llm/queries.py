@@ -22,6 +22,7 @@ from starsift.sources.workspace import scratch_path
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 QUERY_ID_STEP = 100
+PASSAGE_TOKENS = 50
 
 URL_RULES = [
     ("com/", urls.ALLOW),
@@ -59,9 +60,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template is in five or more documents."""
+    """Each document without the lines whose template is in five or more documents.
+
+    A line of over 50 words goes already if one earlier document has it.
+    """
     documents = _documents(spark, data_dir).select("doc_id", "text")
-    return lines.drop_recurring_lines(documents, count_as="n_dropped_lines")
+    rule = lines.TemplateRule(passage_tokens=PASSAGE_TOKENS)
+    return lines.drop_recurring_lines(documents, rule, count_as="n_dropped_lines")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,18 @@ def test_variable_fields_are_generalised_and_only_documents_count(corpus):
     assert_rows(found, [("Last edited by <*> on <*> today", 5, 5, 0), varied])
 
 
+def test_a_long_line_stays_only_in_its_first_document(corpus, cluster_like):
+    rng = random.Random(1)
+    passage, shorter, own = prose(rng, 51), prose(rng, 50), prose(rng, 60)
+    unchanged = [(1, f"{passage}\n{shorter}\n{passage}"), *[(4, f"{own}\n{own}")] * 2]
+    unchanged += ODD_DOCUMENTS
+    rows = [*unchanged, (2, f"{shorter}\n {passage}\r\nend"), (None, passage)]
+    given = with_clashing_columns(corpus("documents", rows, cluster_like))
+    found = lines.drop_recurring_lines(given, lines.TemplateRule(passage_tokens=50))
+    assert_rows(found.select("doc_id", "text"), [*unchanged, (2, f"{shorter}\nend"), (None, "")])
+
+
 def test_no_documents_give_no_rows(corpus):
-    found = lines.drop_recurring_lines(corpus("documents", []), count_as="lines")
+    rule = lines.TemplateRule(passage_tokens=50)
+    found = lines.drop_recurring_lines(corpus("documents", []), rule, count_as="lines")
     assert found.columns[-1] == "lines" and found.collect() == []
