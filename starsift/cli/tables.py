@@ -6,6 +6,7 @@ from starsift.cli.results import present
 from starsift.plans.incremental.age_groups import AgeGroupFigures
 from starsift.plans.incremental.catalog import MovieCatalog
 from starsift.plans.incremental.latest_ratings import LatestRatings
+from starsift.plans.incremental.purge import RatingStore
 from starsift.plans.incremental.title_stats import TitleStats
 from starsift.plans.incremental.word_counts import WordCounts
 from starsift.plans.ingest import enriched, export, loads
@@ -103,6 +104,17 @@ def restate_age_groups(
     present(figures.apply(read_lines(spark, users)), output)
 
 
+def purge_users(spark: SparkSession, tables: str, users: str, state: str) -> None:
+    """Erase the users that a full user file lacks from the state, first a copy of the tables."""
+    store = RatingStore(spark, state)
+    store.initialize(*read_tables(spark, tables, "users", "ratings"))
+    left = store.purge(read_lines(spark, users))
+    for number, erasure in enumerate(store.erasures(), start=1):
+        print(f"purge {number} erased {erasure.n_users} users and {erasure.n_ratings} ratings")
+    for folder in left:
+        print(f"to complete the erasure, remove what an earlier run left: {folder}")
+
+
 def index_reviews(spark: SparkSession, tables: str, output: str) -> None:
     """Write a word index of the stored reviews."""
     build_index(*read_tables(spark, tables, "reviews", "stopwords"), output)

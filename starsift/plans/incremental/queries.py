@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.plans.incremental.age_groups import AgeGroupFigures
 from starsift.plans.incremental.catalog import MovieCatalog
 from starsift.plans.incremental.latest_ratings import LatestRatings
+from starsift.plans.incremental.purge import RatingStore
 from starsift.plans.incremental.title_stats import TitleStats
 from starsift.plans.incremental.word_counts import WordCounts
 from starsift.sources.tables import read_table, read_tables
@@ -69,3 +70,16 @@ def age_group_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = AgeGroupFigures(ratings, movies, scratch_path(spark, "age-groups"))
     figures.initialize(users)
     return figures.apply(user_lines)
+
+
+def departed_user_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that remain when the users missing from a newer user file are erased.
+
+    Users, ratings and movie totals are stored and then purged together, with a record of how much
+    went.
+    """
+    users, ratings, user_lines = read_tables(spark, data_dir, "users", "ratings", "user_lines")
+    store = RatingStore(spark, scratch_path(spark, "rating-store"))
+    store.initialize(users, ratings)
+    store.purge(user_lines)
+    return store.read("ratings")

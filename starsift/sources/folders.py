@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 _RUN_FOLDER = f"starsift-{uuid.uuid4().hex}"
+_DRAFT = "_draft-"
+
+# The folders that this run has published and may take back.
+_REMOVABLE: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -28,13 +32,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides; none if it is missing."""
+def _all_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark hides; none if it is missing."""
+    return [name for name in _all_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def list_drafts(spark: SparkSession, path: str) -> list[str]:
+    """The paths of what was written in a folder but never published, as by a killed run."""
+    return [f"{path}/{name}" for name in _all_names(spark, path) if name.startswith(_DRAFT)]
 
 
 def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
@@ -92,7 +104,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     refuse_existing(spark, path)
     file_system, location = _resolve(spark, path)
     parent = file_system.makeQualified(location).getParent().toString()
-    draft = f"{parent.rstrip('/')}/_draft-{uuid.uuid4().hex}"
+    draft = f"{parent.rstrip('/')}/{_DRAFT}{uuid.uuid4().hex}"
     try:
         yield draft
         move(spark, draft, path)
@@ -101,6 +113,23 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def publishing_removably(spark: SparkSession, path: str) -> Iterator[str]:
+    """`publishing` of a new folder that `remove_if_own` can remove later in this run."""
+    with publishing(spark, path) as draft:
+        yield draft
+    _REMOVABLE.add(path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder only if this run made it by `publishing_removably`; say whether it went."""
+    file_system, location = _resolve(spark, path)
+    if path not in _REMOVABLE or not file_system.delete(location, True):
+        return False
+    _REMOVABLE.remove(path)
+    return True
+
+
 def write_record(spark: SparkSession, path: str, record: object) -> None:
     """Publish a small value as a new JSON file."""
     with publishing(spark, path) as draft:
