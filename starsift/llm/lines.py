@@ -53,35 +53,49 @@ class TemplateRule:
             raise ValueError("passage_tokens must not be negative")
 
 
-def _pattern(line: Column) -> Column:
-    """The tokens with single spaces between. Those with a digit are masked, unless all have one."""
-    spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
-    masked = F.regexp_replace(spaced, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)
-    has_word = line.rlike(r"(?<!\S)[^\s\d]++(?!\S)")
-    is_plain = ~line.contains("  ") & ~line.rlike(r"[\t-\r0-9]")
-    return F.when(is_plain, F.trim(line)).when(has_word, masked).otherwise(spaced)
+def _spaced(line: Column) -> Column:
+    """The tokens with single spaces between."""
+    is_plain = ~line.contains("  ") & ~line.rlike(r"[\t-\r]")
+    return F.trim(F.when(is_plain, line).otherwise(F.regexp_replace(line, r"\s+", " ")))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    keyed = documents.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
-    return keyed.select("key", F.posexplode("lines").alias("line_no", "line"))
+def _masked(tokens: Column) -> Column:
+    """Tokens of the `line` column, those with a digit masked unless all in the line have one."""
+    has_word = F.col("line").rlike(r"(?<!\S)[^\s\d]++(?!\S)")
+    masked = F.regexp_replace(tokens, r"(?<!\S)[^\s\d]*+\d\S*+", WILDCARD)
+    return F.when(tokens.rlike(r"\d") & has_word, masked).otherwise(tokens)
 
 
 def _parsed_lines(documents: DataFrame, rule: TemplateRule) -> DataFrame:
-    """`(key, line_no, pattern, leaf)` for every line. A blank line has no leaf."""
-    pattern = computed_once(_pattern(F.col("line"))).alias("pattern")
-    lines = _lines(documents).select("key", "line_no", pattern)
-    n_spaces = F.octet_length("pattern") - F.octet_length(F.replace("pattern", F.lit(" ")))
-    leaf = F.xxhash64(n_spaces, F.substring_index("pattern", " ", rule.leading_tokens))
-    return lines.withColumn("leaf", F.when(F.col("pattern") != "", leaf))
+    """`(key, line_no, line, n_tokens, leaf)` for every line that is not blank."""
+    keyed = documents.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leading = _masked(F.substring_index("line", " ", rule.leading_tokens))
+    return (
+        keyed.select("key", F.posexplode("lines").alias("line_no", "raw"))
+        .select("key", "line_no", computed_once(_spaced(F.col("raw"))).alias("line"))
+        .where(F.col("line") != "")
+        .withColumn("n_tokens", computed_once(n_spaces + 1))
+        .withColumn("leaf", computed_once(F.xxhash64("n_tokens", leading)))
+    )
+
+
+def _outline(lines: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Each line's `leaf`. Where passages count, the same pass stores their places and ids."""
+    if rule.passage_tokens is None:
+        return lines.select("leaf")
+    passage = F.when(F.col("n_tokens") > rule.passage_tokens, _id_of("line")).alias("passage")
+    return materialize(lines.select("key", "line_no", "leaf", passage))
 
 
-def _in_busy_leaves(lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The lines of all leaves that are large enough for a recurring template, and a few others."""
+def _in_busy_leaves(lines: DataFrame, outline: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The patterns in all leaves that are large enough for a recurring template, and a few more."""
     slot = F.pmod("leaf", F.lit(_N_LEAF_SLOTS))
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
+    busy = outline.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
     slots = busy.select(slot.alias("slot")).distinct()
-    return lines.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
+    chosen = lines.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
+    pattern = _masked(F.col("line")).alias("pattern")
+    return materialize(chosen.select("key", "line_no", "leaf", pattern))
 
 
 def _constant_positions(patterns: DataFrame, rule: TemplateRule) -> DataFrame:
@@ -140,14 +154,13 @@ def _templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     return lookup(own, clusters, "leader").select("pattern_id", "template", "cluster")
 
 
-def _id_of(text: Column | str) -> Column:
+def _id_of(text: str) -> Column:
     """128 bits, as the lines of a large corpus would collide in 64."""
     return F.unhex(F.md5(text))
 
 
-def _clustered(documents: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
+def _clustered(lines: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
     """`(key, line_no, cluster)` for the lines that have a template, and the `_templates`."""
-    lines = materialize(_in_busy_leaves(_parsed_lines(documents, rule), rule))
     places = lines.select("key", "line_no", _id_of("pattern").alias("pattern_id"))
     templates = _templates(lines, rule)
     clusters = materialize(templates.drop("template"))
@@ -164,11 +177,9 @@ def _recurring(uses: DataFrame, rule: TemplateRule) -> DataFrame:
     return materialize(figures.where(F.col("n_documents") >= rule.min_documents))
 
 
-def _repeated_passages(documents: DataFrame, passage_tokens: int) -> DataFrame:
-    """`(key, line_no)` for the long lines that an earlier document has too, padding aside."""
-    is_long = F.col("line").rlike(rf"\A\s*+(?:\S++\s++){{{passage_tokens}}}+\S")
-    passage = _id_of(F.btrim("line", F.lit(" \t\r"))).alias("passage")
-    uses = materialize(_lines(documents).where(is_long).select("key", "line_no", passage))
+def _repeated_passages(outline: DataFrame) -> DataFrame:
+    """`(key, line_no)` for the long lines that an earlier document has too, spacing aside."""
+    uses = outline.where(F.col("passage").isNotNull()).drop("leaf")
     counted = uses.groupBy("passage").agg(F.min("key").alias("first"), F.count("*").alias("n"))
     repeated = lookup(uses, materialize(counted.where(F.col("n") > 1).drop("n")), "passage")
     return repeated.where(F.col("key") != F.col("first")).select("key", "line_no")
@@ -179,7 +190,8 @@ def recurring_templates(documents: DataFrame, rule: TemplateRule = TemplateRule(
 
     A template has the `WILDCARD` wherever the lines of its cluster do not all have one constant.
     """
-    uses, templates = _clustered(documents, rule)
+    parsed = _parsed_lines(documents, rule)
+    uses, templates = _clustered(_in_busy_leaves(parsed, parsed.select("leaf"), rule), rule)
     tokens = F.posexplode(F.split("template", " ")).alias("at", "token")
     shared = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
     in_order = F.sort_array(F.collect_list(F.struct("at", "token")))
@@ -210,13 +222,15 @@ def drop_recurring_lines(
     loses all its lines is empty. A null text stays null, and a null id counts as the largest. Lines
     that repeat only within a document, or in repeated rows, stay.
     """
-    uses, _ = _clustered(documents, rule)
+    parsed = _parsed_lines(documents, rule)
+    outline = _outline(parsed, rule)
+    uses, _ = _clustered(_in_busy_leaves(parsed, outline, rule), rule)
     dropped = lookup(uses, _recurring(uses, rule), "cluster")
     if keep_first:
         dropped = dropped.where(F.col("key") != F.col("first"))
     dropped = dropped.select("key", "line_no")
     if rule.passage_tokens is not None:
-        dropped = dropped.union(_repeated_passages(documents, rule.passage_tokens))
+        dropped = dropped.union(_repeated_passages(outline))
     key, numbers, lines = (unused_name(documents, name) for name in ("key", "numbers", "lines"))
     per_document = dropped.groupBy(F.col("key").alias(key)).agg(
         F.collect_set("line_no").alias(numbers)
