@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import bpe, decontamination, lines, simhash, toxicity
-from starsift.llm.queries import WORD_VOCABULARY
+from starsift.llm.queries import PASSAGE_TOKENS, WORD_VOCABULARY
 from starsift.llm.tables import held_out, read_corpus_table
 from starsift.operators.sizes import on_all_cores
 from starsift.session import build_session
 from starsift.sources.folders import refuse_existing
 from starsift.sources.tables import write_table
-from starsift.sources.workspace import RollingTable
+from starsift.sources.workspace import RollingTable, materialize
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +37,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but their first document, so one of many copies stays whole.
 
+    A line of over 50 words goes from its second document on. Documents that consist mostly of
+    repeated lines keep it until the next stage, which needs copies whole to link them.
+
     Every row stays, with `n_chars` counted anew; it is null for a null text.
     """
-    cleaned = lines.drop_recurring_lines(docs, keep_first=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    rule = lines.TemplateRule(passage_tokens=PASSAGE_TOKENS, spare_copies=True)
+    return _recounted(lines.drop_recurring_lines(docs, rule, keep_first=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group. Null and empty texts are one group."""
-    return simhash.without_near_duplicates(docs)
+    """Keep the row with the smallest id of each group. Null and empty texts are one group.
+
+    A line of over 50 words that the kept rows still share then stays only in the first of them.
+    """
+    unique = materialize(simhash.without_near_duplicates(docs))
+    return _recounted(lines.drop_repeated_passages(unique, PASSAGE_TOKENS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ WILDCARD = "<*>"
 _N_LEAF_SLOTS = 2**22
 # A constant token is at least this common, relative to the line's constant part as a whole.
 _CONSTANT_SHARE = 0.5
+# So many tokens at either end of a line tell that it was copied, even if it was edited then.
+_END_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -37,14 +39,17 @@ class TemplateRule:
     - `leading_tokens`: how many tokens, after the token count, lead to a leaf.
     - `similarity`: the least share of a line's tokens that its leaf may not make variable.
     - `passage_tokens`: a line with more tokens than this does not repeat by chance, so it is a
-      template by itself from its second document on. Leave it None ahead of a search for near
-      duplicates, which needs the copies whole.
+      template by itself from its second document on.
+    - `spare_copies`: documents that consist mostly of repeated lines keep their passages. Set it
+      ahead of a search for near duplicates, which needs the copies whole, and follow that search
+      with `drop_repeated_passages`.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
     passage_tokens: int | None = None
+    spare_copies: bool = False
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0.5 < self.similarity <= 1:
@@ -85,7 +90,11 @@ def _outline(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     if rule.passage_tokens is None:
         return lines.select("leaf")
     passage = F.when(F.col("n_tokens") > rule.passage_tokens, _id_of("line")).alias("passage")
-    return materialize(lines.select("key", "line_no", "leaf", passage))
+    columns = ["key", "line_no", "leaf", passage]
+    if rule.spare_copies:
+        ends = (F.lower(F.substring_index("line", " ", n)) for n in (_END_TOKENS, -_END_TOKENS))
+        columns += ["n_tokens", F.array(*map(F.xxhash64, ends)).alias("ends")]
+    return materialize(lines.select(*columns))
 
 
 def _in_busy_leaves(lines: DataFrame, outline: DataFrame, rule: TemplateRule) -> DataFrame:
@@ -185,6 +194,49 @@ def _repeated_passages(outline: DataFrame) -> DataFrame:
     return repeated.where(F.col("key") != F.col("first")).select("key", "line_no")
 
 
+def _outside_copies(passages: DataFrame, outline: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The `passages` of documents that share at most half of the tokens which `dropped` leaves.
+
+    Each end of a line stands for half of its tokens, and is shared if another document has it.
+    """
+    place, end, document = ["key", "line_no"], F.explode("ends").alias("end"), F.xxhash64("key")
+    is_shared = (F.min(document) != F.max(document)).alias("is_shared")
+    shared = outline.select("key", end).groupBy("end").agg(is_shared).where("is_shared")
+
+    passages = materialize(passages.join(dropped, place, "left_anti"))
+    left = outline.join(passages, "key", "left_semi").join(dropped, place, "left_anti")
+    ends = materialize(left.select("key", "n_tokens", end))
+    n_shared = F.sum(F.when(F.col("is_shared"), F.col("n_tokens")))
+    copies = (
+        lookup(ends, materialize(shared), "end", how="left")
+        .groupBy("key")
+        .agg((2 * n_shared > F.sum("n_tokens")).alias("is_copy"))
+        .where("is_copy")
+    )
+    return passages.join(materialize(copies), "key", "left_anti")
+
+
+def _without_lines(documents: DataFrame, dropped: DataFrame, count_as: str | None) -> DataFrame:
+    """Every row, its `text` without the lines that `dropped` names by `(key, line_no)`."""
+    key, numbers, lines = (unused_name(documents, name) for name in ("key", "numbers", "lines"))
+    per_document = dropped.groupBy(F.col("key").alias(key)).agg(
+        F.collect_set("line_no").alias(numbers)
+    )
+
+    # The dropped lines grow with the corpus, so they are never broadcast. Stored, they let
+    # adaptive execution split the partition of a much repeated row.
+    marked = documents.withColumn(key, document_key()).join(
+        materialize(per_document).hint("shuffle_hash"), key, "left"
+    )
+    marked = marked.withColumn(lines, F.when(F.col(numbers).isNotNull(), F.split("text", "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+    rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    changes = {"text": F.coalesce(rest, "text")}
+    if count_as:
+        changes[count_as] = F.coalesce(F.array_size(numbers), F.lit(0))
+    return marked.withColumns(changes).drop(*{key, numbers, lines} - changes.keys())
+
+
 def recurring_templates(documents: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """`(template, n_documents, n_lines, first_doc_id)` for the templates that `min_documents` have.
 
@@ -230,21 +282,18 @@ def drop_recurring_lines(
         dropped = dropped.where(F.col("key") != F.col("first"))
     dropped = dropped.select("key", "line_no")
     if rule.passage_tokens is not None:
-        dropped = dropped.union(_repeated_passages(outline))
-    key, numbers, lines = (unused_name(documents, name) for name in ("key", "numbers", "lines"))
-    per_document = dropped.groupBy(F.col("key").alias(key)).agg(
-        F.collect_set("line_no").alias(numbers)
-    )
+        passages = _repeated_passages(outline)
+        if rule.spare_copies:
+            passages = _outside_copies(passages, outline, dropped)
+        dropped = dropped.union(passages)
+    return _without_lines(documents, dropped, count_as)
 
-    # The dropped lines grow with the corpus, so they are never broadcast. Stored, they let
-    # adaptive execution split the partition of a much repeated row.
-    marked = documents.withColumn(key, document_key()).join(
-        materialize(per_document).hint("shuffle_hash"), key, "left"
-    )
-    marked = marked.withColumn(lines, F.when(F.col(numbers).isNotNull(), F.split("text", "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
-    rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-    changes = {"text": F.coalesce(rest, "text")}
-    if count_as:
-        changes[count_as] = F.coalesce(F.array_size(numbers), F.lit(0))
-    return marked.withColumns(changes).drop(*{key, numbers, lines} - changes.keys())
+
+def drop_repeated_passages(documents: DataFrame, passage_tokens: int) -> DataFrame:
+    """Leave each line of over `passage_tokens` tokens only in the document with the smallest id.
+
+    No templates are sought. Rows, lines and nulls are treated as in `drop_recurring_lines`.
+    """
+    rule = TemplateRule(passage_tokens=passage_tokens)
+    outline = _outline(_parsed_lines(documents, rule), rule)
+    return _without_lines(documents, _repeated_passages(outline), count_as=None)

@@ -35,6 +35,38 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus, tmp_path):
     assert results[-1].where("n_tokens > 0").count() == results[-2].count() - 1
 
 
+def test_a_passage_of_unrelated_documents_stays_only_in_the_first(spark, corpus):
+    rng = random.Random(1)
+    passage, shorter, footer = prose(rng, 51), prose(rng, 50), prose(rng, 200)
+    own = {doc_id: prose(rng, 150) for doc_id in (1, 2, 3, 4, None)}
+    added = {1: f"\n{passage}\n{shorter}", 2: f"\n{passage}\n{shorter}", None: f"\n{passage}"}
+    rows = [(doc_id, f"{text}{added.get(doc_id, '')}\n{footer}") for doc_id, text in own.items()]
+    found = corpus_pipeline.drop_template_lines(spark, corpus("documents", rows), "")
+    expected = own | {1: rows[0][1], 2: f"{own[2]}\n{shorter}"}
+    assert_rows(
+        found.select("doc_id", "text", "n_chars"),
+        [(doc_id, text, len(text)) for doc_id, text in expected.items()],
+    )
+
+
+def test_copies_stay_whole_until_compared_and_then_no_passage_repeats(corpus, cluster_like):
+    rng = random.Random(2)
+    passage, preface, remark, essay = (prose(rng, n_words) for n_words in (60, 60, 20, 400))
+    verses = "\n".join(prose(rng, 6) for _ in range(20))
+    kept = [(1, f"{prose(rng, 90)}\n{passage}"), (2, f"{verses}\n{passage}")]
+    kept += [(3, f"{preface}\n{essay} end")]
+    copies = [(4, kept[1][1]), (5, kept[1][1].upper()), (None, f"{preface}\n{essay}\nend")]
+    rows = [*kept, *copies, (6, f"{passage}\n{remark}")]
+    given = corpus("documents", rows, cluster_like)
+    spared = materialize(corpus_pipeline.drop_template_lines(cluster_like, given, ""))
+    assert_rows(spared.select("doc_id", "text"), rows)
+    found = corpus_pipeline.drop_near_duplicates(cluster_like, spared, "")
+    assert_rows(
+        found.select("doc_id", "text", "n_chars"),
+        [(doc_id, text, len(text)) for doc_id, text in [kept[0], (2, verses), kept[2], (6, remark)]],
+    )
+
+
 def test_an_empty_corpus_gives_no_rows(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         corpus(name, [], folder=tmp_path)
