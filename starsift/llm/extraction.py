@@ -3,6 +3,9 @@
 Only expressions are shuffled, never pages. Tasks first merge the pages of one shape; the shapes of
 a host are then aligned in buckets, and the buckets with each other, each as a stream in a fixed
 order. So a host may have any share of the pages, and the result does not depend on partitioning.
+
+A host whose shapes outgrow one wrapper gets as many as it takes, each for shapes that are alike,
+and each of its pages is read with the one that holds its shape.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +14,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.article import article_blocks
@@ -26,16 +29,24 @@ from starsift.llm.wrappers import (
     to_bytes,
 )
 from starsift.operators.lookup import lookup
+from starsift.operators.ranking import number_rows, top_per_group
+from starsift.operators.sizes import spread_by
 from starsift.sources.workspace import materialize
 
 _N_BUCKETS = 64
 _WRAPPERS_AT_ONCE = 1000
 _SHAPES = pa.schema([("host", pa.string()), ("shape", pa.int64()), ("wrapper", pa.binary())])
 _SHAPES_DDL = "host string, shape bigint, wrapper binary"
+# A task splits this many shapes of a host among wrappers.
+_SHAPES_PER_RUN = 500
+# A wrapper also learns from this many shapes on either side of its own. So wherever a layout is
+# split, each part still sees the six pages that it takes to tell a fixed text.
+_N_NEIGHBOURS = 5
+_ANY_SHAPE = -1
 
 
-def _batches(rows: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
-    stored = ((host, shape, to_bytes(wrapper)) for host, shape, wrapper in rows)
+def _batches(rows: Iterable[tuple[str, int, Term | None]]) -> Iterator[pa.RecordBatch]:
+    stored = ((host, shape, wrapper and to_bytes(wrapper)) for host, shape, wrapper in rows)
     while some := list(islice(stored, _WRAPPERS_AT_ONCE)):
         yield pa.record_batch(list(zip(*some)), schema=_SHAPES)
 
@@ -56,17 +67,28 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     yield from _batches((*key, wrapper) for key, wrapper in wrappers.items())
 
 
+def _fits(wrapper: Term, max_terms: int) -> bool:
+    return next(islice(wrapper.walk(), max_terms, None), None) is None
+
+
 def _aligned(shapes: DataFrame, n_buckets: int, max_terms: int) -> DataFrame:
-    """One wrapper for each host and bucket of shapes; the bucket is its shape from now on."""
+    """One wrapper for each host and bucket of shapes; the bucket is its shape from now on.
 
-    def extend(wrapper: Term, other: Term) -> Term:
-        both = generalise(wrapper, other)
-        fits = next(islice(both.walk(), max_terms, None), None) is None
-        return both if fits else max(wrapper, other, key=lambda term: term.usage.n_pages)
+    It is null where the shapes together exceed `max_terms`, or where one of them is null.
+    """
 
-    def of_bucket(rows: Iterator[list]) -> Term:
-        shapes = (map(itemgetter(3), same) for _, same in groupby(rows, itemgetter(2)))
-        return reduce(extend, (reduce(generalise, map(from_bytes, same)) for same in shapes))
+    def of_bucket(rows: Iterator[list]) -> Term | None:
+        wrapper = None
+        for _, same in groupby(rows, itemgetter(2)):
+            stored = map(itemgetter(3), same)
+            if (first := next(stored)) is None:
+                return None
+            other = reduce(generalise, map(from_bytes, stored), from_bytes(first))
+            if wrapper is None:
+                wrapper = other
+            elif not _fits(wrapper := generalise(wrapper, other), max_terms):
+                return None
+        return wrapper
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = groupby(_rows(batches), itemgetter(0, 1))
@@ -79,16 +101,123 @@ def _aligned(shapes: DataFrame, n_buckets: int, max_terms: int) -> DataFrame:
     return ordered.mapInArrow(align, _SHAPES_DDL)
 
 
+def _label_paths(term: Term, parent: int = 0) -> set[int]:
+    """A digest for each chain of labels that leads from this term to one within it."""
+    path = digest_of(f"{parent} {term.label}")
+    return {path}.union(*(_label_paths(inner, path) for inner in term.body))
+
+
+def _by_likeness(shapes: DataFrame) -> DataFrame:
+    """Each shape once, with its `place` in its host, in an order that keeps layouts together.
+
+    Shapes are compared by their label paths, the host's most common first, so that names which
+    change from page to page count last.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(
+            (*key, reduce(generalise, (from_bytes(row[2]) for row in same)))
+            for key, same in groupby(_rows(batches), itemgetter(0, 1))
+        )
+
+    @F.arrow_udf("array<bigint>")
+    def paths_of(stored: pa.Array) -> pa.Array:
+        found = [list(_label_paths(from_bytes(one.as_py()))) for one in stored]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    keys = ["host", "shape"]
+    ordered = spread_by(shapes, *keys).sortWithinPartitions(*keys)
+    merged = materialize(ordered.mapInArrow(merge, _SHAPES_DDL))
+    paths = materialize(merged.select(*keys, F.explode(paths_of("wrapper")).alias("path")))
+    counted = lookup(paths, materialize(paths.groupBy("host", "path").count()), "host", "path")
+    layout = F.sort_array(F.collect_list(F.struct("count", "path")), asc=False).alias("layout")
+    numbered = number_rows(counted.groupBy(*keys).agg(layout), ["host", "layout", "shape"], "n")
+    starts = materialize(numbered.groupBy("host").agg(F.min("n").alias("start")))
+    place = (F.col("n") - F.col("start")).alias("place")
+    return merged.join(lookup(numbered, starts, "host").select(*keys, place), keys)
+
+
+def _split_wrappers(shapes: DataFrame, max_terms: int) -> DataFrame:
+    """`(host, shapes, wrapper)` with each shape in one row, and per host one for unseen shapes."""
+
+    def split(run: pa.Table) -> pa.Table:
+        rows, parts = run.sort_by("place").to_pylist(), []
+        terms = [from_bytes(row["wrapper"]) for row in rows]
+        own = [n for n, row in enumerate(rows) if row["home"] == row["run"]]
+        start, end = (own[0], own[-1] + 1) if own else (0, 0)
+        while start < end:
+            wrapper, stop = terms[start], start + 1
+            while stop < end and _fits(both := generalise(wrapper, terms[stop]), max_terms):
+                wrapper, stop = both, stop + 1
+            neighbours = terms[:start][-_N_NEIGHBOURS:] + terms[stop:][:_N_NEIGHBOURS]
+            wrapper = reduce(generalise, neighbours, wrapper)
+            parts.append(([row["shape"] for row in rows[start:stop]], wrapper))
+            start = stop
+        return pa.table({
+            "host": run["host"][: len(parts)],
+            "shapes": pa.array([held for held, _ in parts], pa.list_(pa.int64())),
+            "wrapper": pa.array([to_bytes(term) for _, term in parts], pa.binary()),
+            "n_pages": pa.array([term.usage.n_pages for _, term in parts], pa.int64()),
+        })
+
+    def run_at(shift: int) -> Column:
+        return F.floor(F.greatest(F.col("place") + shift, F.lit(0)) / _SHAPES_PER_RUN)
+
+    runs = F.explode(F.sequence(run_at(-_N_NEIGHBOURS), run_at(_N_NEIGHBOURS))).alias("run")
+    placed = _by_likeness(shapes).select("*", run_at(0).alias("home"), runs)
+    grouped = spread_by(placed, "host", "run").groupBy("host", "run")
+    schema = "host string, shapes array<bigint>, wrapper binary, n_pages bigint"
+    wrappers = materialize(grouped.applyInArrow(split, schema))
+    largest = top_per_group(wrappers, ["host"], [F.desc("n_pages"), "shapes"], 1)
+    for_unseen = largest.select("host", F.lit([_ANY_SHAPE]), "wrapper")
+    return wrappers.drop("n_pages").union(for_unseen)
+
+
 def infer_wrappers(pages: DataFrame, max_terms: int = 4000) -> DataFrame:
-    """From `(url, html)` to `(host, wrapper)`, which can be stored and used for later crawls.
+    """From `(url, html)` to `(host, shapes, wrapper)`, which can be stored for later crawls.
 
-    Pages without a host share the empty one, and null or empty pages teach nothing. Where two
-    wrappers together would exceed `max_terms`, the one of more pages stands for the host. No text
-    is lost by that, as `extract_text` extends the wrapper by whatever a page has besides.
+    Pages without a host share the empty one, and null or empty pages teach nothing. Where a host's
+    shapes together exceed `max_terms`, they are split among wrappers of that size, each of which
+    then learns from the nearest other shapes too. `shapes` lists the ones that a wrapper is for;
+    the host's row with `[-1]` is for all that no other lists.
     """
     read = pages.where(F.col("html") != "").select(url_host().alias("host"), "html")
     shapes = read.mapInArrow(_merge_equal_shapes, _SHAPES_DDL)
-    return _aligned(_aligned(shapes, _N_BUCKETS, max_terms), 1, max_terms).drop("shape")
+    hosts = materialize(_aligned(_aligned(shapes, _N_BUCKETS, max_terms), 1, max_terms))
+    any_shape = F.lit([_ANY_SHAPE]).cast("array<bigint>").alias("shapes")
+    whole = hosts.where(F.col("wrapper").isNotNull()).select("host", any_shape, "wrapper")
+    outgrown = hosts.where(F.col("wrapper").isNull()).select("host")
+    if outgrown.isEmpty():
+        return whole
+    rest = lookup(read, materialize(outgrown), "host", how="left_semi").select("host", "html")
+    rest_shapes = rest.mapInArrow(_merge_equal_shapes, _SHAPES_DDL)
+    return whole.unionByName(_split_wrappers(rest_shapes, max_terms))
+
+
+def _with_wrappers(packed: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add to `(page, host)` the `wrapper` for the page's shape, or null for an unknown host."""
+
+    @F.arrow_udf("bigint")
+    def shape_of(pages: pa.Array) -> pa.Array:
+        shapes = (
+            digest_of(str(page_expression(tokenize(page))[0])) if page else _ANY_SHAPE
+            for page in (value.as_py() for value in pages)
+        )
+        return pa.array(shapes, pa.int64())
+
+    if "shapes" not in wrappers.columns:
+        wrappers = wrappers.withColumn("shapes", F.lit([_ANY_SHAPE]))
+    parts = wrappers.withColumn("part", F.get("shapes", 0))
+    listed = parts.where(F.col("part") != _ANY_SHAPE)
+    if listed.isEmpty():
+        return lookup(packed, wrappers.select("host", "wrapper"), "host", how="left")
+    routes = materialize(listed.select("host", F.explode("shapes").alias("shape"), "part"))
+    hosts = materialize(routes.select("host", F.lit(True).alias("is_split")).distinct())
+    marked = lookup(packed, hosts, "host", how="left")
+    shape = shape_of(F.when(F.col("is_split"), F.col("page.html"))).alias("shape")
+    routed = lookup(marked.select("page", "host", shape), routes, "host", "shape", how="left")
+    routed = materialize(routed.fillna({"part": _ANY_SHAPE}))
+    return lookup(routed, parts.select("host", "part", "wrapper"), "host", "part", how="left")
 
 
 def main_text(page: str, wrapper: Term | None = None) -> str:
@@ -120,9 +249,9 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
                 texts[row] = main_text(pages[row].as_py() or "", wrapper)
         return pa.array(texts, pa.string())
 
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     packed = pages.select(F.struct("*").alias("page"), "url", url_host().alias("host"))
-    joined = lookup(packed, wrappers.select("host", "wrapper"), "host", how="left")
+    joined = _with_wrappers(packed, wrappers)
     extracted = joined.select("page", article("page.html", "wrapper").alias("text"))
     others = (name for name in pages.columns if name.lower() != "text")
     return extracted.select(*(F.col("page")[name].alias(name) for name in others), "text")

@@ -11,6 +11,7 @@ from starsift.llm import extraction, queries
 from starsift.llm.markup import tokenize
 from starsift.llm.tables import read_corpus_table
 from starsift.llm.wrappers import from_bytes, generalise, page_expression, to_bytes
+from starsift.sources.workspace import materialize
 from tests.comparing import assert_rows
 from tests.llm.made_up import prose, with_clashing_columns
 
@@ -129,6 +130,23 @@ def test_hosts_get_their_own_wrappers_and_odd_rows_their_texts(corpus, cluster_l
     assert extraction.extract_text(corpus("pages", [])).collect() == []
 
 
+def test_a_host_that_outgrows_one_wrapper_gets_the_same_texts(corpus, monkeypatch):
+    rng, rows = random.Random(3), [(-1, "https://small.test/", "<p>x", "x"), (-2, None, None, "")]
+    for n in range(96):
+        layout, title, body = "abcdefghijkl"[n % 12], prose(rng, 4), prose(rng, 40)
+        # Half of the layouts have another class name on every page.
+        name = prose(rng, 1) if n % 2 else "words"
+        page = f"""<div class={layout}><h1>Site</h1><div class=text><h2>{title}</h2>
+            <p class={name}>{body}</div><div class=end>{"We keep all rights. " * 80}</div></div>"""
+        rows.append((n, f"https://large.test/{n}", page, f"{title} {body}"))
+    pages, expected = corpus("pages", rows), [(row[0], row[3]) for row in rows]
+    monkeypatch.setattr(extraction, "_SHAPES_PER_RUN", 20, raising=False)
+    for max_terms in (10**6, 25):
+        wrappers = materialize(extraction.infer_wrappers(pages, max_terms))
+        assert_rows(extraction.extract_text(pages, wrappers).select("page_id", "text"), expected)
+    assert wrappers.where("host = 'large.test'").count() > 2
+
+
 def test_the_query_gives_the_stored_articles(spark, medium_dir):
     expected = []
     for page_id, url, page in read_corpus_table(spark, medium_dir, "pages").collect():
