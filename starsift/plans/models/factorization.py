@@ -1,27 +1,35 @@
 """Rating prediction by matrix factorization with biases (Koren, Bell and Volinsky, 2009).
 
 MLlib's ALS takes only 32-bit ids and solves each movie in one task that holds all its ratings.
-Here a movie's normal equations are plain sums, which Spark pre-aggregates like any other, and only
-the small solves run in Python.
+Here the ratings are dealt out by user once, and the users are solved where their ratings lie. A
+movie's normal equations are plain sums, which each block adds up before they are shuffled. Only the
+ratings of a user who is too active for one block are joined on each iteration.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import dot, uniform_hash
+from starsift.operators.cooccurrence import Values
 from starsift.operators.lookup import RepeatedLookup, lookup
+from starsift.operators.packed_blocks import Block, PackedBlocks, Piece
+from starsift.operators.skew import HotKeys
 from starsift.operators.totals import rated_pairs
 from starsift.plans.models.holdout import as_predictions, mean_rating, prediction_errors, split
 from starsift.sources.folders import publishing
 from starsift.sources.tables import write_table
 from starsift.sources.workspace import RollingTable, materialize
 
+_FIT = "bias double, factors array<double>"
+
 
 @dataclass(frozen=True)
 class Factorization:
@@ -40,17 +48,30 @@ class Factorization:
     def fit(self, pairs: DataFrame, model: str) -> None:
         """Learn from `(user_id, movie_id, rating)` and store the new folder `model`."""
         mean = mean_rating(pairs)
-        centred = pairs.withColumn("rating", F.col("rating") - mean)
-        movies, fits = self._initial_movies(pairs), RollingTable()
+        hot_users = HotKeys(pairs, "user_id")
+        ordinary, heavy = hot_users.split(pairs.withColumn("rating", F.col("rating") - mean))
+        movies, fits, solver = self._initial_movies(pairs), RollingTable(), self._solver()
+        terms = F.array_prepend("factors", F.col("rating") - F.col("bias")).alias("terms")
         with (
             publishing(pairs.sparkSession, model) as draft,
-            RepeatedLookup(centred, "movie_id") as by_movie,
-            RepeatedLookup(centred, "user_id") as by_user,
+            PackedBlocks(ordinary, "user_id", "movie_id", "rating") as blocks,
+            RepeatedLookup(heavy, "movie_id") as by_movie,
+            RepeatedLookup(heavy, "user_id") as by_user,
         ):
+
+            def heavy_users(movies: DataFrame) -> DataFrame:
+                return self._best_fit(by_movie.join(movies).select("user_id", terms), "user_id")
+
             for _ in range(self.iterations):
-                users = self._best_fit(by_movie.join(movies), "user_id")
-                movies = fits.advance(self._best_fit(by_user.join(users), "movie_id"))
-            self._best_fit(by_movie.join(movies), "user_id").write.parquet(f"{draft}/users")
+                found = blocks.apply(movies, solver.terms, "movie_id bigint, terms array<double>")
+                if hot_users:
+                    found = found.union(by_user.join(heavy_users(movies)).select("movie_id", terms))
+                # Shuffled before they are summed, which would blow up the single ratings.
+                movies = fits.advance(self._best_fit(found.repartition("movie_id"), "movie_id"))
+            users = blocks.apply(movies, solver.users, f"user_id bigint, {_FIT}")
+            if hot_users:
+                users = users.union(heavy_users(movies))
+            users.write.parquet(f"{draft}/users")
             movies.write.parquet(f"{draft}/movies")
             overall = pairs.sparkSession.range(1).select(F.lit(mean).alias("mean"))
             overall.write.parquet(f"{draft}/mean")
@@ -63,43 +84,101 @@ class Factorization:
         movies = pairs.select("movie_id").distinct()
         return movies.withColumns({"bias": F.lit(0.0), "factors": F.array(*noise)})
 
-    def _best_fit(self, rated: DataFrame, key: str) -> DataFrame:
-        """`(key, bias, factors)`, given ratings with the other side's `bias` and `factors`."""
-        inputs = [F.lit(1.0), *(F.col("factors")[index] for index in range(self.rank))]
-        target = F.col("rating") - F.col("bias")
-        products = (F.sum(a * b) for a, b in combinations_with_replacement(inputs, 2))
-        equations = rated.groupBy(key).agg(
-            F.array(*products).alias("products"),
-            F.array(*(F.sum(value * target) for value in inputs)).alias("targets"),
+    def _best_fit(self, found: DataFrame, key: str) -> DataFrame:
+        """`(key, bias, factors)`, given the `terms` of each key's normal equations.
+
+        These are either sums already, or one rating's target and the other side's factors.
+        """
+        target, *factors = (F.get("terms", index) for index in range(self.rank + 1))
+        is_single, solver = F.size("terms") == self.rank + 1, self._solver()
+        sums = (
+            F.sum(F.when(is_single, product).otherwise(F.get("terms", index)))
+            for index, product in enumerate(_products(target, *factors))
         )
-        return equations.mapInArrow(
-            _solver(self.bias_penalty, self.factor_penalty, self.factor_penalty_per_rating),
-            f"{key} bigint, bias double, factors array<double>",
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _as_fits(key, batch[key], solver.solved(_as_matrix(batch["sums"])))
+
+        equations = found.groupBy(key).agg(F.array(*sums).alias("sums"))
+        return equations.mapInArrow(solve, f"{key} bigint, {_FIT}")
+
+    def _solver(self) -> "_Solver":
+        penalties = self.bias_penalty, self.factor_penalty, self.factor_penalty_per_rating
+        return _Solver(self.rank, *penalties)
+
+
+class _Solver(NamedTuple):
+    """The part of a `Factorization` that runs inside tasks."""
+
+    rank: int
+    bias_penalty: float
+    factor_penalty: float
+    factor_penalty_per_rating: float
+
+    def solved(self, sums: np.ndarray) -> np.ndarray:
+        """The bias and factors that solve each row's penalized normal equations."""
+        size = self.rank + 1
+        rows, columns = np.triu_indices(size)
+        gram = np.empty((len(sums), size, size))
+        gram[:, rows, columns] = gram[:, columns, rows] = sums[:, :-size]
+        n_ratings, diagonal = sums[:, :1], np.arange(1, size)
+        penalty = self.factor_penalty + self.factor_penalty_per_rating * n_ratings
+        gram[:, diagonal, diagonal] += penalty
+        gram[:, 0, 0] += self.bias_penalty
+        return np.linalg.solve(gram, sums[:, -size:, None])[..., 0]
+
+    def _user_fits(self, block: Block) -> Iterator[tuple[Piece, np.ndarray]]:
+        biases, factors = block.values["bias"].to_numpy(), _as_matrix(block.values["factors"])
+        for piece in block:
+            products = _products(piece.measures - biases[piece.keys], *factors[piece.keys].T.copy())
+            sums = [np.bincount(piece.groups, product) for product in products]
+            yield piece, self.solved(np.column_stack(sums))
+
+    def users(self, block: Block) -> pa.Table:
+        """`(user_id, bias, factors)` for a block, given the fits of its movies."""
+        return pa.Table.from_batches(
+            [_as_fits("user_id", piece.group_ids, fits) for piece, fits in self._user_fits(block)]
+        )
+
+    def terms(self, block: Block) -> pa.Table:
+        """What a block's users add to each movie's equations: as sums where those are shorter."""
+        movie_ids, size = block.values["movie_id"].to_numpy(), self.rank + 1
+        n_sums = size * (size + 3) // 2
+        is_summed = block.sums(lambda piece: np.full(len(piece.keys), size)) >= n_sums
+        places, sums = is_summed.cumsum() - 1, np.zeros((is_summed.sum(), n_sums))
+        parts = [(movie_ids[is_summed], sums)]
+        for piece, fits in self._user_fits(block):
+            terms, is_added = fits[piece.groups], is_summed[piece.keys]
+            terms[:, 0] = piece.measures - terms[:, 0]
+            parts.append((movie_ids[piece.keys[~is_added]], terms[~is_added]))
+            met, movies = np.unique(places[piece.keys[is_added]], return_inverse=True)
+            products = _products(*terms[is_added].T.copy())
+            sums[met] += np.column_stack([np.bincount(movies, product) for product in products])
+        return pa.concat_tables(
+            pa.table({"movie_id": ids, "terms": _as_lists(rows)}) for ids, rows in parts if len(ids)
         )
 
 
-def _solver(bias_penalty: float, factor_penalty: float, factor_penalty_per_rating: float):
-    """A `mapInArrow` function that solves each row's penalized normal equations."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, *sums = batch.columns
-            products, targets = (s.flatten().to_numpy().reshape(len(ids), -1) for s in sums)
-            size = targets.shape[1]
-            rows, columns = np.triu_indices(size)
-            gram = np.empty((len(ids), size, size))
-            gram[:, rows, columns] = gram[:, columns, rows] = products
-            n_ratings, diagonal = products[:, :1], np.arange(1, size)
-            gram[:, diagonal, diagonal] += factor_penalty + factor_penalty_per_rating * n_ratings
-            gram[:, 0, 0] += bias_penalty
-            solution = np.linalg.solve(gram, targets[..., None])[..., 0]
-            factors = pa.FixedSizeListArray.from_arrays(solution[:, 1:].ravel(), size - 1)
-            yield pa.record_batch(
-                [ids, solution[:, 0], factors.cast(pa.list_(pa.float64()))],
-                names=[batch.schema.names[0], "bias", "factors"],
-            )
-
-    return solve
+def _products(target: Values, *factors: Values) -> Iterator[Values]:
+    """What ratings add to their normal equations: the upper triangle, then the right-hand side."""
+    inputs = [F.lit(1.0) if isinstance(target, Column) else np.ones(len(target)), *factors]
+    yield from (a * b for a, b in combinations_with_replacement(inputs, 2))
+    yield from (value * target for value in inputs)
+
+
+def _as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _as_fits(key: str, ids: pa.Array | np.ndarray, solution: np.ndarray) -> pa.RecordBatch:
+    columns = [np.asarray(ids, np.int64), solution[:, 0], _as_lists(solution[:, 1:])]
+    return pa.record_batch(columns, names=[key, "bias", "factors"])
 
 
 def predict_ratings(pairs: DataFrame, model: str) -> DataFrame:
