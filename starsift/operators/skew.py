@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.starsift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
+TASK_ROWS_SETTING = "spark.starsift.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 # Bounds what is collected and broadcast. Any further key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -19,14 +21,16 @@ _SALTS_PER_PARTITION = 4
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _count_salts(key_hashes: DataFrame) -> DataFrame | None:
-    """`(_key_hash, _n_salts)` for the hot keys, or None if there are none."""
+def _layout(key_hashes: DataFrame) -> tuple[DataFrame | None, int]:
+    """`(_key_hash, _n_salts)` for the hot keys, if any, and how many tasks all the rows take."""
     spark = key_hashes.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     n_shares = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    fraction = sampled_rows / hot_rows
     counts = dict(
-        key_hashes.sample(fraction=sampled_rows / hot_rows, seed=0)
+        key_hashes.sample(fraction=fraction, seed=0)
         .rollup("_key_hash")
         .count()
         .where(F.col("count") > sampled_rows)
@@ -34,17 +38,21 @@ def _count_salts(key_hashes: DataFrame) -> DataFrame | None:
         .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    per_salt = max(sampled_rows, counts.pop(None, 0) / n_shares)
+    n_sampled = counts.pop(None, 0)
+    per_salt = max(sampled_rows, min(n_sampled / n_shares, task_rows * fraction))
     salts = {key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt}
     table = pa.table({"_key_hash": list(salts), "_n_salts": list(salts.values())})
-    return spark.createDataFrame(table) if salts else None
+    for_all_cores = min(spark.sparkContext.defaultParallelism, n_sampled / sampled_rows)
+    n_tasks = math.ceil(max(1, n_sampled / fraction / task_rows, for_all_cores))
+    return spark.createDataFrame(table) if salts else None, n_tasks
 
 
 class HotKeys:
     """The most frequent keys of a table, null included, found from a sample when constructed.
 
     A key is hot if it has over `spark.starsift.hotKeyRows` rows and over a quarter of a shuffle
-    partition's fair share. It gets as many salts as it takes to bring each under that size.
+    partition's fair share, or over `spark.starsift.taskRows` if that is less. It gets as many salts
+    as it takes to bring each under that size.
 
     The sample only chooses the route that a row takes. Every route gives the same result.
     """
@@ -52,7 +60,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = list(keys)
         self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        self._salt_counts = _count_salts(rows.select(self._key_hash.alias("_key_hash")))
+        self._salt_counts, self._n_tasks = _layout(rows.select(self._key_hash.alias("_key_hash")))
 
     def __bool__(self) -> bool:
         return self._salt_counts is not None
@@ -96,13 +104,21 @@ class HotKeys:
         ordinary_rows, hot_rows = self.split(rows)
         return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Partition the rows of ordinary keys by key, about `spark.starsift.taskRows` to a task.
+
+        The number of partitions follows the rows, so a task's memory does not. Adaptive execution
+        goes by compressed bytes instead, and never adds partitions.
+        """
+        return rows.repartition(self._n_tasks, *self.keys)
+
     def per_key(self, rows: DataFrame, transform: Transform) -> DataFrame:
         """Apply a chain of aggregations that all group by these keys, among other columns.
 
         Ordinary keys are shuffled once, which serves the whole chain. Hot keys are not gathered,
         so each aggregation spreads them by its own, finer grouping.
         """
-        return self.route(rows, lambda part: transform(part.repartition(*self.keys)), transform)
+        return self.route(rows, lambda part: transform(self.gathered(part)), transform)
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         is_listed = self._key_hash == F.col("_key_hash")

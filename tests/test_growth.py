@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import packed_blocks
 from starsift.plans.models import factorization
+from starsift.plans.ratings import raters
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 from tests.awkward_tables import write_table
@@ -80,3 +81,14 @@ def test_factors_do_not_depend_on_blocks_and_pieces(ratings, tmp_path, monkeypat
     monkeypatch.setattr(packed_blocks, "PACKED_BLOCK_ROWS", 20_000)
     monkeypatch.setattr(packed_blocks, "_PIECE_ROWS", 7_000)
     assert_rows(predictions("cut"), expected)
+
+
+def most_rows_in_a_task(tasks: list[dict]) -> int:
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def test_profiles_take_as_many_tasks_as_their_rows_need(cluster, ratings, tasks_of, tmp_path):
+    write_table(tmp_path, "movies", [(n, n, "T", "A|B") for n in range(60)])
+    tasks = tasks_of(lambda: raters.profiles(ratings, read_table(cluster, str(tmp_path), "movies")))
+    summarizing = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert most_rows_in_a_task(summarizing) < N_RATINGS / 5
