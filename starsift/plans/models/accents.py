@@ -1,9 +1,16 @@
 """Putting the accents back into reviews, by naive Bayes on the plain forms around each token."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import computed_once
 from starsift.functions.text import composed, tokens, without_accents
+from starsift.functions.vectors import first_maxima, runs, spans
 from starsift.operators.lookup import last_known, lookup
 from starsift.plans.models.holdout import is_held_out
 from starsift.sources.folders import publishing
@@ -13,27 +20,40 @@ from starsift.sources.workspace import materialize
 # The offsets of a token's contexts, each with the uses it takes to outweigh the spelling's share.
 _CONTEXT_PRIORS = {-2: 10, -1: 2, 1: 2, 2: 10}
 _TOKEN = ["id", "token_no"]
+_RESTORED = [*_TOKEN, "is_bare", "word", "plain_form", "restored_word", "usual_word"]
+# Tokens and gains are dealt out to parts of about this many rows, a few parts to a task.
+_PART_ROWS, _PARTS_PER_TASK = 200_000, 2
+_SCORES_AT_ONCE = 1_000_000
 
 
 def described_tokens(reviews: DataFrame) -> DataFrame:
     """`(id, token_no, is_bare, word, plain_form, contexts)` for each review's latest text."""
-    words = F.posexplode(tokens(composed(F.lower("review")))).alias("position", "word")
-    listed = materialize(last_known(reviews, "id", "review").select("id", words))
-    forms = listed.select("word").distinct().withColumn("plain_form", without_accents("word"))
-    review = Window.partitionBy("id")
+    spaced = computed_once(F.array_join(tokens(composed(F.lower("review"))), " ")).alias("text")
+    texts = last_known(reviews, "id", "review").select("id", spaced).where(F.col("text") != "")
+    listed = materialize(texts.withColumn("plain", without_accents("text"))).select(
+        "id",
+        (F.col("text") == F.col("plain")).alias("is_bare"),
+        F.split("text", " ").alias("word"),
+        F.split("plain", " ").alias("plain_form"),
+    )
+    reach = max(map(abs, _CONTEXT_PRIORS))
+    margin = F.array_repeat(F.lit(" "), reach)
+    padded = F.concat(margin, "plain_form", margin)
+    shifted = (
+        F.slice(padded, 1 + reach + offset, F.size("word")).alias(str(offset))
+        for offset in _CONTEXT_PRIORS
+    )
+    each = F.posexplode(F.arrays_zip("word", "plain_form", *shifted)).alias("position", "token")
     contexts = (
-        F.struct(
-            F.lit(offset).alias("offset"),
-            F.lead("plain_form", offset, " ").over(review.orderBy("position")).alias("neighbour"),
-        )
+        F.struct(F.lit(offset).alias("offset"), F.col("token")[str(offset)].alias("neighbour"))
         for offset in _CONTEXT_PRIORS
     )
-    return lookup(listed, materialize(forms), "word").select(
+    return listed.select("id", "is_bare", each).select(
         "id",
         (F.col("position") + 1).alias("token_no"),
-        F.bool_and(F.col("word") == F.col("plain_form")).over(review).alias("is_bare"),
-        "word",
-        "plain_form",
+        "is_bare",
+        "token.word",
+        "token.plain_form",
         F.array(*contexts).alias("contexts"),
     )
 
@@ -48,39 +68,88 @@ def fit_restoration(described: DataFrame, model: str) -> None:
     share = F.col("count") / F.sum("count").over(Window.partitionBy("plain_form"))
     spellings = materialize(counts.select("plain_form", "spelling", share.alias("share")))
     uses = described.select("plain_form", F.col("word").alias("spelling"), F.inline("contexts"))
-    met = lookup(uses, spellings.where(F.col("share") < 1), "plain_form", "spelling")
+    counted = materialize(uses.groupBy(*uses.columns).count())
+    met = lookup(counted, spellings.where(F.col("share") < 1), "plain_form", "spelling")
     prior = F.create_map(*(F.lit(n) for pair in _CONTEXT_PRIORS.items() for n in pair))
-    gain = F.log1p(F.count("*") / prior[F.col("offset")] / F.any_value("share")).alias("gain")
+    gain = F.log1p(F.col("count") / prior[F.col("offset")] / F.col("share")).alias("gain")
     with publishing(described.sparkSession, model) as draft:
         spellings.write.parquet(f"{draft}/spellings")
-        met.groupBy(*uses.columns).agg(gain).write.parquet(f"{draft}/contexts")
+        met.select(*uses.columns, gain).write.parquet(f"{draft}/contexts")
 
 
 def restore(described: DataFrame, model: str) -> DataFrame:
-    """Replace `contexts` by `restored_word` and by `usual_word`, which ignores the context."""
-    spellings = described.sparkSession.read.parquet(f"{model}/spellings")
-    gains = described.sparkSession.read.parquet(f"{model}/contexts")
-    choices = spellings.where(F.col("share") < 1).withColumn("gain", F.log("share"))
-    unsure = lookup(described, choices.select("plain_form").distinct(), "plain_form")
-    contexts = unsure.select(*_TOKEN, "plain_form", F.inline("contexts"))
-    evidence = lookup(contexts, gains, "plain_form", "offset", "neighbour")
-    chosen = (
-        lookup(unsure, choices, "plain_form")
-        .unionByName(evidence, allowMissingColumns=True)
-        .groupBy(*_TOKEN, "spelling")
-        .agg(F.sum(F.col("gain").cast("decimal(18, 9)")).alias("score"))
-        .groupBy(*_TOKEN)
-        .agg(F.min_by("spelling", F.struct(-F.col("score"), "spelling")).alias("chosen"))
-    )
+    """Replace `contexts` by `restored_word` and by `usual_word`, which ignores the context.
+
+    A token travels once, to the gains of its plain form, and all its spellings are scored there. A
+    form that is too common for one part is spread over several, each with a copy of its gains.
+    """
+    spark = described.sparkSession
+    spellings = spark.read.parquet(f"{model}/spellings")
+    choices = spellings.where(F.col("share") < 1).withColumn("gain", F.log("share")).drop("share")
+    gains = spark.read.parquet(f"{model}/contexts").unionByName(choices, allowMissingColumns=True)
+    # As whole numbers, the gains add up to the same score in any order.
+    gains = gains.withColumn("gain", (F.col("gain").cast("decimal(18, 9)") * 10**9).cast("long"))
+
     commonest = F.min_by("spelling", F.struct(-F.col("share"), "spelling")).alias("usual_word")
-    forms = described.select("plain_form").distinct().join(spellings, "plain_form", "left")
-    usual = forms.groupBy("plain_form").agg(commonest)
+    forms = described.groupBy("plain_form").count().join(spellings, "plain_form", "left")
+    usual = forms.groupBy("plain_form", "count").agg(commonest)
     usual = usual.withColumn("usual_word", F.coalesce("usual_word", composed("plain_form")))
-    spelled = lookup(described.drop("contexts"), materialize(usual), "plain_form")
-    restored = F.coalesce("chosen", "usual_word").alias("restored_word")
-    return spelled.join(chosen, _TOKEN, "left").select(
-        *_TOKEN, "is_bare", "word", "plain_form", restored, "usual_word"
+    usual = materialize(usual)
+    n_rows = usual.agg(F.zeroifnull(F.sum("count"))).first()[0] + gains.count()
+    n_parts, n_salts = 1 + n_rows // _PART_ROWS, F.ceil(F.col("count") / _PART_ROWS)
+    n_tasks = max(math.ceil(n_parts / _PARTS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+    def dealt(rows: DataFrame, salt: Column) -> GroupedData:
+        part = F.pmod(F.hash("plain_form") + F.col("salt"), F.lit(n_parts))
+        placed = rows.withColumn("salt", salt).withColumn("part", part).drop("count", "salt")
+        return placed.repartition(n_tasks, "part").groupBy("part")
+
+    neighbours = {str(n): F.col("contexts")[i]["neighbour"] for i, n in enumerate(_CONTEXT_PRIORS)}
+    asked = lookup(described.withColumns(neighbours).drop("contexts"), usual, "plain_form")
+    needed = lookup(gains, usual.drop("usual_word"), "plain_form")
+    paired = dealt(asked, F.pmod(F.xxhash64(*_TOKEN), n_salts)).cogroup(
+        dealt(needed, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
+    shape = asked.withColumn("restored_word", F.col("usual_word")).select(*_RESTORED)
+    return paired.applyInArrow(_choose, ", ".join(map(" ".join, shape.dtypes)))
+
+
+def _choose(asked: pa.Table, gains: pa.Table) -> pa.Table:
+    """Give each token the spelling whose gains add up highest; of equals, the smallest."""
+    options = gains.filter(pc.is_null(gains["offset"]))
+    options = options.sort_by([("plain_form", "ascending"), ("spelling", "ascending")])
+    forms, neighbours = options["plain_form"].unique(), gains["neighbour"].unique()
+    own_gains, own_forms = options["gain"].to_numpy(), _places(options["plain_form"], forms)
+    asked_forms = _places(asked["plain_form"], forms)
+    starts, ends = (np.searchsorted(own_forms, asked_forms, side) for side in ("left", "right"))
+
+    contexts = []
+    for offset in _CONTEXT_PRIORS:
+        known = gains.filter(pc.equal(gains["offset"], offset))
+        cells = _places(known["neighbour"], neighbours) * len(options)
+        cells += _places(known["spelling"], options["spelling"])
+        order, rows = np.argsort(cells), _places(asked[str(offset)], neighbours) * len(options)
+        contexts.append((rows, cells[order], known["gain"].to_numpy()[order]))
+
+    chosen, unsure = np.full(len(asked), -1), np.flatnonzero(starts < ends)
+    for run in runs((ends - starts)[unsure].cumsum() // _SCORES_AT_ONCE):
+        turn = unsure[run]
+        first, last = starts[turn], ends[turn]
+        heads, (_, offered) = (last - first).cumsum() - (last - first), spans(turn, first, last)
+        scores = own_gains[offered]
+        for rows, cells, added in contexts:
+            found = (np.searchsorted(cells, rows[turn] + end) for end in (first, last))
+            shifts, met = spans(heads - first - rows[turn], *found)
+            scores[cells[met] + shifts] += added[met]
+        chosen[turn] = offered[first_maxima(scores, heads)]
+    spelled = options["spelling"].take(pa.array(chosen, mask=chosen < 0))
+    restored = pc.coalesce(spelled, asked["usual_word"])
+    return asked.append_column("restored_word", restored).select(_RESTORED)
+
+
+def _places(values: pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each value stands `among` the distinct ones, or just behind them if it is missing."""
+    return pc.index_in(values, among).fill_null(len(among)).to_numpy().astype(np.int64)
 
 
 def evaluate_restoration(reviews: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import packed_blocks
-from starsift.plans.models import factorization
+from starsift.plans.models import accents, factorization
 from starsift.plans.ratings import raters
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
@@ -92,3 +92,13 @@ def test_profiles_take_as_many_tasks_as_their_rows_need(cluster, ratings, tasks_
     tasks = tasks_of(lambda: raters.profiles(ratings, read_table(cluster, str(tmp_path), "movies")))
     summarizing = [task for task in tasks if task["Output Metrics"]["Records Written"]]
     assert most_rows_in_a_task(summarizing) < N_RATINGS / 5
+
+
+def test_a_token_is_not_shuffled_for_each_spelling_and_context(cluster, tasks_of, tmp_path):
+    # Made-up reviews, in which every plain form has five spellings.
+    rng, words = random.Random(0), [first + vowel for first in "bcl" for vowel in "àáảãạ"]
+    texts = (" ".join(rng.choices(words, k=20)) for _ in range(1000))
+    write_table(tmp_path, "reviews", [(n, n, t, "C", "A", None, 1) for n, t in enumerate(texts)])
+    reviews = read_table(cluster, str(tmp_path), "reviews")
+    tasks = tasks_of(lambda: accents.evaluate_restoration(reviews, f"{tmp_path}/restored"))
+    assert shuffled(tasks) < 20 * 1000
