@@ -1,9 +1,11 @@
 """Which items share at least a given number of baskets: an exact sparse matrix product.
 
-The pairs within a basket are never shuffled. Items are hashed into blocks, and one task multiplies
-one tile, that is, two blocks. A member travels once for each block that its basket touches, however
-large the basket is. Each pair is complete in its tile, so only those that are frequent enough, or
-among an item's best, leave the task. Two things keep skew harmless:
+The pairs within a basket are never shuffled. Items are hashed into blocks, and the blocks into a
+few bands. A task receives two bands in compressed parcels, and opens and multiplies one tile, that
+is, two blocks, at a time. A member thus travels, in a few bytes, once for each band that its basket
+touches, however large the basket and however many the tiles. Each pair is complete in its tile, so
+only those that are frequent enough, or among an item's best, leave the task. Two things keep skew
+harmless:
 
 * Items too popular for one tile form a block of their own. Its tiles are salted by basket, and
   their partial sums are added afterwards.
@@ -13,23 +15,29 @@ among an item's best, leave the task. Two things keep skew harmless:
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.vectors import packed, runs, spans, unpacked
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import top_per_group
-from starsift.operators.sizes import spread_by
 from starsift.sources.workspace import materialize
 
 TILE_ROWS = 2_000_000
 
+# The popular block is also a band of its own.
 _POPULAR_BLOCK = -1
+# A task's parcels hold at most about this many times the rows of a tile.
+_PACKED_TILES = 16
+_PARCEL = "band int, other int, block int, lot int, steps binary, slots binary, weights binary"
 _PRODUCTS_AT_ONCE = 1_000_000
 _SCORE_DECIMALS = 9
 
@@ -54,7 +62,7 @@ def co_occurrences(rows: DataFrame, min_common: int, tile_rows: int = TILE_ROWS)
     """From distinct `(basket, item, weight)` to `(item, partner, n_common, product_sum)`.
 
     Gives both orders of every two items that share at least `min_common` baskets. `product_sum`
-    adds up the products of their weights in those baskets. A task holds about `tile_rows` rows.
+    adds up the products of their weights in those baskets. A tile has about `tile_rows` rows.
     """
     pairs = _pairs(rows, min_common, F.lit(1.0), lambda found: found, tile_rows)
     return pairs.drop("item_scale", "partner_scale")
@@ -100,22 +108,22 @@ def _pairs(
 ) -> DataFrame:
     """The `Pairs` that are frequent enough. `keep` may thin out those of a complete tile."""
     items = rows.groupBy("item").agg(F.count("*").alias("n"), scale.cast("double").alias("scale"))
-    members = materialize(lookup(rows, materialize(items.where(F.col("n") >= min_common)), "item"))
-    tiles, has_popular = _tiles(members, tile_rows)
+    items = items.where((F.col("n") >= min_common) & F.col("item").isNotNull())
+    items = materialize(items.withColumn("is_popular", F.col("n") > tile_rows / 4))
+    layout = _layout(rows, items, tile_rows)
 
-    def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high, _ = (part.as_py() for part in key)
-        tile, is_complete = _Tile(pa.Table.from_batches(batches)), low != _POPULAR_BLOCK
-        for blocks in {(low, high), (high, low)}:
-            for found in tile.products(*blocks, min_common if is_complete else 1):
-                yield tile.named(keep(found) if is_complete else found)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for low, high, tile in _tiles(batches, tile_rows):
+            is_complete = low != _POPULAR_BLOCK
+            for blocks in {(low, high), (high, low)}:
+                for found in tile.products(*blocks, min_common if is_complete else 1):
+                    yield tile.named(keep(found) if is_complete else found)
 
     item_type = rows.schema["item"].dataType.simpleString()
     types = [item_type, item_type, "bigint", "double", "double", "double"]
     schema = ", ".join(f"{name} {kind}" for name, kind in zip(Pairs._fields, types, strict=True))
-    key = ["low", "high", "salt"]
-    pairs = spread_by(tiles, *key).groupBy(*key).applyInArrow(multiply, schema)
-    if not has_popular:
+    pairs = _dealt(rows, items, layout).mapInArrow(multiply, schema)
+    if not layout.n_salts:
         return pairs
     return (
         pairs.groupBy("item", "partner", "item_scale", "partner_scale")
@@ -124,58 +132,163 @@ def _pairs(
     )
 
 
-def _tiles(members: DataFrame, tile_rows: int) -> tuple[DataFrame, bool]:
-    """The members once per tile `(low, high, salt)` that needs them, and whether any is salted."""
-    is_popular = F.col("n") > tile_rows / 4
-    n_rows, n_pairs, n_popular = (
-        members.groupBy("basket")
-        .agg(F.count("*").alias("size"), F.count_if(is_popular).alias("n_popular"))
-        .agg(F.sum("size"), F.sum(F.pow("size", 2)), F.sum("n_popular"))
-        .fillna(0)
-        .first()
-    )
-    # A tile holds at most two blocks' rows, and at most one row for each of its pairs.
-    to_fit = min(2 * n_rows / tile_rows, math.sqrt(2 * n_pairs / tile_rows))
-    for_all_cores = math.sqrt(2 * members.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = math.ceil(max(to_fit, for_all_cores))
-    n_salts = 1 + (n_rows // n_blocks + n_popular) // tile_rows
-
-    block = F.when(is_popular, _POPULAR_BLOCK).otherwise(
-        F.pmod(F.xxhash64("item"), F.lit(n_blocks))
-    )
-    placed = members.select("basket", "item", "weight", "scale", block.alias("block"))
-    touched = placed.groupBy("basket").agg(F.collect_set("block").alias("blocks"))
-    sent = lookup(placed, touched, "basket").withColumn("other", F.explode("blocks"))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    salt = F.when(low == _POPULAR_BLOCK, F.pmod(F.xxhash64("basket"), F.lit(n_salts))).otherwise(0)
-    key = [low.alias("low"), high.alias("high"), salt.alias("salt")]
-    return sent.select(*key, *placed.columns), n_popular > 0
+class _Layout(NamedTuple):
+    """How the work is cut up. Baskets are packed in lots; no salts means no popular items."""
+
+    n_blocks: int
+    n_bands: int
+    n_lots: int
+    n_salts: int
+
+
+def _layout(rows: DataFrame, items: DataFrame, tile_rows: int) -> _Layout:
+    popular = F.when(F.col("is_popular"), F.col("n"))
+    n_rows, n_popular = items.agg(F.sum("n"), F.sum(popular)).fillna(0).first()
+    n_pairs = rows.groupBy("basket").count().agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    cores, task_rows = rows.sparkSession.sparkContext.defaultParallelism, _PACKED_TILES * tile_rows
 
+    def to_fit(limit: int) -> float:
+        """Two of so many shares hold at most their own rows, and at most one for each pair."""
+        return min(2 * n_rows / limit, math.sqrt(2 * n_pairs / limit))
 
-def _spans(
-    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each owner beside each integer of its span."""
-    lengths = ends - starts
-    shifts = ends - lengths.cumsum()
-    return owners.repeat(lengths), np.arange(lengths.sum()) + shifts.repeat(lengths)
+    n_bands = math.ceil(max(to_fit(task_rows), math.sqrt(2 * cores)))
+    n_blocks = n_bands * math.ceil(max(1, to_fit(tile_rows) / n_bands))
+    n_lots = math.ceil(max(1, n_rows / tile_rows, min(cores, _PACKED_TILES * n_rows / tile_rows)))
+    n_salts = 1 + (n_rows // n_bands + n_popular) // task_rows if n_popular else 0
+    return _Layout(n_blocks, n_bands, n_lots, n_salts)
+
+
+def _dealt(rows: DataFrame, items: DataFrame, layout: _Layout) -> DataFrame:
+    """A partition for every two bands, with their blocks' parcels and their lists of `items`."""
+    n_blocks, n_bands, n_lots, n_salts = layout
+    hashed = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
+    placed = materialize(
+        items.withColumn("block", F.when(F.col("is_popular"), _POPULAR_BLOCK).otherwise(hashed))
+        .withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1)
+        .select("item", "scale", "block", "slot")
+    )
+    parcels = (
+        lookup(rows.where(F.col("basket").isNotNull()), placed.drop("scale"), "item")
+        .select("basket", "block", "slot", "weight")
+        .repartition(n_lots, "basket")
+        .withColumn("lot", F.spark_partition_id())
+        .mapInArrow(lambda batches: _parcels(batches, n_bands), _PARCEL)
+    )
+    is_popular = F.col("block") == _POPULAR_BLOCK
+    low, high = F.least("band", "other"), F.greatest("band", "other")
+    bands = F.sequence(F.lit(_POPULAR_BLOCK if n_salts else 0), F.lit(n_bands - 1))
+    salts = F.sequence(F.lit(0), F.when(low == _POPULAR_BLOCK, n_salts - 1).otherwise(0))
+    lists = (
+        placed.groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "item", "scale"))).alias("listed"))
+        .select("block", F.col("listed.item").alias("items"), F.col("listed.scale").alias("scales"))
+        .withColumn("band", F.when(is_popular, _POPULAR_BLOCK).otherwise(F.col("block") % n_bands))
+        .withColumn("other", F.explode(bands))
+        .withColumn("lot", F.explode(salts))
+    )
+    n_salted = (n_bands + 1) * n_salts
+    task = F.when(low == _POPULAR_BLOCK, (high + 1) * n_salts + F.col("lot") % max(1, n_salts))
+    task = task.otherwise(n_salted + (high * (high + 1) / 2).cast("int") + low)
+    both = parcels.unionByName(lists, allowMissingColumns=True)
+    return both.repartitionById(n_salted + n_bands * (n_bands + 1) // 2, task)
+
+
+def _parcels(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
+    """Pack one lot: for each block and each band, the members whose basket touches that band."""
+    if not (held := list(batches)):
+        return
+    members = pa.Table.from_batches(held)
+    baskets = pc.index_in(members["basket"], members["basket"].unique()).to_numpy()
+    blocks, slots, weights = (members[name].to_numpy() for name in ("block", "slot", "weight"))
+    order = np.argsort(blocks.astype(np.int64) * len(baskets) + baskets)
+    baskets, blocks, slots, weights = baskets[order], blocks[order], slots[order], weights[order]
+    bands = np.where(blocks == _POPULAR_BLOCK, _POPULAR_BLOCK, blocks % n_bands)
+    lot, by_block = members["lot"][0].as_py(), runs(blocks)
+    for other in np.unique(bands):
+        in_other = bands == other
+        has_partner = np.bincount(baskets, in_other)[baskets] > in_other
+        parcels = [
+            (
+                *np.array([bands[sent[0]], other, blocks[sent[0]], lot], np.int32),
+                *map(packed, (np.diff(baskets[sent], prepend=0), slots[sent], weights[sent])),
+            )
+            for block in by_block
+            if len(sent := block[has_partner[block]])
+        ]
+        if parcels:
+            names = [column.split()[0] for column in _PARCEL.split(",")]
+            yield pa.record_batch(list(map(pa.array, zip(*parcels, strict=True))), names=names)
+
+
+class _Members(NamedTuple):
+    """Rows of one block, whose list of items `slots` points into."""
+
+    block: int
+    baskets: np.ndarray
+    slots: np.ndarray
+    weights: np.ndarray
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], tile_rows: int) -> Iterator[tuple[int, int, "_Tile"]]:
+    """Open a task's tiles one by one. A popular tile comes in parts of whole baskets."""
+    parcels, lists, bands = defaultdict(dict), {}, {}
+    for batch in batches:
+        keys = zip(*(column.to_pylist() for column in batch.columns[:4]), strict=True)
+        for key, *cells, items, scales in zip(keys, *batch.columns[4:], strict=True):
+            band, other, block, lot = key
+            if items.is_valid:
+                lists[block] = items.values, scales.values.to_numpy(zero_copy_only=False)
+            else:
+                bands[block], parcels[block][lot] = (band, other), [c.as_buffer() for c in cells]
+
+    for low, high in combinations_with_replacement(sorted(parcels), 2):
+        if bands[low] != bands[high][::-1]:
+            continue
+        sides, n_baskets, n_rows = [], 0, 0
+        lots = sorted(parcels[low].keys() & parcels[high].keys())
+        for lot in lots:
+            found = _sharing({block: parcels[block][lot] for block in (low, high)}, n_baskets)
+            if len(found[0].baskets):
+                sides += found
+                n_baskets = found[0].baskets[-1] + 1
+                n_rows += sum(len(side.baskets) for side in found)
+            if sides and (lot == lots[-1] or (low == _POPULAR_BLOCK and n_rows >= tile_rows)):
+                tile = _Tile(sides, {block: lists[block] for block in (low, high)})
+                sides, n_baskets, n_rows = [], 0, 0
+                yield low, high, tile
+
+
+def _sharing(parcels: dict[int, list[pa.Buffer]], first_basket: int) -> list[_Members]:
+    """Of one lot, the members that have a partner in the tile, their baskets numbered anew."""
+    baskets = {block: unpacked(steps).cumsum() for block, (steps, _, _) in parcels.items()}
+    n_baskets = 1 + max(own[-1] for own in baskets.values())
+    sizes = [np.bincount(own, minlength=n_baskets) for own in baskets.values()]
+    is_shared = sizes[0] > 1 if len(sizes) == 1 else np.logical_and(*sizes)
+    sides = []
+    for block, (_, slots, weights) in parcels.items():
+        kept = np.flatnonzero(is_shared[baskets[block]])
+        numbers = (np.diff(baskets[block][kept], prepend=-1) > 0).cumsum() + (first_basket - 1)
+        sides.append(_Members(block, numbers, unpacked(slots)[kept], unpacked(weights)[kept]))
+    return sides
 
 
 class _Tile:
     """The members of two blocks, numbered and in order of basket and item."""
 
-    def __init__(self, rows: pa.Table):
-        self._names = rows["item"].unique().sort()
-        items = pc.index_in(rows["item"], self._names).to_numpy()
-        baskets = pc.index_in(rows["basket"], rows["basket"].unique()).to_numpy()
-        cells = baskets.astype(np.int64) * len(self._names) + items
+    def __init__(self, sides: list[_Members], lists: dict[int, tuple[pa.Array, np.ndarray]]):
+        names, scales = zip(*lists.values(), strict=True)
+        by_name = pc.sort_indices(pa.concat_arrays(names)).to_numpy()
+        self._names = pa.concat_arrays(names).take(by_name)
+        self._scales = np.concatenate(scales)[by_name]
+        numbers = dict(zip(lists, np.split(np.argsort(by_name), [len(names[0])]), strict=False))
+        cells = np.concatenate(
+            [side.baskets * len(by_name) + numbers[side.block][side.slots] for side in sides]
+        )
         order = np.argsort(cells)
         self._cells = cells[order]
-        self._baskets, self._items = np.divmod(self._cells, len(self._names))
-        self._blocks = rows["block"].to_numpy()[order]
-        self._weights = rows["weight"].to_numpy()[order]
-        self._scales = np.empty(len(self._names))
-        self._scales[items] = rows["scale"].to_numpy()
+        self._baskets, self._items = np.divmod(self._cells, len(by_name))
+        self._blocks = np.repeat(list(lists), list(map(len, names)))[by_name][self._items]
+        self._weights = np.concatenate([side.weights for side in sides])[order]
 
     def named(self, pairs: Pairs) -> pa.RecordBatch:
         """The pairs with the items' own names."""
@@ -198,10 +311,10 @@ class _Tile:
         rest = np.bincount(items, work * ~is_largest)[items]
         is_withheld = is_largest & (work > rest)
         turns = np.where(is_withheld, rest, work).cumsum()[item_starts] // _PRODUCTS_AT_ONCE
-        for turn in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(turns)) + 1):
+        for turn in runs(turns):
             sent, withheld = rows[turn[~is_withheld[turn]]], rows[turn[is_withheld[turn]]]
             if len(sent):
-                own, met = _spans(sent, starts[sent], ends[sent])
+                own, met = spans(sent, starts[sent], ends[sent])
                 yield self._add_up(own, others[met], withheld, min_common)
 
     def _add_up(
@@ -212,7 +325,7 @@ class _Tile:
         item, partner = np.divmod(pairs.dictionary.to_numpy(), n_items)
 
         span = (np.searchsorted(item, items[withheld], side) for side in ("left", "right"))
-        asking, candidates = _spans(withheld, *span)
+        asking, candidates = spans(withheld, *span)
         wanted = self._baskets[asking] * n_items + partner[candidates]
         places = np.searchsorted(self._cells, wanted)
         is_there = self._cells.take(places, mode="clip") == wanted

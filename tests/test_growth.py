@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import packed_blocks
+from starsift.operators.cooccurrence import co_occurrences
 from starsift.plans.models import accents, factorization
 from starsift.plans.ratings import raters
+from starsift.plans.similarity.movies import as_baskets
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 from tests.awkward_tables import write_table
@@ -102,3 +104,11 @@ def test_a_token_is_not_shuffled_for_each_spelling_and_context(cluster, tasks_of
     reviews = read_table(cluster, str(tmp_path), "reviews")
     tasks = tasks_of(lambda: accents.evaluate_restoration(reviews, f"{tmp_path}/restored"))
     assert shuffled(tasks) < 20 * 1000
+
+
+def test_more_tiles_do_not_multiply_the_shuffle(ratings, tasks_of):
+    few, many = (
+        shuffled(tasks_of(lambda n=n: co_occurrences(as_baskets(ratings), 5, n)), "Bytes")
+        for n in (N_RATINGS, N_RATINGS // 10)
+    )
+    assert many < 1.3 * few
