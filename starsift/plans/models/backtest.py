@@ -2,17 +2,18 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import number_rows
-from starsift.operators.totals import rated_pairs
+from starsift.operators.skew import HotKeys
+from starsift.operators.totals import is_counted
 from starsift.plans.models.recommender import first_unrated
-from starsift.plans.similarity.movies import also_liked, is_liked
+from starsift.plans.similarity.movies import LIKED_FROM, also_liked_among
 from starsift.session import run_together
 from starsift.sources.tables import batch_numbers
-from starsift.sources.workspace import materialize, scratch_scope
+from starsift.sources.workspace import cached, materialize, scratch_scope
 
 _PAIR = ["user_id", "movie_id"]
 _FIGURES = (
@@ -26,24 +27,57 @@ def replay_strategies(ratings: DataFrame, k: int = 5, min_raters: int = 5) -> Da
 
     A target is a like in the delivery, by a user who was known and had not rated that movie. Each
     user with a target gets a list, and `mrr` is their mean reciprocal rank of the first hit.
+
+    The ratings are dealt out by user once, which serves every delivery's history and targets.
     """
-    jobs = (partial(_replay, ratings, n, k, min_raters) for n in batch_numbers(ratings)[1:])
-    figures = [row for rows in run_together(ratings.sparkSession, jobs) for row in rows]
+    counted = ratings.where(is_counted(*_PAIR)).select(*_PAIR, "rating", "batch_no")
+    hot_users = HotKeys(counted, "user_id")
+    ordinary, heavy = hot_users.split(counted)
+    with cached(hot_users.gathered(ordinary)) as by_user:
+        # Only a cache that is filled tells the optimizer how it is partitioned.
+        by_user.count()
+        replay = partial(_replay, by_user, heavy if hot_users else None, k, min_raters)
+        jobs = (partial(replay, n) for n in batch_numbers(ratings)[1:])
+        figures = [row for rows in run_together(ratings.sparkSession, jobs) for row in rows]
     return ratings.sparkSession.createDataFrame(figures, _FIGURES)
 
 
-def _replay(ratings: DataFrame, batch_no: int, k: int, min_raters: int) -> list[tuple]:
+def _history_and_targets(by_user: DataFrame, heavy: DataFrame | None, batch_no: int) -> DataFrame:
+    """`(user_id, movie_id, rating, is_served)` for the earlier pairs, and for the targets.
+
+    A target has no `rating`. `is_served` marks the users who have a target.
+    """
+    is_earlier, is_known = F.col("batch_no") < batch_no, F.col("rating").isNotNull()
+    has_history, has_like = F.bool_or(is_known), F.bool_or(~is_known)
+
+    def known_or_liked(rows: DataFrame) -> DataFrame:
+        earlier = F.avg(F.when(is_earlier, F.col("rating"))).alias("rating")
+        delivered = F.avg(F.when(~is_earlier, F.col("rating"))).alias("delivered")
+        means = rows.where(F.col("batch_no") <= batch_no).groupBy(*_PAIR).agg(earlier, delivered)
+        return means.where(is_known | (F.col("delivered") >= LIKED_FROM)).drop("delivered")
+
+    user = Window.partitionBy("user_id")
+    is_served = has_history.over(user) & has_like.over(user)
+    pairs = known_or_liked(by_user).withColumn("is_served", is_served)
+    if heavy is not None:
+        more = materialize(known_or_liked(heavy))
+        users = more.groupBy("user_id").agg((has_history & has_like).alias("is_served"))
+        pairs = pairs.unionByName(lookup(more, materialize(users), "user_id"))
+    return pairs.where(is_known | F.col("is_served"))
+
+
+def _replay(
+    by_user: DataFrame, heavy: DataFrame | None, k: int, min_raters: int, batch_no: int
+) -> list[tuple]:
     """One row of figures for each strategy, or none if the delivery has no target."""
-    with scratch_scope(ratings.sparkSession):
-        history = materialize(rated_pairs(ratings.where(F.col("batch_no") < batch_no)))
-        likes = rated_pairs(ratings.where(F.col("batch_no") == batch_no)).where(is_liked())
-        known = lookup(likes, history.select("user_id").distinct(), "user_id")
-        targets = materialize(known.join(history, _PAIR, "left_anti"))
+    with scratch_scope(by_user.sparkSession):
+        pairs = materialize(_history_and_targets(by_user, heavy, batch_no))
+        targets = pairs.where(F.col("rating").isNull()).select(*_PAIR)
         n_users, n_targets = targets.agg(F.count_distinct("user_id"), F.count("*")).first()
         if not n_targets:
             return []
 
-        lists = _lists(history, materialize(targets.select("user_id").distinct()), k, min_raters)
+        lists = _lists(pairs.where(F.col("rating").isNotNull()), k, min_raters)
         named = (
             rows.select(F.lit(name).alias("strategy"), *_PAIR, "rank_no")
             for name, rows in lists.items()
@@ -65,10 +99,10 @@ def _replay(ratings: DataFrame, batch_no: int, k: int, min_raters: int) -> list[
     ]
 
 
-def _lists(history: DataFrame, users: DataFrame, k: int, min_raters: int) -> dict[str, DataFrame]:
+def _lists(history: DataFrame, k: int, min_raters: int) -> dict[str, DataFrame]:
     mean = F.round(F.avg("rating"), 9).alias("mean")
     movies = materialize(history.groupBy("movie_id").agg(F.count("*").alias("n"), mean))
-    served = materialize(lookup(history, users, "user_id").select(*_PAIR))
+    served = history.where(F.col("is_served"))
 
     def highest(candidates: DataFrame, column: str) -> DataFrame:
         ranking = number_rows(candidates, [F.desc(column), "movie_id"], "place")
@@ -77,5 +111,5 @@ def _lists(history: DataFrame, users: DataFrame, k: int, min_raters: int) -> dic
     return {
         "most_rated": highest(movies, "n"),
         "best_rated": highest(movies.where(F.col("n") >= min_raters), "mean"),
-        "also_liked": also_liked(history, k, users=users),
+        "also_liked": also_liked_among(history, served, k),
     }

@@ -72,6 +72,27 @@ def first_unrated(pairs: DataFrame, movies: DataFrame, k: int) -> DataFrame:
 
     They are among the first `n_rated + k` places, which makes the work linear in the pairs.
     """
+    hot_users = HotKeys(pairs, "user_id")
+
+    def from_lists(rows: DataFrame) -> DataFrame:
+        reach = k + (_sizes(rows).agg(F.max("n_rated")).first()[0] or 0)
+        near = materialize(movies.where(F.col("place") <= reach))
+        placed = lookup(rows.select(*_PAIR), near, "movie_id", how="left")
+        places = F.sequence(F.lit(1).cast("long"), F.size("taken") + k)
+        free = F.posexplode(F.slice(F.array_except(places, "taken"), 1, k))
+        unrated = (
+            hot_users.gathered(placed.select("user_id", "place"))
+            .groupBy("user_id")
+            .agg(F.count("*").alias("n_rated"), F.collect_list("place").alias("taken"))
+            .select("user_id", "n_rated", free.alias("rank_no", "place"))
+        )
+        return lookup(unrated.withColumn("rank_no", F.col("rank_no") + 1), near, "place")
+
+    return hot_users.route(pairs, from_lists, lambda rows: _unrated_by_join(rows, movies, k))
+
+
+def _unrated_by_join(pairs: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """`first_unrated` for users who have rated too much to list it in one row."""
     last, first = F.col("n_rated") + k, F.col("first")
     stretch = F.sequence(first, F.least(last, first + _PLACES_PER_ROW - 1))
     places = (
@@ -81,7 +102,7 @@ def first_unrated(pairs: DataFrame, movies: DataFrame, k: int) -> DataFrame:
         .withColumn("place", F.explode(stretch))
     )
     unrated = lookup(places, movies, "place").join(pairs, _PAIR, "left_anti")
-    return top_per_group(unrated, ["user_id"], ["place"], k)
+    return top_per_group(unrated.drop("first"), ["user_id"], ["place"], k)
 
 
 def recommend(pairs: DataFrame, popular: DataFrame, model: str, k: int = 5) -> DataFrame:

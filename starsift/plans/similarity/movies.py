@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import appended
 from starsift.operators.cooccurrence import nearest_by_cosine, strongest_partners
 from starsift.operators.lookup import lookup
-from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import HotKeys
 from starsift.operators.totals import rated_pairs
+from starsift.operators.votes import most_voted
 from starsift.sources.workspace import materialize
 
 LIKED_FROM = 4.0
@@ -45,34 +43,24 @@ def also_liked(
     table of `users`, only those get lists.
     """
     pairs = materialize(rated_pairs(ratings))
+    served = pairs
+    if users is not None:
+        served = materialize(lookup(pairs, users, "user_id", how="left_semi"))
+    return also_liked_among(pairs, served, k, n_neighbours, min_strength)
+
+
+def also_liked_among(
+    pairs: DataFrame, served: DataFrame, k: int = 5, n_neighbours: int = 20, min_strength: int = 5
+) -> DataFrame:
+    """`also_liked`, given all `rated_pairs`, and as `served` those of the users who get lists."""
     likes = as_baskets(pairs.where(is_liked()))
+    strength = F.col("n_common").cast("double").alias("vote")
     neighbours = materialize(
         strongest_partners(likes, n_neighbours, min_strength, lambda shared: shared.n_common)
         .groupBy(F.col("item").alias("movie_id"))
-        .agg(F.collect_list(F.struct("partner", "n_common")).alias("votes"))
-    )
-    served = pairs if users is None else lookup(pairs, users, "user_id", how="left_semi")
-    voting = lookup(served, neighbours, "movie_id", how="left").select(
-        "user_id", "movie_id", F.when(is_liked(), F.col("votes")).alias("votes")
-    )
-    return HotKeys(pairs, "user_id").per_key(voting, lambda rows: _count_votes(rows, k))
-
-
-def _count_votes(voting: DataFrame, k: int) -> DataFrame:
-    """Every rated movie also casts a null vote for itself, which rules it out without a join."""
-    veto = F.struct(F.col("movie_id").alias("partner"), F.lit(None).cast("long").alias("n_common"))
-    votes = appended(F.col("votes"), veto)
-    strongest_first = F.struct(-F.col("n_common"), "movie_id")
-    candidates = (
-        voting.select("user_id", "movie_id", F.inline(votes))
-        .groupBy("user_id", "partner")
-        .agg(
-            F.sum("n_common").alias("score"),
-            F.min_by("movie_id", strongest_first).alias("because_movie_id"),
-            F.bool_or(F.col("n_common").isNull()).alias("is_rated"),
-        )
-        .where(~F.col("is_rated"))
-    )
-    return top_per_group(candidates, ["user_id"], [F.desc("score"), "partner"], k).select(
-        "user_id", "rank_no", F.col("partner").alias("movie_id"), "score", "because_movie_id"
+        .agg(F.collect_list(F.struct("partner", F.lit(0.0).alias("base"), strength)).alias("votes"))
     )
+    ruled_out = F.lit(None).cast("double").alias("base")
+    voting = served.select("user_id", "movie_id", is_liked().alias("is_voting"), ruled_out)
+    lists = most_voted(voting, neighbours, k, lambda tally: tally.vote_sum, decimals=0)
+    return lists.withColumn("score", F.col("score").cast("long"))

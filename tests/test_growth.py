@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import packed_blocks
 from starsift.operators.cooccurrence import co_occurrences
-from starsift.plans.models import accents, factorization
+from starsift.plans.models import accents, backtest, factorization
 from starsift.plans.ratings import raters
 from starsift.plans.similarity.movies import as_baskets
 from starsift.sources.tables import read_table
@@ -112,3 +112,7 @@ def test_more_tiles_do_not_multiply_the_shuffle(ratings, tasks_of):
         for n in (N_RATINGS, N_RATINGS // 10)
     )
     assert many < 1.3 * few
+
+
+def test_a_backtest_does_not_shuffle_each_history_over_and_over(ratings, tasks_of):
+    assert shuffled(tasks_of(lambda: backtest.replay_strategies(ratings))) < 16 * N_RATINGS
