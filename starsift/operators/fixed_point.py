@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Callable
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import dot
-from starsift.sources.workspace import RollingTable
+from starsift.sources.workspace import RollingTable, materialize
 
 log = logging.getLogger(__name__)
 
 _HISTORY = 12
+_STEPS_PER_STORE = 4
 
 
 class NotConvergedError(RuntimeError):
@@ -35,23 +37,60 @@ def fixed_point(
     """
     no_history = F.array().cast("array<double>")
     state = start.select(key, "value", no_history.alias("results"), no_history.alias("residuals"))
-    states, gram = RollingTable(), np.zeros((0, 0))
-    for iteration in range(1, max_iterations + 1):
-        state = states.advance(_apply_step(state, step, key))
-        change, products = _measure(state, min(iteration, _HISTORY))
-        log.debug("iteration %d moved values by up to %.2e", iteration, change)
-        if change <= tolerance:
-            return state.select(key, F.col("results")[0].alias("value"))
-        if not np.isfinite(products).all():
-            raise NotConvergedError("the values have left the range of a double")
-        gram = _extend_gram(gram, products)
-        state = state.withColumn("value", dot(F.col("results"), F.lit(_mixing_weights(gram))))
+    gram = np.zeros((0, 0))
+    with _States(key) as states:
+        for iteration in range(1, max_iterations + 1):
+            state = states.advance(iteration, state, step(state.select(key, "value")))
+            change, products = _measure(state, min(iteration, _HISTORY))
+            states.release(keep=state)
+            log.debug("iteration %d moved values by up to %.2e", iteration, change)
+            if change <= tolerance:
+                return materialize(state.select(key, F.col("results")[0].alias("value")))
+            if not np.isfinite(products).all():
+                raise NotConvergedError("the values have left the range of a double")
+            gram = _extend_gram(gram, products)
+            state = state.withColumn("value", dot(F.col("results"), F.lit(_mixing_weights(gram))))
     raise NotConvergedError(f"no fixed point within {tolerance} after {max_iterations} iterations")
 
 
-def _apply_step(state: DataFrame, step: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
-    """Apply the step to the guess, and put its result and residual in front of the history."""
-    stepped = step(state.select(key, "value")).select(key, F.col("value").alias("result"))
+class _States:
+    """The successive states. Their history is many times a step's result, so it seldom moves.
+
+    Most steps store only their result, which joins the cached history where that lies. Every few
+    steps the whole state is stored, which keeps short what a lost cache takes to compute again.
+    """
+
+    def __init__(self, key: str):
+        self._key = key
+        self._tables = [RollingTable() for _ in range(_STEPS_PER_STORE)]
+        self._cached: list[DataFrame] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.release()
+
+    def advance(self, iteration: int, state: DataFrame, stepped: DataFrame) -> DataFrame:
+        """The state after a step that gave `stepped`."""
+        turn = iteration % _STEPS_PER_STORE
+        results = stepped.select(self._key, F.col("value").alias("result"))
+        if not turn:
+            return self._tables[turn].advance(_extended(state, results, self._key))
+        results = self._tables[turn].advance(results)
+        self._cached.append(_extended(state, results, self._key).persist())
+        return self._cached[-1]
+
+    def release(self, keep: DataFrame | None = None) -> None:
+        """Drop the cached states, except `keep`."""
+        for state in self._cached:
+            if state is not keep:
+                state.unpersist()
+        self._cached = [state for state in self._cached if state is keep]
+
+
+def _extended(state: DataFrame, stepped: DataFrame, key: str) -> DataFrame:
+    """Put a step's `result`, and its residual against the guess, in front of the history."""
     newest = {"results": F.col("result"), "residuals": F.col("result") - F.col("value")}
     histories = (F.slice(F.array_prepend(n, v), 1, _HISTORY).alias(n) for n, v in newest.items())
     return state.join(stepped, key).select(key, *histories)

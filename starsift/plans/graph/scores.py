@@ -2,14 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.blocks import Blocks
 from starsift.operators.fixed_point import fixed_point
 from starsift.operators.lookup import RepeatedLookup, lookup
+from starsift.operators.packed_blocks import Block, PackedBlocks, Piece
 from starsift.operators.sequences import OrderedGroups
+from starsift.operators.sizes import measured
 from starsift.operators.skew import HotKeys
 from starsift.operators.totals import rated_pairs
 from starsift.sources.workspace import RollingTable, materialize
@@ -62,25 +62,30 @@ def preference_pagerank(
     """
     pairs = materialize(rated_pairs(ratings))
     scales = OrderedGroups.by_rating(pairs, ["user_id"])
-    placed = materialize(scales.sum_before(pairs, n_lower=F.lit(1)).drop("rating"))
-    mirrored = scales.sum_before(pairs.withColumn("rating", -F.col("rating")), n_higher=F.lit(1))
-    losses = mirrored.groupBy("movie_id").agg(F.sum("n_higher").alias("n_losses"))
-    links = materialize(lookup(placed, losses, "movie_id"))
-    nodes = materialize(links.groupBy("movie_id").agg(F.sum("n_lower").alias("n_wins")))
+    links = materialize(scales.sum_before(pairs, n_lower=F.lit(1)).drop("rating"))
     hot_users = HotKeys(links, "user_id")
     ordinary, heavy = hot_users.split(links)
     ladders = OrderedGroups.by_integer(links, ["user_id"], "n_lower")
-    share = F.try_divide("value", "n_losses")
 
     with (
-        Blocks(ordinary, "user_id", "movie_id") as blocks,
+        PackedBlocks(ordinary, "user_id", "movie_id", "n_lower") as blocks,
         RepeatedLookup(heavy, "movie_id") as rest,
     ):
+        movies = links.select("movie_id").distinct()
+        duels = blocks.apply(movies, _duels, "movie_id bigint, n_wins bigint, n_losses bigint")
+        if hot_users:
+            mirrored = heavy.withColumn("n_lower", -F.col("n_lower"))
+            more = ladders.sum_before(mirrored, n_higher=F.lit(1))
+            duels = duels.union(more.select("movie_id", -F.col("n_lower"), "n_higher"))
+        totals = (F.sum(name).alias(name) for name in ("n_wins", "n_losses"))
+        nodes = materialize(duels.groupBy("movie_id").agg(*totals))
 
         def step(scores: DataFrame) -> DataFrame:
-            flows = blocks.apply(scores, _inflows, "movie_id bigint, flow double")
+            share = F.zeroifnull(F.try_divide("value", "n_losses")).alias("share")
+            shares = scores.join(nodes, "movie_id").select("movie_id", share)
+            flows = blocks.apply(shares, _inflows, "movie_id bigint, flow double")
             if hot_users:
-                more = ladders.sum_before(rest.join(scores), flow=share)
+                more = ladders.sum_before(rest.join(measured(shares)), flow=F.col("share"))
                 flows = flows.union(more.select("movie_id", "flow"))
             return flows.groupBy("movie_id").agg((1 + damping * F.sum("flow")).alias("value"))
 
@@ -90,19 +95,38 @@ def preference_pagerank(
     return nodes.join(scores, "movie_id").select("movie_id", "n_wins", score.alias("score"))
 
 
-def _inflows(links: pa.Table, scores: pa.Table) -> pa.Table:
+def _ladders(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """With the users' ladders laid end to end: each pair's foot, own rung and top.
+
+    `n_lower` is a pair's height above its user's foot.
+    """
+    sizes = np.bincount(piece.groups)
+    tops = sizes.cumsum()[piece.groups]
+    feet = tops - sizes[piece.groups]
+    return feet, feet + piece.measures, tops
+
+
+def _duels(block: Block) -> pa.Table:
+    """How often the users of one block put each movie above another, and below another."""
+
+    def n_higher(piece: Piece) -> np.ndarray:
+        _, rungs, tops = _ladders(piece)
+        return tops - rungs - np.bincount(rungs)[rungs]
+
+    counts = (block.sums(n).astype(np.int64) for n in (lambda piece: piece.measures, n_higher))
+    return pa.table([block.values["movie_id"], *counts], names=["movie_id", "n_wins", "n_losses"])
+
+
+def _inflows(block: Block) -> pa.Table:
     """What flows into each movie through the users of one block."""
-    movies = pc.index_in(links["movie_id"], scores["movie_id"]).to_numpy()
-    users = pc.index_in(links["user_id"], links["user_id"].unique()).to_numpy()
-    n_losses = links["n_losses"].to_numpy()
-    shares = scores["value"].to_numpy()[movies] * (n_losses > 0) / np.maximum(n_losses, 1)
-    # With the users' ladders laid end to end, `n_lower` is a pair's height above its user's foot.
-    sizes = np.bincount(users)
-    feet = (sizes.cumsum() - sizes)[users]
-    rungs = feet + links["n_lower"].to_numpy()
-    below = np.bincount(rungs + 1, shares).cumsum(dtype=np.longdouble)
-    flows = np.bincount(movies, (below[rungs] - below[feet]).astype(float))
-    return pa.table({"movie_id": scores["movie_id"], "flow": flows})
+    shares = block.values["share"].to_numpy()
+
+    def flows(piece: Piece) -> np.ndarray:
+        feet, rungs, _ = _ladders(piece)
+        below = np.bincount(rungs + 1, shares[piece.keys]).cumsum(dtype=np.longdouble)
+        return (below[rungs] - below[feet]).astype(float)
+
+    return pa.table({"movie_id": block.values["movie_id"], "flow": block.sums(flows)})
 
 
 def reputations(ratings: DataFrame, iterations: int = 10) -> DataFrame:

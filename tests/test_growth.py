@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import packed_blocks
 from starsift.operators.cooccurrence import co_occurrences
+from starsift.plans.graph import scores
 from starsift.plans.models import accents, backtest, factorization
 from starsift.plans.ratings import raters
 from starsift.plans.similarity.movies import as_baskets
@@ -116,3 +117,7 @@ def test_more_tiles_do_not_multiply_the_shuffle(ratings, tasks_of):
 
 def test_a_backtest_does_not_shuffle_each_history_over_and_over(ratings, tasks_of):
     assert shuffled(tasks_of(lambda: backtest.replay_strategies(ratings))) < 16 * N_RATINGS
+
+
+def test_pagerank_deals_out_its_pairs_in_three_shuffles(ratings, tasks_of):
+    assert shuffled(tasks_of(lambda: scores.preference_pagerank(ratings))) < 3.5 * N_RATINGS
