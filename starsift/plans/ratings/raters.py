@@ -57,9 +57,10 @@ def sessions(ratings: DataFrame, max_gap: int = 1800) -> DataFrame:
     `max_gap` seconds, inside which no sitting can end, and only the slots are sorted.
     """
     timed = ratings.where(is_timed("user_id")).select("user_id", "movie_id", "rating", "ts")
+    hot_users = HotKeys(timed, "user_id")
 
     def from_rows(rows: DataFrame) -> DataFrame:
-        return _summarize_sessions(_number_sessions(rows, "ts", "ts", max_gap))
+        return _summarize_sessions(_number_sessions(hot_users.gathered(rows), "ts", "ts", max_gap))
 
     def from_slots(rows: DataFrame) -> DataFrame:
         slotted = rows.withColumn("slot", F.floor(F.col("ts") / (max_gap + 1)))
@@ -69,7 +70,7 @@ def sessions(ratings: DataFrame, max_gap: int = 1800) -> DataFrame:
         numbered = _number_sessions(slots, "first_ts", "last_ts", max_gap)
         return _summarize_sessions(lookup(slotted, numbered, "user_id", "slot"))
 
-    return HotKeys(timed, "user_id").route(timed, ordinary=from_rows, hot=from_slots)
+    return hot_users.route(timed, ordinary=from_rows, hot=from_slots)
 
 
 def _number_sessions(spans: DataFrame, start: str, end: str, max_gap: int) -> DataFrame:

@@ -121,3 +121,7 @@ def test_a_backtest_does_not_shuffle_each_history_over_and_over(ratings, tasks_o
 
 def test_pagerank_deals_out_its_pairs_in_three_shuffles(ratings, tasks_of):
     assert shuffled(tasks_of(lambda: scores.preference_pagerank(ratings))) < 3.5 * N_RATINGS
+
+
+def test_sessions_take_as_many_tasks_as_their_rows_need(ratings, tasks_of):
+    assert most_rows_in_a_task(tasks_of(lambda: raters.sessions(ratings))) < N_RATINGS / 5
