@@ -12,12 +12,12 @@ scoring every user against every movie.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import appended
 from starsift.operators.cooccurrence import Pairs, Values, strongest_partners
 from starsift.operators.lookup import lookup
 from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.skew import HotKeys
 from starsift.operators.totals import rated_pairs
+from starsift.operators.votes import Tally, most_voted
 from starsift.plans.models.holdout import split
 from starsift.plans.similarity.movies import as_baskets, is_liked
 from starsift.sources.folders import publishing
@@ -108,32 +108,19 @@ def _unrated_by_join(pairs: DataFrame, movies: DataFrame, k: int) -> DataFrame:
 def recommend(pairs: DataFrame, popular: DataFrame, model: str, k: int = 5) -> DataFrame:
     """`(user_id, rank_no, movie_id, score)` for the users of `pairs`, given `popular_unrated`."""
     neighbours = pairs.sparkSession.read.parquet(f"{model}/neighbours")
-    sized = lookup(pairs.select(*_PAIR), _sizes(pairs), "user_id")
-    no_excess = F.lit(0.0).alias("excess")
-    # A rated movie brings its neighbours, and itself without a share, which rules it out.
-    own = F.struct("movie_id", F.lit(None).cast("double").alias("share"), no_excess)
-    suggested = lookup(sized, neighbours, "movie_id", how="left", skew_like=pairs).select(
-        "user_id", "n_rated", appended(F.col("neighbours"), own).alias("entries")
-    )
-    plain = F.array(F.struct("movie_id", "share", no_excess))
-    entries = suggested.union(popular.select("user_id", "n_rated", plain))
-    return HotKeys(pairs, "user_id").per_key(entries, lambda rows: _best_entries(rows, k))
+    votes = F.col("neighbours").cast("array<struct<partner: bigint, base: double, vote: double>>")
+    rated = pairs.select(*_PAIR, F.lit(True).alias("is_voting"), F.lit(None).alias("base"))
+    rows = rated.union(popular.select(*_PAIR, F.lit(False), "share"))
 
+    def likelihood(tally: Tally) -> Values:
+        return tally.base + tally.vote_sum / tally.n_rated
 
-def _sizes(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    lists = neighbours.select("movie_id", votes.alias("votes"))
+    return most_voted(rows, lists, k, likelihood, decimals=12).drop("because_movie_id")
 
 
-def _best_entries(entries: DataFrame, k: int) -> DataFrame:
-    score = F.round(F.max("share") + F.sum(F.col("excess") / F.col("n_rated")), 12)
-    candidates = (
-        entries.select("user_id", "n_rated", F.inline("entries"))
-        .groupBy(*_PAIR)
-        .agg(score.alias("score"), F.bool_or(F.col("share").isNull()).alias("is_rated"))
-        .where(~F.col("is_rated"))
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], k)
-    return best.select("user_id", "rank_no", "movie_id", "score")
+def _sizes(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("user_id").agg(F.count("*").alias("n_rated"))
 
 
 def evaluate_recommender(ratings: DataFrame, folder: str, k: int = 5) -> DataFrame:

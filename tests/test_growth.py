@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators import packed_blocks
 from starsift.operators.cooccurrence import co_occurrences
 from starsift.plans.graph import scores
-from starsift.plans.models import accents, backtest, factorization
+from starsift.plans.models import accents, backtest, factorization, recommender
 from starsift.plans.ratings import raters
 from starsift.plans.similarity.movies import as_baskets
 from starsift.sources.tables import read_table
@@ -125,3 +125,13 @@ def test_pagerank_deals_out_its_pairs_in_three_shuffles(ratings, tasks_of):
 
 def test_sessions_take_as_many_tasks_as_their_rows_need(ratings, tasks_of):
     assert most_rows_in_a_task(tasks_of(lambda: raters.sessions(ratings))) < N_RATINGS / 5
+
+
+def test_more_neighbours_do_not_multiply_the_shuffle(ratings, tasks_of, tmp_path):
+    def traffic(n_neighbours: int) -> int:
+        model = f"{tmp_path}/{n_neighbours}"
+        recommender.fit_recommender(ratings, model, n_neighbours)
+        popular = materialize(recommender.popular_unrated(ratings, model))
+        return shuffled(tasks_of(lambda: recommender.recommend(ratings, popular, model)), "Bytes")
+
+    assert traffic(10) < 1.1 * traffic(1)
