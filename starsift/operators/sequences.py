@@ -57,9 +57,13 @@ class OrderedGroups:
     def _look_back(
         self, rows: DataFrame, aggregate: Callable, values: Mapping[str, Column]
     ) -> DataFrame:
+        def by_window(part: DataFrame) -> DataFrame:
+            dealt = part if self._hot.fits_one_task else self._hot.gathered(part)
+            return self._by_window(dealt, aggregate, values)
+
         return self._hot.route(
             rows,
-            ordinary=lambda part: self._by_window(part, aggregate, values),
+            ordinary=by_window,
             hot=lambda part: self._by_blocks(part, aggregate, values),
         )
 

@@ -21,8 +21,8 @@ _SALTS_PER_PARTITION = 4
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _layout(key_hashes: DataFrame) -> tuple[DataFrame | None, int]:
-    """`(_key_hash, _n_salts)` for the hot keys, if any, and how many tasks all the rows take."""
+def _layout(key_hashes: DataFrame) -> tuple[DataFrame | None, int, bool]:
+    """`(_key_hash, _n_salts)` for any hot keys, the tasks to use, and whether one would do."""
     spark = key_hashes.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
@@ -38,13 +38,13 @@ def _layout(key_hashes: DataFrame) -> tuple[DataFrame | None, int]:
         .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    n_sampled = counts.pop(None, 0)
-    per_salt = max(sampled_rows, min(n_sampled / n_shares, task_rows * fraction))
+    n_sampled, per_task = counts.pop(None, 0), task_rows * fraction
+    per_salt = max(sampled_rows, min(n_sampled / n_shares, per_task))
     salts = {key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt}
     table = pa.table({"_key_hash": list(salts), "_n_salts": list(salts.values())})
     for_all_cores = min(spark.sparkContext.defaultParallelism, n_sampled / sampled_rows)
-    n_tasks = math.ceil(max(1, n_sampled / fraction / task_rows, for_all_cores))
-    return spark.createDataFrame(table) if salts else None, n_tasks
+    n_tasks = math.ceil(max(1, n_sampled / per_task, for_all_cores))
+    return spark.createDataFrame(table) if salts else None, n_tasks, n_sampled <= per_task
 
 
 class HotKeys:
@@ -60,7 +60,8 @@ class HotKeys:
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = list(keys)
         self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        self._salt_counts, self._n_tasks = _layout(rows.select(self._key_hash.alias("_key_hash")))
+        key_hashes = rows.select(self._key_hash.alias("_key_hash"))
+        self._salt_counts, self._n_tasks, self.fits_one_task = _layout(key_hashes)
 
     def __bool__(self) -> bool:
         return self._salt_counts is not None

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import packed_blocks
 from starsift.operators.cooccurrence import co_occurrences
+from starsift.plans.estimates.gaps import gap_quantiles
 from starsift.plans.graph import scores
 from starsift.plans.models import accents, backtest, factorization, recommender
 from starsift.plans.ratings import raters
@@ -135,3 +136,9 @@ def test_more_neighbours_do_not_multiply_the_shuffle(ratings, tasks_of, tmp_path
         return shuffled(tasks_of(lambda: recommender.recommend(ratings, popular, model)), "Bytes")
 
     assert traffic(10) < 1.1 * traffic(1)
+
+
+def test_gaps_take_as_many_tasks_as_their_rows_need(cluster, ratings, tasks_of, tmp_path):
+    write_table(tmp_path, "users", [(n, n, "F", 30, "job", "") for n in range(100)])
+    tasks = tasks_of(lambda: gap_quantiles(ratings, read_table(cluster, str(tmp_path), "users")))
+    assert most_rows_in_a_task(tasks) < N_RATINGS / 5
