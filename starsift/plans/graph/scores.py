@@ -1,5 +1,7 @@
 """Movie scores and rater weights that allow for how differently people rate."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,30 +26,60 @@ def bias_adjusted(
 
     Fits `rating = overall mean + user bias + movie bias` by ridge regression. At the optimum every
     bias is the shrunken mean of what the other side's biases leave unexplained.
+
+    The pairs are dealt out by user once, and the users' biases never leave their blocks. Only the
+    pairs of a user who is too active for one block are joined and shuffled each time.
     """
     pairs = materialize(rated_pairs(ratings))
     mean = pairs.agg(F.avg("rating")).first()[0] or 0.0
     unexplained = F.col("rating") - mean - F.col("value")
     bias = (F.sum(unexplained) / (F.count("*") + penalty)).alias("value")
-    start = pairs.withColumn("value", F.lit(0.0)).groupBy("movie_id").agg(bias)
+    movies = materialize(
+        pairs.withColumn("value", F.lit(0.0))
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n_raters"), F.avg("rating").alias("avg_rating"), bias)
+    )
+    hot_users = HotKeys(pairs, "user_id")
+    ordinary, heavy = hot_users.split(pairs)
+    in_block = partial(_left_by_users, mean, penalty)
 
-    with RepeatedLookup(pairs, "movie_id") as by_movie, RepeatedLookup(pairs, "user_id") as by_user:
+    with (
+        PackedBlocks(ordinary, "user_id", "movie_id", "rating") as blocks,
+        RepeatedLookup(heavy, "movie_id") as by_movie,
+        RepeatedLookup(heavy, "user_id") as by_user,
+    ):
 
         def step(movie_biases: DataFrame) -> DataFrame:
-            user_biases = by_movie.join(movie_biases).groupBy("user_id").agg(bias)
-            return by_user.join(user_biases).groupBy("movie_id").agg(bias)
+            rests = blocks.apply(movie_biases, in_block, "movie_id bigint, rest double")
+            if hot_users:
+                user_biases = by_movie.join(movie_biases).groupBy("user_id").agg(bias)
+                rests = rests.union(by_user.join(user_biases).select("movie_id", unexplained))
+            sums = rests.groupBy("movie_id").agg(F.sum("rest").alias("rest"))
+            shrunken = (F.col("rest") / (F.col("n_raters") + penalty)).alias("value")
+            return sums.join(movies, "movie_id").select("movie_id", shrunken)
 
-        biases = fixed_point(step, start, "movie_id", tolerance)
+        biases = fixed_point(step, movies, "movie_id", tolerance)
 
     return (
-        pairs.groupBy("movie_id")
-        .agg(F.count("*").alias("n_raters"), F.avg("rating").alias("avg_rating"))
+        movies.drop("value")
         .join(biases, "movie_id")
         .withColumn("adjusted_rating", mean + F.col("value"))
         .drop("value")
     )
 
 
+def _left_by_users(mean: float, penalty: float, block: Block) -> pa.Table:
+    """Per movie, the sum of what the best biases of one block's users leave unexplained."""
+    movie_biases = block.values["value"].to_numpy()
+
+    def rest(piece: Piece) -> np.ndarray:
+        centred = piece.measures - mean
+        sums = np.bincount(piece.groups, centred - movie_biases[piece.keys])
+        return centred - (sums / (np.bincount(piece.groups) + penalty))[piece.groups]
+
+    return pa.table({"movie_id": block.values["movie_id"], "rest": block.sums(rest)})
+
+
 def preference_pagerank(
     ratings: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE
 ) -> DataFrame:

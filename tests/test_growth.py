@@ -142,3 +142,7 @@ def test_gaps_take_as_many_tasks_as_their_rows_need(cluster, ratings, tasks_of,
     write_table(tmp_path, "users", [(n, n, "F", 30, "job", "") for n in range(100)])
     tasks = tasks_of(lambda: gap_quantiles(ratings, read_table(cluster, str(tmp_path), "users")))
     assert most_rows_in_a_task(tasks) < N_RATINGS / 5
+
+
+def test_user_biases_are_not_shuffled(ratings, tasks_of):
+    assert shuffled(tasks_of(lambda: scores.bias_adjusted(ratings))) < 2.2 * N_RATINGS
