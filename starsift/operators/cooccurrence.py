@@ -31,14 +31,14 @@ from starsift.operators.lookup import lookup
 from starsift.operators.ranking import top_per_group
 from starsift.sources.workspace import materialize
 
-TILE_ROWS = 2_000_000
+TILE_ROWS = 1_000_000
 
 # The popular block is also a band of its own.
 _POPULAR_BLOCK = -1
 # A task's parcels hold at most about this many times the rows of a tile.
 _PACKED_TILES = 16
 _PARCEL = "band int, other int, block int, lot int, steps binary, slots binary, weights binary"
-_PRODUCTS_AT_ONCE = 1_000_000
+_PRODUCTS_AT_ONCE = 250_000
 _SCORE_DECIMALS = 9
 
 Values = TypeVar("Values", np.ndarray, Column)
@@ -109,7 +109,7 @@ def _pairs(
     """The `Pairs` that are frequent enough. `keep` may thin out those of a complete tile."""
     items = rows.groupBy("item").agg(F.count("*").alias("n"), scale.cast("double").alias("scale"))
     items = items.where((F.col("n") >= min_common) & F.col("item").isNotNull())
-    items = materialize(items.withColumn("is_popular", F.col("n") > tile_rows / 4))
+    items = materialize(items.withColumn("is_popular", F.col("n") > tile_rows / 2))
     layout = _layout(rows, items, tile_rows)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

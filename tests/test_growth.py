@@ -6,11 +6,13 @@ from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators import packed_blocks
-from starsift.operators.cooccurrence import co_occurrences
+from starsift.operators.cooccurrence import co_occurrences, strongest_partners
 from starsift.plans.estimates.gaps import gap_quantiles
 from starsift.plans.graph import scores
 from starsift.plans.models import accents, backtest, factorization, recommender
@@ -146,3 +148,14 @@ def test_gaps_take_as_many_tasks_as_their_rows_need(cluster, ratings, tasks_of,
 
 def test_user_biases_are_not_shuffled(ratings, tasks_of):
     assert shuffled(tasks_of(lambda: scores.bias_adjusted(ratings))) < 2.2 * N_RATINGS
+
+
+def test_the_pairs_of_a_wide_context_are_scored_a_few_at_a_time(spark):
+    def score(pairs):
+        if isinstance(pairs.n_common, np.ndarray) and len(pairs.n_common) > 300_000:
+            raise MemoryError(f"{len(pairs.n_common)} pairs at once")
+        return pairs.n_common
+
+    words = spark.range(2600).select(F.lit("context"), F.hex("id"), F.lit(1.0))
+    best = strongest_partners(words.toDF("basket", "item", "weight"), 1, 1, score)
+    assert_rows(best.groupBy("partner").count(), [("0", 2599), ("1", 1)])
