@@ -10,6 +10,7 @@ from starsift.functions.times import months_apart, utc_day, utc_month, utc_week
 from starsift.operators.catalog import genre_lists, movie_titles, totals_by_genre, totals_by_title
 from starsift.operators.ranking import top_per_group
 from starsift.operators.sequences import OrderedGroups
+from starsift.operators.skew import HotKeys
 from starsift.operators.totals import avg_rating, is_timed, rating_totals, totalled
 
 
@@ -70,10 +71,17 @@ def burst_days(
     ratings: DataFrame, min_ratings: int = 10, factor: int = 5, prior_days: int = 28
 ) -> DataFrame:
     """The days on which a movie got over `factor` times its daily mean of the days before."""
-    daily = (
-        ratings.where(is_timed("movie_id"))
-        .groupBy("movie_id", utc_day(F.col("ts")).alias("rating_day"))
-        .agg(*totalled(), F.count_distinct("user_id").alias("n_raters"))
+    timed = ratings.where(is_timed("movie_id")).select(
+        "movie_id", utc_day(F.col("ts")).alias("rating_day"), "user_id", "rating"
+    )
+    return HotKeys(timed, "movie_id").per_key(
+        timed, lambda rows: _bursts(rows, min_ratings, factor, prior_days)
+    )
+
+
+def _bursts(rows: DataFrame, min_ratings: int, factor: int, prior_days: int) -> DataFrame:
+    daily = rows.groupBy("movie_id", "rating_day").agg(
+        *totalled(), F.count_distinct("user_id").alias("n_raters")
     )
     timeline = Window.partitionBy("movie_id").orderBy(F.unix_date("rating_day"))
     prior = timeline.rangeBetween(-prior_days, -1)

@@ -16,7 +16,7 @@ from starsift.operators.cooccurrence import co_occurrences, strongest_partners
 from starsift.plans.estimates.gaps import gap_quantiles
 from starsift.plans.graph import scores
 from starsift.plans.models import accents, backtest, factorization, recommender
-from starsift.plans.ratings import raters
+from starsift.plans.ratings import raters, trends
 from starsift.plans.similarity.movies import as_baskets
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
@@ -159,3 +159,9 @@ def test_the_pairs_of_a_wide_context_are_scored_a_few_at_a_time(spark):
     words = spark.range(2600).select(F.lit("context"), F.hex("id"), F.lit(1.0))
     best = strongest_partners(words.toDF("basket", "item", "weight"), 1, 1, score)
     assert_rows(best.groupBy("partner").count(), [("0", 2599), ("1", 1)])
+
+
+def test_burst_days_shuffle_the_ratings_once(ratings, tasks_of):
+    tasks = tasks_of(lambda: trends.burst_days(ratings))
+    assert shuffled(tasks) < 1.1 * N_RATINGS
+    assert most_rows_in_a_task(tasks) < N_RATINGS / 4
