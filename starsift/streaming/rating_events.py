@@ -11,7 +11,7 @@ from starsift.operators.sequences import OrderedGroups
 from starsift.operators.totals import is_counted, is_timed
 from starsift.sources.tables import SCHEMAS
 from starsift.sources.versioned import STATE_PARTS, AppendTable, KeyedTable
-from starsift.sources.workspace import cached
+from starsift.sources.workspace import cached, materialize
 from starsift.streaming.job import StreamJob, each_delivery
 
 _PAIR = ("user_id", "movie_id")
@@ -86,27 +86,39 @@ class RatingRevisionStream(StreamJob):
         yield "revisions", each_delivery(usable, self._update)
 
     def _update(self, rows: DataFrame, batch_no: int, label: str) -> None:
-        with cached(self._newer_events(rows)) as accepted:
-            changes = _changes(accepted).withColumn("batch_no", F.lit(batch_no))
-            self._revisions.commit(changes, label)
-        self._accepted.commit(rows.groupBy(*_PAIR).agg(*self._last_accepted), label)
-
-    def _newer_events(self, rows: DataFrame) -> DataFrame:
-        """One event per pair and second after the pair's stored one, which is added as `known`."""
-        stored = self._accepted.read(matching=rows.select(*_PAIR).distinct())
-        known = stored.select(*_PAIR, F.struct("ts", "rating").alias("known"))
-        seconds = rows.groupBy(*_PAIR, "ts").agg(F.max("rating").alias("rating"))
-        compared = lookup(seconds, known, *_PAIR, how="left", skew_like=rows)
-        return compared.where(F.col("ts") > F.zeroifnull("known.ts"))
-
-
-def _changes(accepted: DataFrame) -> DataFrame:
-    """The accepted events whose rating differs from that of the event before."""
-    old = F.coalesce("previous", "known")
+        with cached(_events_in_order(rows)) as ordered:
+            events = ordered.withColumn("batch_no", F.lit(batch_no))
+            pairs = events.where(F.col("previous_ts").isNull()).select(*_PAIR)
+            stored = materialize(self._accepted.read(matching=pairs))
+            self._revisions.commit(_changes(events, stored), label)
+            self._accepted.commit(events.groupBy(*_PAIR).agg(*self._last_accepted), label)
+
+
+def _events_in_order(rows: DataFrame) -> DataFrame:
+    """One event per pair and second, beside the pair's previous one in the same delivery.
+
+    This one shuffle by pair also gives the distinct pairs and each pair's last event.
+    """
+    previous = (F.max(f"previous.{name}").alias(f"previous_{name}") for name in ("ts", "rating"))
+    return (
+        OrderedGroups.by_integer(rows, _PAIR, "ts")
+        .max_before(rows, previous=F.struct("ts", "rating"))
+        .groupBy(*_PAIR, "ts")
+        .agg(F.max("rating").alias("rating"), *previous)
+    )
+
+
+def _changes(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events after their pair's `stored` one whose rating differs from the last accepted."""
+    known = stored.select(*_PAIR, F.struct("ts", "rating").alias("known"))
+    follows_accepted = F.col("previous_ts") > F.zeroifnull("known.ts")
+    old = {
+        f"old_{n}": F.when(follows_accepted, F.col(f"previous_{n}")).otherwise(F.col("known")[n])
+        for n in ("ts", "rating")
+    }
     return (
-        OrderedGroups.by_integer(accepted, _PAIR, "ts")
-        .max_before(accepted, previous=F.struct("ts", "rating"))
-        .where(F.col("rating") != old["rating"])
-        .withColumns({"old_ts": old["ts"], "old_rating": old["rating"]})
+        lookup(events, known, *_PAIR, how="left")
+        .withColumns(old)
+        .where((F.col("ts") > F.col("old_ts")) & (F.col("rating") != F.col("old_rating")))
         .withColumnRenamed("rating", "new_rating")
     )

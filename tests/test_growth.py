@@ -20,6 +20,7 @@ from starsift.plans.ratings import raters, trends
 from starsift.plans.similarity.movies import as_baskets
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
+from starsift.streaming.rating_events import RatingRevisionStream
 from tests.awkward_tables import write_table
 from tests.comparing import assert_rows
 
@@ -165,3 +166,14 @@ def test_burst_days_shuffle_the_ratings_once(ratings, tasks_of):
     tasks = tasks_of(lambda: trends.burst_days(ratings))
     assert shuffled(tasks) < 1.1 * N_RATINGS
     assert most_rows_in_a_task(tasks) < N_RATINGS / 4
+
+
+def test_a_delivery_of_revisions_is_grouped_by_pair_once(cluster, ratings, tasks_of, tmp_path):
+    job = RatingRevisionStream(cluster, f"{tmp_path}/inbox", f"{tmp_path}/state")
+    first = ratings.where("user_id = 0").withColumn("rating", F.col("rating") + 1)
+    first = first.withColumns({"ts": F.col("ts") - 1, "batch_no": F.lit(1)})
+    first.write.parquet(f"{job.inbox}/1")
+    job.catch_up()
+    ratings.withColumn("batch_no", F.lit(2)).write.parquet(f"{job.inbox}/2")
+    assert shuffled(tasks_of(job.catch_up)) < 3.5 * N_RATINGS
+    assert job.result().count() == 20
